@@ -7,15 +7,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarterlake.operators.joins import join_lookup
 from quarterlake.plans.gold import code_texts, with_label
+from quarterlake.session import materialize
 
 
 def full_labels(codes: DataFrame, lookups: Sequence[DataFrame]) -> DataFrame:
     """Each series' label from all the ``lookups``, and how many series share it."""
-    labels = with_label(codes, lookups, "full_label").select("series_id", "full_label")
+    labels = materialize(with_label(codes, lookups, "full_label").select("series_id", "full_label"))
     # Counted and joined back rather than windowed, since one label may cover a large share of the series.
     shared = labels.groupBy("full_label").agg(F.count("*").alias("shared_by"))
-    return labels.join(shared, "full_label").select("series_id", "full_label", "shared_by")
+    return join_lookup(labels, shared, ["full_label"]).select("series_id", "full_label", "shared_by")
 
 
 def footnote_usage(facts: DataFrame, footnotes: DataFrame) -> DataFrame:

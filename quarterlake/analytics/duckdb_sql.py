@@ -29,14 +29,17 @@ JOIN readings AS e ON e.series_id = r.series_id AND e.quarter = r.wanted
 GROUP BY r.series_id, r.year, r.period, r.value"""
 
 REBASE_INDEXES_SQL = f"""WITH {CLEANED}, {_INDEXES},
-bases AS (SELECT series_id, round(avg(value), 6) AS base_level FROM indexes WHERE year = 2020 GROUP BY 1 HAVING count(*) = 4)
+bases AS (
+    SELECT series_id, round(avg(value), 6) AS base_level
+    FROM indexes WHERE year = 2020 GROUP BY 1 HAVING count(*) = 4)
 SELECT series_id, year, period, base_level, 100 * value / base_level AS rebased_value
 FROM facts JOIN bases USING (series_id) WHERE base_level > 0"""
 
 LATEST_READINGS_SQL = f"""WITH {CLEANED}
 SELECT series_id, year, period, value, lead(value) OVER backwards AS previous_value,
        round(value - lead(value) OVER backwards, 6) AS value_change, max(quarter) OVER () - quarter AS quarters_behind
-FROM readings WINDOW backwards AS (PARTITION BY series_id ORDER BY quarter DESC) QUALIFY row_number() OVER backwards = 1"""
+FROM readings WINDOW backwards AS (PARTITION BY series_id ORDER BY quarter DESC)
+QUALIFY row_number() OVER backwards = 1"""
 
 FILL_SHORT_GAPS_SQL = f"""WITH {CLEANED},
 neighbours AS (
@@ -51,8 +54,10 @@ FROM holes"""
 
 DECLINE_SPELLS_SQL = f"""WITH {CLEANED}, {_INDEXES},
 falls AS (
-    SELECT r.*, e.value AS fell_from, r.quarter - row_number() OVER (PARTITION BY r.series_id ORDER BY r.quarter) AS spell
-    FROM indexes AS r JOIN indexes AS e ON e.series_id = r.series_id AND e.quarter = r.quarter - 1 AND e.value > r.value)
+    SELECT r.*, e.value AS fell_from,
+           r.quarter - row_number() OVER (PARTITION BY r.series_id ORDER BY r.quarter) AS spell
+    FROM indexes AS r
+    JOIN indexes AS e ON e.series_id = r.series_id AND e.quarter = r.quarter - 1 AND e.value > r.value)
 SELECT series_id, min(year) AS start_year, arg_min(period, quarter) AS start_period, count(*)::INTEGER AS quarter_count,
        arg_min(fell_from, quarter) AS peak_value, arg_max(value, quarter) AS trough_value
 FROM falls GROUP BY series_id, spell HAVING count(*) >= 2"""
@@ -106,7 +111,8 @@ SECTOR_YEAR_LEADERS_SQL = f"""WITH {CLEANED},
 sums AS (
     SELECT sector_code, duration_code, year, series_id, round(sum(value), 6) AS summed_value
     FROM readings JOIN codes USING (series_id) WHERE sector_code IS NOT NULL AND duration_code IS NOT NULL GROUP BY ALL)
-SELECT sector_code, duration_code, year, row_number() OVER (peers ORDER BY summed_value DESC, series_id)::INTEGER AS place,
+SELECT sector_code, duration_code, year,
+       row_number() OVER (peers ORDER BY summed_value DESC, series_id)::INTEGER AS place,
        series_id, summed_value, count(*) OVER peers AS peer_count, avg(summed_value) OVER peers AS peer_mean
 FROM sums WINDOW peers AS (PARTITION BY sector_code, duration_code, year) QUALIFY place <= 3"""
 
@@ -114,7 +120,9 @@ SECTOR_TREE_ROLLUP_SQL = f"""WITH RECURSIVE {CLEANED},
 sectors AS (
     SELECT trim(sector_code, ' ') AS code, min(trim(parent_code, ' ')) AS parent
     FROM raw_sectors WHERE sector_code IS NOT NULL GROUP BY 1),
-covers(above, below) AS (SELECT code, code FROM sectors UNION SELECT above, code FROM covers JOIN sectors ON parent = below)
+covers(above, below) AS (
+    SELECT code, code FROM sectors
+    UNION SELECT above, code FROM covers JOIN sectors ON parent = below)
 SELECT above AS sector_code, year, count(DISTINCT series_id) AS series_count, count(*) AS reading_count,
        avg(value) AS mean_value
 FROM readings JOIN codes USING (series_id) JOIN covers ON below = codes.sector_code
@@ -143,7 +151,9 @@ SELECT *, count(*) OVER (PARTITION BY full_label) AS shared_by
 FROM (SELECT series_id, concat_ws(' - ', {_LABEL_PARTS}) AS full_label FROM codes)"""
 
 FOOTNOTE_USAGE_SQL = f"""WITH {CLEANED},
-marks AS (SELECT DISTINCT series_id, year, period, trim(unnest(string_split(footnote_codes, ',')), ' ') AS code FROM facts),
+marks AS (
+    SELECT DISTINCT series_id, year, period, trim(unnest(string_split(footnote_codes, ',')), ' ') AS code
+    FROM facts),
 totals AS (SELECT year, count(*) AS total FROM facts GROUP BY year)
 SELECT year, code AS footnote_code, code_text AS footnote_text, count(*) AS fact_count,
        count(DISTINCT series_id) AS series_count, count(*) / any_value(total) AS share

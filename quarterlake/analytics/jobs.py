@@ -45,7 +45,7 @@ def trailing_year_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def rebase_indexes(spark: SparkSession, data_dir: str, *, base_year: int = 2020) -> DataFrame:
     """Put all index series on one base year so that they can be compared."""
     snapshot = Snapshot(spark, data_dir)
-    return series.rebase(of_series(snapshot.values(), snapshot.series_codes(), **INDEX_LEVEL), base_year)
+    return series.rebase(of_series(snapshot.facts(), snapshot.series_codes(), **INDEX_LEVEL), base_year)
 
 
 def latest_readings(spark: SparkSession, data_dir: str) -> DataFrame:

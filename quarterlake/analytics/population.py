@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterlake.analytics.grid import year_grid
+from quarterlake.operators.joins import join_lookup
 
 
 def nation_stats(population: DataFrame, first_year: int, last_year: int) -> DataFrame:
@@ -29,7 +30,7 @@ def correlation_with_population(
     observations: DataFrame, population: DataFrame, period: str = "Q01", min_years: int = 3
 ) -> DataFrame:
     """Pearson's correlation between each series' values of one period and the population of the same years."""
-    pairs = year_grid(observations, [period]).dropna(subset=period).join(population, "year")
+    pairs = join_lookup(year_grid(observations, [period]).dropna(subset=period), population, ["year"], "inner")
     both_vary = (F.min(period) < F.max(period)) & (F.min("population") < F.max("population"))
     # Spark's own corr divides by zero, an error in ANSI mode, when one side is constant.
     pearson = F.try_divide(F.covar_pop(period, "population"), F.stddev_pop(period) * F.stddev_pop("population"))

@@ -70,6 +70,7 @@ def build_parser() -> argparse.ArgumentParser:
                 command.add_argument(flag, **{"default": parameter.default, "help": "default: %(default)s", **option})
             if parameter.name == "warehouse":
                 command.add_argument("--schema-prefix", help="name the schemas PREFIX_bronze, PREFIX_silver, ...")
+                command.add_argument("--buckets", type=int, help="bucket the large tables by series")
     return parser
 
 
@@ -80,11 +81,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("quarterlake").setLevel(logging.INFO)
 
     spark = build_session()
-    job, output, prefix = all_jobs()[options.pop("job")], options.pop("output"), options.pop("schema_prefix", None)
+    job, output = all_jobs()[options.pop("job")], options.pop("output")
+    prefix, buckets = options.pop("schema_prefix", None), options.pop("buckets", None)
     if options.get("landing"):
         options["landing"] = LandingArea(spark, options["landing"])
     if options.get("warehouse"):
-        options["warehouse"] = Warehouse(spark, options["warehouse"], Schemas.prefixed(prefix) if prefix else Schemas())
+        schemas = Schemas.prefixed(prefix) if prefix else Schemas()
+        options["warehouse"] = Warehouse(spark, options["warehouse"], schemas, buckets)
 
     result = job(spark, **options)
     if output:

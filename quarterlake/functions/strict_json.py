@@ -2,7 +2,8 @@
 
 On its own ``from_json`` stops after the first value, takes single quotes and ``NaN``, and returns
 what it could rescue from a damaged text. A download that was cut off or appended to must not pass
-as good, so the text is parsed inside an envelope whose end has to be reached without any error.
+as good. So the text is parsed inside an envelope in which a seal follows it, and the seal must turn
+up as the very next value, without any error on the way.
 """
 
 from __future__ import annotations
@@ -13,30 +14,38 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from quarterlake.functions.text import quoted
+
 _OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"}
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
+_SEAL = "the-document-ended-before-here"
+
+
+def _sole_value(text: Column | str, schema: str) -> Column:
+    """The envelope of ``text``; null unless that is one well-formed value which, like the seal, fits ``schema``."""
+    sealed = F.concat(F.lit('{"content":['), text, F.lit(f',{{"_seal":"{_SEAL}"}}]}}'))
+    envelope = F.from_json(sealed, f"content array<{schema}>, damage string", _OPTIONS)
 
+    def is_intact(parsed: Column) -> Column:
+        return parsed.damage.isNull() & F.get(parsed.content, 1).cast("string").contains(_SEAL)
 
-def _top_level_values(text: Column | str, schema: str) -> Column:
-    """The comma-separated values in ``text``; null if one is malformed or does not fit ``schema``."""
-    envelope = F.from_json(
-        F.concat(F.lit('{"content":['), text, F.lit('],"closed":true}')),
-        f"content array<{schema}>, closed boolean, damage string",
-        _OPTIONS,
-    )
-    # Passing the envelope through an array parses it once, however many fields are looked at.
-    sound = F.filter(F.array(envelope), lambda it: it.closed & it.damage.isNull() & (F.array_size(it.content) == 1))
-    return F.get(sound, 0).content
+    # Passing the envelope through an array parses it once, however many of its fields are looked at.
+    return F.get(F.filter(F.array(envelope), is_intact), 0)
 
 
 def is_json(text: Column | str) -> Column:
     """Whether ``text`` is exactly one well-formed JSON value."""
-    return _top_level_values(text, "string").isNotNull()
+    return _sole_value(text, "string").isNotNull()
+
+
+def object_members(text: Column | str) -> Column:
+    """A well-formed JSON object as a map of texts, repeated names included; null for anything else."""
+    return _sole_value(text, "map<string, string>").content[0]
 
 
-def parse_json(text: Column | str, schema: str) -> Column:
-    """``text`` as a value of the DDL type ``schema``; null unless it is well-formed and fits."""
-    return F.get(_top_level_values(text, schema), 0)
+def array_member(text: Column | str, name: str) -> Column:
+    """The elements, as JSON texts, of the array ``name`` in a well-formed JSON object; else null."""
+    return _sole_value(text, f"struct<{quoted(name)}: array<string>, _seal: string>").content[0][name]
 
 
 def keep_numbers_as_written(text: Column | str, members: Sequence[str]) -> Column:

@@ -10,27 +10,29 @@ from pyspark.sql import functions as F
 LABEL_SEPARATOR = " - "
 
 
-def _has_numeric_ends(text: Column) -> Column:
-    """Whether ``text`` starts with a sign, point or digit and ends with a point or digit.
+def _candidate(column: Column | str, barred: str) -> Column:
+    """The trimmed text if it could be a plain number without any of the ``barred`` characters, else null.
 
-    Spark's casts forgive tabs and control characters at either end, and suffixes as in ``1d``.
-    Looking at the two ends rules those out at a fraction of the cost of a regular expression.
+    Spark's casts forgive tabs and control characters at either end and suffixes as in ``1d``, so the
+    text must start with a sign, point or digit and end with a point or digit. Checking that is cheaper
+    than a regular expression. It comes before the cast because a failing cast costs an exception.
     """
-    return (text >= "+") & (text < ":") & F.substring(text, -1, 1).between(".", "9")
+    text = F.trim(column)
+    plausible = (text >= "+") & (text < ":") & F.substring(text, -1, 1).between(".", "9")
+    for character in barred:
+        plausible &= ~text.contains(character)
+    return F.when(plausible, text)
 
 
 def to_int(column: Column | str) -> Column:
     """A 32-bit integer from space-padded ASCII digits with an optional sign, else null."""
-    text = F.trim(column)
-    return F.when(_has_numeric_ends(text), text.try_cast("int"))
+    return _candidate(column, barred=".").try_cast("int")
 
 
 def to_double(column: Column | str) -> Column:
     """A finite double from a space-padded ASCII decimal number, else null."""
-    text = F.trim(column)
-    number = text.try_cast("double")
-    is_hexadecimal = text.contains("x") | text.contains("X")
-    return F.when((number > -math.inf) & (number < math.inf) & _has_numeric_ends(text) & ~is_hexadecimal, number)
+    number = _candidate(column, barred=",xX").try_cast("double")
+    return F.when((number > -math.inf) & (number < math.inf), number)
 
 
 def to_whole_number(column: Column | str) -> Column:

@@ -75,8 +75,8 @@ def landing_sync_restart(spark: SparkSession, data_dir: str, *, landing: Landing
 
     reopened = LandingArea(spark, landing.root)
     sync(source_of(inputs), reopened)
-    files = reopened.files(digests=True)
-    content = files.where(F.col("file_name") != MANIFEST_FILE).select(*FILE_KEY, "size_bytes", "sha256")
+    files = reopened.files()
+    content = reopened.with_digests(files.where(F.col("file_name") != MANIFEST_FILE))
     return content.join(tracked_files(files), FILE_KEY, "left")
 
 

@@ -25,7 +25,7 @@ from dataclasses import dataclass
 from functools import partial
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterlake.ingest.manifest import FILE_KEY, MANIFEST_FILE, manifest_bodies, tracked_files
@@ -38,6 +38,13 @@ LAYOUT_FILE = "_layout.json"
 WITHDRAWAL_FILE = ".withdrawn.json"
 ARRIVAL_SCHEMA = "folder_id bigint, file_name string, size_bytes bigint"
 ARRIVALS_PER_JOURNAL_FILE = 10_000
+MAX_NAME_LENGTH = 255
+
+
+def is_storable(file_name: str) -> Column:
+    """Whether the names in a column, once encoded, are short enough for a file system."""
+    encoded_bytes = F.octet_length(F.regexp_replace(file_name, r"[\w.~-]", ""))
+    return F.octet_length(file_name) + 2 * encoded_bytes <= MAX_NAME_LENGTH
 
 
 @dataclass(frozen=True)
@@ -136,26 +143,32 @@ class LandingArea:
         writer = arrivals.select(*FILE_KEY, "size_bytes").write.option("maxRecordsPerFile", ARRIVALS_PER_JOURNAL_FILE)
         writer.mode("append").parquet(self.arrivals)
 
-    def files(self, digests: bool = False) -> DataFrame:
-        """What is landed right now: ``folder_id, file_name, size_bytes``, and the ``body`` of manifests.
+    def files(self) -> DataFrame:
+        """What is landed right now: ``folder_id, file_name, size_bytes``, and the ``body`` of manifests only."""
+        layout = self.layout
 
-        No other content is read, unless ``digests`` asks for the column ``sha256``.
-        """
+        def describe(files: Iterator[Record]) -> Iterator[Record]:
+            for file in files:
+                if file["file_name"] == MANIFEST_FILE:
+                    file["body"] = storage.read_text(layout.path(file["folder_id"], MANIFEST_FILE))
+                if not file["gone"]:
+                    yield file
+
+        return materialize(self._walk(describe, f"{ARRIVAL_SCHEMA}, body string"))
+
+    def with_digests(self, files: DataFrame) -> DataFrame:
+        """The size and ``sha256`` of each of the given files, which are spread evenly over tasks to be read."""
         layout = self.layout
 
-        def describe(file: Record) -> Record:
-            path = layout.path(file["folder_id"], file["file_name"])
-            if file["file_name"] == MANIFEST_FILE:
-                file["body"] = storage.read_text(path)
-            if digests:
-                digest = hashlib.sha256()
-                for chunk in storage.read_chunks(path):
-                    digest.update(chunk)
-                file["sha256"] = digest.hexdigest()
-            return file
+        def digest(records: Iterator[Record]) -> Iterator[Record]:
+            for file in records:
+                checksum = hashlib.sha256()
+                for chunk in storage.read_chunks(layout.path(file["folder_id"], file["file_name"])):
+                    checksum.update(chunk)
+                yield {**file, "sha256": checksum.hexdigest()}
 
-        columns = f"{ARRIVAL_SCHEMA}, body string" + (", sha256 string" if digests else "")
-        return self._walk(lambda files: (describe(file) for file in files if not file["gone"]), columns)
+        spread = files.select(*FILE_KEY, "size_bytes").repartition(self.spark.sparkContext.defaultParallelism)
+        return materialize(map_records(spread, digest, f"{ARRIVAL_SCHEMA}, sha256 string"))
 
     def manifest(self) -> DataFrame:
         """``folder_id, file_name, version`` of every tracked file; empty before the first sync."""
@@ -181,24 +194,36 @@ class LandingArea:
     def with_headers(self, files: DataFrame) -> DataFrame:
         """The ``header`` line, or null, of each of the given files."""
         read = partial(map, self.layout.with_header)
-        return materialize(map_records(files, read, "folder_id bigint, file_name string, header string"))
+        return map_records(files, read, "folder_id bigint, file_name string, header string")
+
+    def lines(self, file_names: Sequence[str]) -> DataFrame:
+        """Each ``line`` after the ``header`` of every landed file with one of the names.
+
+        This is for small files, which it reads at a tenth of the cost per file of a Spark file scan.
+        """
+        layout = self.layout
+
+        def read(files: Iterator[Record]) -> Iterator[Record]:
+            for file in files:
+                if file["file_name"] in file_names and not file["gone"]:
+                    lines = storage.read_lines(layout.path(file["folder_id"], file["file_name"]))
+                    header = next(lines, None)
+                    yield from ({**file, "header": header, "line": line} for line in lines)
+
+        return self._walk(read, "folder_id bigint, file_name string, header string, line string")
 
-    def scan_fields(
-        self, file_names: Sequence[str], columns: Sequence[str], folder_ids: Sequence[int] | None = None
-    ) -> DataFrame:
-        """``folder_id, file_name`` and the fields, by position, of every line after a file's header.
+    def scan_fields(self, file_name: str, columns: Sequence[str], folder_ids: Sequence[int] | None = None) -> DataFrame:
+        """``folder_id`` and the fields, by position, of every line after the header of the named files.
 
-        Reads the named files of all folders, or of the given ones, whatever their headers say.
-        Large files are split over tasks.
+        Reads all folders, or the given ones, whatever their headers say. Large files are split over tasks.
         """
         reader = tsv.reader(self.spark, columns)
         if folder_ids is None:
-            pattern = "{" + ",".join(file_names) + "}"
-            rows = reader.options(recursiveFileLookup=True, pathGlobFilter=pattern).load(f"{self.root}/folders")
+            rows = reader.options(recursiveFileLookup=True, pathGlobFilter=file_name).load(f"{self.root}/folders")
         else:
-            rows = reader.load([self.layout.path(folder, name) for folder in folder_ids for name in file_names])
+            rows = reader.load([self.layout.path(folder, file_name) for folder in folder_ids])
         folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
-        return rows.select(folder.try_cast("bigint").alias("folder_id"), "_metadata.file_name", *columns)
+        return rows.select(folder.try_cast("bigint").alias("folder_id"), *columns)
 
     def commit(self, manifest: DataFrame, folders: DataFrame) -> None:
         """Save the bookkeeping of ``folders``, each given with the arrays of ``saved`` and ``removed`` names.
@@ -222,11 +247,11 @@ class LandingArea:
         saved.write.format("noop").mode("append").save()
 
     def _walk(self, inspect: Callable[[Iterator[Record]], Iterable[Record]], schema: str) -> DataFrame:
-        """List all shards in tasks and store what ``inspect`` makes of the files, as of now."""
+        """What ``inspect`` makes of the files, listed in tasks whenever the result is computed."""
         layout = self.layout
 
         def task(shards: Iterator[Record]) -> Iterable[Record]:
             return inspect(file for shard in shards for file in layout.files_in_shard(shard["id"]))
 
         tasks = min(layout.shards, self.spark.sparkContext.defaultParallelism)
-        return materialize(map_records(self.spark.range(layout.shards, numPartitions=tasks), task, schema))
+        return map_records(self.spark.range(layout.shards, numPartitions=tasks), task, schema)

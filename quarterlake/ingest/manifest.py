@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarterlake.functions.strict_json import parse_json
+from quarterlake.functions.strict_json import object_members
 from quarterlake.operators.relational import dedupe_by_key, union_all
 
 MANIFEST_FILE = "_manifest.json"
@@ -22,7 +22,7 @@ def tracked_files(files: DataFrame) -> DataFrame:
     names the last counts.
     """
     manifests = files.where(F.col("file_name") == MANIFEST_FILE)
-    members = F.posexplode(parse_json("body", "map<string, string>")).alias("position", "file_name", "version")
+    members = F.posexplode(object_members("body")).alias("position", "file_name", "version")
     return dedupe_by_key(manifests.select("folder_id", members), FILE_KEY, ["position"]).drop("position")
 
 

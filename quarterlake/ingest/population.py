@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarterlake.functions.strict_json import disarm_quoted_objects, is_json, keep_numbers_as_written, parse_json
-from quarterlake.functions.text import quoted
+from quarterlake.functions.strict_json import array_member, disarm_quoted_objects, is_json, keep_numbers_as_written
 from quarterlake.operators.rows import Record, map_records
 from quarterlake.session import materialize
 from quarterlake.sources import storage
@@ -22,14 +21,9 @@ RECORDS_MEMBER = "data"
 RECORD_MEMBERS = ("Nation ID", "Nation", "Year", "Population")
 
 
-def _elements(body: Column | str, field: str) -> Column:
-    """The elements of the array ``field`` as JSON texts; null unless ``body`` is an object that has it."""
-    return parse_json(body, f"struct<{quoted(field)}: array<string>>")[field]
-
-
 def count_json_records(docs: DataFrame, body_col: str = "body", field: str = RECORDS_MEMBER) -> DataFrame:
     """Add ``record_count``, the length of the array ``field``; null marks a body that is unusable."""
-    return docs.withColumn("record_count", F.array_size(_elements(body_col, field)))
+    return docs.withColumn("record_count", F.array_size(array_member(body_col, field)))
 
 
 def validate_responses(responses: DataFrame) -> DataFrame:
@@ -71,9 +65,12 @@ def land_responses(responses: DataFrame, folder: str) -> DataFrame:
 def explode_records(docs: DataFrame) -> DataFrame:
     """``doc_id, record_no, record``: a struct of text members per element of each valid body's array."""
     body = disarm_quoted_objects(keep_numbers_as_written("body", RECORD_MEMBERS))
-    elements = docs.select("doc_id", F.posexplode(_elements(body, RECORDS_MEMBER)).alias("index", "element"))
-    record = F.from_json("element", text_schema(RECORD_MEMBERS))
-    return elements.select("doc_id", (F.col("index") + 1).alias("record_no"), record.alias("record"))
+    # Parsed inside the generator: a later filter would otherwise repeat the parsing for each of its terms.
+    records = F.transform(
+        array_member(body, RECORDS_MEMBER), lambda text: F.from_json(text, text_schema(RECORD_MEMBERS))
+    )
+    numbered = docs.select("doc_id", F.posexplode(records).alias("index", "record"))
+    return numbered.select("doc_id", (F.col("index") + 1).alias("record_no"), "record")
 
 
 def population_records(responses: DataFrame) -> DataFrame:
@@ -81,8 +78,10 @@ def population_records(responses: DataFrame) -> DataFrame:
     return explode_records(responses.where(F.col("http_status") == OK)).select("doc_id", "record_no", "record.*")
 
 
-def raw_population(spark: SparkSession, folder: str) -> DataFrame:
-    """:func:`population_records` of the pull that was last landed in ``folder``."""
-    files = scan_document_texts(spark, Editions(storage.qualified(spark, folder)).current_path())
+def raw_population(spark: SparkSession, path: str) -> DataFrame:
+    """:func:`population_records` of the pull last landed at ``path``, or of a plain JSON file or folder there."""
+    pulls = Editions(storage.qualified(spark, path))
+    is_landed = not storage.describe(pulls.root).is_file and pulls.current()
+    files = scan_document_texts(spark, pulls.current_path() if is_landed else pulls.root)
     doc_id = F.substring_index("file_name", ".", 1).try_cast("bigint")
     return population_records(files.select(doc_id.alias("doc_id"), F.lit(OK).alias("http_status"), "body"))

@@ -4,16 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarterlake.ingest.landing import LandingArea
+from quarterlake.ingest.landing import LandingArea, is_storable
 from quarterlake.ingest.listing import FILE_PREFIX, listed_files
 from quarterlake.ingest.manifest import FILE_KEY, flag_files, tracked_files, update_manifest
 from quarterlake.ingest.remote import Source
-from quarterlake.operators.relational import union_all
+from quarterlake.operators.relational import quantile_cuts, union_all
 from quarterlake.session import materialize
 
+OUTCOME_WITHOUT_DOWNLOAD = {"skip": "skipped", "remove": "removed", "fetch": "failed"}
+
 
 def detect_changed(listing: DataFrame, manifest: DataFrame, landed: DataFrame) -> DataFrame:
     """Decide for each listed file, given with its ``source_version``, whether to ``fetch`` or ``skip`` it.
@@ -64,7 +66,7 @@ def sync_in_waves(source: Source, landing: LandingArea, waves: int) -> Iterator[
     pages = source.listings()
     landed = landing.files()
     plan = materialize(plan_sync(source.probe_versions(listed_files(pages)), landed))
-    plan = plan.withColumn("wave", F.pmod(F.xxhash64(*FILE_KEY), F.lit(waves)))
+    plan = plan.withColumn("wave", _wave_number(plan, waves))
     action = F.col("action")
     refused = pages.join(plan.select("folder_id").distinct(), "folder_id", "left_anti")
     refused = refused.select("folder_id", F.lit("refused").alias("action"), "http_status")
@@ -72,13 +74,12 @@ def sync_in_waves(source: Source, landing: LandingArea, waves: int) -> Iterator[
     outcomes: list[DataFrame] = []
     for wave in range(waves):
         due = plan.where(F.col("wave") == wave)
-        fetched = source.fetch_files(due.where(action == "fetch"), landing)
+        is_download = (action == "fetch") & is_storable("file_name")
+        fetched = source.fetch_files(due.where(is_download), landing)
         landing.journal(fetched.where(F.isnotnull("size_bytes")))
         outcomes += [
             fetched.withColumn("action", F.when(F.isnull("size_bytes"), "failed").otherwise("saved")),
-            due.where(action != "fetch").select(
-                *FILE_KEY, F.when(action == "skip", "skipped").otherwise("removed").alias("action")
-            ),
+            due.where(~is_download).select(*FILE_KEY, "action").replace(OUTCOME_WITHOUT_DOWNLOAD, subset="action"),
         ]
         done = union_all(outcomes)
         _commit(landing, tracked_files(landed), done)
@@ -97,6 +98,14 @@ def sync(source: Source, landing: LandingArea, waves: int = 1) -> DataFrame:
     return report
 
 
+def _wave_number(plan: DataFrame, waves: int) -> Column:
+    """A number from 0 that gives each wave as many of the downloads as the others, from all over the source."""
+    position, number = F.hash(*FILE_KEY), F.lit(0)
+    for cut in quantile_cuts(plan.where(F.col("action") == "fetch"), position, waves):
+        number += (position > cut).cast("int")
+    return number
+
+
 def _commit(landing: LandingArea, manifest: DataFrame, outcomes: DataFrame) -> None:
     saved, removed = F.col("action") == "saved", F.col("action") == "removed"
     folders = outcomes.groupBy("folder_id").agg(

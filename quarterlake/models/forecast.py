@@ -63,29 +63,22 @@ def backtest_errors(forecasts: DataFrame) -> DataFrame:
 def _windows(grid: DataFrame, codes: DataFrame) -> DataFrame:
     """Each year that ends twelve unbroken quarters: that ``history``, its scale, and next year's ``outcome``."""
     by_year = Window.partitionBy("series_id").orderBy("year")
-    quarters = F.array(*QUARTERS)
-
-    def quarters_of(years_later: int) -> Column:
-        is_that_year = F.lead("year", years_later).over(by_year) == F.col("year").cast("bigint") + years_later
-        return F.when(is_that_year, F.lead(quarters, years_later).over(by_year))
-
+    year, quarters = F.col("year").cast("bigint"), F.array(*QUARTERS)
     level = add_up(map(F.col, QUARTERS)) / len(QUARTERS)
-    volatility = add_up(F.abs(F.col("history")[i] - F.col("history")[i - 1]) for i in range(1, LAGS)) / (LAGS - 1)
     kind = F.array_position(F.lit(KINDS), F.concat_ws("/", "duration_code", "seasonal_code"))
-    return (
-        grid.join(codes, "series_id", "left")
-        .select(
-            "series_id",
-            "year",
-            kind.alias("kind"),
-            F.concat(quarters_of(-2), quarters_of(-1), quarters).alias("history"),
-            quarters_of(1).alias("outcome"),
-            level.alias("level"),
-            F.avg(level).over(by_year.rowsBetween(Window.unboundedPreceding, 0)).alias("usual_level"),
-        )
-        .withColumn("volatility", volatility)
-        .where(F.isnotnull("volatility"))
+    last_three = by_year.rowsBetween(-2, 0)
+    years = grid.join(codes, "series_id", "left").select(
+        "series_id",
+        "year",
+        kind.alias("kind"),
+        ((F.count(level).over(last_three) == 3) & (F.min(year).over(last_three) == year - 2)).alias("is_unbroken"),
+        F.concat(F.lag(quarters, 2).over(by_year), F.lag(quarters).over(by_year), quarters).alias("history"),
+        F.when(F.lead(year).over(by_year) == year + 1, F.lead(quarters).over(by_year)).alias("outcome"),
+        level.alias("level"),
+        F.avg(level).over(by_year.rowsBetween(Window.unboundedPreceding, 0)).alias("usual_level"),
     )
+    moves = (F.abs(F.col("history")[i] - F.col("history")[i - 1]) for i in range(1, LAGS))
+    return years.where("is_unbroken").withColumn("volatility", add_up(moves) / (LAGS - 1))
 
 
 def _standardised(values: Column | str) -> Column:

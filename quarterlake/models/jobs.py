@@ -29,7 +29,9 @@ def series_trend_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.straight_trends(grid_of(Snapshot(spark, data_dir)))
 
 
-def trend_cycle_split(spark: SparkSession, data_dir: str, *, smoothing: float = trends.QUARTERLY_SMOOTHING) -> DataFrame:
+def trend_cycle_split(
+    spark: SparkSession, data_dir: str, *, smoothing: float = trends.QUARTERLY_SMOOTHING
+) -> DataFrame:
     """Separate every index series' smooth long-run trend from its business cycle."""
     return trends.trend_and_cycle(grid_of(Snapshot(spark, data_dir), **INDEX_LEVEL), smoothing)
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quarterlake.functions.calendar import ANNUAL_AVERAGE, MICROS_PER_DAY, QUARTERS, micros_between, utc_day
 from quarterlake.operators.linear import linear_form
 from quarterlake.operators.rows import small_table
-from quarterlake.operators.timeline import Timeline
+from quarterlake.operators.timeline import CountBefore, LeastBefore, Next, Previous, Timeline
 from quarterlake.plans.silver import OBSERVATION_KEY
 from quarterlake.revisions.feeds import CHANGE_ORDER, is_delete
 
@@ -26,12 +26,11 @@ def examples(changes: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:
     Features use only the change itself and earlier ones. Past activity enters as a pace rather than
     a count, since counts keep growing and later examples would lie outside anything seen in training.
     """
-    earlier, now = F.lit(True), F.col("published_at")
-    first_seen = changes.groupBy("series_id").agg(F.min(now).alias("first_seen"))
-    in_series = Timeline.of(changes, ["series_id"], CHANGE_ORDER).look(count_before={"series_changes": earlier})
-    in_key = Timeline.of(in_series.rows().join(first_seen, "series_id"), OBSERVATION_KEY, CHANGE_ORDER).look(
-        back={"previous_at": now}, ahead={"next_at": now}, count_before={"key_changes": earlier}
-    )
+    now = F.col("published_at")
+    in_series = Timeline.of(changes, ["series_id"], CHANGE_ORDER)
+    in_series = in_series.look(series_changes=CountBefore(), first_seen=LeastBefore(now))
+    in_key = Timeline.of(in_series.rows(), OBSERVATION_KEY, CHANGE_ORDER)
+    in_key = in_key.look(key_changes=CountBefore(), previous_at=Previous(now), next_at=Next(now))
 
     def cycles_since(instant: str) -> Column:
         return micros_between(instant, now) / (RELEASE_CYCLE_DAYS * MICROS_PER_DAY)
@@ -94,5 +93,7 @@ def quality(predictions: DataFrame) -> DataFrame:
     return ranked.agg(
         F.coalesce(rows.cast("bigint"), F.lit(0)).alias("row_count"),
         F.try_divide(F.sum("squared_error"), rows).alias("brier_score"),
-        F.try_divide(F.sum(F.col("hits") * F.col("outranked")), F.sum("hits") * F.sum("misses")).alias("area_under_roc"),
+        F.try_divide(
+            F.sum(F.col("hits") * F.col("outranked")), F.sum("hits") * F.sum("misses")
+        ).alias("area_under_roc"),
     )

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarterlake.operators.joins import join_lookup
 from quarterlake.session import materialize
 
 
@@ -29,15 +30,11 @@ def follow_to_end(links: DataFrame) -> DataFrame:
     while True:
         is_open = F.isnull("last_is_node")
         onward = paths.select(F.col("node").alias("last"), F.struct("last", "hops", "last_is_node").alias("onward"))
-        advanced = (
-            paths.where(is_open)
-            .join(onward, "last", "left")
-            .select(
-                "node",
-                F.coalesce("onward.last", "last").alias("last"),
-                (F.col("hops") + F.coalesce("onward.hops", F.lit(0))).alias("hops"),
-                F.when(F.isnull("onward"), False).otherwise(F.col("onward.last_is_node")).alias("last_is_node"),
-            )
+        advanced = join_lookup(paths.where(is_open), onward, ["last"]).select(
+            "node",
+            F.coalesce("onward.last", "last").alias("last"),
+            (F.col("hops") + F.coalesce("onward.hops", F.lit(0))).alias("hops"),
+            F.when(F.isnull("onward"), False).otherwise(F.col("onward.last_is_node")).alias("last_is_node"),
         )
         settled = paths.where(~is_open).withColumn("progressed", F.lit(False))
         paths, progressed = _store_pass(settled.unionByName(advanced.withColumn("progressed", ~is_open)))
@@ -58,7 +55,7 @@ def ancestors(links: DataFrame) -> DataFrame:
         reached = F.coalesce(F.array_union("reached", "onward.reached"), "reached")
         target = F.when(~F.array_contains(reached, F.col("onward.target")), F.col("onward.target"))
         is_open = F.isnotnull("target")
-        advanced = paths.where(is_open).join(onward, "target", "left")
+        advanced = join_lookup(paths.where(is_open), onward, ["target"])
         advanced = advanced.select("node", reached.alias("reached"), target.alias("target"))
         paths, unfinished = _store_pass(paths.where(~is_open).unionByName(advanced).withColumn("progressed", is_open))
         if not unfinished:

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from quarterlake.operators.rows import as_matrix
 
 
-def sum_over_batches(rows: DataFrame, term: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
+def sum_over_batches(
+    rows: DataFrame, term: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]
+) -> np.ndarray:
     """The sum of ``term`` over all batches of rows.
 
     Each task adds up its own batches and a shuffle adds up the tasks, so the caller receives one
@@ -31,7 +33,9 @@ def sum_over_batches(rows: DataFrame, term: Callable[[pa.RecordBatch], np.ndarra
     return result
 
 
-def gram_matrices(rows: DataFrame, vector: Column, width: int, group: Column | None = None, groups: int = 1) -> np.ndarray:
+def gram_matrices(
+    rows: DataFrame, vector: Column, width: int, group: Column | None = None, groups: int = 1
+) -> np.ndarray:
     """For each ``group``, numbered from 0, the sum of the outer products of its rows' ``vector``."""
 
     def products(batch: pa.RecordBatch) -> np.ndarray:

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterlake.functions.numbers import add_up
+from quarterlake.operators.joins import join_lookup
 from quarterlake.operators.relational import top_per_group
 from quarterlake.operators.rows import as_matrix
 from quarterlake.session import materialize
@@ -47,13 +48,15 @@ def nearest_neighbours(
     which saves most visits and misses few neighbours. Reported distances are always true.
     """
     # More than k + 1 copies of a vector add nothing as candidates, and their own answer is the first k.
-    kept = materialize(top_per_group(points, ["vector"], ["id"], k + 1, rank_as="copy"))
-    crowded = kept.where(F.col("copy") == k + 1).select("vector")
-    twins = kept.where(F.col("copy") <= k).join(crowded, "vector").selectExpr("vector", "id AS neighbour")
-    surplus = points.join(kept, "id", "left_anti").join(twins, "vector")
+    kept = materialize(top_per_group(points, ["vector"], ["id"], k + 1))
+    copies = kept.groupBy("vector").agg(F.sort_array(F.collect_list("id")).alias("ids")).where(F.array_size("ids") > k)
+    twins = copies.select(
+        "vector", F.get("ids", k).alias("last_kept"), F.explode(F.slice("ids", 1, k)).alias("neighbour")
+    )
+    surplus = join_lookup(points, twins, ["vector"], "inner").where(F.col("id") > F.col("last_kept"))
     found = surplus.select("id", "neighbour", F.lit(0.0).alias("squared_distance"))
 
-    placed, levels = _partition(kept.drop("copy"), width, cell_size)
+    placed, levels = _partition(kept, width, cell_size)
     at_home = _search(placed.withColumn("bound", F.lit(math.inf)), placed, width, k)
     if levels:
         at_home = materialize(at_home)

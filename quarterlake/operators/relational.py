@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
@@ -86,15 +87,10 @@ def dedupe_by_key(
     return survivors.select(*keys, "_survivor.*").select(*rows.columns)
 
 
-def join_lookups(rows: DataFrame, lookups: Mapping[str, DataFrame]) -> DataFrame:
-    """Attach each lookup's columns by its key column; rows without a match stay, with nulls.
-
-    No broadcast is forced, because lookups grow with the number of folders. Spark broadcasts the
-    ones whose size is under its threshold and splits hot keys in the others.
-    """
-    for key, lookup in lookups.items():
-        rows = rows.join(lookup, scoped(lookup, key), "left")
-    return rows
+def quantile_cuts(rows: DataFrame, value: Column, parts: int) -> list[int]:
+    """The ascending upper ends that cut the rows into about ``parts`` equal shares; the last share has none."""
+    shares = [step / parts for step in range(1, parts)]
+    return sorted(set(rows.agg(F.percentile_approx(value, shares)).first()[0] or [])) if shares else []
 
 
 def count_unshared_rows(left: DataFrame, right: DataFrame, tolerance: float = 1e-9) -> DataFrame:
@@ -117,7 +113,7 @@ def count_unshared_rows(left: DataFrame, right: DataFrame, tolerance: float = 1e
 
     def close(a: Column, b: Column) -> Column:
         near = F.abs(a - b) <= tolerance * F.greatest(F.abs(a), F.abs(b))
-        return a.eqNullSafe(b) | F.coalesce(near & ~F.isnan(a - b), F.lit(False))
+        return a.eqNullSafe(b) | F.coalesce(near & (F.abs(a - b) < math.inf), F.lit(False))
 
     pairs = (
         rank_rows(leftovers, ["identity", "is_left"], ["numbers"])

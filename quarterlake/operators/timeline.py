@@ -7,7 +7,8 @@ that span a cut get the missing context from one summary row per slice.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -19,19 +20,95 @@ from quarterlake.session import materialize
 _SLICE = "_slice"
 
 
+class Look(ABC):
+    """A summary of an expression over a key's other events that can be pieced together from slices."""
+
+    looks_ahead = False
+
+    def __init__(self, value: Column):
+        self.value = value
+
+    @abstractmethod
+    def over(self, name: str, others: WindowSpec) -> Column:
+        """The result for a frame of other events, or of other slices' summaries, that ends with the nearest."""
+
+    @abstractmethod
+    def summary(self, name: str, position: Column) -> Column:
+        """The aggregate that stands for a whole slice."""
+
+    @abstractmethod
+    def combine(self, own_slice: Column, other_slices: Column) -> Column:
+        """The result for the whole key."""
+
+
+class Previous(Look):
+    """The nearest non-null value of an expression among the key's earlier events."""
+
+    def over(self, name: str, others: WindowSpec) -> Column:
+        return F.last(name, ignorenulls=True).over(others)
+
+    def summary(self, name: str, position: Column) -> Column:
+        return F.max_by(name, F.when(F.isnotnull(name), position))
+
+    def combine(self, own_slice: Column, other_slices: Column) -> Column:
+        return F.coalesce(own_slice, other_slices)
+
+
+class Next(Previous):
+    """The nearest non-null value of an expression among the key's later events."""
+
+    looks_ahead = True
+
+    def summary(self, name: str, position: Column) -> Column:
+        return F.min_by(name, F.when(F.isnotnull(name), position))
+
+
+class LeastBefore(Look):
+    """The least value of an expression among the key's earlier events."""
+
+    def over(self, name: str, others: WindowSpec) -> Column:
+        return F.min(name).over(others)
+
+    def summary(self, name: str, position: Column) -> Column:
+        return F.min(name)
+
+    def combine(self, own_slice: Column, other_slices: Column) -> Column:
+        return F.least(own_slice, other_slices)
+
+
+class CountBefore(Look):
+    """The number of the key's earlier events that meet a condition."""
+
+    def __init__(self, condition: Column | bool = True):
+        super().__init__(F.lit(condition).cast("int"))
+
+    def over(self, name: str, others: WindowSpec) -> Column:
+        return F.sum(name).over(others)
+
+    def summary(self, name: str, position: Column) -> Column:
+        return F.sum(name)
+
+    def combine(self, own_slice: Column, other_slices: Column) -> Column:
+        return F.coalesce(own_slice, F.lit(0)) + F.coalesce(other_slices, F.lit(0))
+
+
 @dataclass(frozen=True)
 class Timeline:
-    """Events with non-null ``keys``, totally ordered within each key by ``order``."""
+    """Events with non-null ``keys``, totally ordered within each key by ``order``, nulls first."""
 
     sliced: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
+    keys_at_cuts: DataFrame
 
     @classmethod
     def of(cls, events: DataFrame, keys: Sequence[str], order: Sequence[str], slices: int | None = None) -> Timeline:
         """Slice the events; by default Spark picks the number of slices from their size."""
         ranges = events.repartitionByRange(*([slices] if slices else []), *keys, *order)
-        return cls(materialize(ranges.withColumn(_SLICE, F.spark_partition_id())), keys, order)
+        sliced = materialize(ranges.withColumn(_SLICE, F.spark_partition_id()))
+        # Only the last key of a slice can continue in the next.
+        last_keys = sliced.groupBy(_SLICE).agg(F.max(F.struct(*keys)).alias("key")).select("key.*")
+        return cls(sliced, keys, order, last_keys)
 
     def where(self, condition: Column) -> Timeline:
         """The timeline of the events that meet ``condition``."""
@@ -41,55 +118,28 @@ class Timeline:
         """The events with the columns added so far."""
         return self.sliced.drop(_SLICE)
 
-    def look(
-        self,
-        back: Mapping[str, Column] | None = None,
-        ahead: Mapping[str, Column] | None = None,
-        count_before: Mapping[str, Column] | None = None,
-    ) -> Timeline:
-        """Add named columns that describe the key's other events, never the event itself.
-
-        ``back`` and ``ahead`` give the nearest non-null value of an expression among the earlier
-        and the later events. ``count_before`` counts the earlier events that meet a condition.
-        """
-        back, ahead = back or {}, ahead or {}
-        counted = {name: F.when(met, 1).otherwise(0) for name, met in (count_before or {}).items()}
-        events = self.sliced.withColumns({**back, **ahead, **counted})
+    def look(self, **columns: Look) -> Timeline:
+        """Add columns that describe the key's other events, never the event itself."""
+        events = self.sliced.withColumns({name: column.value for name, column in columns.items()})
 
         def context(group: Sequence[str], order: Sequence[str]) -> dict[str, Column]:
             earlier, later = _preceding(group, order), _preceding(group, [F.desc(name) for name in order])
-            return {
-                **{name: F.last(name, ignorenulls=True).over(earlier) for name in back},
-                **{name: F.coalesce(F.sum(name).over(earlier), F.lit(0)) for name in counted},
-                **{name: F.last(name, ignorenulls=True).over(later) for name in ahead},
-            }
-
-        def position(name: str) -> Column:
-            return F.when(F.isnotnull(name), F.struct(*self.order))
+            return {name: it.over(name, later if it.looks_ahead else earlier) for name, it in columns.items()}
 
+        # Both broadcasts hold at most two rows per slice, whatever the number of keys.
         summaries = (
-            events.join(F.broadcast(self._keys_at_cuts()), list(self.keys), "left_semi")
+            events.join(F.broadcast(self.keys_at_cuts), list(self.keys), "left_semi")
             .groupBy(*self.keys, _SLICE)
-            .agg(
-                *(F.max_by(name, position(name)).alias(name) for name in back),
-                *(F.min_by(name, position(name)).alias(name) for name in ahead),
-                *(F.sum(name).alias(name) for name in counted),
-            )
+            .agg(*(column.summary(name, F.struct(*self.order)).alias(name) for name, column in columns.items()))
         )
-        outer = context(self.keys, [_SLICE])
-        carried = summaries.select(*self.keys, _SLICE, *(value.alias(f"_{name}") for name, value in outer.items()))
-
-        # Both broadcasts hold at most two rows per slice, whatever the number of keys.
-        joined = events.join(F.broadcast(carried), [*self.keys, _SLICE], "left")
+        from_other_slices = (value.alias(f"_{name}") for name, value in context(self.keys, [_SLICE]).items())
+        carried = F.broadcast(summaries.select(*self.keys, _SLICE, *from_other_slices))
         complete = {
-            name: inner + F.coalesce(f"_{name}", F.lit(0)) if name in counted else F.coalesce(inner, f"_{name}")
-            for name, inner in context([*self.keys, _SLICE], self.order).items()
+            name: columns[name].combine(value, F.col(f"_{name}"))
+            for name, value in context([*self.keys, _SLICE], self.order).items()
         }
-        return replace(self, sliced=joined.withColumns(complete).drop(*(f"_{name}" for name in outer)))
-
-    def _keys_at_cuts(self) -> DataFrame:
-        """The last key of every slice; no other key can continue in the next one."""
-        return self.sliced.groupBy(_SLICE).agg(F.max(F.struct(*self.keys)).alias("key")).select("key.*")
+        joined = events.join(carried, [*self.keys, _SLICE], "left")
+        return replace(self, sliced=joined.withColumns(complete).drop(*(f"_{name}" for name in columns)))
 
 
 def _preceding(group: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
@@ -97,24 +147,17 @@ def _preceding(group: Sequence[str], order: Sequence[Column | str]) -> WindowSpe
 
 
 def join_as_of(rows: DataFrame, updates: DataFrame, keys: Sequence[str], time: str, tie_break: str) -> DataFrame:
-    """Give each row the struct ``as_of``: its key's last update at or before its ``time``, or null."""
-    payload = [name for name in updates.columns if name not in (*keys, time)]
-    events = union_all(
-        [
-            rows.withColumn("_is_row", F.lit(True)),
-            updates.select(
-                *keys,
-                time,
-                F.lit(False).alias("_is_row"),
-                F.col(tie_break).alias("_tie_break"),
-                F.struct(*payload).alias("as_of"),
-            ),
-        ]
-    )
+    """Give each row the struct ``as_of``: its key's last update at or before its ``time``, or null.
+
+    An update without a time has always applied.
+    """
+    payload = F.struct(*(name for name in updates.columns if name not in (*keys, time)))
     # Rows of one key and instant may come in any order; the hash lets a slice end among them.
-    events = events.withColumn("_spread", F.xxhash64(*rows.columns))
+    asking = rows.withColumns({"_is_row": F.lit(True), "_spread": F.xxhash64(*rows.columns)})
+    answering = updates.withColumns({"_is_row": F.lit(False), "_tie_break": F.col(tie_break), "as_of": payload})
+    events = union_all([asking, answering.select(*keys, time, "_is_row", "_tie_break", "as_of")])
     timeline = Timeline.of(events, keys, [time, "_is_row", "_tie_break", "_spread"])
-    return timeline.look(back={"as_of": F.col("as_of")}).rows().where("_is_row").select(*rows.columns, "as_of")
+    return timeline.look(as_of=Previous(F.col("as_of"))).rows().where("_is_row").select(*rows.columns, "as_of")
 
 
 def version_history(
@@ -123,31 +166,30 @@ def version_history(
     """One row per stretch of time in which a key had one state (a type 2 history).
 
     The state is what ``initial``, one row per key, holds besides the keys. An event sets the whole
-    state, or removes the key if ``is_delete``; one that changes nothing is ignored. ``order``
-    starts with the event's time. The result adds ``version``, ``valid_from`` (null for an initial
-    state) and ``valid_to`` (null while the state lasts).
+    state, or removes the key if ``is_delete``; one that changes nothing, such as a repeated event,
+    is ignored. ``order`` starts with the event's time. The result adds ``version``, ``valid_from``
+    (null for an initial state) and ``valid_to`` (null while the state lasts).
     """
     keys, time = list(keys), order[0]
     state_columns = [name for name in initial.columns if name not in keys]
     state = F.struct(*state_columns)
 
     # Most keys never change; they bypass the sorting.
-    touched = events.select(*keys).distinct().withColumn("_touched", F.lit(True))
-    marked = materialize(initial.join(touched, keys, "left"))
-    untouched = marked.where(F.isnull("_touched")).select(*keys, F.lit(1).alias("version"), *state_columns)
-
+    initial, touched = materialize(initial), events.select(*keys).distinct()
+    untouched = initial.join(touched, keys, "left_anti").select(*keys, F.lit(1).alias("version"), *state_columns)
     steps = union_all(
         [
             events.select(*keys, *order, F.when(~is_delete, state).alias("state")),
-            marked.where("_touched").select(*keys, state.alias("state")),
+            initial.join(touched, keys, "left_semi").select(*keys, state.alias("state")),
         ]
     )
+
     present = F.isnotnull("state")
     stretches = (
         Timeline.of(steps, keys, order)
-        .look(back={"before": F.struct("state")})
+        .look(before=Previous(F.struct("state")))
         .where(~F.col("state").eqNullSafe(F.col("before.state")))
-        .look(ahead={"valid_to": F.col(time)}, count_before={"earlier_versions": present})
+        .look(earlier_versions=CountBefore(present), valid_to=Next(F.col(time)))
         .rows()
     )
     version = (F.col("earlier_versions") + 1).cast("int").alias("version")

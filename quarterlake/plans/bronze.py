@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +12,7 @@ from quarterlake.ingest.landing import LandingArea
 from quarterlake.ingest.manifest import FILE_KEY
 from quarterlake.ingest.population import population_records
 from quarterlake.operators.expectations import not_null
+from quarterlake.operators.joins import join_lookup
 from quarterlake.operators.relational import top_per_group
 from quarterlake.session import materialize
 from quarterlake.sources import tsv
@@ -76,67 +77,44 @@ def delivered(inputs: Inputs, table: str) -> DataFrame:
     return codes.select("code", "code_text").toDF(*LOOKUP_FILES[list_name].columns)
 
 
-class LandedFiles:
-    """Reads some kinds of file from all folders of a landing area; every row keeps its ``folder_id``.
+def read_declared(landing: LandingArea, files: Sequence[SourceFile]) -> tuple[dict[str, DataFrame], DataFrame]:
+    """The raw tables of all folders' data or series files, and the files rejected for their header.
 
-    The header lines are read first, in one pass that touches only the start of each file. They
-    decide which files are accepted and where a lookup has its columns.
+    The header lines are read first, in a pass that touches only the start of each file. The rows
+    then come from an ordinary splittable scan, without those of rejected and withdrawn files.
     """
+    is_accepted = F.lit(False)
+    for file in files:
+        is_accepted |= (F.col("file_name") == file.name) & tsv.has_header("header", file.columns)
+    # Few files are unusable. Stored on their own they are seen to be few, which spares the rows a shuffle.
+    unusable = materialize(landing.headers([file.name for file in files]).where(F.col("gone") | ~is_accepted))
 
-    def __init__(self, landing: LandingArea, files: Sequence[SourceFile] = ALL_FILES):
-        self._landing = landing
-        self._declared = [file for file in files if file in DECLARED_FILES]
-        self._lookups = [file for file in files if file not in DECLARED_FILES]
-        self._headers = landing.headers([file.name for file in files])
-
-    def tables(self) -> dict[str, DataFrame]:
-        """The rows of each raw table."""
-        return {**{file.table: self._read_declared(file) for file in self._declared}, **self._read_lookups()}
-
-    def rejected(self) -> DataFrame:
-        """``folder_id, file_name, header`` of the files that give no rows because of their header."""
-        return self._headers.where(~F.col("gone") & self._has_wrong_header()).drop("gone")
-
-    def _has_wrong_header(self) -> Column:
-        wrong = F.lit(False)
-        for file in self._declared:
-            wrong |= (F.col("file_name") == file.name) & ~tsv.has_header("header", file.columns)
-        return wrong
-
-    def _read_declared(self, file: SourceFile) -> DataFrame:
-        # Few files are unusable. Stored on their own they are seen to be few, which spares the rows a shuffle.
-        unusable = self._headers.where((F.col("file_name") == file.name) & (F.col("gone") | self._has_wrong_header()))
-        rows = self._landing.scan_fields([file.name], file.columns).drop("file_name")
-        return rows.join(materialize(unusable.select("folder_id")), "folder_id", "left_anti")
-
-    def _read_lookups(self) -> dict[str, DataFrame]:
-        if not self._lookups:
-            return {}
-        file_names = [file.name for file in self._lookups]
-        headers = self._headers.where(F.col("file_name").isin(file_names) & ~F.col("gone"))
-        headers = headers.select(*FILE_KEY, tsv.header_names("header").alias("names"))
-        width, common_names = _summarize_headers(headers)
-        positions = [f"field_{i}" for i in range(width)]
-        lines = self._landing.scan_fields(file_names, positions).select(*FILE_KEY, F.array(*positions).alias("fields"))
-        lines = materialize(lines.join(headers, FILE_KEY).hint("rebalance", "file_name"))
-        return {
-            file.table: _by_header(lines.where(F.col("file_name") == file.name), file, common_names.get(file.name, []))
-            for file in self._lookups
-        }
-
-
-def _summarize_headers(headers: DataFrame) -> tuple[int, dict[str, list[str]]]:
-    """The width of the widest header, and each kind of file's most widespread column names."""
-    names = headers.select("file_name", F.explode("names").alias("name")).where("name != ''")
-    counts = names.groupBy("file_name", "name").count()
-    common = top_per_group(counts, ["file_name"], [F.desc("count"), "name"], MAX_LOOKUP_COLUMNS)
-    width = headers.agg(F.max(F.array_size("names"))).first()[0] or 1
-    return width, dict(common.groupBy("file_name").agg(F.sort_array(F.collect_list("name"))).collect())
-
-
-def _by_header(lines: DataFrame, file: SourceFile, common_names: Sequence[str]) -> DataFrame:
-    """One column per expected or common name. Any other fields are kept too, as JSON in one more column."""
-    columns = [name for name in dict.fromkeys([*file.columns, *common_names]) if name not in ("folder_id", OTHER_COLUMNS)]
+    def read(file: SourceFile) -> DataFrame:
+        excluded = unusable.where(F.col("file_name") == file.name).select("folder_id")
+        return join_lookup(landing.scan_fields(file.name, file.columns), excluded, ["folder_id"], "left_anti")
+
+    return {file.table: read(file) for file in files}, unusable.where(~F.col("gone")).drop("gone")
+
+
+def read_lookups(landing: LandingArea, files: Collection[SourceFile] = LOOKUP_FILES.values()) -> dict[str, DataFrame]:
+    """The raw tables of all folders' lookups, each file read by its own header."""
+    lines = materialize(landing.lines([file.name for file in files]))
+    fields = F.transform(F.split("line", tsv.SEPARATOR), lambda field: F.when(field != "", field))
+    split = lines.select(*FILE_KEY, tsv.header_names("header").alias("names"), fields.alias("fields"))
+
+    uses = split.select("file_name", F.explode("names").alias("name")).where("name != ''").groupBy("file_name", "name")
+    common = top_per_group(uses.count(), ["file_name"], [F.desc("count"), "name"], MAX_LOOKUP_COLUMNS).collect()
+
+    def read(file: SourceFile) -> DataFrame:
+        names = sorted(row.name for row in common if row.file_name == file.name)
+        return _by_header(split.where(F.col("file_name") == file.name), [*file.columns, *names])
+
+    return {file.table: read(file) for file in files}
+
+
+def _by_header(lines: DataFrame, names: Sequence[str]) -> DataFrame:
+    """One column per name. Fields under other or repeated names are kept too, as JSON in one more column."""
+    columns = [name for name in dict.fromkeys(names) if name not in ("folder_id", OTHER_COLUMNS)]
 
     def field(name: Column | str) -> Column:
         return F.get("fields", (F.array_position("names", name) - 1).cast("int"))

@@ -76,11 +76,13 @@ def data_rows_of(files: str) -> str:
 
 def _lookup_rows(files: str) -> str:
     return f"""(
-    SELECT folder_id, file_name[4:] AS list_name, nullif(fields[list_position(header, list_name || '_code')], '') AS code,
-           nullif(fields[list_position(header, list_name || if(list_name = 'sector', '_name', '_text'))], '') AS code_text
+    SELECT folder_id, file_name[4:] AS list_name,
+           nullif(fields[list_position(header, list_name || '_code')], '') AS code,
+           nullif(fields[list_position(header, replace(list_name || '_text', 'sector_text', 'sector_name'))], '')
+               AS code_text
     FROM {lines_of(files)}
     WHERE line_no > 1
-      AND file_name IN ('pr.measure', 'pr.sector', 'pr.class', 'pr.duration', 'pr.seasonal', 'pr.period', 'pr.footnote'))"""
+      AND regexp_full_match(file_name, 'pr[.](measure|sector|class|duration|seasonal|period|footnote)'))"""
 
 
 def _series_of(table: str, scope: str = "") -> str:
@@ -141,38 +143,53 @@ _BEST_YEARS = f"""(
     FROM {best_years_of("facts")} LEFT JOIN dimension USING (series_id))"""
 _IS_HEADLINE = "series_id = 'PRS30006032' AND period = 'Q01'"
 _HEADLINE = f"""(
-    SELECT series_id, year, period, value, population FROM facts LEFT JOIN national USING (year) WHERE {_IS_HEADLINE})"""
+    SELECT series_id, year, period, value, population
+    FROM facts LEFT JOIN national USING (year) WHERE {_IS_HEADLINE})"""
 _ANSWER_SIZES = f"""(
     SELECT 'vw_population_stats' AS view_name, count(*) AS row_count FROM {_POPULATION_STATS}
     UNION ALL SELECT 'vw_series_best_year', count(*) FROM {_BEST_YEARS}
     UNION ALL SELECT 'vw_pr30006032_q01', count(*) FROM {_HEADLINE})"""
 
-SOURCE_TO_ANSWERS_SQL = f"""WITH {INGESTED},
-folder_facts AS {facts_of(data_rows_of("synced_files"), "folder_id,")},
-folder_series AS {_series_of(_declared_rows("synced_files", "pr.series", SERIES_HEADER), "folder_id,")},
-folder_lookups AS {_lookup_rows("synced_files")}
-SELECT folder_id, series_id, series_label, year, summed_value
-FROM {best_years_of("folder_facts", "folder_id,")}
-LEFT JOIN {_dimension_of("folder_series", "folder_lookups", "folder_id,")} USING (folder_id, series_id)"""
 
-REFRESH_ALL_LAYERS_SQL = f"""WITH {CLEANED},
+def _folder_tables(files: str) -> str:
+    return f"""
+folder_data AS {data_rows_of(files)},
+folder_raw_series AS {_declared_rows(files, "pr.series", SERIES_HEADER)},
+folder_lookups AS {_lookup_rows(files)},
+folder_facts AS {facts_of("folder_data", "folder_id,")},
+folder_series AS {_series_of("folder_raw_series", "folder_id,")},
+folder_dimension AS {_dimension_of("folder_series", "folder_lookups", "folder_id,")}"""
+
+
+def _table_sizes(data: str, prefix: str = "") -> str:
+    return f"""
 lookup_sizes AS (
-    SELECT name, (SELECT count(*) FROM lookups WHERE list_name = name) AS size
+    SELECT name, (SELECT count(*) FROM {prefix}lookups WHERE list_name = name) AS size
     FROM unnest(['measure', 'sector', 'seasonal', 'class', 'duration', 'period', 'footnote']) AS lists(name)),
 sizes(table_name, row_count) AS (
-    SELECT 'bronze_pr_data', count(*) FROM raw_observations
-    UNION ALL SELECT 'bronze_pr_series', count(*) FROM raw_series
+    SELECT 'bronze_pr_data', count(*) FROM {data}
+    UNION ALL SELECT 'bronze_pr_series', count(*) FROM {prefix}raw_series
     UNION ALL SELECT 'bronze_pr_' || name, size FROM lookup_sizes
     UNION ALL SELECT 'bronze_population', count(*) FROM records
-    UNION ALL SELECT 'silver_pr_data', count(*) FROM facts
-    UNION ALL SELECT 'silver_pr_series', count(*) FROM series
+    UNION ALL SELECT 'silver_pr_data', count(*) FROM {prefix}facts
+    UNION ALL SELECT 'silver_pr_series', count(*) FROM {prefix}series
     UNION ALL SELECT 'silver_pr_' || name, size FROM lookup_sizes WHERE name IN ('measure', 'sector', 'seasonal')
     UNION ALL SELECT 'silver_population', count(*) FROM national
-    UNION ALL SELECT 'gold_dim_series', count(*) FROM dimension
-    UNION ALL SELECT 'gold_fact_productivity', count(*) FROM facts
+    UNION ALL SELECT 'gold_dim_series', count(*) FROM {prefix}dimension
+    UNION ALL SELECT 'gold_fact_productivity', count(*) FROM {prefix}facts
     UNION ALL SELECT 'gold_population', count(*) FROM national)
 SELECT table_name, split_part(table_name, '_', 1) AS layer, row_count FROM sizes"""
 
+
+SOURCE_TO_ANSWERS_SQL = f"""WITH {INGESTED}, {_folder_tables("synced_files")}
+SELECT folder_id, series_id, series_label, year, summed_value
+FROM {best_years_of("folder_facts", "folder_id,")} LEFT JOIN folder_dimension USING (folder_id, series_id)"""
+
+REFRESH_ALL_LAYERS_SQL = f"WITH {CLEANED}, {_table_sizes('raw_observations')}"
+
+REFRESH_LANDED_LAYERS_SQL = f"""WITH {CLEANED}, {_folder_tables("landed_files")},
+{_table_sizes("folder_data", "folder_")}"""
+
 REFRESH_AFTER_REPUBLISH_SQL = f"""WITH
 served AS (SELECT folder_id, file_name, body FROM remote_files WHERE http_status = 200),
 final AS (SELECT * FROM served UNION ALL SELECT * FROM landed_files ANTI JOIN served USING (folder_id, file_name))
@@ -278,7 +295,8 @@ YEARLY_SUMS_SQL = f"""WITH {CLEANED}
 SELECT series_id, year, round(sum(value), 6) AS summed_value FROM facts WHERE {IS_QUARTER} GROUP BY ALL"""
 
 RANKED_YEARS_SQL = f"""
-SELECT *, row_number() OVER (PARTITION BY series_id ORDER BY summed_value DESC NULLS LAST, year DESC)::INTEGER AS year_rank
+SELECT *, row_number() OVER (PARTITION BY series_id ORDER BY summed_value DESC NULLS LAST, year DESC)::INTEGER
+          AS year_rank
 FROM ({YEARLY_SUMS_SQL})"""
 
 WINNING_YEARS_SQL = f"WITH {CLEANED} SELECT * FROM {best_years_of('facts')}"

@@ -18,7 +18,7 @@ from quarterlake.ingest.population import land_responses, raw_population
 from quarterlake.ingest.remote import source_of
 from quarterlake.operators.relational import scoped, union_all
 from quarterlake.plans import bronze, gold, serving, silver
-from quarterlake.plans.refresh import Refresh, load_landed, refresh_layers, run_project
+from quarterlake.plans.refresh import Refresh, load_declared, refresh_folders, refresh_layers, row_counts, run_project
 from quarterlake.plans.snapshot import Snapshot, write_snapshot
 from quarterlake.session import scratch_folder
 from quarterlake.sources.http import OK
@@ -49,6 +49,25 @@ def refresh_all_layers(spark: SparkSession, data_dir: str, *, warehouse: Warehou
     return refresh_layers(spark, root, warehouse or Warehouse.scratch(spark))
 
 
+def refresh_landed_layers(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    landing: LandingArea | None = None,
+    warehouse: Warehouse | None = None,
+    run_id: str | None = None,
+) -> DataFrame:
+    """Rebuild all nineteen tables from the folders as they are landed, without a sync, and count their rows.
+
+    This reprocesses after a change to the cleaning. The ``run_id`` of a run that stopped resumes it.
+    """
+    if landing is None:
+        inputs = Inputs(spark, data_dir)
+        landing = _restore(inputs, bronze.ALL_FILES)
+        land_responses(inputs["population_docs"], landing.population)
+    return row_counts(refresh_folders(landing, warehouse or Warehouse.scratch(spark), run_id))
+
+
 def refresh_after_republish(
     spark: SparkSession, data_dir: str, *, landing: LandingArea | None = None, warehouse: Warehouse | None = None
 ) -> DataFrame:
@@ -58,7 +77,7 @@ def refresh_after_republish(
     warehouse = warehouse or Warehouse.scratch(spark)
 
     def refresh_facts() -> None:
-        run = load_landed(Refresh(warehouse), landing, [bronze.DATA_FILE])
+        run = load_declared(Refresh(warehouse), landing, [bronze.DATA_FILE])
         run.silver([silver.clean_observations]).gold([gold.FACT]).audit()
 
     refresh_facts()
@@ -76,7 +95,7 @@ def refresh_restart_audit(spark: SparkSession, data_dir: str, *, warehouse: Ware
     raw = {cleaning.source: bronze.delivered(inputs, cleaning.source) for cleaning in cleanings}
     abandoned = Refresh(warehouse).bronze(raw).silver(cleanings[: len(cleanings) // 2])
 
-    reopened = Warehouse(spark, warehouse.root, warehouse.schemas)
+    reopened = Warehouse(spark, warehouse.root, warehouse.schemas, warehouse.buckets)
     audit = Refresh(reopened, abandoned.run_id).bronze(raw).silver(cleanings).gold().audit()
     cleaned = audit.where(F.col("table_name").isin([cleaning.table for cleaning in cleanings]))
     return cleaned.select("table_name", "rows_in", "rows_rejected", "rows_deduplicated", "rows_out")
@@ -86,22 +105,24 @@ def bronze_observations(
     spark: SparkSession, data_dir: str, *, landing: LandingArea | None = None, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Load every landed data file as text. Files with a wrong header are listed in ``audit_rejected_files``."""
-    return _load_files(Inputs(spark, data_dir), [bronze.DATA_FILE], landing, warehouse).read(bronze.DATA_FILE.table)
+    return _load_declared(Inputs(spark, data_dir), bronze.DATA_FILE, landing, warehouse)
 
 
 def bronze_series(
     spark: SparkSession, data_dir: str, *, landing: LandingArea | None = None, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Load every landed series file as text. Files with a wrong header are listed in ``audit_rejected_files``."""
-    return _load_files(Inputs(spark, data_dir), [bronze.SERIES_FILE], landing, warehouse).read(bronze.SERIES_FILE.table)
+    return _load_declared(Inputs(spark, data_dir), bronze.SERIES_FILE, landing, warehouse)
 
 
 def bronze_lookups(
     spark: SparkSession, data_dir: str, *, landing: LandingArea | None = None, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Load the seven lookups of every folder by their own headers, and list all codes and texts."""
-    stored = _load_files(Inputs(spark, data_dir), list(bronze.LOOKUP_FILES.values()), landing, warehouse)
-    return _stack_lookups({name: stored.read(file.table) for name, file in bronze.LOOKUP_FILES.items()})
+    landing = landing or _restore(Inputs(spark, data_dir), list(bronze.LOOKUP_FILES.values()))
+    warehouse = warehouse or Warehouse.scratch(spark)
+    Refresh(warehouse).bronze(bronze.read_lookups(landing)).audit()
+    return _stack_lookups({name: warehouse.read(file.table) for name, file in bronze.LOOKUP_FILES.items()})
 
 
 def bronze_population(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
@@ -193,12 +214,12 @@ def _restore(inputs: Inputs, files: Sequence[bronze.SourceFile]) -> LandingArea:
     return LandingArea.restore(inputs["landed_files"].where(F.col("file_name").isin([file.name for file in files])))
 
 
-def _load_files(
-    inputs: Inputs, files: Sequence[bronze.SourceFile], landing: LandingArea | None, warehouse: Warehouse | None
-) -> Warehouse:
+def _load_declared(
+    inputs: Inputs, file: bronze.SourceFile, landing: LandingArea | None, warehouse: Warehouse | None
+) -> DataFrame:
     warehouse = warehouse or Warehouse.scratch(inputs.spark)
-    load_landed(Refresh(warehouse), landing or _restore(inputs, files), files).audit()
-    return warehouse
+    load_declared(Refresh(warehouse), landing or _restore(inputs, [file]), [file]).audit()
+    return warehouse.read(file.table)
 
 
 def _store_cleaned(inputs: Inputs, cleanings: Sequence[silver.Cleaning], warehouse: Warehouse | None) -> Warehouse:

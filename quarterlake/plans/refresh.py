@@ -3,11 +3,9 @@
 from __future__ import annotations
 
 import logging
-import time
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from datetime import UTC, datetime
+from collections.abc import Callable, Mapping, Sequence
+from datetime import datetime
 from functools import partial
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,30 +15,24 @@ from quarterlake.ingest.population import land_responses, raw_population
 from quarterlake.ingest.remote import Source
 from quarterlake.ingest.sync import sync
 from quarterlake.operators.expectations import Rules, count_violations
-from quarterlake.operators.relational import union_all
+from quarterlake.operators.relational import scoped, union_all
 from quarterlake.operators.rows import small_table
 from quarterlake.plans import bronze, gold, serving, silver
 from quarterlake.plans.snapshot import read_snapshot
 from quarterlake.session import concurrently, unique_token
-from quarterlake.sources.warehouse import Warehouse, layer_of
+from quarterlake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 AUDIT_TABLE = "audit_loads"
 REJECTED_FILES_TABLE = "audit_rejected_files"
 SYNC_TABLE = "audit_sync"
-AUDIT_COLUMNS = {
-    "run_id": "string",
-    "table_name": "string",
-    "rows_in": "bigint",
-    "rows_rejected": "bigint",
-    "rows_deduplicated": "bigint",
-    "rows_out": "bigint",
-    "violations": "map<string, bigint>",
-    "failed_conversions": "map<string, bigint>",
-    "load_seconds": "double",
-    "loaded_at": "string",
-}
+RESPONSES_TABLE = "audit_population_responses"
+LOAD_SCHEMA = "run_id string, table_name string, loaded_at timestamp_ltz, load_seconds double"
+AUDIT_SCHEMA = (
+    f"{LOAD_SCHEMA}, rows_in bigint, rows_rejected bigint, rows_deduplicated bigint, rows_out bigint, "
+    "violations map<string, bigint>, failed_conversions map<string, bigint>"
+)
 
 
 class Refresh:
@@ -48,130 +40,135 @@ class Refresh:
 
     The source republishes whole snapshots, so each table is recomputed in full; that is what makes
     revised values replace old ones and withdrawn rows disappear. The tables of a layer are written
-    side by side. Each is published together with the run's id and its audit figures, so a run that
-    is started again under the same ``run_id`` skips what it had finished.
+    side by side. Each is published together with the run's id, so a run that is started again under
+    the same ``run_id`` skips what it had finished.
     """
 
     def __init__(self, warehouse: Warehouse, run_id: str | None = None):
         self.warehouse = warehouse
         self.run_id = run_id or unique_token()
-        self.tables: list[str] = []
+        self._stored: dict[str, DataFrame] = {}
+        self._tallies: dict[str, DataFrame] = {}
 
     def bronze(self, raw: Mapping[str, DataFrame], warnings: Mapping[str, Rules] = bronze.WARNINGS) -> Refresh:
-        """Store raw tables as they are and count the violations of their rules."""
-
-        def load(table: str) -> None:
-            def count(stored: DataFrame) -> dict[str, Any]:
-                violations = count_violations(warnings.get(table, {})).alias("violations")
-                return stored.agg(F.count("*").alias("rows_out"), violations).first().asDict()
-
-            self._replace(table, raw[table], count)
-
-        return self._load_each(raw, load)
+        """Store raw tables as they are. The audit counts the violations of their rules."""
+        self._store(raw)
+        for table in raw.keys() & warnings.keys():
+            self._tallies[table] = self._stored[table].agg(count_violations(warnings[table]).alias("violations"))
+        return self
 
     def silver(
         self, cleanings: Sequence[silver.Cleaning] | None = None, read: Callable[[str], DataFrame] | None = None
     ) -> Refresh:
         """Store cleaned tables, by default all six, from the stored raw ones or from what ``read`` gives."""
-        by_table = {cleaning.table: cleaning for cleaning in cleanings or silver.cleanings()}
-
-        def load(table: str) -> None:
-            cleaning = by_table[table]
+        cleaned = {}
+        for cleaning in cleanings or silver.cleanings():
             raw = (read or self.warehouse.read)(cleaning.source)
-
-            def count(stored: DataFrame) -> dict[str, Any]:
-                return cleaning.tally(raw).withColumn("rows_out", stored.agg(F.count("*")).scalar()).first().asDict()
-
-            self._replace(table, cleaning(raw), count)
-
-        return self._load_each(by_table, load)
+            cleaned[cleaning.table] = cleaning(raw)
+            if cleaning.can_drop_rows():
+                self._tallies[cleaning.table] = cleaning.tally(raw)
+        return self._store(cleaned)
 
     def gold(self, tables: Sequence[str] = gold.STAR, read: Callable[[str], DataFrame] | None = None) -> Refresh:
         """Store tables of the star, from the stored cleaned ones or from what ``read`` gives."""
-
-        def load(table: str) -> None:
-            rows = gold.build(table, read or self.warehouse.read)
-            self._replace(table, rows, lambda stored: {"rows_out": stored.count()})
-
-        return self._load_each(tables, load)
+        return self._store({table: gold.build(table, read or self.warehouse.read) for table in tables})
 
     def audit(self) -> DataFrame:
-        """Record the run in the audit table, once per table however often it was started, and return those rows."""
-        notes = map(self.warehouse.notes, self.tables)
-        schema = ", ".join(f"{name} {kind}" for name, kind in AUDIT_COLUMNS.items())
-        rows = small_table(self.warehouse.spark, ([note[name] for name in AUDIT_COLUMNS] for note in notes), schema)
-        rows = rows.withColumn("loaded_at", F.col("loaded_at").cast("timestamp_ltz"))
+        """Record the run in the audit table, once per table however often it was started, and return those rows.
+
+        ``rows_in`` is always the sum of ``rows_rejected``, ``rows_deduplicated`` and ``rows_out``. The figures
+        are queried from the stored tables, since metrics observed while writing count a retried stage twice.
+        """
+
+        def named(table: str, rows: DataFrame) -> DataFrame:
+            return rows.withColumn("table_name", F.lit(table))
+
+        def load(table: str) -> tuple[str, str, datetime, float]:
+            record = self.warehouse.last_load(table)
+            return self.run_id, table, datetime.fromisoformat(record["loaded_at"]), record["load_seconds"]
+
+        spark = self.warehouse.spark
+        counts = union_all(named(table, rows.select()) for table, rows in self._stored.items())
+        figures = union_all(
+            [
+                small_table(spark, [], AUDIT_SCHEMA),
+                small_table(spark, map(load, self._stored), LOAD_SCHEMA),
+                counts.groupBy("table_name").agg(F.count("*").alias("rows_out")),
+                *(named(table, tally) for table, tally in self._tallies.items()),
+            ]
+        )
+        known = (F.any_value(name, True).alias(name) for name in figures.columns if name != "table_name")
+        rows = (
+            figures.groupBy("table_name")
+            .agg(*known)
+            .fillna(0, ["rows_out", "rows_rejected"])
+            .withColumn("rows_in", F.coalesce("rows_in", "rows_out"))
+            .withColumn("rows_deduplicated", F.expr("rows_in - rows_rejected - rows_out"))
+        )
+
         this_run = F.col("run_id") == self.run_id
-        if self.warehouse.exists(AUDIT_TABLE):
-            earlier = self.warehouse.read(AUDIT_TABLE).where(~(this_run & F.col("table_name").isin(self.tables)))
-            rows = earlier.unionByName(rows)
+        if self.warehouse.last_load(AUDIT_TABLE):
+            superseded = this_run & F.col("table_name").isin(*self._stored)
+            rows = self.warehouse.read(AUDIT_TABLE).where(~superseded).unionByName(rows)
         return self.warehouse.replace(AUDIT_TABLE, rows.coalesce(1)).where(this_run)
 
-    def row_counts(self) -> DataFrame:
-        """``table_name, layer, row_count`` of the run's tables, counted in storage."""
-        return union_all(
-            self.warehouse.read(table).selectExpr(
-                f"'{table}' AS table_name", f"'{layer_of(table)}' AS layer", "count(*) AS row_count"
-            )
-            for table in self.tables
-        )
-
-    def _load_each(self, tables: Iterable[str], load: Callable[[str], None]) -> Refresh:
-        self.tables += [table for table in tables if table not in self.tables]
-        pending = [table for table in tables if self.warehouse.notes(table).get("run_id") != self.run_id]
-        concurrently(self.warehouse.spark, [partial(load, table) for table in pending])
+    def _store(self, tables: Mapping[str, DataFrame]) -> Refresh:
+        def store(table: str, rows: DataFrame) -> DataFrame:
+            if self.warehouse.last_load(table).get("run_id") == self.run_id:
+                log.info("Run %s has already stored %s.", self.run_id, table)
+                return self.warehouse.read(table)
+            log.info("Run %s is replacing %s.", self.run_id, table)
+            series = scoped(rows, "series_id") if table in (gold.FACT, gold.DIMENSION) else ()
+            return self.warehouse.replace(table, rows, bucket_by=series, run_id=self.run_id)
+
+        stored = concurrently(self.warehouse.spark, [partial(store, *table) for table in tables.items()])
+        self._stored.update(zip(tables, stored, strict=True))
         return self
 
-    def _replace(self, table: str, rows: DataFrame, count: Callable[[DataFrame], dict[str, Any]]) -> None:
-        started = time.monotonic()
-
-        def account(stored: DataFrame) -> dict[str, Any]:
-            # The figures come from queries of their own: accumulators would count retried tasks twice.
-            counts = {"rows_rejected": 0, "violations": {}, "failed_conversions": {}, **count(stored)}
-            counts.setdefault("rows_in", counts["rows_out"])
-            counts["rows_deduplicated"] = counts["rows_in"] - counts["rows_rejected"] - counts["rows_out"]
-            log.info("Loaded %s: %s", table, counts)
-            timing = {"load_seconds": time.monotonic() - started, "loaded_at": datetime.now(UTC).isoformat()}
-            return {"run_id": self.run_id, "table_name": table, **counts, **timing}
-
-        self.warehouse.replace(table, rows, account)
-
 
 def refresh_layers(
     spark: SparkSession, root: str, warehouse: Warehouse, population: str | None = None, run_id: str | None = None
 ) -> DataFrame:
     """Rebuild all nineteen tables from the snapshot in the folder ``root`` and return their row counts."""
-    run = Refresh(warehouse, run_id).bronze(read_snapshot(spark, root, population)).silver().gold()
-    run.audit()
-    return run.row_counts()
+    return row_counts(Refresh(warehouse, run_id).bronze(read_snapshot(spark, root, population)).silver().gold().audit())
 
 
-def load_landed(run: Refresh, landing: LandingArea, files: Sequence[bronze.SourceFile] = bronze.ALL_FILES) -> Refresh:
-    """Store the raw tables of all landed folders, and the list of files rejected for their header."""
-    landed = bronze.LandedFiles(landing, files)
-    report = partial(run.warehouse.replace, REJECTED_FILES_TABLE, landed.rejected())
-    concurrently(landing.spark, [report, lambda: run.bronze(landed.tables())])
+def row_counts(audit: DataFrame) -> DataFrame:
+    """``table_name, layer, row_count`` from a run's audit rows."""
+    return audit.selectExpr("table_name", "substring_index(table_name, '_', 1) AS layer", "rows_out AS row_count")
+
+
+def load_declared(run: Refresh, landing: LandingArea, files: Sequence[bronze.SourceFile]) -> Refresh:
+    """Store the raw tables of all folders' data or series files, and the list of files rejected for their header."""
+    tables, rejected = bronze.read_declared(landing, files)
+    report = partial(run.warehouse.replace, REJECTED_FILES_TABLE, rejected)
+    concurrently(landing.spark, [partial(run.bronze, tables), report])
     return run
 
 
-def run_project(
-    source: Source, responses: DataFrame, landing: LandingArea, warehouse: Warehouse, run_id: str | None = None
-) -> dict[str, DataFrame]:
-    """Sync, land the population ``responses``, rebuild all layers and publish the views, which are returned.
+def refresh_folders(landing: LandingArea, warehouse: Warehouse, run_id: str | None = None) -> DataFrame:
+    """Rebuild all nineteen tables from a landing area and return the run's audit rows.
 
     Every source folder is a data set of its own. They share the tables and are told apart by ``folder_id``.
     """
     spark, run = warehouse.spark, Refresh(warehouse, run_id)
-    warehouse.create_schemas()
-
-    def load_folders() -> None:
-        report = sync(source, landing)
-        concurrently(spark, [partial(warehouse.replace, SYNC_TABLE, report), partial(load_landed, run, landing)])
+    loads = [
+        lambda: load_declared(run, landing, bronze.DECLARED_FILES),
+        lambda: run.bronze(bronze.read_lookups(landing)),
+        lambda: run.bronze({bronze.POPULATION_TABLE: raw_population(spark, landing.population)}),
+    ]
+    concurrently(spark, loads)
+    return run.silver().gold().audit()
 
-    def load_population() -> None:
-        land_responses(responses, landing.population)
-        run.bronze({bronze.POPULATION_TABLE: raw_population(spark, landing.population)})
 
-    concurrently(spark, [load_folders, load_population])
-    run.silver().gold().audit()
+def run_project(
+    source: Source, responses: DataFrame, landing: LandingArea, warehouse: Warehouse
+) -> dict[str, DataFrame]:
+    """Sync, land the population ``responses``, rebuild all layers and publish the views, which are returned."""
+    spark = warehouse.spark
+    warehouse.create_schemas()
+    pulls = [partial(sync, source, landing), partial(land_responses, responses, landing.population)]
+    synced, judged = concurrently(spark, pulls)
+    reports = [partial(warehouse.replace, SYNC_TABLE, synced), partial(warehouse.replace, RESPONSES_TABLE, judged)]
+    concurrently(spark, [partial(refresh_folders, landing, warehouse), *reports])
     return {answer.view: answer.publish(warehouse) for answer in serving.ANSWERS}

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarterlake.functions.calendar import ANNUAL_AVERAGE, QUARTERS
 from quarterlake.functions.text import CONVERSIONS, quoted, sql_string
 from quarterlake.operators.expectations import Rules, all_of, count_each, expect_drop, not_null, violates
 from quarterlake.operators.relational import dedupe_by_key, scoped
@@ -46,21 +49,25 @@ class Cleaning:
     """How one raw table becomes a cleaned one.
 
     Rows outside the ``selection``, a condition on the raw row, are of no interest. The others are
-    converted and dropped if they break a rule. Only then are repeats of the ``key`` reduced to the
-    greatest row, so that a row which is going to be dropped cannot displace a good one.
+    converted and dropped if they break a rule. Only then does ``dedupe`` remove repeated keys, so
+    that a row which is going to be dropped cannot displace a good one.
     """
 
     table: str
     source: str
     fields: Sequence[Field]
     rules: Rules = field(default_factory=dict)
-    key: Sequence[str] = ()
+    dedupe: Callable[[DataFrame], DataFrame] | None = None
     selection: str = "true"
 
     def with_rules(self, rules: Rules) -> Cleaning:
         """The same cleaning with further rules."""
         return replace(self, rules={**self.rules, **rules})
 
+    def can_drop_rows(self) -> bool:
+        """Whether the cleaned table may have fewer rows than the raw one."""
+        return bool(self.rules or self.dedupe or self.selection != "true")
+
     def columns(self) -> list[Column]:
         """The cleaned columns as expressions on the raw row."""
         return [column.cleaned().alias(column.name) for column in self.fields]
@@ -76,7 +83,7 @@ class Cleaning:
     def __call__(self, raw: DataFrame) -> DataFrame:
         """The cleaned table."""
         rows = self.valid(raw)
-        return dedupe_by_key(rows, scoped(raw, *self.key)) if self.key else rows
+        return self.dedupe(rows) if self.dedupe else rows
 
     def tally(self, raw: DataFrame) -> DataFrame:
         """One row that says what cleaning does to ``raw``: rows in, rows rejected, and why."""
@@ -95,12 +102,40 @@ class Cleaning:
         )
 
 
+def greatest_per_period(observations: DataFrame) -> DataFrame:
+    """One row per series, year and period: the greatest value, then the greatest footnote, nulls last.
+
+    This is what ``dedupe_by_key`` gives, but that would sort every row of the largest table twice.
+    Here a year's usual periods travel as columns of one row, so a hash aggregation does the bulk and
+    about a quarter of the rows is shuffled. The result is clustered by series, which halves the stored
+    size and lets queries for one series skip most of each file.
+    """
+    year, usual = scoped(observations, "series_id", "year"), [*QUARTERS, ANNUAL_AVERAGE]
+    period, is_unusual = F.col("period"), ~F.col("period").isin(usual)
+    # Values are finite, so minus infinity can mean "a row without a value" and null "no row".
+    value = F.coalesce("value", F.lit(-math.inf))
+    cells = {**{name: period == name for name in usual}, "unusual": is_unusual}
+    by_footnote = observations.groupBy(*year, F.when(is_unusual, period).alias("period"), "footnote_codes").agg(
+        *(F.max(F.when(belongs, value)).alias(name) for name, belongs in cells.items())
+    )
+    packed = (
+        by_footnote.repartition(*year[:-1])
+        .groupBy(*year, "period")
+        .agg(*(F.max(F.struct(F.col(name).alias("value"), "footnote_codes")).alias(name) for name in cells))
+    )
+    pairs = [*(column for name in usual for column in (F.lit(name), F.col(name))), period, F.col("unusual")]
+    rows = packed.select(*year, F.stack(F.lit(len(cells)), *pairs).alias("period", "best"))
+    return rows.where(F.isnotnull("best.value")).select(
+        *year, "period", F.nullif("best.value", F.lit(-math.inf)).alias("value"), "best.footnote_codes"
+    )
+
+
 clean_observations = Cleaning(
     "silver_pr_data",
     bronze.DATA_FILE.table,
     [Field("series_id"), Field("year", "int"), Field("period"), Field("value", "double"), Field("footnote_codes")],
     not_null(*OBSERVATION_KEY),
-    key=OBSERVATION_KEY,
+    dedupe=greatest_per_period,
 )
 
 clean_series = Cleaning(
@@ -122,9 +157,13 @@ def population_cleaning(nation: str | None = DEFAULT_NATION) -> Cleaning:
     return Cleaning(
         "silver_population",
         bronze.POPULATION_TABLE,
-        [Field("year", "int", "Year"), Field("population", "bigint", "Population"), Field("nation", "verbatim", "Nation")],
+        [
+            Field("year", "int", "Year"),
+            Field("population", "bigint", "Population"),
+            Field("nation", "verbatim", "Nation"),
+        ],
         not_null("year", "population"),
-        key=["nation", "year"],
+        dedupe=partial(dedupe_by_key, keys=["nation", "year"]),
         selection="Nation IS NOT NULL" if nation is None else f"Nation = {sql_string(nation)}",
     )
 

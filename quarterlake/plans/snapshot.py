@@ -5,7 +5,6 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quarterlake.ingest.population import land_responses, raw_population
 from quarterlake.plans import bronze, gold, silver
@@ -27,10 +26,6 @@ class Snapshot(Inputs):
         """One observation per series, year and period."""
         return silver.clean_observations(self["raw_observations"])
 
-    def values(self) -> DataFrame:
-        """The facts without their footnotes, which spares deduplication its sort."""
-        return self.observations().groupBy(*silver.OBSERVATION_KEY).agg(F.max("value").alias("value"))
-
     def series(self) -> DataFrame:
         """The trimmed series rows, repeats included."""
         return silver.clean_series(self["raw_series"])

@@ -63,17 +63,13 @@ def read_raw_table(
     spark: SparkSession, data_dir: str, *, table: str = bronze.SERIES_FILE.table, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Read a raw table by its qualified name, loading it from the delivery first if it is not there yet."""
-    warehouse = warehouse or Warehouse.scratch(spark)
-    if not warehouse.exists(table):
-        warehouse.replace(table, bronze.delivered(Inputs(spark, data_dir), table))
-    return warehouse.read(table)
+    return (warehouse or Warehouse.scratch(spark)).ensure(table, bronze.delivered(Inputs(spark, data_dir), table))
 
 
 def publish_sector_view(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
     """Serve the number of series in each sector: a new metric as one more view over the star."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    if not warehouse.exists(gold.DIMENSION):
-        warehouse.replace(gold.DIMENSION, series_dimension(spark, data_dir))
+    warehouse.ensure(gold.DIMENSION, series_dimension(spark, data_dir))
     dimension = warehouse.register(gold.DIMENSION)
     query = f"SELECT sector_code, count(DISTINCT series_id) AS series_count FROM {dimension} GROUP BY sector_code"
     return warehouse.publish_view("vw_series_per_sector", query)
@@ -81,7 +77,9 @@ def publish_sector_view(spark: SparkSession, data_dir: str, *, warehouse: Wareho
 
 def raw_key_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many raw observations pass and fail each key rule."""
-    return expectations.expect_warn(Inputs(spark, data_dir)["raw_observations"], bronze.WARNINGS[bronze.DATA_FILE.table])
+    return expectations.expect_warn(
+        Inputs(spark, data_dir)["raw_observations"], bronze.WARNINGS[bronze.DATA_FILE.table]
+    )
 
 
 def trimmed_observations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,7 +119,7 @@ def clean_folder_lookups(
     """One kind of lookup from every landed folder, as trimmed codes and texts."""
     file = bronze.LOOKUP_FILES[list_name]
     archived = Inputs(spark, data_dir)["landed_files"].where(F.col("file_name") == file.name)
-    raw = bronze.LandedFiles(landing or LandingArea.restore(archived), [file]).tables()[file.table]
+    raw = bronze.read_lookups(landing or LandingArea.restore(archived), [file])[file.table]
     return silver.clean_lookup(raw, list_name)
 
 
@@ -185,12 +183,12 @@ def population_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarterly_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts that enter a best year: those of the four quarters."""
-    return Snapshot(spark, data_dir).values().where(F.col("period").isin(*QUARTERS))
+    return Snapshot(spark, data_dir).facts().where(F.col("period").isin(*QUARTERS)).drop("footnote_codes")
 
 
 def yearly_sums(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every series' sum of quarters by year."""
-    return serving.yearly_sums(Snapshot(spark, data_dir).values())
+    return serving.yearly_sums(Snapshot(spark, data_dir).facts())
 
 
 def ranked_years(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -205,7 +203,7 @@ def winning_years(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def labelled_best_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' best year with its label, from the DataFrame form of the answer."""
-    return serving.series_best_year(Snapshot(spark, data_dir).values(), series_dimension(spark, data_dir))
+    return serving.series_best_year(Snapshot(spark, data_dir).facts(), series_dimension(spark, data_dir))
 
 
 def headline_facts(
@@ -221,7 +219,7 @@ def headline_facts(
 
 def headline_with_population(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline series next to the population, from the DataFrame form of the answer."""
-    return serving.series_with_population(Snapshot(spark, data_dir).values(), population_reference(spark, data_dir))
+    return serving.series_with_population(Snapshot(spark, data_dir).facts(), population_reference(spark, data_dir))
 
 
 def answer_sizes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
@@ -11,18 +12,17 @@ from quarterlake.analytics.grid import in_time, readings_by_series, year_grid
 from quarterlake.functions.calendar import ANNUAL_AVERAGE, QUARTERS, period_of, year_of
 from quarterlake.functions.numbers import add_up, comparable, count_present
 from quarterlake.functions.text import to_int
+from quarterlake.operators.joins import join_lookup, join_lookups
 from quarterlake.operators.relational import union_all
-from quarterlake.plans.silver import OBSERVATION_KEY
 from quarterlake.session import materialize
 
 
-def unmatched_references(observations: DataFrame, series: DataFrame, lookups: Mapping[str, DataFrame]) -> DataFrame:
+def unmatched_references(facts: DataFrame, series: DataFrame, lookups: Mapping[str, DataFrame]) -> DataFrame:
     """``problem, code, affected`` for every id and code that a join in the star model would not find.
 
     ``lookups`` are cleaned lookups by list name: ``period`` for the facts, the others for the series.
     Everything is counted per code before it is looked up, so frequent codes cause no skew.
     """
-    facts = observations.select(*OBSERVATION_KEY).distinct()
     uses = union_all(
         [
             _code_uses(facts, {"series": "series_id", "period": "period"}),
@@ -53,18 +53,32 @@ def _code_uses(rows: DataFrame, column_by_list: Mapping[str, str]) -> DataFrame:
     return codes.groupBy("list", "code").agg(F.count("*").alias("affected"))
 
 
-def coverage(observations: DataFrame, raw_series: DataFrame) -> DataFrame:
+def dimension_fan_out(series: DataFrame, lookups: Mapping[str, DataFrame]) -> DataFrame:
+    """The series that get more than one dimension row, and the lookups that repeat one of their codes.
+
+    The rows are counted by multiplying the numbers of matches, without being produced.
+    """
+    matches = {
+        f"{name}_code": rows.groupBy(f"{name}_code").agg(F.count("*").alias(name)) for name, rows in lookups.items()
+    }
+    counted = join_lookups(series, matches).fillna(1, list(lookups))
+    per_series = counted.groupBy("series_id").agg(
+        F.count("*").alias("series_rows"),
+        F.sum(math.prod(map(F.col, lookups))).alias("dimension_rows"),
+        F.concat_ws(",", *(F.when(F.max(name) > 1, name) for name in lookups)).alias("repeating_lookups"),
+    )
+    return per_series.where(F.col("dimension_rows") > 1)
+
+
+def coverage(facts: DataFrame, raw_series: DataFrame) -> DataFrame:
     """Each listed series' declared span of years against the years that have facts."""
     declared = (
         raw_series.dropna(subset="series_id")
         .groupBy(F.trim("series_id").alias("series_id"))
         .agg(F.min(to_int("begin_year")).alias("declared_begin"), F.max(to_int("end_year")).alias("declared_end"))
     )
-    delivered = (
-        observations.select(*OBSERVATION_KEY)
-        .distinct()
-        .groupBy("series_id")
-        .agg(F.min("year").alias("first_year"), F.max("year").alias("last_year"), F.count("*").alias("fact_count"))
+    delivered = facts.groupBy("series_id").agg(
+        F.min("year").alias("first_year"), F.max("year").alias("last_year"), F.count("*").alias("fact_count")
     )
     first, last, begin, end = map(F.col, ["first_year", "last_year", "declared_begin", "declared_end"])
     status = (
@@ -132,5 +146,5 @@ def identical_histories(grid: DataFrame, min_readings: int = 8) -> DataFrame:
     )
     histories = materialize(histories.where(F.col("reading_count") >= min_readings))
     groups = histories.groupBy("digest").agg(F.min("series_id").alias("group_id"), F.count("*").alias("group_size"))
-    copies = histories.join(groups.where(F.col("group_size") > 1), "digest")
+    copies = join_lookup(histories, groups.where(F.col("group_size") > 1), ["digest"], "inner")
     return copies.select("series_id", "group_id", "group_size", "reading_count")

@@ -39,6 +39,22 @@ SELECT series_id, year, period, count(*) AS copies, count(DISTINCT (value, footn
        min(value) AS min_value, max(value) AS max_value, coalesce(min(value) < max(value), false) AS value_conflict
 FROM observations WHERE {HAS_KEY} GROUP BY series_id, year, period HAVING count(*) >= 2"""
 
+POPULATION_CONFLICT_REPORT_SQL = f"""WITH {CLEANED}
+SELECT nation, year, count(population) AS record_count, count(DISTINCT population) AS figure_count,
+       min(population) AS least_population, max(population) AS kept_population
+FROM typed_records WHERE nation IS NOT NULL AND year IS NOT NULL GROUP BY nation, year HAVING figure_count > 1"""
+
+_REPEATING = ", ".join(
+    f"if(bool_or({name}_code IN (SELECT code FROM repeated WHERE list_name = '{name}')), '{name}', NULL)"
+    for name in ("measure", "sector", "seasonal")
+)
+
+DIMENSION_FAN_OUT_REPORT_SQL = f"""WITH {CLEANED},
+repeated AS (SELECT list_name, code FROM lookups GROUP BY ALL HAVING count(*) > 1),
+fanned AS (SELECT series_id, count(*) AS dimension_rows FROM dimension GROUP BY series_id HAVING count(*) > 1)
+SELECT series_id, count(*) AS series_rows, dimension_rows, concat_ws(',', {_REPEATING}) AS repeating_lookups
+FROM series JOIN fanned USING (series_id) GROUP BY series_id, dimension_rows"""
+
 HEADER_DRIFT_REPORT_SQL = f"""WITH
 shapes AS (
     SELECT folder_id, file_name, header, count(*) - 1 AS data_lines,

@@ -53,7 +53,10 @@ def observation_quarantine(spark: SparkSession, data_dir: str, *, warehouse: War
     """Split the raw observations by the key rules and keep every dropped row, with its reasons, for repair."""
     warehouse = warehouse or Warehouse.scratch(spark)
     passing, failing = rows.split_by_rules(Inputs(spark, data_dir)["raw_observations"], silver.clean_observations)
-    writes = [partial(warehouse.replace, ACCEPTED_TABLE, passing), partial(warehouse.replace, QUARANTINE_TABLE, failing)]
+    writes = [
+        partial(warehouse.replace, ACCEPTED_TABLE, passing),
+        partial(warehouse.replace, QUARANTINE_TABLE, failing),
+    ]
     _, quarantined = concurrently(spark, writes)
     return quarantined
 
@@ -68,6 +71,19 @@ def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.duplicate_keys(Snapshot(spark, data_dir).observations())
 
 
+def population_conflict_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nations and years that the service reports with different figures, of which cleaning keeps the greatest."""
+    records = bronze.delivered(Inputs(spark, data_dir), bronze.POPULATION_TABLE)
+    return rows.conflicting_populations(silver.population_cleaning(nation=None).valid(records))
+
+
+def dimension_fan_out_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The series whose facts and answers the star model repeats, because of repeated series rows or lookup codes."""
+    snapshot = Snapshot(spark, data_dir)
+    lookups = {name: snapshot.lookup(name) for name in silver.LABEL_LOOKUPS}
+    return consistency.dimension_fan_out(snapshot.series(), lookups)
+
+
 def header_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Schema changes and ragged lines in the landed data and series files, before values shift columns."""
     declared = {file.name: file.columns for file in bronze.DECLARED_FILES}
@@ -84,13 +100,13 @@ def reference_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids and codes that the star model's joins would leave unmatched."""
     snapshot = Snapshot(spark, data_dir)
     lookups = {name: snapshot.lookup(name) for name in bronze.LOOKUP_FILES if name != "footnote"}
-    return consistency.unmatched_references(snapshot.observations(), snapshot.series(), lookups)
+    return consistency.unmatched_references(snapshot.facts(), snapshot.series(), lookups)
 
 
 def series_coverage_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare every series' declared span of years with the years actually delivered."""
     snapshot = Snapshot(spark, data_dir)
-    return consistency.coverage(snapshot.observations(), snapshot["raw_series"])
+    return consistency.coverage(snapshot.facts(), snapshot["raw_series"])
 
 
 def annual_average_check(spark: SparkSession, data_dir: str, *, tolerance: float = 0.1) -> DataFrame:

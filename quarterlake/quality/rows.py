@@ -43,3 +43,14 @@ def duplicate_keys(observations: DataFrame) -> DataFrame:
         F.max("value").alias("max_value"),
     )
     return keys.where(F.col("copies") > 1).withColumn("value_conflict", ~F.equal_null("min_value", "max_value"))
+
+
+def conflicting_populations(records: DataFrame) -> DataFrame:
+    """The nations and years for which the valid records disagree, with the least figure and the one that is kept."""
+    figures = records.groupBy("nation", "year").agg(
+        F.count("*").alias("record_count"),
+        F.count_distinct("population").alias("figure_count"),
+        F.min("population").alias("least_population"),
+        F.max("population").alias("kept_population"),
+    )
+    return figures.where(F.col("figure_count") > 1)

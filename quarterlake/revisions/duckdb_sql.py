@@ -37,7 +37,8 @@ SELECT folder_id, series_id, year, period,
        before.value AS old_value, after.value AS new_value,
        before.footnote_codes AS old_footnotes, after.footnote_codes AS new_footnotes
 FROM before FULL JOIN after USING (folder_id, series_id, year, period)
-WHERE change_type IS NOT NULL AND folder_id IN (SELECT folder_id FROM {lines_of("served")} WHERE header = {DATA_HEADER})"""
+WHERE change_type IS NOT NULL
+  AND folder_id IN (SELECT folder_id FROM {lines_of("served")} WHERE header = {DATA_HEADER})"""
 
 FACT_MERGE_SQL = f"WITH {CLEANED} SELECT * FROM {revised_facts()}"
 
@@ -98,7 +99,9 @@ walks(origin, reached, visited) AS (
     UNION ALL
     SELECT origin, successor_id, list_append(visited, successor_id) FROM walks JOIN retired ON series_id = reached
     WHERE successor_id IS NOT NULL AND NOT list_contains(visited, successor_id)),
-ends AS (SELECT origin, arg_max(reached, len(visited)) AS reached, max(len(visited)) - 1 AS links FROM walks GROUP BY 1),
+ends AS (
+    SELECT origin, arg_max(reached, len(visited)) AS reached, max(len(visited)) - 1 AS links
+    FROM walks GROUP BY 1),
 chains AS (
     SELECT origin AS series_id, if(successor_id IS NULL, reached, NULL) AS final_id,
            if(successor_id IS NULL, links, NULL)::INTEGER AS hops,

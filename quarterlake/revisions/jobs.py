@@ -33,7 +33,9 @@ def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return diff_data_files(inputs["landed_files"].where(is_data_file), served)
 
 
-def fact_merge(spark: SparkSession, data_dir: str, *, batches: int = 3, warehouse: Warehouse | None = None) -> DataFrame:
+def fact_merge(
+    spark: SparkSession, data_dir: str, *, batches: int = 3, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Store the facts and merge the changes into them in batches, safely against late and repeated delivery.
 
     The first batch is merged once more at the end, as a loader does that restarts without knowing
@@ -74,7 +76,7 @@ def best_year_revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 def revision_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per series, how far first figures end up from the latest ones."""
     snapshot = Snapshot(spark, data_dir)
-    return observations.revision_summary(snapshot.values(), feeds.change_log(snapshot["observation_changes"]))
+    return observations.revision_summary(snapshot.facts(), feeds.change_log(snapshot["observation_changes"]))
 
 
 def series_dimension_history(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:

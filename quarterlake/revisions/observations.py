@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from quarterlake.analytics.grid import year_grid
 from quarterlake.functions.calendar import QUARTERS, utc_midnight
 from quarterlake.functions.numbers import comparable, sum_present
+from quarterlake.operators.relational import quantile_cuts
 from quarterlake.operators.timeline import version_history
 from quarterlake.plans.silver import OBSERVATION_KEY
 from quarterlake.revisions.feeds import CHANGE_ORDER, is_delete
@@ -19,10 +20,8 @@ from quarterlake.revisions.feeds import CHANGE_ORDER, is_delete
 
 def batches_by_receipt(changes: DataFrame, count: int) -> list[DataFrame]:
     """All changes, cut into about ``count`` equally large batches in order of receipt."""
-    received = F.unix_micros("received_at")
-    shares = [step / count for step in range(1, count)]
-    cuts = changes.agg(F.percentile_approx(received, shares)).first()[0] if shares else None
-    bounds = [None, *(F.timestamp_micros(F.lit(cut)) for cut in sorted(set(cuts or []))), None]
+    cuts = quantile_cuts(changes, F.unix_micros("received_at"), count)
+    bounds = [None, *(F.timestamp_micros(F.lit(cut)) for cut in cuts), None]
 
     def between(after: Column | None, until: Column | None) -> DataFrame:
         batch = changes if after is None else changes.where(F.col("received_at") > after)
@@ -36,14 +35,16 @@ def vintages(facts: DataFrame, changes: DataFrame) -> DataFrame:
     return version_history(facts, changes, OBSERVATION_KEY, CHANGE_ORDER, is_delete())
 
 
-def best_years_when(observations: DataFrame, changes: DataFrame, scenarios: Sequence[Column]) -> DataFrame:
+def best_years_when(grid: DataFrame, changes: DataFrame, scenarios: Sequence[Column]) -> DataFrame:
     """``series_id, best``: per scenario a struct of ``summed_value`` and ``year``, null without quarterly rows.
 
-    A scenario is a condition that says which changes are known. All scenarios are worked out side
-    by side in columns, so the snapshot is read and shuffled once however many there are.
+    ``grid`` is the snapshot's year grid with its presence columns. A scenario is a condition that says
+    which changes are known. All are worked out side by side in columns, so the snapshot is read and
+    shuffled once however many there are.
     """
     slots = [(number, period) for number in range(len(scenarios)) for period in QUARTERS]
-    outcome = F.struct(*CHANGE_ORDER, (~is_delete()).alias("present"), F.when(~is_delete(), F.col("value")).alias("value"))
+    sets = ~is_delete()
+    outcome = F.struct(*CHANGE_ORDER, sets.alias("present"), F.when(sets, F.col("value")).alias("value"))
     revised = (
         changes.where(F.col("period").isin(*QUARTERS))
         .groupBy("series_id", "year")
@@ -54,7 +55,6 @@ def best_years_when(observations: DataFrame, changes: DataFrame, scenarios: Sequ
         last = F.col(f"last_{number}_{period}")
         return F.when(last.isNull(), original).otherwise(last[field])
 
-    grid = year_grid(observations, presence=True)
     years = grid.join(revised, ["series_id", "year"], "full").select(
         "series_id",
         "year",
@@ -72,7 +72,8 @@ def best_years_when(observations: DataFrame, changes: DataFrame, scenarios: Sequ
 
 def best_years_as_of(observations: DataFrame, changes: DataFrame, dates: Sequence[date]) -> DataFrame:
     """Every series' best year as it stood at the start (UTC) of each date, given what had been received."""
-    best = best_years_when(observations, changes, [F.col("received_at") < utc_midnight(day) for day in dates])
+    known = [F.col("received_at") < utc_midnight(day) for day in dates]
+    best = best_years_when(year_grid(observations, presence=True), changes, known)
     dated = F.explode(F.map_from_arrays(F.lit(list(dates)), "best")).alias("report_date", "best")
     reports = best.select("series_id", dated).where(F.isnotnull("best"))
     return reports.select("report_date", "series_id", "best.year", "best.summed_value")
@@ -87,8 +88,8 @@ def best_year_impact(observations: DataFrame, changes: DataFrame) -> DataFrame:
         .when(old.year != new.year, "year_moved")
         .otherwise("sum_changed")
     )
-    differing = best_years_when(observations, changes, [F.lit(False), F.lit(True)]).where(~old.eqNullSafe(new))
-    return differing.select(
+    best = best_years_when(year_grid(observations, presence=True), changes, [F.lit(False), F.lit(True)])
+    return best.where(~old.eqNullSafe(new)).select(
         "series_id",
         old.year.alias("old_year"),
         new.year.alias("new_year"),
@@ -98,7 +99,7 @@ def best_year_impact(observations: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
-def revision_summary(values: DataFrame, changes: DataFrame) -> DataFrame:
+def revision_summary(facts: DataFrame, changes: DataFrame) -> DataFrame:
     """Per series, how far the last published figure of its republished keys lies from the first."""
     position = F.struct(*CHANGE_ORDER)
     republished = (
@@ -109,7 +110,7 @@ def revision_summary(values: DataFrame, changes: DataFrame) -> DataFrame:
             F.max_by("value", position).alias("last"),
             F.count("*").alias("changes"),
         )
-        .join(values, OBSERVATION_KEY, "left")
+        .join(facts, OBSERVATION_KEY, "left")
         .where(F.isnotnull("value") | (F.col("changes") > 1))
     )
     first, last = F.coalesce("value", "first_change"), F.col("last")

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterlake.analytics.grid import readings
 from quarterlake.operators.chains import follow_to_end
-from quarterlake.operators.relational import dedupe_by_key
+from quarterlake.operators.relational import dedupe_by_key, union_all
 from quarterlake.operators.timeline import join_as_of, version_history
 from quarterlake.revisions.feeds import NOTICE_ORDER, is_delete, newest_per_series
 
@@ -20,28 +20,15 @@ def code_history(codes: DataFrame, notices: DataFrame) -> DataFrame:
 
 def with_codes_as_of(changes: DataFrame, codes: DataFrame, notices: DataFrame) -> DataFrame:
     """Each change with the status, sector and measure that its series had when the change was published."""
-    dated = join_as_of(
-        changes.select("change_id", "series_id", "published_at"),
-        notices.select("series_id", "published_at", "notice_id", "op", "sector_code", "measure_code"),
-        keys=["series_id"],
-        time="published_at",
-        tie_break="notice_id",
-    )
-    noticed, retired = F.isnotnull("as_of"), F.col("as_of.op") == "D"
-    status = F.when(retired, "retired").when(noticed | F.col("is_listed"), "active").otherwise("unknown")
-
-    def code(name: str) -> Column:
-        return F.when(~noticed, F.col(name)).when(~retired, F.col(f"as_of.{name}")).alias(name)
-
-    return dated.join(codes.withColumn("is_listed", F.lit(True)), "series_id", "left").select(
-        "change_id",
+    states = union_all([codes, notices]).select(
         "series_id",
-        "published_at",
-        "as_of.notice_id",
-        status.alias("status"),
-        code("sector_code"),
-        code("measure_code"),
+        *NOTICE_ORDER,
+        F.when(is_delete(), "retired").otherwise("active").alias("status"),
+        *(F.when(~is_delete(), F.col(code)).alias(code) for code in ("sector_code", "measure_code")),
     )
+    published = changes.select("change_id", "series_id", "published_at")
+    dated = join_as_of(published, states, ["series_id"], time="published_at", tie_break="notice_id")
+    return dated.select(*published.columns, "as_of.*").fillna("unknown", "status")
 
 
 def successor_chains(notices: DataFrame) -> DataFrame:
@@ -52,7 +39,9 @@ def successor_chains(notices: DataFrame) -> DataFrame:
     retired = newest_per_series(notices.select("series_id", *NOTICE_ORDER, "op", "successor_id")).where(is_delete())
     ends = follow_to_end(retired.selectExpr("series_id AS node", "successor_id AS target"))
     status = F.when(F.col("last_is_node"), "ended").when(~F.col("last_is_node"), "continued").otherwise("loop")
-    return ends.select("node", "last", F.col("hops").cast("int"), status).toDF("series_id", "final_id", "hops", "status")
+    return ends.select(
+        "node", "last", F.col("hops").cast("int"), status
+    ).toDF("series_id", "final_id", "hops", "status")
 
 
 def spliced_histories(grid: DataFrame, chains: DataFrame) -> DataFrame:

@@ -26,6 +26,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Landed files are mostly a few kilobytes; the default of 4 MB puts too few in a task.
     "spark.sql.files.openCostInBytes": "256k",
+    # Keep generated code across the many small queries of a refresh and across a stream's restarts.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -17,5 +17,5 @@ def scan_json_document(spark: SparkSession, path: str, schema: str | None = None
 
 def scan_document_texts(spark: SparkSession, path: str) -> DataFrame:
     """One row per file, with its ``file_name`` and its unparsed ``body``."""
-    files = spark.read.text(path, wholetext=True)
-    return files.select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("body"))
+    files = spark.read.format("binaryFile").load(path)
+    return files.select(F.col("_metadata.file_name").alias("file_name"), F.col("content").cast("string").alias("body"))

@@ -10,6 +10,7 @@ from quarterlake.session import unique_token
 from quarterlake.sources import storage
 
 POINTER_FILE = "_current.json"
+EDITION_PREFIX = "edition-"
 
 
 @dataclass(frozen=True)
@@ -31,7 +32,7 @@ class Editions:
     @staticmethod
     def new_name() -> str:
         """A name that no edition has yet."""
-        return f"edition-{unique_token()}"
+        return EDITION_PREFIX + unique_token()
 
     def current(self) -> dict[str, Any] | None:
         """The record that was last published, or None before the first."""
@@ -45,6 +46,12 @@ class Editions:
             raise FileNotFoundError(f"Nothing has been published in {self.root}.")
         return self.path(record["edition"])
 
+    def superseded(self) -> list[str]:
+        """The editions that the current record does not name: replaced, abandoned or still being written."""
+        record = storage.read_text(self.path(POINTER_FILE)) or ""
+        names = (entry.base_name for entry in storage.list_folder(self.root))
+        return [self.path(name) for name in names if name.startswith(EDITION_PREFIX) and name not in record]
+
     def publish(self, **record: Any) -> None:
         """Make ``record`` the current one."""
         storage.write_atomically(self.path(POINTER_FILE), [json.dumps(record, indent=1).encode()])

@@ -12,6 +12,8 @@ from quarterlake.sources.editions import Editions
 
 INITIAL_BATCH = -1
 PARTS_PER_FOLD = 8
+SMALL_PART_SETTING = "spark.quarterlake.smallPartBytes"
+DEFAULT_SMALL_PART_BYTES = 1 << 20
 
 
 class MergeTable:
@@ -20,15 +22,17 @@ class MergeTable:
     ``combine`` reduces rows to one per key: the newest, a sum, joined intervals. It must give the
     same result however its input was split and pre-combined. Without it the table is append-only.
 
-    A batch is combined and stored as a new part, and readers see all parts combined. Once enough
-    parts of similar size have piled up they are folded into one, so there are few parts and a
-    large one is rewritten only when as much again has arrived. The list of parts and the number
-    of the last batch change in one atomic step, which makes a replayed batch harmless.
+    A batch is combined with the newest part if that is small, and otherwise stored as a part of its
+    own; readers see all parts combined. Once enough parts of similar size have piled up they are
+    folded into one, so there are few parts and a large one is rewritten only when about as much again
+    has arrived. The list of parts and the number of the last batch change in one atomic step, which
+    makes a replayed batch harmless.
     """
 
     def __init__(self, spark: SparkSession, root: str, combine: Callable[[DataFrame], DataFrame] | None = None):
         self.spark = spark
         self._editions = Editions(storage.qualified(spark, root))
+        self._is_keyed = combine is not None
         self._combine = combine or (lambda rows: rows)
 
     def exists(self) -> bool:
@@ -42,13 +46,21 @@ class MergeTable:
 
     def initialize(self, rows: DataFrame) -> None:
         """Store the starting rows, which must be one per key, unless the table exists."""
-        self._add(rows, INITIAL_BATCH)
+        if not self.exists():
+            self._publish([], rows, INITIAL_BATCH)
 
     def merge(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Merge a batch under its number, by default the next. A number that the table has passed is ignored."""
-        if batch_id is None:
-            batch_id = (self._editions.current() or {"batch_id": INITIAL_BATCH})["batch_id"] + 1
-        self._add(self._combine(rows), batch_id)
+        state = self._editions.current() or {"parts": [], "batch_id": INITIAL_BATCH}
+        batch_id = state["batch_id"] + 1 if batch_id is None else batch_id
+        if batch_id <= state["batch_id"]:
+            return
+        due = _similar_newest([part["bytes"] for part in state["parts"]])
+        parts = self._folded(state, due) if due >= PARTS_PER_FOLD else state["parts"]
+        small = int(self.spark.conf.get(SMALL_PART_SETTING, str(DEFAULT_SMALL_PART_BYTES)))
+        if self._is_keyed and parts and parts[-1]["bytes"] <= small:
+            parts, rows = parts[:-1], self._scan(state, parts[-1:]).unionByName(rows)
+        self._publish(parts, self._combine(rows), batch_id)
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The table's rows, or just those that match a row of ``only`` in its (key) columns."""
@@ -59,7 +71,7 @@ class MergeTable:
         return self._combine(rows) if len(state["parts"]) > 1 else rows
 
     def last_batch(self) -> DataFrame:
-        """The stored rows of the batch that was merged last."""
+        """The stored rows of the batch that was last added to an append-only table."""
         state = self._state()
         return self._scan(state, state["parts"][-1:])
 
@@ -69,13 +81,9 @@ class MergeTable:
         if len(state["parts"]) > 1:
             self._editions.publish(**{**state, "parts": self._folded(state, len(state["parts"]))})
 
-    def _add(self, rows: DataFrame, batch_id: int) -> None:
-        if self.has_batch(batch_id):
-            return
-        state = self._editions.current() or {"parts": [], "columns": rows.schema.toNullable().toDDL()}
-        due = _similar_newest([part["bytes"] for part in state["parts"]])
-        parts = self._folded(state, due) if due >= PARTS_PER_FOLD else state["parts"]
-        self._editions.publish(parts=[*parts, self._write(rows)], columns=state["columns"], batch_id=batch_id)
+    def _publish(self, kept: Sequence[dict[str, Any]], rows: DataFrame, batch_id: int) -> None:
+        columns = rows.schema.toNullable().toDDL()
+        self._editions.publish(parts=[*kept, self._write(rows)], columns=columns, batch_id=batch_id)
 
     def _folded(self, state: dict[str, Any], count: int) -> list[dict[str, Any]]:
         kept, folded = state["parts"][:-count], state["parts"][-count:]

@@ -9,6 +9,8 @@ import os
 import re
 import uuid
 from collections.abc import Iterable, Iterator
+from contextlib import closing
+from itertools import chain
 
 from pyarrow import fs
 from pyspark.sql import SparkSession
@@ -17,7 +19,6 @@ CHUNK_BYTES = 1 << 20
 
 _URI = re.compile(r"(?P<scheme>[a-z][a-z0-9+.-]*):(?://(?P<authority>[^/]*))?(?P<path>/.*)?", re.DOTALL)
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
-_LINE_END = re.compile(rb"[\r\n]")
 _WHITE_SPACE = bytes(range(0x21))
 _CONNECTIONS: dict[str, tuple[fs.FileSystem, str]] = {}
 
@@ -85,15 +86,18 @@ def read_text(uri: str) -> str | None:
         return None
 
 
-def first_line(uri: str) -> str | None:
-    """The first line that is not all white space, reading no further than needed."""
+def read_lines(uri: str) -> Iterator[str]:
+    """The lines of a UTF-8 file that are not all white space. Lines end at LF, CR or CRLF."""
     pending = b""
-    for chunk in read_chunks(uri, 1 << 12):
-        *complete, pending = _LINE_END.split(pending + chunk)
-        for line in complete:
-            if line.strip(_WHITE_SPACE):
-                return line.decode(errors="replace")
-    return pending.decode(errors="replace") if pending.strip(_WHITE_SPACE) else None
+    for chunk in chain(read_chunks(uri, 1 << 14), [b"\n"]):
+        *complete, pending = (pending + chunk).replace(b"\r", b"\n").split(b"\n")
+        yield from (line.decode(errors="replace") for line in complete if line.strip(_WHITE_SPACE))
+
+
+def first_line(uri: str) -> str | None:
+    """The first of a file's lines, reading no further than needed."""
+    with closing(read_lines(uri)) as lines:
+        return next(lines, None)
 
 
 def write_atomically(uri: str, chunks: Iterable[bytes], staging: str | None = None) -> int:

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+import time
+import zlib
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, fields
+from datetime import UTC, datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +16,7 @@ from quarterlake.session import scratch_folder, unique_token
 from quarterlake.sources import storage
 from quarterlake.sources.editions import Editions
 
+OWNER_MARK = "Quarterlake table, layout"
 LAYER_COMMENTS = {
     "bronze": "Text exactly as it was delivered",
     "silver": "Trimmed, typed and deduplicated tables",
@@ -53,12 +57,16 @@ class Warehouse:
     Replacing a table writes a new edition and then points the catalog at it, so readers never
     meet a half-written table. The files are the source of truth: a session with an empty catalog
     finds every table again through :meth:`read`.
+
+    With ``buckets``, about one per gigabyte of facts, the large tables are bucketed by series. That
+    costs a shuffle when they are written and spares one in every query and micro-batch that reads them.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schemas: Schemas = Schemas()):
+    def __init__(self, spark: SparkSession, root: str, schemas: Schemas = Schemas(), buckets: int | None = None):
         self.spark = spark
         self.root = storage.qualified(spark, root)
         self.schemas = schemas
+        self.buckets = buckets
         self._created_layers: set[str] = set()
         self._registered: dict[str, str] = {}
 
@@ -85,21 +93,30 @@ class Warehouse:
             self._created_layers.add(layer)
 
     def replace(
-        self, table: str, rows: DataFrame, notes: Callable[[DataFrame], Mapping[str, Any]] | None = None
+        self, table: str, rows: DataFrame, bucket_by: Sequence[str] = (), run_id: str | None = None
     ) -> DataFrame:
-        """Replace a table in full and return it as stored.
-
-        ``notes`` is given the written rows before anyone else can see them. What it returns is
-        published in the same step as the rows and can be had again from :meth:`notes`.
-        """
+        """Replace a table in full and return it as stored. ``bucket_by`` counts if the warehouse has buckets."""
+        started = time.monotonic()
         editions = Editions(self.folder(table))
         edition = editions.new_name()
-        columns = rows.schema.toNullable().toDDL()
-        rows.write.parquet(editions.path(edition))
-        noted = notes(self.spark.read.schema(columns).parquet(editions.path(edition))) if notes else {}
-        editions.publish(edition=edition, columns=columns, notes=noted)
+        if self.buckets and bucket_by:
+            layout = self._write_buckets(table, rows, bucket_by, editions.path(edition))
+        else:
+            layout = ""
+            rows.write.parquet(editions.path(edition))
+        editions.publish(
+            edition=edition,
+            definition=f"({rows.schema.toNullable().toDDL()}) USING parquet {layout}",
+            run_id=run_id,
+            loaded_at=datetime.now(UTC).isoformat(),
+            load_seconds=time.monotonic() - started,
+        )
         return self.read(table)
 
+    def ensure(self, table: str, rows: DataFrame, bucket_by: Sequence[str] = ()) -> DataFrame:
+        """A stored table, which is first written from ``rows`` if it does not exist."""
+        return self.read(table) if self.last_load(table) else self.replace(table, rows, bucket_by)
+
     def export(self, name: str, rows: DataFrame, partition_by: str) -> DataFrame:
         """Replace an export with one folder per value of a column, and return its rows as read back."""
         editions = Editions(self.folder(name))
@@ -109,13 +126,9 @@ class Warehouse:
         editions.publish(edition=edition)
         return self.spark.read.schema(rows.schema).parquet(editions.path(edition)).select(*rows.columns)
 
-    def exists(self, table: str) -> bool:
-        """Whether a table has ever been written completely."""
-        return Editions(self.folder(table)).current() is not None
-
-    def notes(self, table: str) -> Mapping[str, Any]:
-        """What was noted when a table was last replaced; empty if it never was."""
-        return (Editions(self.folder(table)).current() or {}).get("notes", {})
+    def last_load(self, table: str) -> Mapping[str, Any]:
+        """``run_id``, ``loaded_at`` and ``load_seconds`` of a table's current edition; empty if it has none."""
+        return Editions(self.folder(table)).current() or {}
 
     def read(self, table: str) -> DataFrame:
         """The current edition of a table, read by its qualified name."""
@@ -130,7 +143,7 @@ class Warehouse:
             raise LookupError(f"{table} has not been written under {self.root}.")
         if self._registered.get(table) != record["edition"]:
             self.create_schemas(layer_of(table))
-            self._point_catalog(name, record["columns"], editions.path(record["edition"]))
+            self._point_catalog(name, record["definition"], editions.path(record["edition"]))
             self._registered[table] = record["edition"]
         return name
 
@@ -140,14 +153,32 @@ class Warehouse:
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified_name(view)} AS {query}")
         return self.spark.table(self.qualified_name(view))
 
-    def _point_catalog(self, name: str, columns: str, location: str) -> None:
-        catalog = self.spark.catalog
-        if catalog.tableExists(name):
-            if catalog.getTable(name).tableType != "EXTERNAL":
-                raise ValueError(f"{name} exists and does not belong to this warehouse.")
-            if self.spark.table(name).schema.toDDL() == columns:
+    def superseded(self) -> list[str]:
+        """The folders that no table needs any more. They can be purged while no job or query is running."""
+        layers = (f"{self.root}/{layer}" for layer in LAYER_COMMENTS)
+        tables = (f"{layer}/{entry.base_name}" for layer in layers for entry in storage.list_folder(layer))
+        return [path for table in tables for path in Editions(table).superseded()]
+
+    def _write_buckets(self, table: str, rows: DataFrame, columns: Sequence[str], path: str) -> str:
+        """Write one sorted file per bucket and return the clause that declares this layout."""
+        self.create_schemas(layer_of(table))
+        # Spark writes buckets only through the catalog. The entry is external, so dropping it touches no file.
+        draft = self.qualified_name(f"{table}_{unique_token()}")
+        writer = rows.repartition(self.buckets, *columns).write.bucketBy(self.buckets, *columns).sortBy(*columns)
+        writer.saveAsTable(draft, format="parquet", path=path)
+        self.spark.sql(f"DROP TABLE {draft}")
+        names = ", ".join(map(quoted, columns))
+        return f"CLUSTERED BY ({names}) SORTED BY ({names}) INTO {self.buckets} BUCKETS"
+
+    def _point_catalog(self, name: str, definition: str, location: str) -> None:
+        """Move the catalog entry in one step or, if columns or buckets have changed, declare it anew."""
+        comment = f"{OWNER_MARK} {zlib.crc32(definition.encode()):08x}"
+        if self.spark.catalog.tableExists(name):
+            entry = self.spark.catalog.getTable(name)
+            if entry.description == comment:
                 self.spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_string(location)}")
                 return
-            # The table is external, so this forgets its old columns and touches no file.
+            if entry.tableType != "EXTERNAL" or not (entry.description or "").startswith(OWNER_MARK):
+                raise ValueError(f"{name} exists and was not created by a warehouse.")
             self.spark.sql(f"DROP TABLE {name}")
-        self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet LOCATION {sql_string(location)}")
+        self.spark.sql(f"CREATE TABLE {name} {definition} COMMENT '{comment}' LOCATION {sql_string(location)}")

@@ -8,36 +8,40 @@ from functools import partial
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarterlake.analytics.grid import year_grid, year_totals
 from quarterlake.functions.calendar import MICROS_PER_MINUTE, QUARTERS, micros_between, utc_day
 from quarterlake.functions.numbers import comparable
+from quarterlake.operators.joins import join_lookup
 from quarterlake.operators.relational import dedupe_by_key
-from quarterlake.plans.serving import best_years, yearly_sums
+from quarterlake.plans.serving import best_years
 from quarterlake.plans.silver import OBSERVATION_KEY, clean_observations
 from quarterlake.quality.rows import split_by_rules
 from quarterlake.revisions import feeds
-from quarterlake.session import concurrently, materialize
+from quarterlake.revisions.observations import best_years_when
+from quarterlake.session import concurrently
 from quarterlake.sources.inputs import SCHEMAS
 from quarterlake.sources.merge_table import INITIAL_BATCH, MergeTable
 from quarterlake.sources.warehouse import Warehouse
 from quarterlake.streaming.consumer import Consumer
 
+# The time of receipt as an integer; Spark's default encoding of timestamps has no Parquet statistics.
+RECEIPT = "received_micros"
 
-def append_unseen(table: MergeTable, changes: DataFrame, batch_id: int) -> DataFrame:
-    """Append the changes whose ``change_id`` the table lacks, and return them as stored.
+
+def append_unseen(table: MergeTable, rows: DataFrame, batch: DataFrame, batch_id: int) -> None:
+    """Append those ``rows``, which stem from the changes in ``batch``, whose ``change_id`` the table lacks.
 
     A repeated delivery is identical in every column, so only stored rows with the batch's own times
     of receipt can match. Parquet's statistics skip the rest of the table however long it has grown.
     """
-    if not table.has_batch(batch_id):
-        unseen = changes.distinct()
-        if table.exists():
-            received = F.unix_micros("received_at")
-            bounds = changes.agg(F.min(received), F.max(received)).first()
-            earliest, latest = (F.timestamp_micros(F.lit(bound or 0)) for bound in bounds)
-            seen = table.read().where(F.col("received_at").between(earliest, latest))
-            unseen = unseen.join(seen.select("change_id"), "change_id", "left_anti")
-        table.merge(unseen, batch_id)
-    return table.last_batch()
+    if table.has_batch(batch_id):
+        return
+    unseen = rows.distinct().withColumn(RECEIPT, F.unix_micros("received_at"))
+    if table.exists():
+        earliest, latest = batch.agg(F.unix_micros(F.min("received_at")), F.unix_micros(F.max("received_at"))).first()
+        seen = table.read().where(F.col(RECEIPT).between(earliest, latest))
+        unseen = unseen.join(seen.select("change_id"), "change_id", "left_anti")
+    table.merge(unseen, batch_id)
 
 
 class ChangeConsumer(Consumer):
@@ -50,7 +54,9 @@ class FirstDeliveryConsumer(ChangeConsumer):
     """A consumer that counts or appends, and must therefore see each change only once."""
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.apply_new(append_unseen(self.table(f"{self.name}_received"), batch, batch_id), batch_id)
+        received = self.table(f"{self.name}_received")
+        append_unseen(received, batch, batch, batch_id)
+        self.apply_new(received.last_batch().drop(RECEIPT), batch_id)
 
     @abstractmethod
     def apply_new(self, raw_changes: DataFrame, batch_id: int) -> None:
@@ -96,32 +102,34 @@ class FactUpsert(ChangeConsumer):
 class BestYear(ChangeConsumer):
     """Every series' best year. A batch recomputes only the series that it touches.
 
-    A downward revision can hand the lead to any other year, so the quarterly figures are kept too.
+    A downward revision can hand the lead to any other year, so the snapshot is kept too, as a year
+    grid that is never rewritten, next to the deciding change of every revised quarter.
     """
 
     name = "gold_current_best_year"
 
-    def __init__(self, warehouse: Warehouse, values: DataFrame):
+    def __init__(self, warehouse: Warehouse, observations: DataFrame):
         super().__init__(warehouse)
-        self.figures = self.table(f"{self.name}_figures", feeds.newest_per_observation)
+        self.snapshot = warehouse.ensure(f"{self.name}_snapshot", year_grid(observations, presence=True), ["series_id"])
+        self.revisions = self.table(f"{self.name}_revisions", feeds.newest_per_observation)
         self.answers = self.table(self.name, partial(dedupe_by_key, keys=["series_id"], order_by=["batch_id"]))
-        self.figures.initialize(feeds.states_before(values.where(F.col("period").isin(*QUARTERS))))
-        self.answers.initialize(self._numbered(best_years(yearly_sums(self.figures.read())), INITIAL_BATCH))
+        self.answers.initialize(self._numbered(best_years(year_totals(self.snapshot)), INITIAL_BATCH))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         changes = feeds.valid_changes(batch).where(F.col("period").isin(*QUARTERS))
-        self.figures.merge(feeds.states_after(changes).drop("footnote_codes"), batch_id)
-        touched = self.figures.last_batch().select("series_id").distinct()
-        best = best_years(yearly_sums(self.figures.read(only=touched).where(~F.col("is_deleted"))))
+        self.revisions.merge(changes.select(*OBSERVATION_KEY, *feeds.CHANGE_ORDER, "op", "value"), batch_id)
+        touched = changes.select("series_id").distinct()
+        years = self.snapshot.join(touched, "series_id", "left_semi")
+        best = best_years_when(years, self.revisions.read(only=touched), [F.lit(True)])
         # A series that has lost its last quarter gets a row without a year, which hides its old answer.
-        self.answers.merge(self._numbered(touched.join(best, "series_id", "left"), batch_id), batch_id)
+        self.answers.merge(self._numbered(best.select("series_id", F.inline_outer("best")), batch_id), batch_id)
 
     def result(self) -> DataFrame:
         return self.answers.read().where(F.isnotnull("year")).drop("batch_id")
 
     @staticmethod
     def _numbered(answers: DataFrame, batch_id: int) -> DataFrame:
-        return answers.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        return answers.select("series_id", "year", "summed_value", F.lit(batch_id).cast("bigint").alias("batch_id"))
 
 
 class DailyQuality(FirstDeliveryConsumer):
@@ -209,18 +217,18 @@ class RevisionAlerts(ChangeConsumer):
 
     name = "gold_revision_alerts"
 
-    def __init__(self, warehouse: Warehouse, values: DataFrame, threshold: float = 2.0):
+    def __init__(self, warehouse: Warehouse, facts: DataFrame, threshold: float = 2.0):
         super().__init__(warehouse)
         self.threshold = threshold
         self.alerts = self.table(self.name)
-        self.snapshot = self.table(f"{self.name}_snapshot")
-        self.snapshot.initialize(values.dropna(subset="value").withColumnRenamed("value", "snapshot_value"))
+        figures = facts.dropna(subset="value").select(*OBSERVATION_KEY, F.col("value").alias("snapshot_value"))
+        self.snapshot = warehouse.ensure(f"{self.name}_snapshot", figures, OBSERVATION_KEY)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         new_value = F.when(~feeds.is_delete(), F.col("value"))
         difference = comparable(new_value - F.col("snapshot_value"))
         alert = F.when(new_value.isNull(), "withdrawn").when(F.abs(difference) > self.threshold, "large_revision")
-        compared = feeds.valid_changes(batch).join(self.snapshot.read(), OBSERVATION_KEY)
+        compared = join_lookup(feeds.valid_changes(batch), self.snapshot, OBSERVATION_KEY, "inner")
         raised = compared.where(alert.isNotNull()).select(
             "change_id",
             *OBSERVATION_KEY,
@@ -230,7 +238,7 @@ class RevisionAlerts(ChangeConsumer):
             difference.alias("difference"),
             "received_at",
         )
-        append_unseen(self.alerts, materialize(raised), batch_id)
+        append_unseen(self.alerts, raised, batch, batch_id)
 
     def result(self) -> DataFrame:
-        return self.alerts.read().drop("received_at")
+        return self.alerts.read().drop("received_at", RECEIPT)

@@ -17,8 +17,8 @@ FROM files LEFT JOIN accepted USING (folder_id) LEFT JOIN lines USING (folder_id
 STREAM_CHANGE_LOG_SQL = f"WITH {CLEANED} SELECT *, {_IS_LATE} AS is_late FROM changes"
 
 STREAM_FACT_UPSERT_SQL = f"""WITH {CLEANED}
-SELECT series_id, year, period, if(op = 'D', NULL, value) AS value, if(op = 'D', NULL, footnote_codes) AS footnote_codes,
-       op = 'D' AS is_deleted, change_id, published_at
+SELECT series_id, year, period, if(op = 'D', NULL, value) AS value,
+       if(op = 'D', NULL, footnote_codes) AS footnote_codes, op = 'D' AS is_deleted, change_id, published_at
 FROM changes
 QUALIFY row_number() OVER (PARTITION BY series_id, year, period ORDER BY published_at DESC, change_id DESC) = 1"""
 

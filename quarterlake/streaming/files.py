@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from quarterlake.ingest.landing import ARRIVAL_SCHEMA, LandingArea
 from quarterlake.operators.expectations import all_of, violates
 from quarterlake.operators.relational import dedupe_by_key, union_all
+from quarterlake.operators.rows import small_table
 from quarterlake.plans.bronze import DATA_FILE
 from quarterlake.plans.silver import clean_observations
 from quarterlake.sources import tsv
@@ -29,7 +30,7 @@ class LandedDataFiles(Consumer):
 
     name = "audit_loaded_files"
     schema = ARRIVAL_SCHEMA
-    # With the size of a journal file, this bounds the paths that one batch has to plan.
+    # A journal file holds at most 10,000 arrivals, so this bounds the paths that a batch collects to plan its scan.
     files_per_batch = 16
 
     def __init__(self, warehouse: Warehouse, landing: LandingArea):
@@ -44,19 +45,19 @@ class LandedDataFiles(Consumer):
         return self.landing.arrivals
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = self.landing.with_headers(batch.where(F.col("file_name") == DATA_FILE.name))
-        is_accepted = tsv.has_header("header", DATA_FILE.columns)
-        accepted = sorted({row.folder_id for row in arrived.where(is_accepted).select("folder_id").collect()})
+        headers = self.landing.with_headers(batch.where(F.col("file_name") == DATA_FILE.name))
+        verdicts = dict(headers.select("folder_id", tsv.has_header("header", DATA_FILE.columns)).collect())
+        accepted = [folder_id for folder_id, is_accepted in verdicts.items() if is_accepted]
         number = F.lit(batch_id).cast("bigint")
 
-        lines = self.landing.scan_fields([DATA_FILE.name], DATA_FILE.columns, accepted).drop("file_name")
+        lines = self.landing.scan_fields(DATA_FILE.name, DATA_FILE.columns, accepted)
         self.raw.merge(lines.withColumn("batch_id", number), batch_id)
         raw = self.raw.last_batch()
         self.cleaned.merge(clean_observations(raw).withColumn("batch_id", number), batch_id)
 
         is_dropped = violates(all_of(clean_observations.rules))
         tallies = [
-            arrived.select("folder_id", is_accepted.alias("is_accepted")),
+            small_table(self.spark, verdicts.items(), "folder_id bigint, is_accepted boolean"),
             clean_observations.convert(raw).select("folder_id", F.lit(True), is_dropped).toDF("folder_id", *COUNTS[:2]),
             self.cleaned.last_batch().select("folder_id", F.lit(True).alias("fact_rows")),
         ]

@@ -52,7 +52,7 @@ def stream_series_dimension(spark: SparkSession, data_dir: str, *, warehouse: Wa
 def stream_best_year(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
     """Keep every series' best year current while revisions, deletions and new quarters stream in."""
     snapshot = Snapshot(spark, data_dir)
-    consumer = changes.BestYear(warehouse or Warehouse.scratch(spark), snapshot.values())
+    consumer = changes.BestYear(warehouse or Warehouse.scratch(spark), snapshot.observations())
     return consumer.replay(snapshot["observation_changes"])
 
 
@@ -75,5 +75,5 @@ def stream_revision_alerts(
 ) -> DataFrame:
     """Raise an alert when an incoming change moves far from the snapshot's figure or withdraws it."""
     snapshot = Snapshot(spark, data_dir)
-    consumer = changes.RevisionAlerts(warehouse or Warehouse.scratch(spark), snapshot.values(), threshold)
+    consumer = changes.RevisionAlerts(warehouse or Warehouse.scratch(spark), snapshot.facts(), threshold)
     return consumer.replay(snapshot["observation_changes"])

@@ -8,6 +8,7 @@ import pytest
 from quarterlake.ingest.landing import LandingArea
 from quarterlake.session import build_session
 from quarterlake.sources.warehouse import Warehouse
+from tests.deliveries import awkward_tables, write_delivery
 
 
 @pytest.fixture(scope="session")
@@ -49,3 +50,13 @@ def warehouse(spark):
 @pytest.fixture
 def landing(spark, tmp_path):
     return LandingArea(spark, str(tmp_path / "landing"), shards=4)
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory):
+    return write_delivery(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return write_delivery(tmp_path_factory.mktemp("empty"))
