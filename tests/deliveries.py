@@ -13,14 +13,21 @@ from quarterlake.sources.inputs import OBSERVATION_COLUMNS, SCHEMAS, SERIES_COLU
 QUARTERS = ["Q01", "Q02", "Q03", "Q04"]
 DATA_HEADER = "\t".join(OBSERVATION_COLUMNS)
 SERIES_HEADER = "\t".join(SERIES_COLUMNS)
-_ARROW_TYPES = {"string": pa.string(), "int": pa.int32(), "bigint": pa.int64(), "timestamp_ltz": pa.timestamp("us", "UTC")}
+_ARROW_TYPES = {
+    "string": pa.string(),
+    "int": pa.int32(),
+    "bigint": pa.int64(),
+    "timestamp_ltz": pa.timestamp("us", "UTC"),
+}
 
 
 def write_delivery(folder, **tables):
     """Write all twelve tables and return the folder. Missing tables are empty and short rows end in nulls."""
     Path(folder).mkdir(parents=True, exist_ok=True)
     for name, columns in SCHEMAS.items():
-        schema = pa.schema((column, _ARROW_TYPES[kind]) for column, kind in map(str.split, columns.replace("`", "").split(",")))
+        schema = pa.schema(
+            (column, _ARROW_TYPES[kind]) for column, kind in map(str.split, columns.replace("`", "").split(","))
+        )
         records = [dict(zip(schema.names, row)) for row in tables.get(name, [])]
         pq.write_table(pa.Table.from_pylist(records, schema), f"{folder}/{name}.parquet")
     return str(folder)
@@ -83,7 +90,25 @@ def _spoiled(rng, text, others, chance=0.03):
 
 
 def _value(rng):
-    odd = [None, "", "-", "1,024.5", "NaN", "inf", "1e999", "1d", "0x1p3", "\t2", "2\n", "−3", ".5", "5.", "+1.2E+01", "-0.0", "٣"]
+    odd = [
+        None,
+        "",
+        "-",
+        "1,024.5",
+        "NaN",
+        "inf",
+        "1e999",
+        "1d",
+        "0x1p3",
+        "\t2",
+        "2\n",
+        "−3",
+        ".5",
+        "5.",
+        "+1.2E+01",
+        "-0.0",
+        "٣",
+    ]
     return _spoiled(rng, f"{rng.randint(-3, 12) / 2:.1f}" if rng.random() < 0.98 else "900.125", odd, 0.05)
 
 
@@ -98,7 +123,9 @@ def _observations(rng, ids):
             for period in [*QUARTERS, "Q05"]:
                 for _ in range(rng.choice([0, *[1] * 25, 2, 2, 3]) * (4 if series_id == ids[0] else 1)):
                     year_text = _spoiled(rng, str(year), [None, "", f"{year}.0", f"+{year}", f"0{year}", f"{year}\t"])
-                    key = _spoiled(rng, series_id, [None], 0.01), year_text, _spoiled(rng, period, [None, " ", "q01", "H01"], 0.01)
+                    key = _spoiled(rng, series_id, [None], 0.01), year_text, _spoiled(
+                        rng, period, [None, " ", "q01", "H01"], 0.01
+                    )
                     rows.append((*key, _value(rng), _footnote(rng)))
     for year in ["-1", "0", "2147483647", "-2147483648", "2147483648"]:
         rows += [("S01", year, period, "1.5") for period in ("Q01", "Q04")]
@@ -111,7 +138,13 @@ def _observations(rng, ids):
 
 
 def _codes(rng):
-    choices = [["10", "11", "15", "30", "33", "40", "99"], ["6", "2"], ["01", "02", "03", "1"], ["1", "2", "3"], ["S", "U"]]
+    choices = [
+        ["10", "11", "15", "30", "33", "40", "99"],
+        ["6", "2"],
+        ["01", "02", "03", "1"],
+        ["1", "2", "3"],
+        ["S", "U"],
+    ]
     return [_spoiled(rng, rng.choice(codes), [None, " "], 0.08) for codes in choices]
 
 
@@ -130,14 +163,34 @@ def _population_docs():
 
     bodies = [
         body(*(record(year, 1000 + year * year % 97) for year in range(2010, 2022) if year != 2016)),
-        body(record(" 2013 ", "5000.9"), record("2013/14", 1), record(2014.0, 9999), record(2015, "n/a"), record(2016, None)),
-        body(record(2017, "1e19"), record(2018, True), record(2019, [1]), record(None, 5), {"year": 2016, "Population": 3}),
+        body(
+            record(" 2013 ", "5000.9"),
+            record("2013/14", 1),
+            record(2014.0, 9999),
+            record(2015, "n/a"),
+            record(2016, None),
+        ),
+        body(
+            record(2017, "1e19"),
+            record(2018, True),
+            record(2019, [1]),
+            record(None, 5),
+            {"year": 2016, "Population": 3},
+        ),
         body(None, 5, "text", [record(2013, 8888)], json.dumps(record(2013, 7777)), {}),
         body(record(2013, -5.5, "Nowhere"), record(2015, 4, "Nowhere"), record(2013, 3, "Ñ\t"), record(2014, 1, None)),
         body(record(2013, 10, "UNITED STATES"), record(2018, 20, "UNITED STATES"), record(2013, 1, "United States ")),
         body(),
         *[body(record(2013, 99999))[:-2], body(record(2013, 99999)) + " {}", "{'data': []}", "", None, "<html>"],
-        *['{"data": {"Year": 2013}}', '{"Data": []}', '{"data": null}', '{"data": "[1]"}', '[{"data": [1]}]', "null", "5"],
+        *[
+            '{"data": {"Year": 2013}}',
+            '{"Data": []}',
+            '{"data": null}',
+            '{"data": "[1]"}',
+            '[{"data": [1]}]',
+            "null",
+            "5",
+        ],
     ]
     return [(number, 200, text) for number, text in enumerate(bodies)] + [(-1, 500, body(record(2013, 99999)))]
 
@@ -149,7 +202,10 @@ def _file_text(rng, header, rows):
 
     names = header.split("\t")
     header = rng.choice(
-        [header] * 5 + [header.upper(), "\n \t\n" + header.replace("\t", "  \t ")] * 2 + ["\t".join(names[::-1]), header + "\tmore\tmore"]
+        [header] * 5 + [
+            header.upper(),
+            "\n \t\n" + header.replace("\t", "  \t "),
+        ] * 2 + ["\t".join(names[::-1]), header + "\tmore\tmore"]
     )
     lines = [header, *map(line, rows), *rng.choice([[], [""], [header]])]
     return rng.choice([rng.choice(["\n", "\r\n", "\r"]).join(lines)] * 10 + ["", " \n", header])
@@ -160,8 +216,12 @@ def _folder_files(rng, observations, series):
     return {
         "pr.data.1.AllData": _file_text(rng, DATA_HEADER, rng.sample(rows, len(rows) * 2 // 3)),
         "pr.series": _file_text(rng, SERIES_HEADER, series),
-        "pr.measure": _file_text(rng, "measure_code\tmeasure_text\tmeasure_code", [("01", "Jobs", "02"), ("02", '"Pay')]),
-        "pr.sector": _file_text(rng, "note.1\tsector_name\tsector_code", [("", f"Mills {rng.random()}", "10"), ("", " ", "11")]),
+        "pr.measure": _file_text(
+            rng, "measure_code\tmeasure_text\tmeasure_code", [("01", "Jobs", "02"), ("02", '"Pay')]
+        ),
+        "pr.sector": _file_text(
+            rng, "note.1\tsector_name\tsector_code", [("", f"Mills {rng.random()}", "10"), ("", " ", "11")]
+        ),
         "pr.seasonal": _file_text(rng, "seasonal_code\tlabel", [("S", "Adjusted"), ("U", "Raw")]),
         "pr.footnote": _file_text(rng, "footnote_code\tfootnote_text", [("R", "Révisé")]),
         **{name: f"notes {rng.random()}" for name in ("pr.a b%20:c", "pr.é\\*", "pr..", "pr.notes.gz", "PR.SERIES")},
@@ -169,10 +229,11 @@ def _folder_files(rng, observations, series):
 
 
 def _mirror(rng, observations, series):
+    strays = ["..", ".hidden", "_under", "", "../outside", "pr./../../outside", ".withdrawn.json"]
     pages, remote, landed = [], [], []
     for folder in [-3, 0, 64, 2**40, *range(1, 13)]:
         old, new = _folder_files(rng, observations, series), _folder_files(rng, observations, series)
-        old |= {name: "stray" for name in ("..", ".hidden", "_under", "", "../outside", "pr./../../outside", ".withdrawn.json")}
+        old |= dict.fromkeys(strays, "stray")
         listed = [name for name in new if rng.random() < 0.85]
         html = rng.choice([page(*listed, *listed[:2], "pr.dead", "pr.dir/")] * 8 + [page(*listed).lower(), None])
         if folder != 12:
@@ -180,10 +241,13 @@ def _mirror(rng, observations, series):
         for name, text in new.items():
             remote.append((folder, name, rng.choice(["v1", "v1", "v2", None]), rng.choice([200] * 8 + [404]), text))
         if folder != 11:
-            entries = [(name, rng.choice(["v1", "v1", "v1", "", None])) for name in [*old, "pr.series"] if rng.random() < 0.9]
+            entries = [
+                (name, rng.choice(["v1", "v1", "v1", "", None])) for name in [*old, "pr.series"] if rng.random() < 0.9
+            ]
             manifest = "{" + ", ".join(f"{json.dumps(name)}: {json.dumps(version)}" for name, version in entries) + "}"
             old["_manifest.json"] = rng.choice([manifest] * 10 + [manifest[:-1], manifest + "}", f"[{manifest}]", ""])
-            landed += [(folder, name, rng.choice([text, text, new.get(name, text)])) for name, text in old.items() if rng.random() < 0.9]
+            kept = {name: text for name, text in old.items() if rng.random() < 0.9}
+            landed += [(folder, name, rng.choice([text, text, new.get(name, text)])) for name, text in kept.items()]
     return {"listing_pages": pages, "remote_files": remote, "landed_files": landed}
 
 
@@ -193,17 +257,32 @@ def _feeds(rng, ids, observations):
         return day + timedelta(minutes=rng.choice([0, 0, 30, 60, 91, 200]), microseconds=rng.choice([0, 0, 0, 1, -1]))
 
     keys = [row[:3] for row in rng.sample([row for row in observations if len(row) > 3], 150)]
-    keys += [("PRS30006032", "2020", "Q01")] * 80 + [("NEW", "2026", "Q01"), ("EMPTY", "2020", "Q01"), ("ANNUAL", "2020", "Q02")]
+    keys += [("PRS30006032", "2020", "Q01")] * 80 + [
+        ("NEW", "2026", "Q01"),
+        ("EMPTY", "2020", "Q01"),
+        ("ANNUAL", "2020", "Q02"),
+    ]
     changes = []
     for change_id in rng.sample(range(10_000), 900):
         published = instant()
-        received = published + rng.choice([timedelta(0), timedelta(days=1), timedelta(days=1, microseconds=1), timedelta(days=45)])
+        received = published + rng.choice(
+            [timedelta(0), timedelta(days=1), timedelta(days=1, microseconds=1), timedelta(days=45)]
+        )
         op = rng.choice(["U", "U", "U", "D", " D ", "d"])
-        changes.append((change_id, op, *rng.choice(keys), rng.choice(["1", _value(rng)]), _footnote(rng), published, received))
+        changes.append(
+            (change_id, op, *rng.choice(keys), rng.choice(["1", _value(rng)]), _footnote(rng), published, received)
+        )
 
     names = [*ids[:20], "NEW", None]
     notices = [
-        (notice_id, rng.choice(["U", "D", "D "]), rng.choice(names), *_codes(rng), rng.choice([*names, "S25 "]), instant())
+        (
+            notice_id,
+            rng.choice(["U", "D", "D "]),
+            rng.choice(names),
+            *_codes(rng),
+            rng.choice([*names, "S25 "]),
+            instant(),
+        )
         for notice_id in range(70)
     ]
     notices += [(number + 100, *notice[1:]) for number, notice in enumerate(notices[:10])]

@@ -1,7 +1,9 @@
 """Running the DuckDB statements and comparing tables."""
 
 import importlib
+import io
 import math
+from contextlib import redirect_stdout
 from datetime import datetime
 from pathlib import Path
 
@@ -37,6 +39,18 @@ def in_order(rows):
     return sorted(rows, key=_order)
 
 
+def plan_of(frame):
+    """A DataFrame's physical plan as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
+def local(uri):
+    """The local path of a ``file:`` address."""
+    return Path(uri.removeprefix("file:"))
+
+
 def assert_matches_sql(frame, sql, data_dir):
     """The DataFrame has the statement's column names, types and rows."""
     actual, expected = frame.toArrow(), duckdb_over(data_dir).sql(sql).to_arrow_table()
