@@ -56,7 +56,7 @@ def readings(grid: DataFrame, *kept: str) -> DataFrame:
     cells = grid.select("series_id", "year", *kept, F.posexplode(F.array(*QUARTERS)).alias("offset", "value"))
     quarter = quarter_number(F.col("year"), F.col("offset"))
     return cells.where(F.isnotnull("value")).select(
-        "series_id", "year", period_of(F.col("offset")).alias("period"), "value", quarter.alias("quarter"), *kept
+        "series_id", "year", period_of("offset").alias("period"), "value", quarter.alias("quarter"), *kept
     )
 
 

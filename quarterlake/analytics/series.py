@@ -89,8 +89,8 @@ def latest_readings(grid: DataFrame) -> DataFrame:
     newest = readings(grid).agg(F.max("quarter")).scalar()
     return latest.select(
         "series_id",
-        year_of(F.col("quarter")).alias("year"),
-        period_of(F.col("quarter")).alias("period"),
+        year_of("quarter").alias("year"),
+        period_of("quarter").alias("period"),
         "value",
         "previous_value",
         comparable(F.col("value") - F.col("previous_value")).alias("value_change"),
@@ -131,8 +131,8 @@ def decline_spells(grid: DataFrame, min_quarters: int = 2) -> DataFrame:
     )
     return spells.where(F.col("quarter_count") >= min_quarters).select(
         "series_id",
-        year_of(F.col("start")).alias("start_year"),
-        period_of(F.col("start")).alias("start_period"),
+        year_of("start").alias("start_year"),
+        period_of("start").alias("start_period"),
         "quarter_count",
         "peak_value",
         "trough_value",

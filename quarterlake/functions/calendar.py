@@ -20,14 +20,14 @@ def quarter_number(year: Column, offset: Column) -> Column:
     return year.cast("bigint") * 4 + offset
 
 
-def year_of(quarter: Column) -> Column:
+def year_of(quarter: Column | str) -> Column:
     """The year of a quarter number."""
     return F.shiftright(quarter, 2).cast("int")
 
 
-def period_of(quarter: Column) -> Column:
+def period_of(quarter: Column | str) -> Column:
     """The period code of a quarter number."""
-    return F.lit(list(QUARTERS))[quarter.bitwiseAND(3).cast("int")]
+    return F.lit(list(QUARTERS))[F.pmod(quarter, 4).cast("int")]
 
 
 def utc_day(instant: Column | str) -> Column:

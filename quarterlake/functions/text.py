@@ -2,44 +2,41 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 LABEL_SEPARATOR = " - "
 
 
-def _candidate(column: Column | str, barred: str) -> Column:
-    """The trimmed text if it could be a plain number without any of the ``barred`` characters, else null.
+def _cast_sql(column: str, kind: str, barred: str) -> str:
+    """SQL that casts a column's trimmed text if it could be a plain number without the ``barred`` characters.
 
     Spark's casts forgive tabs and control characters at either end and suffixes as in ``1d``, so the
     text must start with a sign, point or digit and end with a point or digit. Checking that is cheaper
     than a regular expression. It comes before the cast because a failing cast costs an exception.
     """
-    text = F.trim(column)
-    plausible = (text >= "+") & (text < ":") & F.substring(text, -1, 1).between(".", "9")
-    for character in barred:
-        plausible &= ~text.contains(character)
-    return F.when(plausible, text)
+    text = f"trim({quoted(column)})"
+    checks = [f"{text} >= '+'", f"{text} < ':'", f"substr({text}, -1) BETWEEN '.' AND '9'"]
+    checks += [f"NOT contains({text}, '{character}')" for character in barred]
+    return f"try_cast(CASE WHEN {' AND '.join(checks)} THEN {text} END AS {kind})"
 
 
-def to_int(column: Column | str) -> Column:
+def to_int(column: str) -> Column:
     """A 32-bit integer from space-padded ASCII digits with an optional sign, else null."""
-    return _candidate(column, barred=".").try_cast("int")
+    return F.expr(_cast_sql(column, "INT", barred="."))
 
 
-def to_double(column: Column | str) -> Column:
+def to_double(column: str) -> Column:
     """A finite double from a space-padded ASCII decimal number, else null."""
-    number = _candidate(column, barred=",xX").try_cast("double")
-    return F.when((number > -math.inf) & (number < math.inf), number)
+    number = _cast_sql(column, "DOUBLE", barred=",xX")
+    return F.expr(f"CASE WHEN {number} > double('-inf') AND {number} < double('inf') THEN {number} END")
 
 
-def to_whole_number(column: Column | str) -> Column:
+def to_whole_number(column: str) -> Column:
     """A decimal number with its fraction cut off, as a 64-bit integer; null if it does not fit."""
     number = to_double(column)
     truncated = F.when(F.abs(number) < 2.0**63, number.try_cast("bigint"))
-    return F.when(number.isNotNull(), F.coalesce(F.trim(column).try_cast("bigint"), truncated))
+    return F.coalesce(F.expr(_cast_sql(column, "BIGINT", barred=".,eE")), truncated)
 
 
 CONVERSIONS = {"int": to_int, "bigint": to_whole_number, "double": to_double}

@@ -72,7 +72,8 @@ def train(labelled: DataFrame) -> LogisticRegressionModel:
 
 def predict(model: LogisticRegressionModel, labelled: DataFrame) -> DataFrame:
     """``change_id, probability, changed_again`` for each example."""
-    log_odds = linear_form("features", model.coefficients.toArray()) + model.intercept
+    # Rounded so that the order in which Spark added things up does not show in the probabilities.
+    log_odds = linear_form("features", model.coefficients.toArray().round(6)) + round(model.intercept, 6)
     probability = (1 / (1 + F.exp(-log_odds))).alias("probability")
     return labelled.withColumn("features", F.array(*FEATURES)).select("change_id", probability, "changed_again")
 

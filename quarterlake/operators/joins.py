@@ -23,6 +23,7 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
 
     A lookup within ``spark.quarterlake.broadcastBytes`` is broadcast. Beyond that the rows are salted,
     and a lookup row is copied only to the salts that its key really has, so rare keys cost nothing extra.
+    The salt is a hash of the row, which survives retries; rows that are equal in every column share it.
     """
     spark, keys = rows.sparkSession, list(keys)
     if estimated_bytes(lookup) <= int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES))):

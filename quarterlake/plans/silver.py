@@ -35,9 +35,9 @@ class Field:
 
     def cleaned(self) -> Column:
         """Its value. Text that is no number of the wanted kind gives null."""
-        if self.kind == "verbatim":
-            return self.raw()
-        return CONVERSIONS.get(self.kind, F.trim)(self.raw())
+        if self.kind in CONVERSIONS:
+            return CONVERSIONS[self.kind](self.source or self.name)
+        return self.raw() if self.kind == "verbatim" else F.trim(self.raw())
 
     def failed(self) -> Column:
         """Whether there was a raw value, but it could not be converted."""

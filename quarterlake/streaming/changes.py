@@ -228,7 +228,7 @@ class RevisionAlerts(ChangeConsumer):
         new_value = F.when(~feeds.is_delete(), F.col("value"))
         difference = comparable(new_value - F.col("snapshot_value"))
         alert = F.when(new_value.isNull(), "withdrawn").when(F.abs(difference) > self.threshold, "large_revision")
-        compared = join_lookup(feeds.valid_changes(batch), self.snapshot, OBSERVATION_KEY, "inner")
+        compared = join_lookup(feeds.change_log(batch), self.snapshot, OBSERVATION_KEY, "inner")
         raised = compared.where(alert.isNotNull()).select(
             "change_id",
             *OBSERVATION_KEY,

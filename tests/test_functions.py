@@ -36,7 +36,7 @@ TEXTS += ["2147483647", "2147483648", "-2147483648", "00000000000002013", "1_0",
 
 def evaluate(spark, expression, values, kind="string"):
     rows = small_table(spark, [(value,) for value in values], f"given {kind}")
-    return rows.select(expression(F.col("given")).alias("result")).toArrow()["result"].to_pylist()
+    return rows.select(expression("given").alias("result")).toArrow()["result"].to_pylist()
 
 
 def test_integers_are_exactly_signed_ascii_digits_that_fit(spark):
