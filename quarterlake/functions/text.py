@@ -8,35 +8,38 @@ from pyspark.sql import functions as F
 LABEL_SEPARATOR = " - "
 
 
-def _cast_sql(column: str, kind: str, barred: str) -> str:
-    """SQL that casts a column's trimmed text if it could be a plain number without the ``barred`` characters.
+def _guarded_cast(column: str, kind: str, barred: str, condition: str = "true") -> Column:
+    """Cast a column's text if it could be a plain number, lacks the ``barred`` characters and meets ``condition``.
 
     Spark's casts forgive tabs and control characters at either end and suffixes as in ``1d``, so the
     text must start with a sign, point or digit and end with a point or digit. Checking that is cheaper
     than a regular expression. It comes before the cast because a failing cast costs an exception.
     """
-    text = f"trim({quoted(column)})"
-    checks = [f"{text} >= '+'", f"{text} < ':'", f"substr({text}, -1) BETWEEN '.' AND '9'"]
+    text = quoted(column)
+    checks = [f"ltrim({text}) >= '+'", f"ltrim({text}) < ':'", f"substr(trim({text}), -1) BETWEEN '.' AND '9'"]
     checks += [f"NOT contains({text}, '{character}')" for character in barred]
-    return f"try_cast(CASE WHEN {' AND '.join(checks)} THEN {text} END AS {kind})"
+    return F.expr(f"CASE WHEN {' AND '.join(checks)} AND ({condition}) THEN try_cast({text} AS {kind}) END")
 
 
 def to_int(column: str) -> Column:
     """A 32-bit integer from space-padded ASCII digits with an optional sign, else null."""
-    return F.expr(_cast_sql(column, "INT", barred="."))
+    return _guarded_cast(column, "INT", barred=".")
 
 
 def to_double(column: str) -> Column:
     """A finite double from a space-padded ASCII decimal number, else null."""
-    number = _cast_sql(column, "DOUBLE", barred=",xX")
-    return F.expr(f"CASE WHEN {number} > double('-inf') AND {number} < double('inf') THEN {number} END")
+    text = quoted(column)
+    # Only an exponent or hundreds of digits can overflow, so ordinary values are parsed just once.
+    is_modest = f"NOT contains({text}, 'e') AND NOT contains({text}, 'E') AND octet_length({text}) < 300"
+    is_finite = f"abs(try_cast({text} AS DOUBLE)) < double('inf')"
+    return _guarded_cast(column, "DOUBLE", barred=",xX", condition=f"{is_modest} OR {is_finite}")
 
 
 def to_whole_number(column: str) -> Column:
     """A decimal number with its fraction cut off, as a 64-bit integer; null if it does not fit."""
     number = to_double(column)
     truncated = F.when(F.abs(number) < 2.0**63, number.try_cast("bigint"))
-    return F.coalesce(F.expr(_cast_sql(column, "BIGINT", barred=".,eE")), truncated)
+    return F.coalesce(_guarded_cast(column, "BIGINT", barred=".,eE"), truncated)
 
 
 CONVERSIONS = {"int": to_int, "bigint": to_whole_number, "double": to_double}

@@ -168,14 +168,14 @@ def version_history(
     The state is what ``initial``, one row per key, holds besides the keys. An event sets the whole
     state, or removes the key if ``is_delete``; one that changes nothing, such as a repeated event,
     is ignored. ``order`` starts with the event's time. The result adds ``version``, ``valid_from``
-    (null for an initial state) and ``valid_to`` (null while the state lasts).
+    (null for an initial state) and ``valid_to`` (null while the state lasts). ``initial`` is read twice.
     """
     keys, time = list(keys), order[0]
     state_columns = [name for name in initial.columns if name not in keys]
     state = F.struct(*state_columns)
 
     # Most keys never change; they bypass the sorting.
-    initial, touched = materialize(initial), events.select(*keys).distinct()
+    touched = events.select(*keys).distinct()
     untouched = initial.join(touched, keys, "left_anti").select(*keys, F.lit(1).alias("version"), *state_columns)
     steps = union_all(
         [

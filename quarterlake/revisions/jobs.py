@@ -13,6 +13,7 @@ from quarterlake.plans.bronze import DATA_FILE
 from quarterlake.plans.snapshot import Snapshot
 from quarterlake.revisions import feeds, observations, series
 from quarterlake.revisions.snapshots import diff_data_files
+from quarterlake.session import materialize
 from quarterlake.sources.http import OK
 from quarterlake.sources.inputs import OBSERVATION_COLUMNS, Inputs
 from quarterlake.sources.merge_table import MergeTable
@@ -55,7 +56,7 @@ def fact_merge(
 def observation_vintages(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
     """Store every published version of every observation, with the time span in which it was current."""
     snapshot = Snapshot(spark, data_dir)
-    history = observations.vintages(snapshot.facts(), feeds.change_log(snapshot["observation_changes"]))
+    history = observations.vintages(materialize(snapshot.facts()), feeds.change_log(snapshot["observation_changes"]))
     return (warehouse or Warehouse.scratch(spark)).replace(VINTAGES, history)
 
 
@@ -76,7 +77,7 @@ def best_year_revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 def revision_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per series, how far first figures end up from the latest ones."""
     snapshot = Snapshot(spark, data_dir)
-    return observations.revision_summary(snapshot.facts(), feeds.change_log(snapshot["observation_changes"]))
+    return observations.revision_summary(snapshot.observations(), feeds.change_log(snapshot["observation_changes"]))
 
 
 def series_dimension_history(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:

@@ -99,8 +99,9 @@ def best_year_impact(observations: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
-def revision_summary(facts: DataFrame, changes: DataFrame) -> DataFrame:
+def revision_summary(observations: DataFrame, changes: DataFrame) -> DataFrame:
     """Per series, how far the last published figure of its republished keys lies from the first."""
+    snapshot_values = observations.groupBy(*OBSERVATION_KEY).agg(F.max("value").alias("value"))
     position = F.struct(*CHANGE_ORDER)
     republished = (
         changes.where(~is_delete() & F.isnotnull("value"))
@@ -110,7 +111,7 @@ def revision_summary(facts: DataFrame, changes: DataFrame) -> DataFrame:
             F.max_by("value", position).alias("last"),
             F.count("*").alias("changes"),
         )
-        .join(facts, OBSERVATION_KEY, "left")
+        .join(snapshot_values, OBSERVATION_KEY, "left")
         .where(F.isnotnull("value") | (F.col("changes") > 1))
     )
     first, last = F.coalesce("value", "first_change"), F.col("last")

@@ -24,22 +24,22 @@ from quarterlake.sources.merge_table import INITIAL_BATCH, MergeTable
 from quarterlake.sources.warehouse import Warehouse
 from quarterlake.streaming.consumer import Consumer
 
-# The time of receipt as an integer; Spark's default encoding of timestamps has no Parquet statistics.
-RECEIPT = "received_micros"
+RECEIPT_DAY = "receipt_day_number"
 
 
 def append_unseen(table: MergeTable, rows: DataFrame, batch: DataFrame, batch_id: int) -> None:
     """Append those ``rows``, which stem from the changes in ``batch``, whose ``change_id`` the table lacks.
 
-    A repeated delivery is identical in every column, so only stored rows with the batch's own times
+    A repeated delivery is identical in every column, so only stored rows from the batch's own days
     of receipt can match. Parquet's statistics skip the rest of the table however long it has grown.
     """
     if table.has_batch(batch_id):
         return
-    unseen = rows.distinct().withColumn(RECEIPT, F.unix_micros("received_at"))
+    day = F.unix_date(utc_day("received_at"))
+    unseen = rows.distinct().withColumn(RECEIPT_DAY, day)
     if table.exists():
-        earliest, latest = batch.agg(F.unix_micros(F.min("received_at")), F.unix_micros(F.max("received_at"))).first()
-        seen = table.read().where(F.col(RECEIPT).between(earliest, latest))
+        (days,) = batch.agg(F.collect_set(day)).first()
+        seen = table.read().where(F.col(RECEIPT_DAY).isin(days))
         unseen = unseen.join(seen.select("change_id"), "change_id", "left_anti")
     table.merge(unseen, batch_id)
 
@@ -56,7 +56,7 @@ class FirstDeliveryConsumer(ChangeConsumer):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         received = self.table(f"{self.name}_received")
         append_unseen(received, batch, batch, batch_id)
-        self.apply_new(received.last_batch().drop(RECEIPT), batch_id)
+        self.apply_new(received.last_batch().drop(RECEIPT_DAY), batch_id)
 
     @abstractmethod
     def apply_new(self, raw_changes: DataFrame, batch_id: int) -> None:
@@ -241,4 +241,4 @@ class RevisionAlerts(ChangeConsumer):
         append_unseen(self.alerts, raised, batch, batch_id)
 
     def result(self) -> DataFrame:
-        return self.alerts.read().drop("received_at", RECEIPT)
+        return self.alerts.read().drop("received_at", RECEIPT_DAY)

@@ -32,6 +32,7 @@ TEXTS = [
     "1\u00a0",
 ]
 TEXTS += ["2147483647", "2147483648", "-2147483648", "00000000000002013", "1_0", "1f", "1L", "1.2E+01"]
+TEXTS += ["\x7f1", "\x851", "9" * 400, "0." + "1" * 400, "-1E999", " " * 400 + "1"]
 
 
 def evaluate(spark, expression, values, kind="string"):
