@@ -124,7 +124,10 @@ class LandingArea:
         return landing
 
     def land(self, files: DataFrame) -> None:
-        """Write or overwrite ``folder_id, file_name, body`` as files and journal their arrival."""
+        """Write or overwrite ``folder_id, file_name, body`` as files and journal their arrival.
+
+        No bookkeeping changes: only a sync tracks a file or brings a withdrawn one back.
+        """
         self.journal(self.write(files))
 
     def write(self, files: DataFrame) -> DataFrame:

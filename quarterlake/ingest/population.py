@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterlake.functions.strict_json import array_member, disarm_quoted_objects, is_json, keep_numbers_as_written
@@ -19,6 +19,7 @@ from quarterlake.sources.inputs import text_schema
 # The member of a response that holds the records, and the members of a record.
 RECORDS_MEMBER = "data"
 RECORD_MEMBERS = ("Nation ID", "Nation", "Year", "Population")
+OTHER_MEMBERS = "_other_members"
 
 
 def count_json_records(docs: DataFrame, body_col: str = "body", field: str = RECORDS_MEMBER) -> DataFrame:
@@ -62,15 +63,21 @@ def land_responses(responses: DataFrame, folder: str) -> DataFrame:
     return report
 
 
-def explode_records(docs: DataFrame) -> DataFrame:
+def _declared_members(element: Column) -> Column:
+    return F.from_json(element, text_schema(RECORD_MEMBERS))
+
+
+def _all_members(element: Column) -> Column:
+    others = F.map_filter(F.from_json(element, "map<string, string>"), lambda name, _: ~name.isin(*RECORD_MEMBERS))
+    return _declared_members(element).withField(OTHER_MEMBERS, F.nullif(F.to_json(others), F.lit("{}")))
+
+
+def explode_records(docs: DataFrame, parse: Callable[[Column], Column] = _declared_members) -> DataFrame:
     """``doc_id, record_no, record``: a struct of text members per element of each valid body's array."""
     body = disarm_quoted_objects(keep_numbers_as_written("body", RECORD_MEMBERS))
     # Parsed inside the generator: a later filter would otherwise repeat the parsing for each of its terms.
-    records = F.transform(
-        array_member(body, RECORDS_MEMBER), lambda text: F.from_json(text, text_schema(RECORD_MEMBERS))
-    )
-    numbered = docs.select("doc_id", F.posexplode(records).alias("index", "record"))
-    return numbered.select("doc_id", (F.col("index") + 1).alias("record_no"), "record")
+    records = F.posexplode(F.transform(array_member(body, RECORDS_MEMBER), parse)).alias("index", "record")
+    return docs.select("doc_id", records).select("doc_id", (F.col("index") + 1).alias("record_no"), "record")
 
 
 def population_records(responses: DataFrame) -> DataFrame:
@@ -79,9 +86,12 @@ def population_records(responses: DataFrame) -> DataFrame:
 
 
 def raw_population(spark: SparkSession, path: str) -> DataFrame:
-    """:func:`population_records` of the pull last landed at ``path``, or of a plain JSON file or folder there."""
+    """The records of the pull last landed at ``path``, or of a plain JSON file or folder there.
+
+    Members that the service has added are kept as JSON in one more column, so the schema never drifts.
+    """
     pulls = Editions(storage.qualified(spark, path))
     is_landed = not storage.describe(pulls.root).is_file and pulls.current()
     files = scan_document_texts(spark, pulls.current_path() if is_landed else pulls.root)
-    doc_id = F.substring_index("file_name", ".", 1).try_cast("bigint")
-    return population_records(files.select(doc_id.alias("doc_id"), F.lit(OK).alias("http_status"), "body"))
+    docs = files.withColumn("doc_id", F.substring_index("file_name", ".", 1).try_cast("bigint"))
+    return explode_records(docs, _all_members).select("doc_id", "record_no", "record.*")

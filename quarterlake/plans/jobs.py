@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from quarterlake.functions.text import to_double
 from quarterlake.ingest.landing import LandingArea
-from quarterlake.ingest.population import land_responses, raw_population
+from quarterlake.ingest.population import OTHER_MEMBERS, land_responses, raw_population
 from quarterlake.ingest.remote import source_of
 from quarterlake.operators.relational import scoped, union_all
 from quarterlake.plans import bronze, gold, serving, silver
@@ -132,7 +132,7 @@ def bronze_population(spark: SparkSession, data_dir: str, *, warehouse: Warehous
     warehouse = warehouse or Warehouse.scratch(spark)
     Refresh(warehouse).bronze({bronze.POPULATION_TABLE: raw_population(spark, folder)}).audit()
     stored = warehouse.read(bronze.POPULATION_TABLE).withColumn("Population", to_double("Population"))
-    return stored.toDF("doc_id", "record_no", "nation_id", "nation", "year", "population")
+    return stored.drop(OTHER_MEMBERS).toDF("doc_id", "record_no", "nation_id", "nation", "year", "population")
 
 
 def silver_observations(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:

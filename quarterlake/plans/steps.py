@@ -44,7 +44,7 @@ def read_population_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_population(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the population responses and unpack the files into one text row per record."""
-    return population.raw_population(spark, _land_population(spark, data_dir))
+    return population.raw_population(spark, _land_population(spark, data_dir)).drop(population.OTHER_MEMBERS)
 
 
 def store_raw_population(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:

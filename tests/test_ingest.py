@@ -126,10 +126,10 @@ def test_a_name_too_long_to_store_fails_alone(spark, landing):
 
 
 def test_a_pull_is_landed_unchanged_and_replaces_the_previous_one(spark, landing):
-    body = '{ "data" :\r\n[{"Nation ID": 1.50, "Nation": "\\u00e9 ", "Year": 2.013e3, "Population": -0}, 4] }'
+    body = '{ "data" :\r\n[{"Nation ID": 1.50, "Nation": "\\u00e9 ", "Year": 2.013e3, "Population": -0, "x": 5}, 4] }'
     population.land_responses(table(spark, "population_docs", [(1, 200, '{"data": [{}]}')]), landing.population)
     population.land_responses(table(spark, "population_docs", [(2, 200, body), (3, 200, "{")]), landing.population)
 
     records = population.raw_population(spark, landing.population)
-    assert rows_of(records) == [(2, 1, "1.50", "é ", "2.013e3", "-0"), (2, 2, None, None, None, None)]
+    assert rows_of(records) == [(2, 1, "1.50", "é ", "2.013e3", "-0", '{"x":"5"}'), (2, 2, *[None] * 5)]
     assert [local(file).read_bytes() for file in records.inputFiles()] == [body.encode()]
