@@ -23,12 +23,15 @@ import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarterlake.ingest.manifest import FILE_KEY, MANIFEST_FILE, manifest_bodies, tracked_files
+from quarterlake.ingest.manifest import FILE_KEY, MANIFEST_FILE, manifest_text, tracked_files
+from quarterlake.operators.relational import union_all
 from quarterlake.operators.rows import Record, map_records
 from quarterlake.session import materialize, scratch_folder
 from quarterlake.sources import storage, tsv
@@ -75,10 +78,18 @@ class Layout:
         """The names on a folder's withdrawal list."""
         return set(json.loads(storage.read_text(f"{self.folder(folder_id)}/{WITHDRAWAL_FILE}") or "[]"))
 
-    def save_withdrawn_names(self, folder_id: int, names: set[str]) -> None:
-        """Replace a folder's withdrawal list."""
-        content = json.dumps(sorted(names)).encode()
-        storage.write_atomically(f"{self.folder(folder_id)}/{WITHDRAWAL_FILE}", [content], f"{self.root}/staging")
+    def update_withdrawals(self, folder_id: int, outcomes: Iterable[Record]) -> None:
+        """Put a folder's ``removed`` files on its withdrawal list and take the ``saved`` ones off."""
+        before = self.withdrawn_names(folder_id)
+        after = set(before)
+        for file in outcomes:
+            if file["action"] == "removed":
+                after.add(file["file_name"])
+            elif file["action"] == "saved":
+                after.discard(file["file_name"])
+        if after != before:
+            content = json.dumps(sorted(after)).encode()
+            storage.write_atomically(f"{self.folder(folder_id)}/{WITHDRAWAL_FILE}", [content], f"{self.root}/staging")
 
     def files_in_shard(self, shard: int) -> Iterator[Record]:
         """Every stored file of a shard, withdrawn ones included and marked."""
@@ -228,8 +239,8 @@ class LandingArea:
         folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
         return rows.select(folder.try_cast("bigint").alias("folder_id"), *columns)
 
-    def commit(self, manifest: DataFrame, folders: DataFrame) -> None:
-        """Save the bookkeeping of ``folders``, each given with the arrays of ``saved`` and ``removed`` names.
+    def commit(self, manifest: DataFrame, outcomes: DataFrame) -> None:
+        """Save the ``manifest`` and withdrawal list of every folder that has ``outcomes``, an ``action`` per file.
 
         The withdrawal list is written first. After a stop between the two writes the removed files
         are still tracked, so the next sync removes them again and ends in the same state.
@@ -237,17 +248,16 @@ class LandingArea:
         layout = self.layout
 
         def save(records: Iterator[Record]) -> Iterator[Record]:
-            for folder in records:
-                folder_id = folder["folder_id"]
-                before = layout.withdrawn_names(folder_id)
-                after = before.difference(folder["saved"]).union(folder["removed"])
-                if after != before:
-                    layout.save_withdrawn_names(folder_id, after)
-                layout.save(folder_id, MANIFEST_FILE, [(folder["manifest"] or "{}").encode()])
+            for folder_id, rows in groupby(records, itemgetter("folder_id")):
+                sections = (section for _, section in groupby(rows, itemgetter("is_entry")))
+                layout.update_withdrawals(folder_id, next(sections))
+                layout.save(folder_id, MANIFEST_FILE, manifest_text(next(sections, [])))
                 yield {"folder_id": folder_id}
 
-        saved = map_records(folders.join(manifest_bodies(manifest), "folder_id", "left"), save, "folder_id bigint")
-        saved.write.format("noop").mode("append").save()
+        entries = manifest.join(outcomes.select("folder_id").distinct(), "folder_id", "left_semi")
+        rows = union_all([outcomes.select(*FILE_KEY, "action"), entries]).withColumn("is_entry", F.isnull("action"))
+        ordered = rows.repartition("folder_id").sortWithinPartitions("folder_id", "is_entry", "file_name")
+        map_records(ordered, save, "folder_id bigint").write.format("noop").mode("append").save()
 
     def _walk(self, inspect: Callable[[Iterator[Record]], Iterable[Record]], schema: str) -> DataFrame:
         """What ``inspect`` makes of the files, listed in tasks whenever the result is computed."""

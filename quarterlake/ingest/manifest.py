@@ -5,11 +5,15 @@ A version is opaque text. It is compared for equality and never read as a date.
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterable, Iterator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterlake.functions.strict_json import object_members
 from quarterlake.operators.relational import dedupe_by_key, union_all
+from quarterlake.operators.rows import Record
 
 MANIFEST_FILE = "_manifest.json"
 FILE_KEY = ["folder_id", "file_name"]
@@ -38,7 +42,10 @@ def update_manifest(manifest: DataFrame, fetched: DataFrame, removed: DataFrame)
     return manifest.join(replaced, FILE_KEY, "left_anti").unionByName(fetched.select(*FILE_KEY, "version"))
 
 
-def manifest_bodies(manifest: DataFrame) -> DataFrame:
-    """``folder_id, manifest``: each folder's entries as the text of its manifest file, sorted by name."""
-    entries = F.map_from_entries(F.sort_array(F.collect_list(F.struct("file_name", "version"))))
-    return manifest.groupBy("folder_id").agg(F.to_json(entries, {"pretty": "true"}).alias("manifest"))
+def manifest_text(entries: Iterable[Record]) -> Iterator[bytes]:
+    """The content of a manifest file, piece by piece, so that a folder's entries need not fit in memory."""
+    yield b"{"
+    for number, entry in enumerate(entries):
+        member = f"{json.dumps(entry['file_name'])}: {json.dumps(entry['version'])}"
+        yield f"{',' if number else ''}\n  {member}".encode()
+    yield b"\n}\n"

@@ -82,7 +82,8 @@ def sync_in_waves(source: Source, landing: LandingArea, waves: int) -> Iterator[
             due.where(~is_download).select(*FILE_KEY, "action").replace(OUTCOME_WITHOUT_DOWNLOAD, subset="action"),
         ]
         done = union_all(outcomes)
-        _commit(landing, tracked_files(landed), done)
+        saved, removed = done.where(action == "saved"), done.where(action == "removed")
+        landing.commit(update_manifest(tracked_files(landed), saved, removed), done)
         yield union_all([done, refused]).select(
             *FILE_KEY, "action", F.col("size_bytes").alias("bytes_saved"), "http_status"
         )
@@ -104,12 +105,3 @@ def _wave_number(plan: DataFrame, waves: int) -> Column:
     for cut in quantile_cuts(plan.where(F.col("action") == "fetch"), position, waves):
         number += (position > cut).cast("int")
     return number
-
-
-def _commit(landing: LandingArea, manifest: DataFrame, outcomes: DataFrame) -> None:
-    saved, removed = F.col("action") == "saved", F.col("action") == "removed"
-    folders = outcomes.groupBy("folder_id").agg(
-        F.collect_list(F.when(saved, F.col("file_name"))).alias("saved"),
-        F.collect_list(F.when(removed, F.col("file_name"))).alias("removed"),
-    )
-    landing.commit(update_manifest(manifest, outcomes.where(saved), outcomes.where(removed)), folders)

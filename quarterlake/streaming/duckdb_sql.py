@@ -1,6 +1,15 @@
 """Where the streams end up, stated independently as batch queries in DuckDB SQL over the delivered tables."""
 
-from quarterlake.plans.duckdb_sql import CLEANED, DATA_HEADER, HAS_KEY, best_years_of, data_rows_of, lines_of, typed
+from quarterlake.plans.duckdb_sql import (
+    CLEANED,
+    DATA_HEADER,
+    HAS_KEY,
+    best_years_of,
+    data_rows_of,
+    facts_of,
+    lines_of,
+    typed,
+)
 from quarterlake.revisions.duckdb_sql import revised_facts
 
 _IS_LATE = "epoch_us(received_at) - epoch_us(published_at) > 86400000000"
@@ -14,6 +23,8 @@ SELECT folder_id, coalesce(status, 'rejected') AS status, count(has_key) AS raw_
        count(DISTINCT (series_id, year, period)) FILTER (has_key) AS fact_rows
 FROM files LEFT JOIN accepted USING (folder_id) LEFT JOIN lines USING (folder_id) GROUP BY ALL"""
 
+STREAM_SYNCED_FACTS_SQL = f"WITH {CLEANED} SELECT * FROM {facts_of(data_rows_of('synced_files'), 'folder_id,')}"
+
 STREAM_CHANGE_LOG_SQL = f"WITH {CLEANED} SELECT *, {_IS_LATE} AS is_late FROM changes"
 
 STREAM_FACT_UPSERT_SQL = f"""WITH {CLEANED}

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from quarterlake.ingest.landing import ARRIVAL_SCHEMA, LandingArea
 from quarterlake.operators.expectations import all_of, violates
+from quarterlake.operators.joins import join_lookup
 from quarterlake.operators.relational import dedupe_by_key, union_all
 from quarterlake.operators.rows import small_table
 from quarterlake.plans.bronze import DATA_FILE
 from quarterlake.plans.silver import clean_observations
+from quarterlake.session import materialize
 from quarterlake.sources import tsv
 from quarterlake.sources.warehouse import Warehouse
 from quarterlake.streaming.consumer import Consumer
@@ -67,3 +69,10 @@ class LandedDataFiles(Consumer):
 
     def result(self) -> DataFrame:
         return self.ledger.read().drop("batch_id")
+
+    def current_facts(self) -> DataFrame:
+        """The cleaned rows of the newest edition of every data file that is still landed."""
+        landed = self.landing.files().where(F.col("file_name") == DATA_FILE.name)
+        editions = self.ledger.read().join(landed, "folder_id", "left_semi")
+        key = ["folder_id", "batch_id"]
+        return join_lookup(self.cleaned.read(), editions.select(*key), key, "left_semi").drop("batch_id")

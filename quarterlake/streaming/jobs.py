@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterlake.ingest.landing import LandingArea
+from quarterlake.ingest.remote import source_of
+from quarterlake.ingest.sync import sync
 from quarterlake.plans.bronze import DATA_FILE
 from quarterlake.plans.silver import LABEL_LOOKUPS
 from quarterlake.plans.snapshot import Snapshot
@@ -29,6 +31,28 @@ def stream_landed_files(
     return consumer.replay(Inputs(spark, data_dir)["landed_files"].where(F.col("file_name") == DATA_FILE.name))
 
 
+def stream_synced_facts(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    landing: LandingArea | None = None,
+    warehouse: Warehouse | None = None,
+    contact: str | None = None,
+) -> DataFrame:
+    """Sync, load only the data files that the sync saved, and give the same facts as a full refresh would.
+
+    Whatever was landed but not yet loaded is loaded first, so on a given landing area and warehouse
+    every later run parses just the folders that changed.
+    """
+    inputs = Inputs(spark, data_dir)
+    landing = landing or LandingArea.restore(inputs["landed_files"])
+    consumer = LandedDataFiles(warehouse or Warehouse.scratch(spark), landing)
+    consumer.catch_up(landing.arrivals)
+    sync(source_of(inputs, contact), landing)
+    consumer.catch_up(landing.arrivals)
+    return consumer.current_facts()
+
+
 def stream_change_log(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
     """Turn the raw change feed into a clean, typed log in which every change appears exactly once."""
     consumer = changes.ChangeLog(warehouse or Warehouse.scratch(spark))

@@ -6,6 +6,7 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from py4j.protocol import Py4JJavaError
+from pyarrow import fs
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -70,6 +71,20 @@ def test_an_empty_array_keeps_its_declared_columns(spark, tmp_path):
     assert (records.columns, records.count()) == (["Year"], 0)
 
 
+@pytest.mark.parametrize(
+    ("uri", "address", "top"),
+    [
+        ("s3a://bucket/a b/%41", "s3://bucket/", "bucket"),
+        ("hdfs://names:8020/bucket/a b/%41", "hdfs://names:8020/", "/"),
+    ],
+)
+def test_spark_addresses_lead_to_the_same_place_on_other_file_systems(tmp_path, monkeypatch, uri, address, top):
+    stand_in = fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem())
+    monkeypatch.setitem(storage._CONNECTIONS, address, (stand_in, top))
+    storage.write_atomically(uri, [b"text"])
+    assert storage.read_text(uri) == (tmp_path / "bucket" / "a b" / "%41").read_text() == "text"
+
+
 def test_a_write_that_breaks_off_leaves_the_old_file_and_nothing_else(tmp_path):
     def broken():
         yield b"half"

@@ -66,6 +66,19 @@ def test_the_merged_facts_do_not_depend_on_the_batch_boundaries(spark, awkward_d
     assert_matches_sql(revisions.fact_merge(spark, awkward_dir, batches=batches), FACT_MERGE_SQL, awkward_dir)
 
 
+def test_a_second_run_parses_only_the_files_that_the_sync_saves_again(spark, sample_dir, warehouse):
+    landing = LandingArea.restore(Snapshot(spark, sample_dir)["landed_files"])
+    loaded = []
+    for _ in range(2):
+        facts = jobs.stream_synced_facts(spark, sample_dir, landing=landing, warehouse=warehouse)
+        assert_matches_sql(facts, sql_of(jobs.stream_synced_facts), sample_dir)
+        loaded.append(set(LandedDataFiles(warehouse, landing).raw.read().select("folder_id", "batch_id").collect()))
+
+    remote = Snapshot(spark, sample_dir)["remote_files"].where("file_name = 'pr.data.1.AllData'")
+    unversioned = {row.folder_id for row in remote.where("last_modified IS NULL").collect()}
+    assert {row.folder_id for row in loaded[1] - loaded[0]} <= unversioned
+
+
 def change(change_id, minute, op="U", year="2020", value="1"):
     published = at("2026-01-01") + timedelta(minutes=minute)
     return change_id, op, "S", year, "Q01", value, None, published, published
