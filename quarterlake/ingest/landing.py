@@ -20,6 +20,7 @@ from __future__ import annotations
 import hashlib
 import json
 import re
+import zlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -59,7 +60,8 @@ class Layout:
 
     def folder(self, folder_id: int) -> str:
         """The directory of one source folder."""
-        return f"{self.root}/folders/{folder_id % self.shards}/{folder_id}"
+        shard = zlib.crc32(str(folder_id).encode()) % self.shards
+        return f"{self.root}/folders/{shard}/{folder_id}"
 
     def path(self, folder_id: int, file_name: str) -> str:
         """The path of a file. Names come from the source, so they are encoded to stay inside the folder."""

@@ -10,30 +10,45 @@ from pyspark.sql import functions as F
 from quarterlake.operators.relational import scoped
 
 BROADCAST_SETTING = "spark.quarterlake.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 10 << 20
+DEFAULT_BROADCAST_BYTES = 32 << 20
+ROW_OVERHEAD_BYTES = 64
+# A lookup whose files are this many times smaller than the limit is not worth a job to measure it.
+SAFE_EXPANSION = 1000
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's size for ``rows``: that of the files it reads, with no credit for filters or grouping."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def fits_broadcast(lookup: DataFrame) -> bool:
+    """Whether the rows take at most ``spark.quarterlake.broadcastBytes`` in memory.
 
+    The size of the files settles the clear cases. In between the rows are measured, because Parquet
+    may hold fifty times its own size.
+    """
+    limit = int(lookup.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    stored = int(lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    if stored > limit or stored * SAFE_EXPANSION <= limit:
+        return stored <= limit
+    row_bytes = F.octet_length(F.struct("*").cast("string")) + ROW_OVERHEAD_BYTES
+    return (lookup.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """A left, inner, semi or anti join that sends no frequent key of ``rows`` through a single task.
 
-    A lookup within ``spark.quarterlake.broadcastBytes`` is broadcast. Beyond that the rows are salted,
-    and a lookup row is copied only to the salts that its key really has, so rare keys cost nothing extra.
+def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """A left, inner, semi or anti join that spreads each key of ``rows`` over many tasks. ``rows`` is read twice.
+
+    A lookup row is copied only to the salts that its key really has, so rare keys cost nothing extra.
     The salt is a hash of the row, which survives retries; rows that are equal in every column share it.
     """
-    spark, keys = rows.sparkSession, list(keys)
-    if estimated_bytes(lookup) <= int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES))):
-        return rows.join(F.broadcast(lookup), keys, how)
-    salts = 8 * spark.sparkContext.defaultParallelism
+    salts = 8 * rows.sparkSession.sparkContext.defaultParallelism
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64("*"), F.lit(salts)))
-    copies = salted.select(*keys, "_salt").distinct().join(lookup, keys)
+    copies = salted.select(*keys, "_salt").distinct().join(lookup, list(keys))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join by broadcast if the lookup is small enough, and with salting otherwise."""
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return salted_join(rows, lookup, keys, how)
+
+
 def join_lookups(rows: DataFrame, lookups: Mapping[str, DataFrame]) -> DataFrame:
     """Attach each lookup's columns by its key column; rows without a match stay, with nulls."""
     for key, lookup in lookups.items():

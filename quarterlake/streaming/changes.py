@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from quarterlake.analytics.grid import year_grid, year_totals
 from quarterlake.functions.calendar import MICROS_PER_MINUTE, QUARTERS, micros_between, utc_day
 from quarterlake.functions.numbers import comparable
-from quarterlake.operators.joins import join_lookup
+from quarterlake.operators.joins import salted_join
 from quarterlake.operators.relational import dedupe_by_key
 from quarterlake.plans.serving import best_years
 from quarterlake.plans.silver import OBSERVATION_KEY, clean_observations
@@ -228,7 +228,7 @@ class RevisionAlerts(ChangeConsumer):
         new_value = F.when(~feeds.is_delete(), F.col("value"))
         difference = comparable(new_value - F.col("snapshot_value"))
         alert = F.when(new_value.isNull(), "withdrawn").when(F.abs(difference) > self.threshold, "large_revision")
-        compared = join_lookup(feeds.change_log(batch), self.snapshot, OBSERVATION_KEY, "inner")
+        compared = salted_join(feeds.change_log(batch), self.snapshot, OBSERVATION_KEY, "inner")
         raised = compared.where(alert.isNotNull()).select(
             "change_id",
             *OBSERVATION_KEY,

@@ -14,7 +14,6 @@ from quarterlake.operators.relational import dedupe_by_key, union_all
 from quarterlake.operators.rows import small_table
 from quarterlake.plans.bronze import DATA_FILE
 from quarterlake.plans.silver import clean_observations
-from quarterlake.session import materialize
 from quarterlake.sources import tsv
 from quarterlake.sources.warehouse import Warehouse
 from quarterlake.streaming.consumer import Consumer

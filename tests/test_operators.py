@@ -9,11 +9,12 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from quarterlake.operators import chains, expectations, relational
-from quarterlake.operators.joins import BROADCAST_SETTING, join_lookup
+from quarterlake.operators.joins import BROADCAST_SETTING, fits_broadcast, join_lookup
 from quarterlake.operators.linear import gram_matrices
 from quarterlake.operators.neighbours import nearest_neighbours
 from quarterlake.operators.rows import small_table
 from quarterlake.operators.timeline import CountBefore, LeastBefore, Next, Previous, Timeline, join_as_of
+from quarterlake.session import materialize
 from tests.support import in_order, plan_of, rows_of
 
 
@@ -76,6 +77,11 @@ def test_a_lookup_is_broadcast_only_within_the_limit_and_salted_beyond(spark, ho
     assert rows_of(broadcast) == rows_of(salted) == expected
 
 
+def test_a_lookup_that_is_small_only_when_compressed_is_not_broadcast(spark):
+    repetitive = materialize(spark.range(100_000).withColumn("text", F.repeat(F.lit("long "), 100)))
+    assert fits_broadcast(repetitive.select("id")) and not fits_broadcast(repetitive)
+
+
 @pytest.mark.parametrize("slices", [1, 7, 40])
 def test_a_timeline_gives_the_results_of_whole_windows_from_slices(spark, slices):
     rng = random.Random(slices)
