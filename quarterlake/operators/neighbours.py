@@ -26,6 +26,7 @@ from quarterlake.session import materialize
 
 FAN_OUT = 4
 CELL_SIZE = 2048
+MAX_BROADCAST_CELLS = 1 << 16
 QUERIES_PER_BLOCK = 256
 _FOUND = pa.schema({"id": pa.string(), "neighbour": pa.string(), "squared_distance": pa.float64()})
 
@@ -34,9 +35,17 @@ _FOUND = pa.schema({"id": pa.string(), "neighbour": pa.string(), "squared_distan
 class _Level:
     """One level of the partition: the axis, and each cell's cut points along it."""
 
+    depth: int
     axis: int
     cuts: DataFrame
 
+    def attach(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with the ``cuts`` of their ``cell``. The level has at most ``FAN_OUT ** depth`` cells."""
+        if self.depth == 0:
+            return rows.withColumn("cuts", F.lit(self.cuts.first().cuts))
+        is_small = FAN_OUT**self.depth <= MAX_BROADCAST_CELLS
+        return rows.join(F.broadcast(self.cuts) if is_small else self.cuts, "cell")
+
 
 def nearest_neighbours(
     points: DataFrame, width: int, k: int, reach: float = 1.0, cell_size: int = CELL_SIZE
@@ -74,10 +83,9 @@ def _partition(points: DataFrame, width: int, cell_size: int) -> tuple[DataFrame
         axis = int(np.argmax(spreads))
         position = F.col("vector")[axis]
         quantiles = F.percentile_approx(position, [step / FAN_OUT for step in range(1, FAN_OUT)], 500)
-        cuts = materialize(placed.groupBy("cell").agg(quantiles.alias("cuts")))
+        levels.append(_Level(len(levels), axis, materialize(placed.groupBy("cell").agg(quantiles.alias("cuts")))))
         child = add_up((position > F.col("cuts")[i]).cast("int") for i in range(FAN_OUT - 1))
-        placed = materialize(placed.join(cuts, "cell").withColumn("cell", F.col("cell") * FAN_OUT + child).drop("cuts"))
-        levels.append(_Level(axis, cuts))
+        placed = materialize(levels[-1].attach(placed).withColumn("cell", F.col("cell") * FAN_OUT + child).drop("cuts"))
         spreads[axis] /= FAN_OUT
         per_cell /= FAN_OUT
     return placed, levels
@@ -92,7 +100,7 @@ def _visits(points: DataFrame, levels: Sequence[_Level], reach: float) -> DataFr
         position, child = F.col("vector")[level.axis], F.col("child")
         gap = F.greatest(gaps[level.axis], F.get("cuts", child - 1) - position, position - F.get("cuts", child))
         visits = (
-            visits.join(level.cuts, "cell")
+            level.attach(visits)
             .withColumn("child", F.explode(F.lit(list(range(FAN_OUT)))))
             .withColumns({gaps[level.axis]: gap, "cell": F.col("cell") * FAN_OUT + child})
             .where(add_up(F.col(name) * F.col(name) for name in gaps.values()) < F.col("bound") * reach**2)
@@ -125,7 +133,7 @@ def _search(visits: DataFrame, placed: DataFrame, width: int, k: int) -> DataFra
             found.append(pa.table(columns, schema=_FOUND))
         return pa.concat_tables(found)
 
-    # Both sides come from one table; fresh column names keep Spark from confusing them.
-    visitors = visits.select("cell", "id", "vector", "bound").toDF("cell", "id", "vector", "bound")
-    cells = visitors.groupBy("cell").cogroup(placed.select("cell", "id", "vector").groupBy("cell"))
+    # Both sides stem from one table; without new aliases Spark rejects their columns as ambiguous.
+    visitors = visits.select(*(F.col(name).alias(name) for name in ("cell", "id", "vector", "bound")))
+    cells = visitors.groupBy("cell").cogroup(placed.groupBy("cell"))
     return cells.applyInArrow(search_cell, "id string, neighbour string, squared_distance double")
