@@ -141,7 +141,7 @@ clean_observations = Cleaning(
 clean_series = Cleaning(
     "silver_pr_series",
     bronze.SERIES_FILE.table,
-    [Field("series_id"), *(Field(code, source=code.replace("seasonal_code", "seasonal")) for code in SERIES_CODES)],
+    [Field("series_id"), *map(Field, SERIES_CODES[:-1]), Field("seasonal_code", source="seasonal")],
     not_null("series_id"),
 )
 

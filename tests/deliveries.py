@@ -90,25 +90,8 @@ def _spoiled(rng, text, others, chance=0.03):
 
 
 def _value(rng):
-    odd = [
-        None,
-        "",
-        "-",
-        "1,024.5",
-        "NaN",
-        "inf",
-        "1e999",
-        "1d",
-        "0x1p3",
-        "\t2",
-        "2\n",
-        "−3",
-        ".5",
-        "5.",
-        "+1.2E+01",
-        "-0.0",
-        "٣",
-    ]
+    odd = [None, "", "-", "1,024.5", "NaN", "inf", "1e999", "1d", "0x1p3", "\t2", "2\n", "−3"]
+    odd += [".5", "5.", "+1.2E+01", "-0.0", "٣"]
     return _spoiled(rng, f"{rng.randint(-3, 12) / 2:.1f}" if rng.random() < 0.98 else "900.125", odd, 0.05)
 
 
@@ -123,10 +106,9 @@ def _observations(rng, ids):
             for period in [*QUARTERS, "Q05"]:
                 for _ in range(rng.choice([0, *[1] * 25, 2, 2, 3]) * (4 if series_id == ids[0] else 1)):
                     year_text = _spoiled(rng, str(year), [None, "", f"{year}.0", f"+{year}", f"0{year}", f"{year}\t"])
-                    key = _spoiled(rng, series_id, [None], 0.01), year_text, _spoiled(
-                        rng, period, [None, " ", "q01", "H01"], 0.01
-                    )
-                    rows.append((*key, _value(rng), _footnote(rng)))
+                    id_text = _spoiled(rng, series_id, [None], 0.01)
+                    period_text = _spoiled(rng, period, [None, " ", "q01", "H01"], 0.01)
+                    rows.append((id_text, year_text, period_text, _value(rng), _footnote(rng)))
     for year in ["-1", "0", "2147483647", "-2147483648", "2147483648"]:
         rows += [("S01", year, period, "1.5") for period in ("Q01", "Q04")]
     for series_id, zero in [("COPY1", 0.0), ("COPY2", -0.0), ("copy3", 0.0)]:
@@ -182,15 +164,8 @@ def _population_docs():
         body(record(2013, 10, "UNITED STATES"), record(2018, 20, "UNITED STATES"), record(2013, 1, "United States ")),
         body(),
         *[body(record(2013, 99999))[:-2], body(record(2013, 99999)) + " {}", "{'data': []}", "", None, "<html>"],
-        *[
-            '{"data": {"Year": 2013}}',
-            '{"Data": []}',
-            '{"data": null}',
-            '{"data": "[1]"}',
-            '[{"data": [1]}]',
-            "null",
-            "5",
-        ],
+        *['{"data": {"Year": 2013}}', '{"Data": []}', '{"data": null}', '{"data": "[1]"}'],
+        *['[{"data": [1]}]', "null", "5"],
     ]
     return [(number, 200, text) for number, text in enumerate(bodies)] + [(-1, 500, body(record(2013, 99999)))]
 
@@ -200,13 +175,9 @@ def _file_text(rng, header, rows):
         fields = [(field or "").replace("\t", "").replace("\n", "") for field in row]
         return "\t".join(rng.choice([fields] * 12 + [fields[:2], [*fields, "surplus"], [" ", ""], []]))
 
-    names = header.split("\t")
-    header = rng.choice(
-        [header] * 5 + [
-            header.upper(),
-            "\n \t\n" + header.replace("\t", "  \t "),
-        ] * 2 + ["\t".join(names[::-1]), header + "\tmore\tmore"]
-    )
+    harmless = [header.upper(), "\n \t\n" + header.replace("\t", "  \t ")]
+    drifted = ["\t".join(reversed(header.split("\t"))), header + "\tmore\tmore"]
+    header = rng.choice([header] * 5 + harmless * 2 + drifted)
     lines = [header, *map(line, rows), *rng.choice([[], [""], [header]])]
     return rng.choice([rng.choice(["\n", "\r\n", "\r"]).join(lines)] * 10 + ["", " \n", header])
 
@@ -257,11 +228,8 @@ def _feeds(rng, ids, observations):
         return day + timedelta(minutes=rng.choice([0, 0, 30, 60, 91, 200]), microseconds=rng.choice([0, 0, 0, 1, -1]))
 
     keys = [row[:3] for row in rng.sample([row for row in observations if len(row) > 3], 150)]
-    keys += [("PRS30006032", "2020", "Q01")] * 80 + [
-        ("NEW", "2026", "Q01"),
-        ("EMPTY", "2020", "Q01"),
-        ("ANNUAL", "2020", "Q02"),
-    ]
+    keys += [("PRS30006032", "2020", "Q01")] * 80
+    keys += [("NEW", "2026", "Q01"), ("EMPTY", "2020", "Q01"), ("ANNUAL", "2020", "Q02")]
     changes = []
     for change_id in rng.sample(range(10_000), 900):
         published = instant()
