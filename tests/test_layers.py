@@ -7,10 +7,11 @@ from decimal import Decimal
 import pytest
 
 from quarterlake.ingest.landing import LandingArea
+from quarterlake.operators.relational import dedupe_by_key
 from quarterlake.operators.rows import small_table
 from quarterlake.plans import bronze, gold, jobs, serving, silver
 from quarterlake.plans.refresh import AUDIT_TABLE, REJECTED_FILES_TABLE, Refresh, refresh_layers
-from quarterlake.plans.snapshot import read_snapshot
+from quarterlake.plans.snapshot import Snapshot, read_snapshot
 from quarterlake.quality import jobs as quality
 from quarterlake.sources.inputs import SCHEMAS, Inputs
 from quarterlake.sources.tsv import HeaderMismatch
@@ -169,6 +170,12 @@ def test_a_resumed_run_writes_only_what_is_missing_and_is_audited_once(spark, wa
     assert warehouse.read(AUDIT_TABLE).count() == 19
 
 
+def test_packed_deduplication_equals_the_general_one(spark, awkward_dir):
+    observations = Snapshot(spark, awkward_dir).observations().repartition(5)
+    expected = rows_of(dedupe_by_key(observations, silver.OBSERVATION_KEY))
+    assert rows_of(silver.greatest_per_period(observations)) == expected
+
+
 def test_users_can_add_rules(refreshed, warehouse):
     cleaning = silver.clean_observations.with_rules({"not_negative": "value >= 0"})
     audit = Refresh(warehouse).silver([cleaning], refreshed.read).audit().first()

@@ -1,5 +1,6 @@
 """The shared folder and the command line."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -55,6 +56,12 @@ def test_every_job_has_help(capsys):
     assert all(name in shown for name in cli.all_jobs())
 
 
+def test_the_readme_names_every_main_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text()
+    names = [name for name, job in cli.all_jobs().items() if job.__module__.endswith(".jobs")]
+    assert [name for name in names if f"`{name}`" not in readme] == []
+
+
 def test_options_reach_the_job_and_the_result_is_stored(spark, tiny_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
     prefix, output = f"team_{unique_token()}", str(tmp_path / "result")
