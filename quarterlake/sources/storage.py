@@ -78,6 +78,13 @@ def read_chunks(uri: str, chunk_bytes: int = CHUNK_BYTES) -> Iterator[bytes]:
             yield chunk
 
 
+def read_range(uri: str, start: int, size: int) -> bytes:
+    """``size`` bytes of a file from ``start`` on."""
+    filesystem, path = _locate(uri)
+    with filesystem.open_input_file(path) as file:
+        return file.read_at(size, start)
+
+
 def read_text(uri: str) -> str | None:
     """A small UTF-8 file's content, or None if it is missing."""
     try:
