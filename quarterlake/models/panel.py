@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -10,21 +10,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterlake.analytics.grid import year_totals
-from quarterlake.operators.linear import sum_over_batches
 from quarterlake.operators.rows import small_table
 from quarterlake.session import materialize
 
-MAX_YEARS_IN_ONE_PASS = 128
+SERIES_AT_ONCE = 128
 TOLERANCE = 1e-11
 RESULT_SCHEMA = "year int, reading_count bigint, raw_mean double, year_effect double"
 
 
-def year_effects(grid: DataFrame, max_years_in_one_pass: int = MAX_YEARS_IN_ONE_PASS) -> DataFrame:
+def year_effects(grid: DataFrame) -> DataFrame:
     """The least-squares fit of ``value = series effect + year effect``, with year effects that sum to zero.
 
     A series' effect is its mean of value minus year effect. Substituting that leaves one equation
-    per year, whose coefficients Spark sums over all series in a single pass. With too many years
-    for such a matrix, each step of the solver is a pass instead.
+    per year, whose coefficients Spark sums over all series in a single pass. Only two years that share
+    a series have a coefficient, so stray years add few.
     """
     series = materialize(
         year_totals(grid)
@@ -45,27 +44,27 @@ def year_effects(grid: DataFrame, max_years_in_one_pass: int = MAX_YEARS_IN_ONE_
     if len(years) == 0:
         return small_table(grid.sparkSession, [], RESULT_SCHEMA)
 
-    if len(years) <= max_years_in_one_pass:
-        absorbed = _absorbed_by_series(series, years, np.eye(len(years)))
-        effects = _solve(lambda trial: absorbed @ trial, counts, excess)
-    else:
-        effects = _solve(lambda trial: _absorbed_by_series(series, years, trial[:, None])[:, 0], counts, excess)
+    overlaps = series.select("years").mapInArrow(_overlaps, "year int, other int, weight double")
+    summed = overlaps.groupBy("year", "other").agg(F.sum("weight")).toArrow()
+    year, other, weight = (column.to_numpy() for column in summed.columns)
+    row, column = np.searchsorted(years, year), np.searchsorted(years, other)
+    effects = _solve(lambda trial: np.bincount(row, weight * trial[column], len(years)), counts, excess)
     rows = zip(years, counts, totals / counts, effects - effects.mean(), strict=True)
     return small_table(grid.sparkSession, rows, RESULT_SCHEMA)
 
 
-def _absorbed_by_series(series: DataFrame, years: np.ndarray, trials: np.ndarray) -> np.ndarray:
-    """For each column of trial year effects: per year, the sum over its readings of their series' mean effect."""
-
-    def absorbed(batch: pa.RecordBatch) -> np.ndarray:
-        cells = batch["years"].flatten()
-        owner = batch["years"].value_parent_indices().to_numpy()
-        year, weight = np.searchsorted(years, cells.field("year").to_numpy()), cells.field("quarter_count").to_numpy()
-        share = weight / np.bincount(owner, weight)[owner]
-        means = (np.bincount(owner, share * trial[year]) for trial in trials.T)
-        return np.column_stack([np.bincount(year, weight * mean[owner], len(years)) for mean in means])
-
-    return sum_over_batches(series.select("years"), absorbed, trials.shape)
+def _overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How much of the ``other`` year's effect the series' means carry into the readings of ``year``."""
+    for batch in batches:
+        for start in range(0, len(batch), SERIES_AT_ONCE):
+            series = batch["years"][start : start + SERIES_AT_ONCE]
+            cells = series.flatten()
+            years, columns = np.unique(cells.field("year"), return_inverse=True)
+            counts = np.zeros((len(series), len(years)))
+            counts[series.value_parent_indices(), columns] = cells.field("quarter_count")
+            weights = counts.T @ (counts / counts.sum(axis=1, keepdims=True))
+            row, column = np.nonzero(weights)
+            yield pa.record_batch({"year": years[row], "other": years[column], "weight": weights[row, column]})
 
 
 def _solve(absorbed: Callable[[np.ndarray], np.ndarray], counts: np.ndarray, excess: np.ndarray) -> np.ndarray:

@@ -59,14 +59,15 @@ def test_year_effects_are_the_limit_of_alternating_means(spark, data_dir):
     assert_same_rows(rows_of(jobs.panel_year_effects(spark, data_dir)), expected)
 
 
-@pytest.mark.parametrize("max_years_in_one_pass", [0, 100])
-def test_year_effects_of_groups_of_years_that_share_no_series(spark, max_years_in_one_pass):
+@pytest.mark.parametrize("more_years", [0, 200])
+def test_year_effects_of_groups_of_years_that_share_no_series(spark, more_years):
     cells = [("a", 1, 1.0, 2.0), ("a", 2, 5.0, None), ("b", 2, 0.0, 1.0), ("b", 3, 7.0, 7.0)]
     cells += [("c", 8, 100.0, None), ("c", 9, 90.0, 95.0), ("d", 20, 3.0, 4.0)]
+    cells += [(name, 100 + year, float(year % 7), float(ord(name))) for name in "ef" for year in range(more_years)]
     rows = pd.DataFrame(cells, columns=["series_id", "year", "Q01", "Q02"]).melt(["series_id", "year"]).dropna()
     schema = "series_id string, year int, Q01 double, Q02 double, Q03 double, Q04 double"
     grid = small_table(spark, [(*cell, None, None) for cell in cells], schema)
-    assert_same_rows(rows_of(panel.year_effects(grid, max_years_in_one_pass)), alternating_year_effects(rows))
+    assert_same_rows(rows_of(panel.year_effects(grid)), alternating_year_effects(rows))
 
 
 def test_common_factors_are_the_leading_singular_vectors(spark, data_dir):
