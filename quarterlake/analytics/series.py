@@ -18,6 +18,7 @@ from quarterlake.functions.calendar import QUARTERS, period_of, year_of
 from quarterlake.functions.numbers import add_up, comparable
 from quarterlake.operators.relational import rank_rows, top_per_group
 from quarterlake.plans.serving import best_first
+from quarterlake.session import materialize
 
 # The median absolute deviation of a standard normal distribution, which puts scores on its scale.
 NORMAL_MAD = 0.6745
@@ -86,7 +87,8 @@ def latest_readings(grid: DataFrame) -> DataFrame:
         F.max(F.when(F.col("recency") == 1, F.col("value"))).alias("value"),
         F.max(F.when(F.col("recency") == 2, F.col("value"))).alias("previous_value"),
     )
-    newest = readings(grid).agg(F.max("quarter")).scalar()
+    latest = materialize(latest)
+    newest = latest.agg(F.max("quarter")).scalar()
     return latest.select(
         "series_id",
         year_of("quarter").alias("year"),

@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterlake.analytics.grid import grid_of
-from quarterlake.operators.expectations import Rules, expect_warn
+from quarterlake.operators.expectations import Rules
 from quarterlake.operators.relational import union_all
 from quarterlake.plans import bronze, silver
 from quarterlake.plans.snapshot import Snapshot
 from quarterlake.quality import consistency, files, rows
 from quarterlake.session import concurrently
 from quarterlake.sources.inputs import Inputs
-from quarterlake.sources.warehouse import Warehouse, layer_of
+from quarterlake.sources.warehouse import Warehouse
 
 ACCEPTED_TABLE = "bronze_pr_data_accepted"
 QUARANTINE_TABLE = "bronze_pr_data_quarantine"
@@ -35,17 +35,13 @@ def expectation_metrics(
         "series": silver.clean_series,
         "population": silver.population_cleaning(),
     }
-
-    def metrics(dataset: str, table: str, action: str, tested: DataFrame, rules: Rules) -> DataFrame:
-        counts = expect_warn(tested, {**rules, **(extra_rules or {}).get(table, {})})
-        labelled = counts.select(F.lit(layer_of(table)), F.lit(dataset), "rule", F.lit(action), "passed", "failed")
-        return labelled.toDF("layer", "dataset", "rule", "action", "passed", "failed")
-
+    extra = extra_rules or {}
     reports = []
     for dataset, cleaning in cleanings.items():
+        warnings = {**bronze.WARNINGS[cleaning.source], **extra.get(cleaning.source, {})}
         raw = bronze.delivered(inputs, cleaning.source)
-        reports.append(metrics(dataset, cleaning.source, "warn", raw, bronze.WARNINGS[cleaning.source]))
-        reports.append(metrics(dataset, cleaning.table, "drop", cleaning.convert(raw), cleaning.rules))
+        counts = rows.rule_outcomes(raw, warnings, cleaning.with_rules(extra.get(cleaning.table, {})))
+        reports.append(counts.select("layer", F.lit(dataset).alias("dataset"), "rule", "action", "passed", "failed"))
     return union_all(reports)
 
 

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterlake.functions.text import CONVERSIONS
-from quarterlake.operators.expectations import all_of, expect_drop, failed_rules, violates
+from quarterlake.operators.expectations import Rules, all_of, expect_drop, failed_rules, violates
 from quarterlake.plans.silver import OBSERVATION_KEY, Cleaning, clean_observations
 
 
@@ -18,6 +18,25 @@ def split_by_rules(raw: DataFrame, cleaning: Cleaning) -> tuple[DataFrame, DataF
     return passing, failing.select("as_delivered.*", failed_rules(cleaning.rules).alias("failed_rules"))
 
 
+def rule_outcomes(raw: DataFrame, warnings: Rules, cleaning: Cleaning) -> DataFrame:
+    """``layer, action, rule, passed, failed`` for raw ``warnings`` and a cleaning's rules, from one scan."""
+
+    def failures(rules: Rules) -> Column:
+        return F.array(*map(violates, rules.values()))
+
+    rows = raw.select(
+        failures(warnings).alias("_warn"), (~violates(cleaning.selection)).alias("_selected"), *cleaning.columns()
+    ).withColumn("_drop", failures(cleaning.rules))
+    layers = [("bronze", "warn", warnings, F.lit(True)), ("silver", "drop", cleaning.rules, F.col("_selected"))]
+    outcomes = []
+    for layer, action, rules, tested in layers:
+        for number, rule in enumerate(rules):
+            fails = F.col(f"_{action}")[number]
+            counts = F.count_if(tested & ~fails), F.count_if(tested & fails)
+            outcomes.append(F.struct(*map(F.lit, (layer, action, rule)), *counts))
+    return rows.agg(F.inline(F.array(*outcomes))).toDF("layer", "action", "rule", "passed", "failed")
+
+
 def cast_failures(raw: DataFrame) -> DataFrame:
     """Each text of the raw observations that is no year or no number, with the rows and series that have it."""
     attempts = [
