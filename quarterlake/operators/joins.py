@@ -8,12 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterlake.operators.relational import scoped
+from quarterlake.session import materialize
 
 BROADCAST_SETTING = "spark.quarterlake.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 << 20
 ROW_OVERHEAD_BYTES = 64
 # A lookup whose files are this many times smaller than the limit is not worth a job to measure it.
 SAFE_EXPANSION = 1000
+SALTS_PER_CORE = 8
+DETAILS_PER_LANE = 64
 
 
 def fits_broadcast(lookup: DataFrame) -> bool:
@@ -34,9 +37,10 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     """A left, inner, semi or anti join that spreads each key of ``rows`` over many tasks. ``rows`` is read twice.
 
     A lookup row is copied only to the salts that its key really has, so rare keys cost nothing extra.
-    The salt is a hash of the row, which survives retries; rows that are equal in every column share it.
+    The salt is a hash of the row, which survives retries; rows that are equal in every column share it,
+    and are left to Spark's adaptive skew join.
     """
-    salts = 8 * rows.sparkSession.sparkContext.defaultParallelism
+    salts = SALTS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64("*"), F.lit(salts)))
     copies = salted.select(*keys, "_salt").distinct().join(lookup, list(keys))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
@@ -50,7 +54,30 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
 
 
 def join_lookups(rows: DataFrame, lookups: Mapping[str, DataFrame]) -> DataFrame:
-    """Attach each lookup's columns by its key column; rows without a match stay, with nulls."""
+    """Attach each lookup's columns by its key column; rows without a match stay, with nulls.
+
+    A lookup that is too large to broadcast takes one plain join, whose hot keys Spark's adaptive execution splits.
+    Salting would read the left side twice for each link of the chain.
+    """
     for key, lookup in lookups.items():
-        rows = join_lookup(rows, lookup, scoped(lookup, key))
+        rows = rows.join(F.broadcast(lookup) if fits_broadcast(lookup) else lookup, scoped(lookup, key), "left")
     return rows
+
+
+def fan_out_join(rows: DataFrame, details: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left join in which one key may have very many ``details``, equal ones too. ``details`` is read twice.
+
+    Such a key's details are dealt into lanes and its rows are copied to each, so that many tasks share the product.
+    """
+    keys, most_lanes = list(keys), SALTS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
+    lanes = F.least(F.ceil(F.count("*") / DETAILS_PER_LANE), F.lit(most_lanes)).alias("_lanes")
+    crowded = materialize(details.groupBy(*keys).agg(lanes).where("_lanes > 1"))
+
+    def with_lanes(table: DataFrame) -> DataFrame:
+        return join_lookup(table, crowded, keys).fillna(1, ["_lanes"])
+
+    copies = details.groupBy(*details.columns).agg(F.explode(F.sequence(F.lit(1), F.count("*"))).alias("_copy"))
+    dealt = with_lanes(copies).select(*details.columns, F.pmod(F.xxhash64("*"), "_lanes").alias("_lane"))
+    copied = with_lanes(rows).withColumn("_lane", F.explode(F.sequence(F.lit(0), F.col("_lanes") - 1)))
+    joined = copied.join(dealt.withColumn("_found", F.lit(True)), [*keys, "_lane"], "left")
+    return joined.where("_found OR _lanes = 1").drop("_lane", "_lanes", "_found")

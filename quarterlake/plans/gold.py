@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterlake.functions.text import label
-from quarterlake.operators.joins import join_lookup, join_lookups
+from quarterlake.operators.joins import fan_out_join, join_lookup, join_lookups
 from quarterlake.operators.relational import scoped
 from quarterlake.plans.silver import LABEL_LOOKUPS, SERIES_CODES
 from quarterlake.sources.inputs import OBSERVATION_COLUMNS
@@ -62,7 +62,7 @@ def build(table: str, silver: Callable[[str], DataFrame]) -> DataFrame:
 def flat_star(fact: DataFrame, dimension: DataFrame, population: DataFrame) -> DataFrame:
     """Every fact with its series' label and its year's population, either of which may be null."""
     series = scoped(fact, "series_id")
-    joined = join_lookup(fact, population, ["year"]).join(dimension.select(*series, "series_label"), series, "left")
+    joined = fan_out_join(join_lookup(fact, population, ["year"]), dimension.select(*series, "series_label"), series)
     return joined.select(*series, "series_label", "year", "period", "value", "footnote_codes", "population")
 
 
