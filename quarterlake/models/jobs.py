@@ -14,7 +14,6 @@ from quarterlake.models import forecast, panel, revision_risk, seasonal, shapes,
 from quarterlake.plans.snapshot import Snapshot
 from quarterlake.revisions.feeds import change_log
 from quarterlake.session import concurrently, materialize
-from quarterlake.sources.editions import Editions
 from quarterlake.sources.inputs import Inputs
 from quarterlake.sources.warehouse import Warehouse
 
@@ -103,7 +102,7 @@ def revision_likelihood(
     predictions = revision_risk.predict(model, examples.where(~before(score_from) & before(score_until)))
 
     warehouse = warehouse or Warehouse.scratch(spark)
-    models = Editions(warehouse.folder(RISK_MODEL))
+    models = warehouse.editions(RISK_MODEL)
     edition = models.new_name()
     report = partial(warehouse.replace, RISK_QUALITY_TABLE, revision_risk.quality(predictions))
     concurrently(spark, [partial(model.save, models.path(edition)), report])

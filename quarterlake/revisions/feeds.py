@@ -13,10 +13,13 @@ from quarterlake.functions.calendar import MICROS_PER_DAY, micros_between
 from quarterlake.operators.expectations import expect_drop
 from quarterlake.operators.relational import dedupe_by_key
 from quarterlake.plans.silver import OBSERVATION_KEY, clean_observations, clean_series
+from quarterlake.sources.merge_table import MergeTable
+from quarterlake.sources.warehouse import Warehouse
 
 CHANGE_ORDER = ["published_at", "change_id"]
 NOTICE_ORDER = ["published_at", "notice_id"]
 LATE_AFTER_MICROS = MICROS_PER_DAY
+SPAN_YEARS, SPANS = 4, 16
 
 
 def is_delete() -> Column:
@@ -56,6 +59,12 @@ def newest_per_observation(rows: DataFrame) -> DataFrame:
     return dedupe_by_key(rows, OBSERVATION_KEY, CHANGE_ORDER)
 
 
+def observation_table(warehouse: Warehouse, name: str) -> MergeTable:
+    """A table of each observation's newest row. Most revisions are recent, so it is partitioned by spans of years."""
+    partition_by = f"{warehouse.by_hash('series_id', least=1)} * {SPANS} + pmod(year DIV {SPAN_YEARS}, {SPANS})"
+    return MergeTable(warehouse, name, newest_per_observation, partition_by)
+
+
 def newest_per_series(rows: DataFrame) -> DataFrame:
     """Each series' last published row. A row from the snapshot loses to any notice."""
     return dedupe_by_key(rows, ["series_id"], NOTICE_ORDER)

@@ -16,7 +16,6 @@ from quarterlake.revisions.snapshots import diff_data_files
 from quarterlake.session import materialize
 from quarterlake.sources.http import OK
 from quarterlake.sources.inputs import OBSERVATION_COLUMNS, Inputs
-from quarterlake.sources.merge_table import MergeTable
 from quarterlake.sources.warehouse import Warehouse
 
 MERGED_FACTS = "gold_fact_merged"
@@ -43,12 +42,11 @@ def fact_merge(
     how far it got. Since the last published change of a key always wins, that alters nothing.
     """
     snapshot = Snapshot(spark, data_dir)
-    folder = (warehouse or Warehouse.scratch(spark)).folder(MERGED_FACTS)
-    table = MergeTable(spark, folder, feeds.newest_per_observation)
+    table = feeds.observation_table(warehouse or Warehouse.scratch(spark), MERGED_FACTS)
     table.initialize(feeds.states_before(snapshot.facts()))
     received = observations.batches_by_receipt(snapshot["observation_changes"], batches)
     for batch in [*received, received[0]]:
-        table.merge(feeds.states_after(feeds.valid_changes(batch)))
+        table.merge(feeds.states_after(feeds.valid_changes(batch)), table.next_batch_id())
     surviving = table.read().where(~F.col("is_deleted"))
     return surviving.select(*OBSERVATION_COLUMNS, F.col("change_id").alias("last_change_id"))
 

@@ -2,19 +2,26 @@
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 from urllib.parse import urlsplit
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from quarterlake.sources import storage
+
 Result = TypeVar("Result")
 
+log = logging.getLogger(__name__)
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+STAGES_PROPERTY = "quarterlake.stages"
 MAX_CONCURRENT_JOBS = 12
 
 # Tuning only: no result depends on these.
@@ -57,6 +64,11 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session is sized for."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def unique_token() -> str:
     """A short random name part that is valid in paths and SQL identifiers."""
     return uuid.uuid4().hex[:12]
@@ -74,11 +86,30 @@ def materialize(rows: DataFrame) -> DataFrame:
     true size, so the result is broadcast only if it really is small.
     """
     spark = rows.sparkSession
-    path = scratch_folder(spark, "stage")
+    path = f"{spark.sparkContext.getLocalProperty(STAGES_PROPERTY) or shared_folder(spark)}/stage-{unique_token()}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def temporary_stages(spark: SparkSession) -> Iterator[None]:
+    """Put what a block materializes into a new folder, and delete that folder when the block ends.
+
+    This covers the thread and what it runs :func:`concurrently`. What is needed afterwards must be stored elsewhere.
+    """
+    context, folder = spark.sparkContext, scratch_folder(spark, "stages")
+    outer = context.getLocalProperty(STAGES_PROPERTY)
+    context.setLocalProperty(STAGES_PROPERTY, folder)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(STAGES_PROPERTY, outer)
+        try:
+            log.info("Freed %d bytes of intermediate results.", storage.remove_folder(folder))
+        except (OSError, ValueError) as error:
+            log.warning("The intermediate results in %s could not be freed: %s", folder, error)
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections import defaultdict
 from dataclasses import dataclass
 from typing import Any
 
@@ -12,15 +13,18 @@ from quarterlake.sources import storage
 POINTER_FILE = "_current.json"
 EDITION_PREFIX = "edition-"
 
+# By root, the names of the editions that this process has made. No others are ever deleted.
+_MADE_IN_THIS_RUN: defaultdict[str, list[str]] = defaultdict(list)
+
 
 @dataclass(frozen=True)
 class Editions:
-    """A folder of immutable editions and a pointer file that says which of them counts.
+    """A folder of immutable editions and a pointer file that says which of them count.
 
     A writer fills a new subfolder and then replaces the pointer in one step. A writer that dies
     leaves only an unreferenced subfolder, and queries on the previous edition keep running.
-    Nothing is deleted here; superseded editions are left to the storage's retention rules.
-    There must be one writer at a time.
+    A run frees the editions that it has made itself once they are two replacements old. Those
+    of earlier runs it never deletes; :meth:`superseded` lists them. There must be one writer at a time.
     """
 
     root: str
@@ -29,14 +33,15 @@ class Editions:
         """Where the named edition lies."""
         return f"{self.root}/{edition}"
 
-    @staticmethod
-    def new_name() -> str:
-        """A name that no edition has yet."""
-        return EDITION_PREFIX + unique_token()
+    def new_name(self) -> str:
+        """A name that no edition has yet, for one that the caller is going to write."""
+        name = EDITION_PREFIX + unique_token()
+        _MADE_IN_THIS_RUN[self.root].append(name)
+        return name
 
     def current(self) -> dict[str, Any] | None:
         """The record that was last published, or None before the first."""
-        text = storage.read_text(self.path(POINTER_FILE))
+        text = self._pointer()
         return json.loads(text) if text else None
 
     def current_path(self) -> str:
@@ -48,10 +53,23 @@ class Editions:
 
     def superseded(self) -> list[str]:
         """The editions that the current record does not name: replaced, abandoned or still being written."""
-        record = storage.read_text(self.path(POINTER_FILE)) or ""
+        record = self._pointer()
         names = (entry.base_name for entry in storage.list_folder(self.root))
         return [self.path(name) for name in names if name.startswith(EDITION_PREFIX) and name not in record]
 
     def publish(self, **record: Any) -> None:
         """Make ``record`` the current one."""
+        previous = self._pointer()
         storage.write_atomically(self.path(POINTER_FILE), [json.dumps(record, indent=1).encode()])
+        self.reclaim(spared=previous)
+
+    def reclaim(self, spared: str = "") -> int:
+        """Delete this run's editions that neither the current record nor ``spared`` names; return the bytes freed."""
+        needed, made, freed = self._pointer() + spared, _MADE_IN_THIS_RUN[self.root], 0
+        for name in [name for name in made if name not in needed]:
+            freed += storage.remove_folder(self.path(name))
+            made.remove(name)
+        return freed
+
+    def _pointer(self) -> str:
+        return storage.read_text(self.path(POINTER_FILE)) or ""

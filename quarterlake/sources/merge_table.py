@@ -1,114 +1,110 @@
-"""A Parquet table that takes numbered batches exactly once."""
+"""Catalog tables that take numbered batches exactly once.
+
+A batch is written as a new edition. The warehouse's pointer then names the folders that make up the table and the
+number of the batch in one step, so a replayed batch is recognised and a reader never sees half of one. Reading is a
+plain Parquet scan.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from typing import Any
+from collections.abc import Callable, Iterable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quarterlake.sources import storage
-from quarterlake.sources.editions import Editions
+from quarterlake.sources.warehouse import Warehouse, all_of_folders
 
 INITIAL_BATCH = -1
-PARTS_PER_FOLD = 8
-SMALL_PART_SETTING = "spark.quarterlake.smallPartBytes"
-DEFAULT_SMALL_PART_BYTES = 1 << 20
-
+PARTITION = "part"
 
-class MergeTable:
-    """A table that absorbs each batch at the cost of the batch, not of the table.
 
-    ``combine`` reduces rows to one per key: the newest, a sum, joined intervals. It must give the
-    same result however its input was split and pre-combined. Without it the table is append-only.
+class BatchTable:
+    """What appended and merged tables share."""
 
-    A batch is combined with the newest part if that is small, and otherwise stored as a part of its
-    own; readers see all parts combined. Once enough parts of similar size have piled up they are
-    folded into one, so there are few parts and a large one is rewritten only when about as much again
-    has arrived. The list of parts and the number of the last batch change in one atomic step, which
-    makes a replayed batch harmless.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, combine: Callable[[DataFrame], DataFrame] | None = None):
-        self.spark = spark
-        self._editions = Editions(storage.qualified(spark, root))
-        self._is_keyed = combine is not None
-        self._combine = combine or (lambda rows: rows)
+    def __init__(self, warehouse: Warehouse, name: str):
+        self.warehouse = warehouse
+        self.name = name
+        self._editions = warehouse.editions(name)
 
     def exists(self) -> bool:
-        """Whether anything has been merged yet."""
+        """Whether anything has been stored yet."""
         return self._editions.current() is not None
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether this batch, or a later one, is already part of the table."""
-        state = self._editions.current()
-        return state is not None and state["batch_id"] >= batch_id
+        return self.exists() and self._editions.current()["batch_id"] >= batch_id
+
+    def next_batch_id(self) -> int:
+        """The number after that of the last batch."""
+        return self.warehouse.last_load(self.name).get("batch_id", INITIAL_BATCH) + 1
+
+    def read(self) -> DataFrame:
+        """The table, by its name in the catalog."""
+        return self.warehouse.read(self.name)
+
+    def _folders(self) -> dict[str, str]:
+        return self.warehouse.last_load(self.name).get("folders", {})
+
+    def _scan(self, folders: Iterable[str]) -> DataFrame:
+        reader = self.warehouse.spark.read.schema(self._editions.current()["columns"])
+        return reader.parquet(*map(self._editions.path, folders))
+
+    def _publish(self, edition: str, written: Mapping[str, str], rows: DataFrame, batch_id: int, **facts: str) -> None:
+        folders = {**self._folders(), **written}
+        # A table without rows points at its empty edition.
+        location = all_of_folders(folders.values()) if folders else edition
+        self.warehouse.publish(self.name, location, rows.schema, folders=folders, batch_id=batch_id, **facts)
+
+
+class AppendTable(BatchTable):
+    """A table to which each batch adds a folder."""
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Add a batch, unless the table has passed its number."""
+        if not self.has_batch(batch_id):
+            edition = self._editions.new_name()
+            rows.write.parquet(self._editions.path(edition))
+            self._publish(edition, {str(batch_id): edition}, rows, batch_id)
+
+    def batch(self, batch_id: int) -> DataFrame:
+        """The stored rows of one batch."""
+        return self._scan([self._folders()[str(batch_id)]])
+
+
+class MergeTable(BatchTable):
+    """A partitioned table with one stored row per key. A batch rewrites the partitions that it touches, and no other.
+
+    ``combine`` reduces stored and new rows to one per key: the newest, a sum, joined intervals. ``partition_by`` is
+    an SQL expression on the key whose values are a few thousand whole numbers at most, as from
+    :meth:`Warehouse.by_hash`. A table keeps the one that it began with.
+    """
+
+    def __init__(self, warehouse: Warehouse, name: str, combine: Callable[[DataFrame], DataFrame], partition_by: str):
+        super().__init__(warehouse, name)
+        self._combine = combine
+        self._partition_by = warehouse.last_load(name).get("partition_by", partition_by)
 
     def initialize(self, rows: DataFrame) -> None:
         """Store the starting rows, which must be one per key, unless the table exists."""
         if not self.exists():
-            self._publish([], rows, INITIAL_BATCH)
-
-    def merge(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Merge a batch under its number, by default the next. A number that the table has passed is ignored."""
-        state = self._editions.current() or {"parts": [], "batch_id": INITIAL_BATCH}
-        batch_id = state["batch_id"] + 1 if batch_id is None else batch_id
-        if batch_id <= state["batch_id"]:
-            return
-        due = _similar_newest([part["bytes"] for part in state["parts"]])
-        parts = self._folded(state, due) if due >= PARTS_PER_FOLD else state["parts"]
-        small = int(self.spark.conf.get(SMALL_PART_SETTING, str(DEFAULT_SMALL_PART_BYTES)))
-        if self._is_keyed and parts and parts[-1]["bytes"] <= small:
-            parts, rows = parts[:-1], self._scan(state, parts[-1:]).unionByName(rows)
-        self._publish(parts, self._combine(rows), batch_id)
-
-    def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The table's rows, or just those that match a row of ``only`` in its (key) columns."""
-        state = self._state()
-        rows = self._scan(state, state["parts"])
-        if only is not None:
-            rows = rows.join(only, only.columns, "left_semi").select(*rows.columns)
-        return self._combine(rows) if len(state["parts"]) > 1 else rows
-
-    def last_batch(self) -> DataFrame:
-        """The stored rows of the batch that was last added to an append-only table."""
-        state = self._state()
-        return self._scan(state, state["parts"][-1:])
-
-    def compact(self) -> None:
-        """Fold all parts into one, after which reading is a plain scan."""
-        state = self._state()
-        if len(state["parts"]) > 1:
-            self._editions.publish(**{**state, "parts": self._folded(state, len(state["parts"]))})
-
-    def _publish(self, kept: Sequence[dict[str, Any]], rows: DataFrame, batch_id: int) -> None:
-        columns = rows.schema.toNullable().toDDL()
-        self._editions.publish(parts=[*kept, self._write(rows)], columns=columns, batch_id=batch_id)
-
-    def _folded(self, state: dict[str, Any], count: int) -> list[dict[str, Any]]:
-        kept, folded = state["parts"][:-count], state["parts"][-count:]
-        return [*kept, self._write(self._combine(self._scan(state, folded)))]
-
-    def _write(self, rows: DataFrame) -> dict[str, Any]:
-        name = self._editions.new_name()
-        rows.write.parquet(self._editions.path(name))
-        return {"name": name, "bytes": sum(file.size or 0 for file in storage.list_folder(self._editions.path(name)))}
-
-    def _scan(self, state: dict[str, Any], parts: Sequence[dict[str, Any]]) -> DataFrame:
-        return self.spark.read.schema(state["columns"]).parquet(*(self._editions.path(part["name"]) for part in parts))
-
-    def _state(self) -> dict[str, Any]:
-        state = self._editions.current()
-        if state is None:
-            raise LookupError(f"No batch has been merged into {self._editions.root}.")
-        return state
-
-
-def _similar_newest(sizes: Sequence[int]) -> int:
-    """How many of the newest parts are each at most twice as large as all after them together."""
-    count = total = 0
-    for size in reversed(sizes):
-        if count and size > 2 * total:
-            break
-        count, total = count + 1, total + size
-    return count
+            self._replace_partitions(rows, INITIAL_BATCH)
+
+    def merge(self, rows: DataFrame, batch_id: int) -> None:
+        """Merge a batch, unless the table has passed its number."""
+        if not self.has_batch(batch_id):
+            merged = self.touched_by(rows).unionByName(rows) if self.exists() else rows
+            self._replace_partitions(self._combine(merged), batch_id)
+
+    def touched_by(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the partitions to which ``rows`` belong."""
+        touched = {f"{PARTITION}={number}" for (number,) in rows.selectExpr(self._partition_by).distinct().collect()}
+        return self._scan(folder for partition, folder in self._folders().items() if partition in touched)
+
+    def _replace_partitions(self, rows: DataFrame, batch_id: int) -> None:
+        edition = self._editions.new_name()
+        placed = rows.withColumn(PARTITION, F.expr(self._partition_by)).hint("rebalance", PARTITION)
+        placed.write.partitionBy(PARTITION).parquet(self._editions.path(edition))
+        names = (entry.base_name for entry in storage.list_folder(self._editions.path(edition)))
+        written = {name: f"{edition}/{name}" for name in names if name.startswith(f"{PARTITION}=")}
+        self._publish(edition, written, rows, batch_id, partition_by=self._partition_by)

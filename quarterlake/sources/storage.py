@@ -9,17 +9,18 @@ import os
 import re
 import uuid
 from collections.abc import Iterable, Iterator
-from contextlib import closing
-from itertools import chain
+from contextlib import contextmanager, suppress
 
-from pyarrow import fs
+from pyarrow import NativeFile, fs
 from pyspark.sql import SparkSession
 
 CHUNK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 16
 
 _URI = re.compile(r"(?P<scheme>[a-z][a-z0-9+.-]*):(?://(?P<authority>[^/]*))?(?P<path>/.*)?", re.DOTALL)
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
-_WHITE_SPACE = bytes(range(0x21))
+_LINE_END = re.compile(rb"[\r\n]")
+_VISIBLE = re.compile(rb"[^\x00-\x20]")
 _CONNECTIONS: dict[str, tuple[fs.FileSystem, str]] = {}
 
 
@@ -64,17 +65,26 @@ def make_folder(uri: str) -> None:
     filesystem.create_dir(path)
 
 
+def remove_folder(uri: str) -> int:
+    """Delete a folder that the caller has made itself in this run, if it exists, and return the bytes freed."""
+    filesystem, path = _locate(uri)
+    content = filesystem.get_file_info(fs.FileSelector(path, allow_not_found=True, recursive=True))
+    with suppress(FileNotFoundError):
+        filesystem.delete_dir(path)
+    return sum(file.size for file in content if file.is_file)
+
+
 def list_folder(uri: str) -> list[fs.FileInfo]:
     """The direct children of a folder; none if it is missing."""
     filesystem, path = _locate(uri)
     return filesystem.get_file_info(fs.FileSelector(path, allow_not_found=True))
 
 
-def read_chunks(uri: str, chunk_bytes: int = CHUNK_BYTES) -> Iterator[bytes]:
+def read_chunks(uri: str) -> Iterator[bytes]:
     """A file's bytes, piece by piece."""
     filesystem, path = _locate(uri)
     with filesystem.open_input_stream(path, compression=None) as stream:
-        while chunk := stream.read(chunk_bytes):
+        while chunk := stream.read(CHUNK_BYTES):
             yield chunk
 
 
@@ -93,18 +103,60 @@ def read_text(uri: str) -> str | None:
         return None
 
 
-def read_lines(uri: str) -> Iterator[str]:
-    """The lines of a UTF-8 file that are not all white space. Lines end at LF, CR or CRLF."""
-    pending = b""
-    for chunk in chain(read_chunks(uri, 1 << 14), [b"\n"]):
-        *complete, pending = (pending + chunk).replace(b"\r", b"\n").split(b"\n")
-        yield from (line.decode(errors="replace") for line in complete if line.strip(_WHITE_SPACE))
+class TextFile:
+    """A UTF-8 file whose lines end at LF, CR or CRLF. Its ``header`` is the first line that is not all white space."""
+
+    def __init__(self, file: NativeFile):
+        self._file = file
+        self._blocks: dict[int, bytes] = {}
+        self.size = file.size()
+        self._body_start = self._find(_LINE_END, self._find(_VISIBLE, 0))
+        lines = self._read(0, self._body_start).splitlines() or [b""]
+        self.header = lines[-1].decode(errors="replace") if _VISIBLE.search(lines[-1]) else None
+        self.header_line_no = len(lines)
+
+    def piece(self, start: int, stop: int | None) -> str:
+        """The lines after the header between the first line ends at or after two byte positions.
+
+        Pieces that meet at the same position hold every line exactly once. Without ``stop`` the piece is the last.
+        """
+        first = max(self._body_start, self._line_end(start))
+        last = self.size if stop is None else self._line_end(stop)
+        return self._read(first, last).decode(errors="replace") if first < last else ""
+
+    def _line_end(self, position: int) -> int:
+        """Where the line end at or after ``position`` begins, so that no CRLF is cut in two."""
+        found = self._find(_LINE_END, position)
+        return found - (0 < found == position < self.size and self._read(found - 1, found + 1) == b"\r\n")
+
+    def _read(self, start: int, stop: int) -> bytes:
+        return self._block(0)[start:stop] if stop <= BLOCK_BYTES else self._file.read_at(stop - start, start)
+
+    def _block(self, start: int) -> bytes:
+        if start not in self._blocks:
+            self._blocks = {start: self._file.read_at(min(BLOCK_BYTES, self.size - start), start)}
+        return self._blocks[start]
+
+    def _find(self, pattern: re.Pattern[bytes], position: int) -> int:
+        """The first byte from ``position`` on that matches, or the end of the file."""
+        for start in range(position - position % BLOCK_BYTES, self.size, BLOCK_BYTES):
+            if found := pattern.search(self._block(start), max(0, position - start)):
+                return start + found.start()
+        return self.size
+
+
+@contextmanager
+def open_text(uri: str) -> Iterator[TextFile]:
+    """Open a text file and read its header. A small file takes one request to the storage, whatever is asked of it."""
+    filesystem, path = _locate(uri)
+    with filesystem.open_input_file(path) as file:
+        yield TextFile(file)
 
 
 def first_line(uri: str) -> str | None:
-    """The first of a file's lines, reading no further than needed."""
-    with closing(read_lines(uri)) as lines:
-        return next(lines, None)
+    """A file's header, reading no further than needed."""
+    with open_text(uri) as text:
+        return text.header
 
 
 def write_atomically(uri: str, chunks: Iterable[bytes], staging: str | None = None) -> int:

@@ -4,19 +4,21 @@ from __future__ import annotations
 
 import time
 import zlib
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, fields
 from datetime import UTC, datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from quarterlake.functions.text import quoted, sql_string
-from quarterlake.session import scratch_folder, unique_token
+from quarterlake.session import scratch_folder, shuffle_partitions, unique_token
 from quarterlake.sources import storage
 from quarterlake.sources.editions import Editions
 
 OWNER_MARK = "Quarterlake table, layout"
+MIN_PARTITIONS, MAX_PARTITIONS = 8, 256
 LAYER_COMMENTS = {
     "bronze": "Text exactly as it was delivered",
     "silver": "Trimmed, typed and deduplicated tables",
@@ -51,6 +53,11 @@ def layer_of(name: str) -> str:
     return layer
 
 
+def all_of_folders(folders: Iterable[str]) -> str:
+    """The one path pattern under which Spark reads all of these folders."""
+    return "{" + ",".join(folders) + "}"
+
+
 class Warehouse:
     """Parquet tables under one root, registered in the session's catalog.
 
@@ -59,7 +66,7 @@ class Warehouse:
     finds every table again through :meth:`read`.
 
     With ``buckets``, about one per gigabyte of facts, the large tables are bucketed by series. That
-    costs a shuffle when they are written and spares one in every query and micro-batch that reads them.
+    costs a shuffle when they are written and spares one in every query that reads them.
     """
 
     def __init__(self, spark: SparkSession, root: str, schemas: Schemas = Schemas(), buckets: int | None = None):
@@ -92,25 +99,43 @@ class Warehouse:
             )
             self._created_layers.add(layer)
 
+    def editions(self, name: str) -> Editions:
+        """The editions of a table, export or model."""
+        return Editions(self.folder(name))
+
+    def by_hash(self, column: str, least: int = MIN_PARTITIONS) -> str:
+        """SQL that deals a merged table's rows into partitions by a column: one for each bucket, within limits."""
+        return f"pmod(xxhash64({column}), {min(max(self.buckets or 0, least), MAX_PARTITIONS)})"
+
     def replace(
         self, table: str, rows: DataFrame, bucket_by: Sequence[str] = (), run_id: str | None = None
     ) -> DataFrame:
-        """Replace a table in full and return it as stored. ``bucket_by`` counts if the warehouse has buckets."""
+        """Replace a table in full and return it as stored.
+
+        With ``bucket_by`` it gets the warehouse's number of buckets, or else one for each shuffle partition.
+        """
         started = time.monotonic()
-        editions = Editions(self.folder(table))
-        edition = editions.new_name()
-        if self.buckets and bucket_by:
-            layout = self._write_buckets(table, rows, bucket_by, editions.path(edition))
+        edition = self.editions(table).new_name()
+        path, layout, buckets = self.editions(table).path(edition), "", None
+        if bucket_by:
+            buckets = self.buckets or shuffle_partitions(self.spark)
+            layout = self._write_buckets(table, rows, bucket_by, buckets, path)
         else:
-            layout = ""
-            rows.write.parquet(editions.path(edition))
-        editions.publish(
-            edition=edition,
-            definition=f"({rows.schema.toNullable().toDDL()}) USING parquet {layout}",
-            run_id=run_id,
-            loaded_at=datetime.now(UTC).isoformat(),
-            load_seconds=time.monotonic() - started,
-        )
+            rows.write.parquet(path)
+        timing = {"loaded_at": datetime.now(UTC).isoformat(), "load_seconds": time.monotonic() - started}
+        self.publish(table, edition, rows.schema, layout, run_id=run_id, buckets=buckets, **timing)
+        return self.read(table)
+
+    def supplement(self, table: str, rows: DataFrame) -> DataFrame:
+        """Add ``rows`` to a replaced table without rewriting it, in place of any earlier supplement.
+
+        They may have further columns, which are null for the other rows. The table is no longer read as bucketed.
+        """
+        record, edition = self.last_load(table), self.editions(table).new_name()
+        rows.write.parquet(self.editions(table).path(edition))
+        base = record.get("base", record["edition"])
+        facts = {name: record[name] for name in ("run_id", "loaded_at", "load_seconds")}
+        self.publish(table, all_of_folders([base, edition]), rows.schema, base=base, **facts)
         return self.read(table)
 
     def ensure(self, table: str, rows: DataFrame, bucket_by: Sequence[str] = ()) -> DataFrame:
@@ -118,17 +143,27 @@ class Warehouse:
         return self.read(table) if self.last_load(table) else self.replace(table, rows, bucket_by)
 
     def export(self, name: str, rows: DataFrame, partition_by: str) -> DataFrame:
-        """Replace an export with one folder per value of a column, and return its rows as read back."""
-        editions = Editions(self.folder(name))
-        edition = editions.new_name()
+        """Replace an export with one folder per value of a column, and return its rows as read back.
+
+        The export's stable address is its name in the catalog, or for other tools the pointer file in its folder.
+        """
+        edition = self.editions(name).new_name()
         # Rebalancing gives a small value one file and spreads a large one over many tasks.
-        rows.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(editions.path(edition))
-        editions.publish(edition=edition)
-        return self.spark.read.schema(rows.schema).parquet(editions.path(edition)).select(*rows.columns)
+        rows.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(self.editions(name).path(edition))
+        self.publish(name, edition, StructType([*rows.drop(partition_by).schema, rows.schema[partition_by]]))
+        return self.read(name).select(*rows.columns)
+
+    def publish(self, table: str, edition: str, schema: StructType, layout: str = "", **facts: Any) -> None:
+        """Make written files the table: first in its pointer, which also keeps ``facts``, then in the catalog."""
+        columns = schema.toNullable().toDDL()
+        self.editions(table).publish(
+            edition=edition, columns=columns, definition=f"({columns}) USING parquet {layout}", **facts
+        )
+        self.register(table)
 
     def last_load(self, table: str) -> Mapping[str, Any]:
-        """``run_id``, ``loaded_at`` and ``load_seconds`` of a table's current edition; empty if it has none."""
-        return Editions(self.folder(table)).current() or {}
+        """What was recorded with a table's current edition, such as ``run_id``; empty if it has none."""
+        return self.editions(table).current() or {}
 
     def read(self, table: str) -> DataFrame:
         """The current edition of a table, read by its qualified name."""
@@ -137,7 +172,7 @@ class Warehouse:
     def register(self, table: str) -> str:
         """Point the catalog at a table's current edition and return its qualified name."""
         name = self.qualified_name(table)
-        editions = Editions(self.folder(table))
+        editions = self.editions(table)
         record = editions.current()
         if record is None:
             raise LookupError(f"{table} has not been written under {self.root}.")
@@ -155,20 +190,35 @@ class Warehouse:
 
     def superseded(self) -> list[str]:
         """The folders that no table needs any more. They can be purged while no job or query is running."""
+        return [path for editions in self._all_editions().values() for path in editions.superseded()]
+
+    def reclaim(self) -> dict[str, int]:
+        """Delete the replaced and unfinished copies that this run has written, and return the bytes freed by table.
+
+        No current copy is touched, so a stop midway harms no table. Queries on a replaced copy must have ended.
+        """
+        return {name: editions.reclaim() for name, editions in self._all_editions().items()}
+
+    def all_stored_rows(self, table: str) -> DataFrame:
+        """The rows in all data files of a table, whether they belong to its current edition or not."""
+        reader = self.spark.read.schema(self.last_load(table)["columns"])
+        return reader.parquet(self.folder(table), recursiveFileLookup=True)
+
+    def _all_editions(self) -> dict[str, Editions]:
         layers = (f"{self.root}/{layer}" for layer in LAYER_COMMENTS)
-        tables = (f"{layer}/{entry.base_name}" for layer in layers for entry in storage.list_folder(layer))
-        return [path for table in tables for path in Editions(table).superseded()]
+        found = ((layer, entry.base_name) for layer in layers for entry in storage.list_folder(layer))
+        return {name: Editions(f"{layer}/{name}") for layer, name in found}
 
-    def _write_buckets(self, table: str, rows: DataFrame, columns: Sequence[str], path: str) -> str:
+    def _write_buckets(self, table: str, rows: DataFrame, columns: Sequence[str], buckets: int, path: str) -> str:
         """Write one sorted file per bucket and return the clause that declares this layout."""
         self.create_schemas(layer_of(table))
         # Spark writes buckets only through the catalog. The entry is external, so dropping it touches no file.
         draft = self.qualified_name(f"{table}_{unique_token()}")
-        writer = rows.repartition(self.buckets, *columns).write.bucketBy(self.buckets, *columns).sortBy(*columns)
+        writer = rows.repartition(buckets, *columns).write.bucketBy(buckets, *columns).sortBy(*columns)
         writer.saveAsTable(draft, format="parquet", path=path)
         self.spark.sql(f"DROP TABLE {draft}")
         names = ", ".join(map(quoted, columns))
-        return f"CLUSTERED BY ({names}) SORTED BY ({names}) INTO {self.buckets} BUCKETS"
+        return f"CLUSTERED BY ({names}) SORTED BY ({names}) INTO {buckets} BUCKETS"
 
     def _point_catalog(self, name: str, definition: str, location: str) -> None:
         """Move the catalog entry in one step or, if columns or buckets have changed, declare it anew."""

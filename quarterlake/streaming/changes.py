@@ -11,23 +11,23 @@ from pyspark.sql import functions as F
 from quarterlake.analytics.grid import year_grid, year_totals
 from quarterlake.functions.calendar import MICROS_PER_MINUTE, QUARTERS, micros_between, utc_day
 from quarterlake.functions.numbers import comparable
-from quarterlake.operators.joins import salted_join
+from quarterlake.operators.joins import join_lookup
 from quarterlake.operators.relational import dedupe_by_key
 from quarterlake.plans.serving import best_years
 from quarterlake.plans.silver import OBSERVATION_KEY, clean_observations
 from quarterlake.quality.rows import split_by_rules
 from quarterlake.revisions import feeds
 from quarterlake.revisions.observations import best_years_when
-from quarterlake.session import concurrently
+from quarterlake.session import concurrently, materialize
 from quarterlake.sources.inputs import SCHEMAS
-from quarterlake.sources.merge_table import INITIAL_BATCH, MergeTable
+from quarterlake.sources.merge_table import INITIAL_BATCH, AppendTable, MergeTable
 from quarterlake.sources.warehouse import Warehouse
 from quarterlake.streaming.consumer import Consumer
 
 RECEIPT_DAY = "receipt_day_number"
 
 
-def append_unseen(table: MergeTable, rows: DataFrame, batch: DataFrame, batch_id: int) -> None:
+def append_unseen(table: AppendTable, rows: DataFrame, batch: DataFrame, batch_id: int) -> None:
     """Append those ``rows``, which stem from the changes in ``batch``, whose ``change_id`` the table lacks.
 
     A repeated delivery is identical in every column, so only stored rows from the batch's own days
@@ -41,7 +41,7 @@ def append_unseen(table: MergeTable, rows: DataFrame, batch: DataFrame, batch_id
         (days,) = batch.agg(F.collect_set(day)).first()
         seen = table.read().where(F.col(RECEIPT_DAY).isin(days))
         unseen = unseen.join(seen.select("change_id"), "change_id", "left_anti")
-    table.merge(unseen, batch_id)
+    table.append(unseen, batch_id)
 
 
 class ChangeConsumer(Consumer):
@@ -54,9 +54,9 @@ class FirstDeliveryConsumer(ChangeConsumer):
     """A consumer that counts or appends, and must therefore see each change only once."""
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        received = self.table(f"{self.name}_received")
+        received = AppendTable(self.warehouse, f"{self.name}_received")
         append_unseen(received, batch, batch, batch_id)
-        self.apply_new(received.last_batch().drop(RECEIPT_DAY), batch_id)
+        self.apply_new(received.batch(batch_id).drop(RECEIPT_DAY), batch_id)
 
     @abstractmethod
     def apply_new(self, raw_changes: DataFrame, batch_id: int) -> None:
@@ -70,13 +70,13 @@ class ChangeLog(FirstDeliveryConsumer):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.log = self.table(self.name)
-        self.quarantine = self.table(f"{self.name}_quarantine")
+        self.log = AppendTable(warehouse, self.name)
+        self.quarantine = AppendTable(warehouse, f"{self.name}_quarantine")
 
     def apply_new(self, raw_changes: DataFrame, batch_id: int) -> None:
         passing, failing = split_by_rules(raw_changes, clean_observations)
         entries = feeds.typed_changes(passing).withColumn("is_late", feeds.is_late())
-        writes = [partial(self.log.merge, entries, batch_id), partial(self.quarantine.merge, failing, batch_id)]
+        writes = [partial(self.log.append, entries, batch_id), partial(self.quarantine.append, failing, batch_id)]
         concurrently(self.spark, writes)
 
     def result(self) -> DataFrame:
@@ -90,7 +90,7 @@ class FactUpsert(ChangeConsumer):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.states = self.table(self.name, feeds.newest_per_observation)
+        self.states = feeds.observation_table(warehouse, self.name)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.states.merge(feeds.states_after(feeds.valid_changes(batch)), batch_id)
@@ -99,28 +99,44 @@ class FactUpsert(ChangeConsumer):
         return self.states.read()
 
 
-class BestYear(ChangeConsumer):
+class SnapshotConsumer(ChangeConsumer):
+    """A consumer that looks changes up in a snapshot, which it stores once in buckets by ``key``."""
+
+    def __init__(self, warehouse: Warehouse, snapshot: DataFrame, key: list[str]):
+        super().__init__(warehouse)
+        self._key = key
+        self._snapshot = warehouse.ensure(f"{self.name}_snapshot", snapshot, key)
+        self._buckets = warehouse.last_load(f"{self.name}_snapshot")["buckets"]
+
+    def snapshot_for(self, changes: DataFrame) -> DataFrame:
+        """The snapshot's rows under the keys of ``changes``. The keys go to the buckets; the snapshot stays put."""
+        keys = changes.select(*self._key).distinct().repartition(self._buckets, *self._key)
+        return self._snapshot.join(keys, self._key, "left_semi")
+
+
+class BestYear(SnapshotConsumer):
     """Every series' best year. A batch recomputes only the series that it touches.
 
     A downward revision can hand the lead to any other year, so the snapshot is kept too, as a year
-    grid that is never rewritten, next to the deciding change of every revised quarter.
+    grid that is never rewritten or shuffled, next to the deciding change of every revised quarter.
     """
 
     name = "gold_current_best_year"
 
     def __init__(self, warehouse: Warehouse, observations: DataFrame):
-        super().__init__(warehouse)
-        self.snapshot = warehouse.ensure(f"{self.name}_snapshot", year_grid(observations, presence=True), ["series_id"])
-        self.revisions = self.table(f"{self.name}_revisions", feeds.newest_per_observation)
-        self.answers = self.table(self.name, partial(dedupe_by_key, keys=["series_id"], order_by=["batch_id"]))
-        self.answers.initialize(self._numbered(best_years(year_totals(self.snapshot)), INITIAL_BATCH))
+        super().__init__(warehouse, year_grid(observations, presence=True), ["series_id"])
+        by_series = warehouse.by_hash("series_id")
+        self.revisions = MergeTable(warehouse, f"{self.name}_revisions", feeds.newest_per_observation, by_series)
+        newest = partial(dedupe_by_key, keys=["series_id"], order_by=["batch_id"])
+        self.answers = MergeTable(warehouse, self.name, newest, by_series)
+        self.answers.initialize(self._numbered(best_years(year_totals(self._snapshot)), INITIAL_BATCH))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         changes = feeds.valid_changes(batch).where(F.col("period").isin(*QUARTERS))
         self.revisions.merge(changes.select(*OBSERVATION_KEY, *feeds.CHANGE_ORDER, "op", "value"), batch_id)
         touched = changes.select("series_id").distinct()
-        years = self.snapshot.join(touched, "series_id", "left_semi")
-        best = best_years_when(years, self.revisions.read(only=touched), [F.lit(True)])
+        revised = self.revisions.touched_by(touched).join(touched, "series_id", "left_semi")
+        best = best_years_when(self.snapshot_for(touched), revised, [F.lit(True)])
         # A series that has lost its last quarter gets a row without a year, which hides its old answer.
         self.answers.merge(self._numbered(best.select("series_id", F.inline_outer("best")), batch_id), batch_id)
 
@@ -139,7 +155,7 @@ class DailyQuality(FirstDeliveryConsumer):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.metrics = self.table(self.name, self._add_up)
+        self.metrics = MergeTable(warehouse, self.name, self._add_up, "quarter(published_day)")
 
     def apply_new(self, raw_changes: DataFrame, batch_id: int) -> None:
         counted = {
@@ -169,7 +185,8 @@ class ReleaseSessions(FirstDeliveryConsumer):
 
     def __init__(self, warehouse: Warehouse, gap_minutes: int = 30):
         super().__init__(warehouse)
-        self.releases = self.table(self.name, partial(join_releases, gap_micros=gap_minutes * MICROS_PER_MINUTE))
+        joined = partial(join_releases, gap_micros=gap_minutes * MICROS_PER_MINUTE)
+        self.releases = MergeTable(warehouse, self.name, joined, warehouse.by_hash("series_id"))
 
     def apply_new(self, raw_changes: DataFrame, batch_id: int) -> None:
         lone_changes = feeds.valid_changes(raw_changes).select(
@@ -212,23 +229,23 @@ def join_releases(releases: DataFrame, gap_micros: int) -> DataFrame:
     )
 
 
-class RevisionAlerts(ChangeConsumer):
+class RevisionAlerts(SnapshotConsumer):
     """An alert for each change that withdraws a figure of the snapshot or moves more than ``threshold`` from it."""
 
     name = "gold_revision_alerts"
 
     def __init__(self, warehouse: Warehouse, facts: DataFrame, threshold: float = 2.0):
-        super().__init__(warehouse)
-        self.threshold = threshold
-        self.alerts = self.table(self.name)
         figures = facts.dropna(subset="value").select(*OBSERVATION_KEY, F.col("value").alias("snapshot_value"))
-        self.snapshot = warehouse.ensure(f"{self.name}_snapshot", figures, OBSERVATION_KEY)
+        super().__init__(warehouse, figures, OBSERVATION_KEY)
+        self.threshold = threshold
+        self.alerts = AppendTable(warehouse, self.name)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         new_value = F.when(~feeds.is_delete(), F.col("value"))
         difference = comparable(new_value - F.col("snapshot_value"))
         alert = F.when(new_value.isNull(), "withdrawn").when(F.abs(difference) > self.threshold, "large_revision")
-        compared = salted_join(feeds.change_log(batch), self.snapshot, OBSERVATION_KEY, "inner")
+        figures = materialize(self.snapshot_for(feeds.valid_changes(batch)))
+        compared = join_lookup(feeds.change_log(batch), figures, OBSERVATION_KEY, "inner")
         raised = compared.where(alert.isNotNull()).select(
             "change_id",
             *OBSERVATION_KEY,

@@ -9,13 +9,12 @@ crash is recognised by that number, which gives exactly-once results.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quarterlake.sources.merge_table import MergeTable
+from quarterlake.session import temporary_stages
 from quarterlake.sources.warehouse import Warehouse
 
 DELIVERIES = 3
@@ -40,14 +39,10 @@ class Consumer(ABC):
     def result(self) -> DataFrame:
         """The consumer's table as it stands."""
 
-    def table(self, name: str, combine: Callable[[DataFrame], DataFrame] | None = None) -> MergeTable:
-        """One of the tables in which the consumer keeps its state."""
-        return MergeTable(self.spark, self.warehouse.folder(name), combine)
-
     def start(self, inbox: str, every: str | None = None) -> StreamingQuery:
         """Continue from the stored progress: until the inbox is exhausted, or for ever at an interval."""
         reader = self.spark.readStream.schema(self.schema).option("maxFilesPerTrigger", self.files_per_batch)
-        writer = reader.parquet(inbox).writeStream.foreachBatch(self.apply)
+        writer = reader.parquet(inbox).writeStream.foreachBatch(self._apply_and_tidy)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         return writer.start(checkpointLocation=f"{self.warehouse.folder(self.name)}/progress")
 
@@ -67,6 +62,10 @@ class Consumer(ABC):
             self.catch_up(self.deliver(delivery))
         return self.result()
 
+    def _apply_and_tidy(self, batch: DataFrame, batch_id: int) -> None:
+        with temporary_stages(self.spark):
+            self.apply(batch, batch_id)
+
 
 def in_delivery_order(archive: DataFrame, count: int) -> list[DataFrame]:
     """All rows of a Parquet table, cut into ``count`` stretches by their position in its files."""

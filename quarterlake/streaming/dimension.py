@@ -11,6 +11,7 @@ from quarterlake.plans.gold import with_label
 from quarterlake.plans.silver import SERIES_CODES
 from quarterlake.revisions import feeds
 from quarterlake.sources.inputs import SCHEMAS
+from quarterlake.sources.merge_table import MergeTable
 from quarterlake.sources.warehouse import Warehouse
 from quarterlake.streaming.consumer import Consumer
 
@@ -27,7 +28,7 @@ class SeriesDimension(Consumer):
     def __init__(self, warehouse: Warehouse, codes: DataFrame, lookups: Sequence[DataFrame]):
         super().__init__(warehouse)
         self.lookups = lookups
-        self.series = self.table(self.name, feeds.newest_per_series)
+        self.series = MergeTable(warehouse, self.name, feeds.newest_per_series, warehouse.by_hash("series_id"))
         unnoticed = {
             "published_at": F.lit(None).cast("timestamp_ltz"),
             "notice_id": F.lit(None).cast("bigint"),

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from quarterlake.ingest.landing import LandingArea
+from quarterlake.operators.joins import BROADCAST_SETTING
 from quarterlake.session import build_session
 from quarterlake.sources.warehouse import Warehouse
 from tests.deliveries import awkward_tables, write_delivery
@@ -26,6 +27,15 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture
+def unbroadcast(spark):
+    """A session that plans as if no table were small enough to broadcast."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set(BROADCAST_SETTING, "0")
+    return session
+
+
 @pytest.fixture(scope="session")
 def data_root():
     """The folder that holds the sample deliveries."""
@@ -42,6 +52,14 @@ def sample_dir(data_root):
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(data_root):
+    """The sample with more nulls, repeated rows and repeated keys."""
+    if not (data_root / "odd").is_dir():
+        pytest.skip("the sample deliveries have no folder named odd")
+    return str(data_root / "odd")
+
+
 @pytest.fixture
 def warehouse(spark):
     return Warehouse.scratch(spark)

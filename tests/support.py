@@ -3,6 +3,7 @@
 import importlib
 import io
 import math
+import re
 from contextlib import redirect_stdout
 from datetime import datetime
 from pathlib import Path
@@ -46,6 +47,11 @@ def plan_of(frame):
     return printed.getvalue()
 
 
+def operators_of(frame):
+    """The names of the physical operators, children before their parents."""
+    return re.findall(r"^\(\d+\) (\w+)", plan_of(frame), re.MULTILINE)
+
+
 def local(uri):
     """The local path of a ``file:`` address."""
     return Path(uri.removeprefix("file:"))

@@ -6,7 +6,6 @@ import pytest
 
 from quarterlake.cli import all_jobs
 from quarterlake.operators.joins import BROADCAST_SETTING
-from quarterlake.sources.merge_table import SMALL_PART_SETTING
 from tests.support import assert_matches_sql, sql_of
 
 JOBS = all_jobs()
@@ -16,7 +15,6 @@ MAIN_JOBS = [name for name, job in JOBS.items() if job.__module__.endswith(".job
 # Forces the plans meant for large data onto small data, and turns ANSI errors into silent wrong values.
 LARGE_DATA_SETTINGS = {
     BROADCAST_SETTING: "0",
-    SMALL_PART_SETTING: "0",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.shuffle.partitions": "3",
@@ -26,12 +24,14 @@ CASES = [
     *(("sample", name) for name in STATED),
     *(("awkward", name) for name in STATED),
     *(("awkward-as-if-large", name) for name in STATED if name in MAIN_JOBS),
+    *(("odd", name) for name in STATED if JOBS[name].__module__.endswith(("ingest.jobs", "plans.jobs"))),
+    *(("odd", name) for name in ("fact_merge", "best_year_as_of", "stream_best_year", "stream_landed_files")),
     *(("empty", name) for name in MAIN_JOBS),
 ]
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, sample_dir, awkward_dir, empty_dir):
+def comparisons(request, spark, data_root, sample_dir, awkward_dir, empty_dir):
     """The selected cases, running in the background; one such small job alone leaves most cores idle."""
     as_if_large = spark.newSession()
     for setting, value in LARGE_DATA_SETTINGS.items():
@@ -40,6 +40,7 @@ def comparisons(request, spark, sample_dir, awkward_dir, empty_dir):
         "sample": (spark, sample_dir),
         "awkward": (spark, awkward_dir),
         "awkward-as-if-large": (as_if_large, awkward_dir),
+        "odd": (spark, str(data_root / "odd")),
         "empty": (spark, empty_dir),
     }
 
@@ -58,5 +59,7 @@ def comparisons(request, spark, sample_dir, awkward_dir, empty_dir):
 
 
 @pytest.mark.parametrize(("delivery", "name"), CASES)
-def test_job_returns_what_is_stated(comparisons, delivery, name):
+def test_job_returns_what_is_stated(request, comparisons, delivery, name):
+    if delivery == "odd":
+        request.getfixturevalue("odd_dir")
     comparisons[delivery, name].result()

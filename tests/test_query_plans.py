@@ -3,19 +3,22 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from quarterlake.analytics import jobs as analytics
 from quarterlake.cli import all_jobs
 from quarterlake.ingest import jobs as ingest
-from quarterlake.plans import gold, serving, steps
+from quarterlake.plans import gold, serving, silver, steps
 from quarterlake.plans.refresh import Refresh
 from quarterlake.plans.snapshot import Snapshot
+from quarterlake.quality import jobs as quality
+from quarterlake.session import materialize
 from quarterlake.sources.warehouse import Warehouse
-from tests.support import plan_of, rows_of
+from tests.support import operators_of, plan_of, rows_of
 
 
 def shuffles(frame):
-    return len(re.findall(r"^\(\d+\) Exchange", plan_of(frame), re.MULTILINE))
+    return operators_of(frame).count("Exchange")
 
 
 @pytest.mark.parametrize(
@@ -46,7 +49,7 @@ def test_reports_stay_in_the_jvm_and_within_their_shuffles(spark, tiny_dir, name
 
 def test_raw_observations_are_aggregated_before_their_first_shuffle(spark, tiny_dir):
     for result in (steps.clean_observations(spark, tiny_dir), analytics.trailing_year_stats(spark, tiny_dir)):
-        operators = re.findall(r"^\(\d+\) (\w+)", plan_of(result), re.MULTILINE)
+        operators = operators_of(result)
         assert operators[operators.index("Exchange") - 1] == "HashAggregate"
 
 
@@ -80,3 +83,31 @@ def test_a_bucketed_star_answers_without_shuffling_and_reads_one_bucket_for_one_
     assert rows_of(best) == rows_of(steps.labelled_best_years(spark, tiny_dir))
     headline = plan_of(serving.HEADLINE.publish(bucketed))
     assert "SelectedBucketsCount: 1 out of 4" in headline and "EqualTo(series_id,PRS30006032)" in headline
+
+
+def test_lookups_too_large_to_broadcast_take_three_joins_and_one_scan_each(unbroadcast, tiny_dir):
+    snapshot = Snapshot(unbroadcast, tiny_dir)
+    tables = [snapshot.series(), *map(snapshot.lookup, silver.LABEL_LOOKUPS)]
+    by_folder = [materialize(table.withColumn("folder_id", F.lit(1))) for table in tables]
+    operators = operators_of(gold.series_dimension(*by_folder))
+    assert [operators.count(name) for name in ("SortMergeJoin", "Scan", "Exchange")] == [3, 4, 6]
+
+
+def test_a_series_with_very_many_dimension_rows_is_flattened_by_many_tasks(unbroadcast):
+    unbroadcast.conf.set("spark.sql.adaptive.enabled", "false")
+    fact = unbroadcast.range(30).selectExpr(
+        "elt(int(id % 3) + 1, 'hot', 'usual', 'orphan') AS series_id",
+        "int(id) AS year",
+        "'Q01' AS period",
+        "1D AS value",
+        "'' AS footnote_codes",
+    )
+    dimension = unbroadcast.range(5001).selectExpr("if(id = 0, 'usual', 'hot') AS series_id", "'same' AS series_label")
+    flat = gold.flat_star(fact, dimension, unbroadcast.range(1).selectExpr("int(id) AS year", "id AS population"))
+    assert dict(flat.groupBy("series_id").count().collect()) == {"hot": 50_000, "usual": 10, "orphan": 10}
+    assert max(dict(flat.groupBy(F.spark_partition_id()).count().collect()).values()) < 25_000
+
+
+def test_rule_metrics_and_latest_readings_scan_the_observations_once(spark, tiny_dir):
+    assert operators_of(quality.expectation_metrics(spark, tiny_dir)).count("Scan") == 3
+    assert "raw_observations" not in plan_of(analytics.latest_readings(spark, tiny_dir))

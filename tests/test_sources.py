@@ -1,5 +1,6 @@
 """Files, stored tables and merge tables. The damaged files are made up for these tests."""
 
+from collections import defaultdict
 from functools import partial
 
 import pytest
@@ -13,10 +14,10 @@ from pyspark.sql import functions as F
 from quarterlake.operators.relational import dedupe_by_key
 from quarterlake.operators.rows import small_table
 from quarterlake.session import scratch_folder
-from quarterlake.sources import documents, storage, tsv
-from quarterlake.sources.merge_table import PARTS_PER_FOLD, SMALL_PART_SETTING, MergeTable
+from quarterlake.sources import documents, editions, storage, tsv
+from quarterlake.sources.merge_table import AppendTable, MergeTable
 from quarterlake.sources.warehouse import Warehouse
-from tests.support import in_order, local, plan_of, rows_of
+from tests.support import in_order, local, operators_of, plan_of, rows_of
 
 SPARK_FAILURE = (PySparkException, Py4JJavaError)
 RAGGED_FILE = '\n \t\r\n A \tB\r"a\t\\"b\n#x\t \n\t\n\x00q\x00\t\nshort\r\n1\t2\t3\nA\tB'
@@ -34,6 +35,22 @@ def test_files_and_texts_in_a_table_are_split_alike(spark, tmp_path):
     assert rows_of(tsv.parse_bodies(bodies, ["a", "b"], lines_per_piece=4)) == in_order(RAGGED_ROWS)
 
 
+@settings(max_examples=300, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck))
+@given(text=st.text(" \t\r\naé", max_size=30), piece_bytes=st.integers(1, 12))
+def test_the_pieces_of_a_file_hold_every_line_after_the_header_once(tmp_path, monkeypatch, text, piece_bytes):
+    def lines(content):
+        return [line for line in content.splitlines() if line.strip()]
+
+    monkeypatch.setattr(storage, "BLOCK_BYTES", 5)
+    with storage.open_text(file_with(tmp_path, text)) as file:
+        starts = range(0, file.size + 1, piece_bytes)
+        pieces = [file.piece(start, stop) for start, stop in zip(starts, [*starts[1:], None])]
+    assert [file.header, *(line for piece in pieces for line in lines(piece))] == (lines(text) or [None])
+    if file.header:
+        line_ends = sum(len(f"{piece}.".splitlines()) - 1 for piece in pieces)
+        assert file.header_line_no + line_ends == len(f"{text}.".splitlines())
+
+
 def test_an_inserted_column_is_an_error_and_shifts_values_only_if_unchecked(spark, tmp_path):
     path = file_with(tmp_path, "a\tnew\tb\n1\t2\t3")
     with pytest.raises(tsv.HeaderMismatch):
@@ -141,44 +158,66 @@ def test_an_export_has_one_folder_per_value_and_replaces_the_earlier_one(spark,
     )
     assert rows_of(again) == [(2001, "a"), (2002, "b")]
     assert {local(file).parent.name for file in again.inputFiles()} == {"year=2001", "year=2002"}
+    assert rows_of(spark.sql(f"SELECT note FROM {warehouse.qualified_name('gold_wide')} WHERE year = 2002")) == [("b",)]
 
 
-def test_a_replayed_batch_is_ignored(spark, tmp_path):
-    table = MergeTable(spark, str(tmp_path))
+def test_a_replayed_batch_is_ignored(spark, warehouse):
+    table = AppendTable(warehouse, "silver_log")
     for batch_id in (0, 1, 1, 0):
-        table.merge(spark.range(batch_id, batch_id + 1), batch_id)
-    assert rows_of(MergeTable(spark, str(tmp_path)).read()) == [(0,), (1,)]
-
-
-def test_a_small_table_is_stored_with_one_row_per_key(spark, tmp_path):
-    table = MergeTable(spark, str(tmp_path), partial(dedupe_by_key, keys=["id"]))
-    for version in range(3):
-        table.merge(spark.range(3 - version).withColumn("version", F.lit(version)))
-    assert rows_of(spark.read.parquet(*table.read().inputFiles())) == [(0, 2), (1, 1), (2, 0)]
-
-
-def test_superseded_editions_are_listed_and_current_ones_are_not(spark, warehouse):
-    old = warehouse.replace("gold_numbers", spark.range(1)).inputFiles()
-    warehouse.replace("gold_numbers", spark.range(2))
-    log = MergeTable(spark, warehouse.folder("silver_log"))
-    for batch in (spark.range(1), spark.range(2)):
-        log.merge(batch)
-    assert {local(path) for path in warehouse.superseded()} == {local(file).parent for file in old}
-
-
-def test_small_parts_are_folded_while_the_large_one_is_left_alone(spark, tmp_path):
-    spark = spark.newSession()
-    spark.conf.set(SMALL_PART_SETTING, "0")
-    table = MergeTable(spark, str(tmp_path), partial(dedupe_by_key, keys=["id"]))
-    table.initialize(spark.range(50_000, numPartitions=1).withColumn("version", F.lit(-1)))
-    base = set(table.read().inputFiles())
-    for version in range(PARTS_PER_FOLD + 2):
-        table.merge(spark.range(version, version + 2, numPartitions=1).withColumn("version", F.lit(version)))
-
-    expected = [(key, min(key, PARTS_PER_FOLD + 1)) for key in range(PARTS_PER_FOLD + 3)]
-    assert base < set(table.read().inputFiles()) and len(table.read().inputFiles()) < PARTS_PER_FOLD
-    assert rows_of(table.read().where("version >= 0")) == expected
-    assert rows_of(table.read(only=spark.range(2))) == expected[:2]
-    table.compact()
-    assert "Exchange" not in plan_of(table.read())
-    assert rows_of(table.read().where("version >= 0")) == expected
+        table.append(spark.range(batch_id, batch_id + 1), batch_id)
+    assert rows_of(spark.table(warehouse.qualified_name("silver_log"))) == [(0,), (1,)]
+    assert rows_of(table.batch(0)) == [(0,)]
+
+
+def versions(warehouse, partition_by="id % 4"):
+    return MergeTable(warehouse, "gold_versions", partial(dedupe_by_key, keys=["id"]), partition_by)
+
+
+@pytest.mark.parametrize("size", [8, 800_000])
+def test_a_merge_stores_one_row_per_key_and_rewrites_only_touched_partitions(spark, warehouse, size):
+    def files():
+        return set(map(local, spark.table(warehouse.qualified_name("gold_versions")).inputFiles()))
+
+    table = versions(warehouse)
+    table.initialize(spark.range(size).withColumn("version", F.lit(0)))
+    before = files()
+    table.merge(small_table(spark, [(1, 1), (size + 1, 1)], "id bigint, version int"), 0)
+
+    assert {file.parent.name for file in before ^ files()} == {"part=1"}
+    assert operators_of(spark.table(warehouse.qualified_name("gold_versions"))) == ["Scan", "ColumnarToRow"]
+    stored = spark.read.parquet(*map(str, files()))
+    assert stored.count() == size + 1 and rows_of(stored.where("version = 1")) == [(1, 1), (size + 1, 1)]
+
+
+def test_a_merged_table_may_start_empty_and_keeps_its_partitioning_in_a_new_session(spark, warehouse, tmp_path):
+    root = str(tmp_path / "a folder")
+    table = versions(Warehouse(spark, root, warehouse.schemas))
+    for batch_id, size in enumerate([0, 8]):
+        table.merge(spark.range(size).withColumn("version", F.lit(0)), batch_id)
+        assert table.read().count() == size
+
+    reopened = versions(Warehouse(spark.newSession(), root, Warehouse.scratch(spark).schemas), partition_by="id % 3")
+    reopened.merge(spark.range(7, 8).withColumn("version", F.lit(1)), 2)
+    assert rows_of(reopened.read()) == [(key, key // 7) for key in range(8)]
+
+
+def test_a_run_frees_its_own_old_editions_and_only_lists_those_of_earlier_runs(spark, warehouse, monkeypatch):
+    with monkeypatch.context() as another_process:
+        another_process.setattr(editions, "_MADE_IN_THIS_RUN", defaultdict(list))
+        earlier = warehouse.replace("gold_numbers", spark.range(1)).inputFiles()
+    log = AppendTable(warehouse, "silver_log")
+    results = []
+    for size in range(1, 6):
+        results.append(warehouse.replace("gold_numbers", spark.range(size)))
+        log.append(spark.range(1), size)
+
+    kept = {local(file).parent for file in [*earlier, *results[-2].inputFiles()]}
+    assert {local(path) for path in warehouse.superseded()} == kept
+    assert (results[-2].count(), results[-1].count(), log.read().count()) == (4, 5, 5)
+
+    with pytest.raises(SPARK_FAILURE):
+        warehouse.replace("gold_numbers", spark.range(1).where("assert_true(id > 0) IS NULL"))
+    freed = warehouse.reclaim()
+    assert freed["gold_numbers"] > 0 == freed["silver_log"]
+    assert {local(path) for path in warehouse.superseded()} == {local(earlier[0]).parent}
+    assert (warehouse.read("gold_numbers").count(), warehouse.all_stored_rows("gold_numbers").count()) == (5, 6)

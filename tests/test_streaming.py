@@ -10,17 +10,17 @@ from quarterlake.ingest.landing import LandingArea
 from quarterlake.operators.rows import small_table
 from quarterlake.plans.silver import LABEL_LOOKUPS
 from quarterlake.plans.snapshot import Snapshot
+from quarterlake.revisions import feeds
 from quarterlake.revisions import jobs as revisions
 from quarterlake.revisions.duckdb_sql import FACT_MERGE_SQL
 from quarterlake.sources.editions import Editions
 from quarterlake.sources.inputs import SCHEMAS
-from quarterlake.sources.merge_table import MergeTable
 from quarterlake.sources.warehouse import Warehouse
 from quarterlake.streaming import changes, jobs
 from quarterlake.streaming.dimension import SeriesDimension
 from quarterlake.streaming.files import LandedDataFiles
 from tests.deliveries import at
-from tests.support import assert_matches_sql, plan_of, rows_of, sql_of
+from tests.support import assert_matches_sql, operators_of, plan_of, rows_of, sql_of
 
 CONSUMERS = {
     "stream_change_log": lambda warehouse, _: changes.ChangeLog(warehouse),
@@ -63,20 +63,16 @@ def test_a_crash_after_a_batchs_first_write_loses_and_repeats_nothing(spark, awk
     assert_matches_sql(restarted.result(), sql_of(getattr(jobs, name)), awkward_dir)
 
 
-@pytest.mark.parametrize("job", [jobs.stream_best_year, jobs.stream_revision_alerts])
-def test_a_bucketed_snapshot_is_joined_as_it_is_stored(spark, awkward_dir, warehouse, monkeypatch, job):
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    merge, plans = MergeTable.merge, []
-
-    def note_plan_and_merge(self, rows, batch_id):
-        plans.append(plan_of(rows))
-        merge(self, rows, batch_id)
-
-    monkeypatch.setattr(MergeTable, "merge", note_plan_and_merge)
-    result = job(session, awkward_dir, warehouse=Warehouse(session, warehouse.root, warehouse.schemas, buckets=8))
-    assert_matches_sql(result, sql_of(job), awkward_dir)
-    assert "Bucketed: true" in plans[-1]
+@pytest.mark.parametrize("name", ["stream_best_year", "stream_revision_alerts"])
+def test_the_snapshot_is_never_shuffled_whatever_the_session_is_sized_for(unbroadcast, awkward_dir, name):
+    snapshot = Snapshot(unbroadcast, awkward_dir)
+    consumer = CONSUMERS[name](Warehouse.scratch(unbroadcast), snapshot)
+    for partitions in (3, 8, 50):
+        unbroadcast.conf.set("spark.sql.shuffle.partitions", partitions)
+        looked_up = consumer.snapshot_for(feeds.valid_changes(snapshot["observation_changes"]))
+        operators = operators_of(looked_up)
+        assert "Bucketed: true" in plan_of(looked_up)
+        assert "Exchange" not in operators[: operators.index("Scan", 1)]
 
 
 @pytest.mark.parametrize("batches", [1, 10])
