@@ -19,6 +19,7 @@ from quarterlake.analytics import jobs as analytics
 from quarterlake.ingest import jobs as ingest
 from quarterlake.ingest import steps as ingest_steps
 from quarterlake.ingest.landing import LandingArea
+from quarterlake.ingest.remote import CAPTURED, LIVE
 from quarterlake.models import jobs as models
 from quarterlake.plans import jobs as plans
 from quarterlake.plans import steps as plan_steps
@@ -38,6 +39,7 @@ _OPTION_BY_ANNOTATION: dict[str, dict[str, Any]] = {
     "bool": {"action": "store_true"},
     "Sequence[str]": {"nargs": "+"},
     "Mapping[str, Rules]": {"type": json.loads, "metavar": "JSON"},
+    "Source | str": {"choices": [CAPTURED, LIVE]},
     "Politeness": {"type": lambda text: Politeness(**json.loads(text)), "metavar": "JSON"},
     "LandingArea": {"metavar": "ROOT", "help": "folder of the landing area (default: a scratch one)"},
     "Warehouse": {"metavar": "ROOT", "help": "folder of the stored tables (default: a scratch one)"},

@@ -1,28 +1,27 @@
 """Jobs that mirror the source and describe the landing area.
 
 Unless a job is given a landing area, it works on a fresh copy of the one archived in ``landed_files``.
+A ``source`` is ``captured`` in the delivered tables or ``live``; the ``contact`` is sent to a live one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarterlake import __version__
 from quarterlake.ingest import listing, population
 from quarterlake.ingest.landing import LandingArea
 from quarterlake.ingest.manifest import FILE_KEY, MANIFEST_FILE, flag_files, tracked_files
-from quarterlake.ingest.remote import HttpSource, source_of
+from quarterlake.ingest.remote import CAPTURED, POPULATION_SETTING, Source, live_source, source_of
 from quarterlake.ingest.sync import plan_sync, sync, sync_in_waves
 from quarterlake.operators.relational import union_all
 from quarterlake.operators.rows import small_table
 from quarterlake.sources.http import Politeness, Transport, urllib_transport
 from quarterlake.sources.inputs import Inputs
 
-CONTACT_SETTING = "spark.quarterlake.contact"
-
 
 def listing_file_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files that each folder's directory page offers, with their addresses and sorted positions."""
@@ -40,10 +39,12 @@ def manifest_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     return flag_files(tracked_files(landed), landed, "is_landed")
 
 
-def sync_dry_run(spark: SparkSession, data_dir: str, *, contact: str | None = None) -> DataFrame:
+def sync_dry_run(
+    spark: SparkSession, data_dir: str, *, source: Source | str = CAPTURED, contact: str | None = None
+) -> DataFrame:
     """What a sync would fetch, skip or remove, and why. No body is fetched and no file changes."""
     inputs = Inputs(spark, data_dir)
-    source = source_of(inputs, contact)
+    source = source_of(inputs, source, contact)
     plan = plan_sync(source.probe_versions(listing.listed_files(source.listings())), inputs["landed_files"])
     return plan.select(*FILE_KEY, "source_version", "tracked_version", "action", "reason")
 
@@ -56,12 +57,18 @@ def landing_inventory(spark: SparkSession, data_dir: str, *, landing: LandingAre
 
 
 def landing_sync(
-    spark: SparkSession, data_dir: str, *, landing: LandingArea | None = None, contact: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    source: Source | str = CAPTURED,
+    contact: str | None = None,
+    waves: int | None = None,
+    landing: LandingArea | None = None,
 ) -> DataFrame:
     """Fetch new, changed and lost files, retire withdrawn ones, and report what happened to each."""
     inputs = Inputs(spark, data_dir)
     landing = landing or LandingArea.restore(inputs["landed_files"])
-    return sync(source_of(inputs, contact), landing).drop("http_status")
+    return sync(source_of(inputs, source, contact), landing, waves).drop("http_status")
 
 
 def landing_sync_restart(spark: SparkSession, data_dir: str, *, landing: LandingArea | None = None) -> DataFrame:
@@ -92,24 +99,25 @@ def live_source_mirror(
     *,
     landing: LandingArea | None = None,
     contact: str | None = None,
+    waves: int | None = None,
     population_urls: Sequence[str] = (),
     politeness: Politeness = Politeness(),
     transport: Transport = urllib_transport,
 ) -> DataFrame:
-    """Mirror the folders' addresses, and any ``population_urls``, over live HTTP.
+    """Mirror the folders' addresses and the population service over live HTTP.
 
-    Reports like :func:`landing_sync`, plus the last ``http_status`` (0 for no answer). A host that
-    is blocked, rate-limited or out of reach costs only its own files, whose old copies stay.
-    Population pages have no folder and their validation status as the action. The contact defaults
-    to the setting ``spark.quarterlake.contact``.
+    Reports like :func:`landing_sync`, plus the last ``http_status`` (0 for no answer, -1 if not asked). A host
+    that is blocked, rate-limited or out of reach costs only its own files, whose old copies stay, and the last
+    good population stays too. Population pages have no folder and their validation status as the action; without
+    any address, one row says ``not_configured``. The defaults are the settings ``spark.quarterlake.contact`` and
+    ``spark.quarterlake.populationUrls``.
     """
     inputs = Inputs(spark, data_dir)
     landing = landing or LandingArea.restore(inputs["landed_files"])
-    contact = contact or spark.conf.get(CONTACT_SETTING, f"quarterlake/{__version__}")
-    source = HttpSource(inputs["listing_pages"], contact, politeness, transport)
-    report = sync(source, landing)
-    if not population_urls:
-        return report
-    pages = source.fetch_texts(small_table(spark, enumerate(population_urls, 1), "doc_id bigint, url string"))
-    judged = population.land_responses(pages, landing.population).join(pages, "doc_id")
-    return union_all([report, judged.selectExpr("url AS file_name", "status AS action", "http_status")])
+    source = replace(live_source(inputs, contact, population_urls), politeness=politeness, transport=transport)
+    synced = sync(source, landing, waves)
+    if source.population_urls:
+        pulled = source.pull_population(landing).selectExpr("url AS file_name", "status AS action", "http_status")
+    else:
+        pulled = small_table(spark, [(POPULATION_SETTING, "not_configured")], "file_name string, action string")
+    return union_all([synced, pulled])

@@ -11,8 +11,8 @@ All listing, reading and writing of landed files happens in tasks. Shards keep a
 small and let the listing itself run in parallel.
 
 A file that the source has withdrawn is entered in its folder's withdrawal list. From then on it is
-no part of the landing area for any reader. Its bytes are not erased, since a wrong directory page
-must not be able to destroy the only copy; :meth:`LandingArea.withdrawn` names what may be purged.
+no part of the landing area for this library's readers, until it is landed again. Its bytes are not erased,
+since a wrong directory page must not destroy the only copy; :meth:`LandingArea.withdrawn` names what may be purged.
 """
 
 from __future__ import annotations
@@ -21,34 +21,45 @@ import hashlib
 import json
 import re
 import zlib
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
-from urllib.parse import quote, unquote
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterlake.ingest.manifest import FILE_KEY, MANIFEST_FILE, manifest_text, tracked_files
 from quarterlake.operators.relational import union_all
-from quarterlake.operators.rows import Record, map_records
+from quarterlake.operators.rows import Record, map_records, spread_reads
 from quarterlake.session import materialize, scratch_folder
-from quarterlake.sources import storage, tsv
+from quarterlake.sources import storage
 
 DEFAULT_SHARDS = 64
 LAYOUT_FILE = "_layout.json"
 WITHDRAWAL_FILE = ".withdrawn.json"
 ARRIVAL_SCHEMA = "folder_id bigint, file_name string, size_bytes bigint"
 ARRIVALS_PER_JOURNAL_FILE = 10_000
-MAX_NAME_LENGTH = 255
+PIECE_SCHEMA = (
+    "folder_id bigint, file_name string, start bigint, header string, header_line_no bigint, line_ends int, body string"
+)
+PIECE_BYTES = 4 << 20
+MAX_NAME_BYTES = 255
+# Neither can result from escaping, which always puts two hexadecimal digits after the percent sign.
+EMPTY_NAME, DIGEST_MARK = "%", "%%"
 
 
-def is_storable(file_name: str) -> Column:
-    """Whether the names in a column, once encoded, are short enough for a file system."""
-    encoded_bytes = F.octet_length(F.regexp_replace(file_name, r"[\w.~-]", ""))
-    return F.octet_length(file_name) + 2 * encoded_bytes <= MAX_NAME_LENGTH
+def stored_name(file_name: str) -> str:
+    """The name under which a file is stored. Names come from the source, so none may lead out of its folder.
+
+    Only what a path cannot hold is escaped. A name that is too long for a file system is replaced by its digest.
+    """
+    escaped = re.sub(r"^\.|[%/:\\\x00-\x1f]", lambda found: f"%{ord(found[0]):02X}", file_name) or EMPTY_NAME
+    if len(escaped.encode()) <= MAX_NAME_BYTES:
+        return escaped
+    return DIGEST_MARK + hashlib.sha256(file_name.encode()).hexdigest()
 
 
 @dataclass(frozen=True)
@@ -64,17 +75,33 @@ class Layout:
         return f"{self.root}/folders/{shard}/{folder_id}"
 
     def path(self, folder_id: int, file_name: str) -> str:
-        """The path of a file. Names come from the source, so they are encoded to stay inside the folder."""
-        encoded = re.sub(r"^\.", "%2E", quote(file_name, safe="")) or "%"
-        return f"{self.folder(folder_id)}/{encoded}"
+        """The path of a file."""
+        return f"{self.folder(folder_id)}/{stored_name(file_name)}"
 
     def save(self, folder_id: int, file_name: str, chunks: Iterable[bytes]) -> int:
-        """Land one file, all or nothing, and return its size."""
-        return storage.write_atomically(self.path(folder_id, file_name), chunks, f"{self.root}/staging")
+        """Land one file, all or nothing, and return its size. A digest's real name goes into a hidden file first."""
+        stored, staging = stored_name(file_name), f"{self.root}/staging"
+        if stored.startswith(DIGEST_MARK):
+            storage.write_atomically(f"{self.folder(folder_id)}/.{stored}", [file_name.encode()], staging)
+        return storage.write_atomically(self.path(folder_id, file_name), chunks, staging)
+
+    def real_name(self, folder_id: int, stored: str) -> str:
+        """The inverse of :func:`stored_name`."""
+        if stored.startswith(DIGEST_MARK):
+            return storage.read_text(f"{self.folder(folder_id)}/.{stored}")
+        return "" if stored == EMPTY_NAME else unquote(stored)
 
     def with_header(self, file: Record) -> Record:
-        """A file's record with its first line as ``header``."""
-        return {**file, "header": storage.first_line(self.path(file["folder_id"], file["file_name"]))}
+        """A file's record with its present size and its first line as ``header``."""
+        with storage.open_text(self.path(file["folder_id"], file["file_name"])) as text:
+            return {**file, "size_bytes": text.size, "header": text.header}
+
+    def with_piece(self, piece: Record) -> Record:
+        """A piece's record with its file's ``header`` and its own lines as ``body``."""
+        with storage.open_text(self.path(piece["folder_id"], piece["file_name"])) as text:
+            body = text.piece(piece["start"], piece["stop"])
+        line_ends = body.count("\n") + body.count("\r") - body.count("\r\n")
+        return dict(piece, header=text.header, header_line_no=text.header_line_no, line_ends=line_ends, body=body)
 
     def withdrawn_names(self, folder_id: int) -> set[str]:
         """The names on a folder's withdrawal list."""
@@ -103,7 +130,7 @@ class Layout:
             withdrawn = self.withdrawn_names(folder_id) if WITHDRAWAL_FILE in sizes else set()
             for stored, size in sizes.items():
                 if not stored.startswith("."):
-                    name = "" if stored == "%" else unquote(stored)
+                    name = self.real_name(folder_id, stored)
                     yield {"folder_id": folder_id, "file_name": name, "size_bytes": size, "gone": name in withdrawn}
 
 
@@ -133,15 +160,24 @@ class LandingArea:
     def restore(cls, archive: DataFrame) -> LandingArea:
         """A scratch landing area that holds the files of a table of ``folder_id, file_name, body``."""
         landing = cls.scratch(archive.sparkSession)
-        landing.land(archive)
+        landing.journal(landing.write(archive))
         return landing
 
     def land(self, files: DataFrame) -> None:
-        """Write or overwrite ``folder_id, file_name, body`` as files and journal their arrival.
+        """Write or overwrite ``folder_id, file_name, body`` as files and announce them. Only a sync tracks a file."""
+        self.announce(materialize(self.write(files)))
 
-        No bookkeeping changes: only a sync tracks a file or brings a withdrawn one back.
-        """
-        self.journal(self.write(files))
+    def announce(self, arrivals: DataFrame) -> None:
+        """Make written files visible to every reader and stream, also those that had been withdrawn."""
+        layout = self.layout
+
+        def reinstate(records: Iterator[Record]) -> Iterator[Record]:
+            for folder_id, saved in groupby(records, itemgetter("folder_id")):
+                layout.update_withdrawals(folder_id, saved)
+                yield {"folder_id": folder_id}
+
+        self._for_each_folder(arrivals.select(*FILE_KEY, F.lit("saved").alias("action")), reinstate)
+        self.journal(arrivals)
 
     def write(self, files: DataFrame) -> DataFrame:
         """The arrivals that result from writing ``files``. The files are written when this is computed."""
@@ -152,23 +188,28 @@ class LandingArea:
                 body = file.pop("body")
                 yield {**file, "size_bytes": layout.save(file["folder_id"], file["file_name"], [body])}
 
-        return map_records(files.select(*FILE_KEY, F.col("body").cast("binary")), save, ARRIVAL_SCHEMA)
+        bodies = files.select(*FILE_KEY, F.col("body").cast("binary")).hint("rebalance", *FILE_KEY)
+        return map_records(bodies, save, ARRIVAL_SCHEMA)
 
     def journal(self, arrivals: DataFrame) -> None:
         """Announce landed files to the streams that follow this area."""
         writer = arrivals.select(*FILE_KEY, "size_bytes").write.option("maxRecordsPerFile", ARRIVALS_PER_JOURNAL_FILE)
         writer.mode("append").parquet(self.arrivals)
 
-    def files(self) -> DataFrame:
-        """What is landed right now: ``folder_id, file_name, size_bytes``, and the ``body`` of manifests only."""
+    def files(self, file_names: Collection[str] | None = None) -> DataFrame:
+        """What is landed right now, or just the files with these names, from one walk over the area.
+
+        Gives ``folder_id, file_name, size_bytes``, and the ``body`` of manifests only.
+        """
         layout = self.layout
 
         def describe(files: Iterator[Record]) -> Iterator[Record]:
             for file in files:
+                if file["gone"] or (file_names is not None and file["file_name"] not in file_names):
+                    continue
                 if file["file_name"] == MANIFEST_FILE:
                     file["body"] = storage.read_text(layout.path(file["folder_id"], MANIFEST_FILE))
-                if not file["gone"]:
-                    yield file
+                yield file
 
         return materialize(self._walk(describe, f"{ARRIVAL_SCHEMA}, body string"))
 
@@ -183,7 +224,7 @@ class LandingArea:
                     checksum.update(chunk)
                 yield {**file, "sha256": checksum.hexdigest()}
 
-        spread = files.select(*FILE_KEY, "size_bytes").repartition(self.spark.sparkContext.defaultParallelism)
+        spread = spread_reads(files.select(*FILE_KEY, "size_bytes"), FILE_KEY)
         return materialize(map_records(spread, digest, f"{ARRIVAL_SCHEMA}, sha256 string"))
 
     def manifest(self) -> DataFrame:
@@ -199,47 +240,26 @@ class LandingArea:
 
         return self._walk(locate, f"{ARRIVAL_SCHEMA}, path string")
 
-    def headers(self, file_names: Sequence[str]) -> DataFrame:
-        """The ``header`` line, or null, of every stored file with one of the names, and whether it is ``gone``."""
-        layout = self.layout
-        return self._walk(
-            lambda files: (layout.with_header(file) for file in files if file["file_name"] in file_names),
-            "folder_id bigint, file_name string, header string, gone boolean",
-        )
-
     def with_headers(self, files: DataFrame) -> DataFrame:
-        """The ``header`` line, or null, of each of the given files."""
-        read = partial(map, self.layout.with_header)
-        return map_records(files, read, "folder_id bigint, file_name string, header string")
+        """The present size and the ``header`` line, or null, of each of the given files."""
+        spread = files.select(*FILE_KEY).repartition(self.spark.sparkContext.defaultParallelism, *FILE_KEY)
+        return map_records(spread, partial(map, self.layout.with_header), f"{ARRIVAL_SCHEMA}, header string")
 
-    def lines(self, file_names: Sequence[str]) -> DataFrame:
-        """Each ``line`` after the ``header`` of every landed file with one of the names.
+    def pieces(self, files: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+        """The given files as rows of ``PIECE_SCHEMA``, in which a ``body`` is whole lines after the ``header``.
 
-        This is for small files, which it reads at a tenth of the cost per file of a Spark file scan.
+        A large file is cut into byte ranges that different tasks read. Tasks only fetch the text; Spark splits it.
         """
-        layout = self.layout
-
-        def read(files: Iterator[Record]) -> Iterator[Record]:
-            for file in files:
-                if file["file_name"] in file_names and not file["gone"]:
-                    lines = storage.read_lines(layout.path(file["folder_id"], file["file_name"]))
-                    header = next(lines, None)
-                    yield from ({**file, "header": header, "line": line} for line in lines)
-
-        return self._walk(read, "folder_id bigint, file_name string, header string, line string")
-
-    def scan_fields(self, file_name: str, columns: Sequence[str], folder_ids: Sequence[int] | None = None) -> DataFrame:
-        """``folder_id`` and the fields, by position, of every line after the header of the named files.
-
-        Reads all folders, or the given ones, whatever their headers say. Large files are split over tasks.
-        """
-        reader = tsv.reader(self.spark, columns)
-        if folder_ids is None:
-            rows = reader.options(recursiveFileLookup=True, pathGlobFilter=file_name).load(f"{self.root}/folders")
-        else:
-            rows = reader.load([self.layout.path(folder, file_name) for folder in folder_ids])
-        folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
-        return rows.select(folder.try_cast("bigint").alias("folder_id"), *columns)
+        size, start = F.col("size_bytes"), F.col("start")
+        starts = F.sequence(F.lit(0), F.greatest(size - 1, F.lit(0)), F.lit(piece_bytes))
+        ranges = files.select(*FILE_KEY, size, F.explode(starts).alias("start")).withColumns(
+            {
+                "stop": F.when(start + piece_bytes < size, start + piece_bytes),
+                "size_bytes": F.least(size - start, F.lit(piece_bytes)),
+            }
+        )
+        spread = spread_reads(ranges, [*FILE_KEY, "start"])
+        return map_records(spread, partial(map, self.layout.with_piece), PIECE_SCHEMA)
 
     def commit(self, manifest: DataFrame, outcomes: DataFrame) -> None:
         """Save the ``manifest`` and withdrawal list of every folder that has ``outcomes``, an ``action`` per file.
@@ -258,8 +278,13 @@ class LandingArea:
 
         entries = manifest.join(outcomes.select("folder_id").distinct(), "folder_id", "left_semi")
         rows = union_all([outcomes.select(*FILE_KEY, "action"), entries]).withColumn("is_entry", F.isnull("action"))
-        ordered = rows.repartition("folder_id").sortWithinPartitions("folder_id", "is_entry", "file_name")
-        map_records(ordered, save, "folder_id bigint").write.format("noop").mode("append").save()
+        self._for_each_folder(rows, save, "is_entry", "file_name")
+
+    @staticmethod
+    def _for_each_folder(rows: DataFrame, task: Callable[[Iterator[Record]], Iterable[Record]], *order: str) -> None:
+        """Run ``task`` now on rows that come folder by folder, so that each folder has a single writer."""
+        ordered = rows.repartition("folder_id").sortWithinPartitions("folder_id", *order)
+        map_records(ordered, task, "folder_id bigint").write.format("noop").mode("append").save()
 
     def _walk(self, inspect: Callable[[Iterator[Record]], Iterable[Record]], schema: str) -> DataFrame:
         """What ``inspect`` makes of the files, listed in tasks whenever the result is computed."""

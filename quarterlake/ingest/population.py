@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from quarterlake.functions.strict_json import array_member, disarm_quoted_objects, is_json, keep_numbers_as_written
 from quarterlake.operators.rows import Record, map_records
-from quarterlake.session import materialize
 from quarterlake.sources import storage
-from quarterlake.sources.documents import scan_document_texts
+from quarterlake.sources.documents import read_listed_texts, scan_document_texts
 from quarterlake.sources.editions import Editions
 from quarterlake.sources.http import OK
 from quarterlake.sources.inputs import text_schema
@@ -21,6 +20,11 @@ RECORDS_MEMBER = "data"
 RECORD_MEMBERS = ("Nation ID", "Nation", "Year", "Population")
 OTHER_MEMBERS = "_other_members"
 
+# A pull is one folder for every 1024 ids, next to a table of what became of each response.
+SHARD_BITS = 10
+REPORT_FOLDER = "report"
+REPORT_SCHEMA = "doc_id bigint, status string, record_count int, size_bytes bigint"
+
 
 def count_json_records(docs: DataFrame, body_col: str = "body", field: str = RECORDS_MEMBER) -> DataFrame:
     """Add ``record_count``, the length of the array ``field``; null marks a body that is unusable."""
@@ -40,29 +44,51 @@ def validate_responses(responses: DataFrame) -> DataFrame:
     return counted.withColumn("status", status)
 
 
-def land_responses(responses: DataFrame, folder: str) -> DataFrame:
+def land_responses(responses: DataFrame, folder: str, enough: Callable[[Column], Column] | None = None) -> DataFrame:
     """Land the valid bodies unchanged and return ``doc_id, status, record_count`` for all responses.
 
-    The pull goes to a folder of its own and replaces the previous one only when it is complete.
+    The pull goes to a folder of its own and replaces the previous one only when it is complete. ``enough``, such as
+    ``F.some`` or ``F.every``, says how many pages must be good for that. Otherwise the previous pull stays and the
+    good pages are reported as ``held_back``.
     """
-    pulls = Editions(storage.qualified(responses.sparkSession, folder))
+    spark = responses.sparkSession
+    pulls = Editions(storage.qualified(spark, folder))
     edition = pulls.new_name()
-    target = pulls.path(edition)
-    storage.make_folder(target)
 
     def land(records: Iterator[Record]) -> Iterator[Record]:
         for response in records:
             body = response.pop("body")
             if response["status"] == "landed":
-                storage.write_atomically(f"{target}/{response['doc_id']}.json", [body])
+                response["size_bytes"] = storage.write_atomically(response["path"], [body])
             yield response
 
-    judged = validate_responses(responses).select("doc_id", "status", "record_count", F.col("body").cast("binary"))
-    report = materialize(map_records(judged, land, "doc_id bigint, status string, record_count int"))
+    judged = validate_responses(responses.hint("rebalance", "doc_id")).select(
+        "doc_id", "status", "record_count", _response_path(pulls.path(edition)), F.col("body").cast("binary")
+    )
+    map_records(judged, land, REPORT_SCHEMA).write.parquet(f"{pulls.path(edition)}/{REPORT_FOLDER}")
+    report = _report(spark, pulls.path(edition)).drop("size_bytes")
+    if enough and pulls.current() and not report.agg(enough(F.col("status") == "landed")).first()[0]:
+        return report.replace("landed", "held_back", "status")
     pulls.publish(edition=edition)
     return report
 
 
+def landed_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """``file_name, body`` of the responses in the pull last landed in ``folder``, found through its report."""
+    pull = Editions(storage.qualified(spark, folder)).current_path()
+    landed = _report(spark, pull).where(F.col("status") == "landed")
+    return read_listed_texts(landed.select(_response_path(pull), "size_bytes"))
+
+
+def _report(spark: SparkSession, pull: str) -> DataFrame:
+    return spark.read.schema(REPORT_SCHEMA).parquet(f"{pull}/{REPORT_FOLDER}")
+
+
+def _response_path(pull: str) -> Column:
+    shard = F.shiftright("doc_id", SHARD_BITS)
+    return F.format_string("%s/%d/%d.json", F.lit(pull), shard, "doc_id").alias("path")
+
+
 def _declared_members(element: Column) -> Column:
     return F.from_json(element, text_schema(RECORD_MEMBERS))
 
@@ -92,6 +118,6 @@ def raw_population(spark: SparkSession, path: str) -> DataFrame:
     """
     pulls = Editions(storage.qualified(spark, path))
     is_landed = not storage.describe(pulls.root).is_file and pulls.current()
-    files = scan_document_texts(spark, pulls.current_path() if is_landed else pulls.root)
+    files = landed_responses(spark, path) if is_landed else scan_document_texts(spark, pulls.root)
     docs = files.withColumn("doc_id", F.substring_index("file_name", ".", 1).try_cast("bigint"))
     return explode_records(docs, _all_members).select("doc_id", "record_no", "record.*")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import Protocol
@@ -10,13 +10,19 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarterlake import __version__
 from quarterlake.ingest.landing import LandingArea
 from quarterlake.ingest.manifest import FILE_KEY
-from quarterlake.operators.rows import Record, map_records
+from quarterlake.ingest.population import land_responses
+from quarterlake.operators.rows import Record, map_records, small_table
 from quarterlake.session import materialize
-from quarterlake.sources.http import OK, Client, Politeness, Transport, urllib_transport
+from quarterlake.sources.http import OK, UNAVAILABLE, Client, Politeness, Response, Transport, urllib_transport
 from quarterlake.sources.inputs import Inputs
 
+CAPTURED, LIVE = "captured", "live"
+CONTACT_SETTING = "spark.quarterlake.contact"
+POPULATION_SETTING = "spark.quarterlake.populationUrls"
+
 
 class Source(Protocol):
     """What a sync needs from a publisher. ``files`` have ``folder_id, file_name, file_url``."""
@@ -30,13 +36,20 @@ class Source(Protocol):
     def fetch_files(self, files: DataFrame, landing: LandingArea) -> DataFrame:
         """Land ``files`` now and return ``http_status``, ``version`` and ``size_bytes`` (null unless saved)."""
 
+    def pull_population(self, landing: LandingArea) -> DataFrame:
+        """Land the population service's pages now and return each one's ``doc_id, status, record_count``."""
+
 
 @dataclass(frozen=True)
 class CapturedSource:
-    """A source whose answers were captured in tables, for instance by a crawler."""
+    """A source whose answers were captured in tables, for instance by a crawler.
+
+    A capture has error pages as a matter of course, so its population replaces the landed one if any page is good.
+    """
 
     pages: DataFrame
     responses: DataFrame
+    population: DataFrame
 
     def listings(self) -> DataFrame:
         return self.pages
@@ -51,6 +64,9 @@ class CapturedSource:
         answers = self.responses.select(*FILE_KEY, "http_status", F.col("last_modified").alias("version"))
         return materialize(wanted.join(answers, FILE_KEY, "left").join(saved, FILE_KEY, "left"))
 
+    def pull_population(self, landing: LandingArea) -> DataFrame:
+        return land_responses(self.population, landing.population, enough=F.some)
+
 
 @dataclass(frozen=True)
 class HttpSource:
@@ -59,11 +75,13 @@ class HttpSource:
     Statistics offices block anonymous robots, so every request carries ``contact``, such as an
     e-mail address, as its User-Agent. A request that fails for good is reported with its status,
     or with status 0 if there was no answer, and never fails the job. Results are stored before
-    they are used, so that no later step sends a request again.
+    they are used, so that no later step sends a request again. The pages at ``population_urls`` replace
+    the landed population only if all of them are good.
     """
 
     folders: DataFrame
     contact: str
+    population_urls: Sequence[str] = ()
     politeness: Politeness = Politeness()
     transport: Transport = urllib_transport
 
@@ -78,14 +96,14 @@ class HttpSource:
             body = None if content is None else content.decode(errors="replace")
             return {"http_status": response.status, "body": body}
 
-        return self._for_each(addresses, fetch, "http_status int, body string")
+        return self._for_each(addresses, "url", fetch, "http_status int, body string")
 
     def probe_versions(self, files: DataFrame) -> DataFrame:
         def probe(client: Client, file: Record) -> Record:
             response, _ = client.request("HEAD", file["file_url"])
             return {"source_version": response.headers.get("last-modified")}
 
-        return self._for_each(files.select(*FILE_KEY, "file_url"), probe, "source_version string")
+        return self._for_each(files.select(*FILE_KEY, "file_url"), "file_url", probe, "source_version string")
 
     def fetch_files(self, files: DataFrame, landing: LandingArea) -> DataFrame:
         layout = landing.layout
@@ -97,21 +115,48 @@ class HttpSource:
             return {"http_status": response.status, "version": version, "size_bytes": size}
 
         added = "http_status int, version string, size_bytes bigint"
-        return self._for_each(files.select(*FILE_KEY, "file_url"), download, added).drop("file_url")
+        return self._for_each(files.select(*FILE_KEY, "file_url"), "file_url", download, added).drop("file_url")
 
-    def _for_each(self, rows: DataFrame, ask: Callable[[Client, Record], Record], added: str) -> DataFrame:
+    def pull_population(self, landing: LandingArea) -> DataFrame:
+        addresses = small_table(landing.spark, enumerate(self.population_urls, 1), "doc_id bigint, url string")
+        pages = self.fetch_texts(addresses)
+        return land_responses(pages, landing.population, enough=F.every).join(pages.drop("body"), "doc_id")
+
+    def _for_each(self, rows: DataFrame, url: str, ask: Callable[[Client, Record], Record], added: str) -> DataFrame:
         connect = partial(Client, {"User-Agent": self.contact}, self.politeness, self.transport)
 
         def task(records: Iterator[Record]) -> Iterator[Record]:
             client = connect()
             return ({**record, **ask(client, record)} for record in records)
 
-        spread = rows.repartition(self.politeness.connections, *rows.columns)
+        # Each host gets its own few tasks, so that many hosts use the whole cluster and none is pressed harder.
+        tasks = max(self.politeness.connections, rows.sparkSession.sparkContext.defaultParallelism)
+        first_task = F.pmod(F.hash(F.regexp_extract(url, "://([^/]*)", 1)), tasks)
+        spread = rows.repartitionById(tasks, (first_task + F.pmod(F.hash(url), self.politeness.connections)) % tasks)
         return materialize(map_records(spread, task, f"{rows.schema.toNullable().toDDL()}, {added}"))
 
 
-def source_of(inputs: Inputs, contact: str | None = None) -> Source:
-    """The source as captured in the delivered tables or, given a ``contact`` to send, the same folders live."""
-    if contact:
-        return HttpSource(inputs["listing_pages"], contact)
-    return CapturedSource(inputs["listing_pages"], inputs["remote_files"])
+def outage_source(folders: DataFrame, population_urls: Sequence[str]) -> HttpSource:
+    """A stand-in for drills, which answers every request with status 503 and sends none."""
+    impatient = Politeness(pause_seconds=0, attempts=1, backoff_seconds=0, cool_down_seconds=0)
+    return HttpSource(folders, "outage drill", population_urls, impatient, lambda *_: Response(UNAVAILABLE))
+
+
+def source_of(
+    inputs: Inputs, source: Source | str = CAPTURED, contact: str | None = None, population_urls: Sequence[str] = ()
+) -> Source:
+    """``source`` itself, or by name the one ``captured`` in the delivered tables or the same folders ``live``."""
+    if source == CAPTURED:
+        return CapturedSource(inputs["listing_pages"], inputs["remote_files"], inputs["population_docs"])
+    if source == LIVE:
+        return live_source(inputs, contact, population_urls)
+    if isinstance(source, str):
+        raise ValueError(f"The source must be {CAPTURED!r} or {LIVE!r}, not {source!r}.")
+    return source
+
+
+def live_source(inputs: Inputs, contact: str | None = None, population_urls: Sequence[str] = ()) -> HttpSource:
+    """The delivered folders' addresses over HTTP. The other two arguments default to the session's settings."""
+    settings = inputs.spark.conf
+    contact = contact or settings.get(CONTACT_SETTING, f"quarterlake/{__version__}")
+    return HttpSource(inputs["listing_pages"], contact, population_urls or settings.get(POPULATION_SETTING, "").split())

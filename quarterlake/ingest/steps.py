@@ -9,7 +9,7 @@ from quarterlake.ingest import listing, manifest, population, sync
 from quarterlake.ingest.jobs import listing_file_names, sync_dry_run
 from quarterlake.ingest.landing import LandingArea
 from quarterlake.ingest.manifest import FILE_KEY, MANIFEST_FILE
-from quarterlake.ingest.remote import source_of
+from quarterlake.ingest.remote import CAPTURED, Source, source_of
 from quarterlake.sources.http import OK
 from quarterlake.sources.inputs import Inputs
 
@@ -39,9 +39,11 @@ def sorted_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return listing_file_names(spark, data_dir).select(*FILE_KEY).orderBy("file_name", "folder_id")
 
 
-def probe_versions(spark: SparkSession, data_dir: str, *, contact: str | None = None) -> DataFrame:
+def probe_versions(
+    spark: SparkSession, data_dir: str, *, source: Source | str = CAPTURED, contact: str | None = None
+) -> DataFrame:
     """The version that the source states for each offered file, found without reading a body."""
-    source = source_of(Inputs(spark, data_dir), contact)
+    source = source_of(Inputs(spark, data_dir), source, contact)
     return source.probe_versions(listing.listed_files(source.listings()))
 
 
@@ -70,11 +72,18 @@ def detect_removed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fetch_files(
-    spark: SparkSession, data_dir: str, *, landing: LandingArea | None = None, contact: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    source: Source | str = CAPTURED,
+    contact: str | None = None,
+    landing: LandingArea | None = None,
 ) -> DataFrame:
     """Fetch every offered file whatever its version, as on a first run, and give each one's status and size."""
-    source = source_of(Inputs(spark, data_dir), contact)
-    return source.fetch_files(listing.listed_files(source.listings()), landing or LandingArea.scratch(spark))
+    source, landing = source_of(Inputs(spark, data_dir), source, contact), landing or LandingArea.scratch(spark)
+    fetched = source.fetch_files(listing.listed_files(source.listings()), landing)
+    landing.announce(fetched.where(F.isnotnull("size_bytes")))
+    return fetched
 
 
 def update_manifest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,14 +7,17 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarterlake.ingest.landing import LandingArea, is_storable
+from quarterlake.ingest.landing import LandingArea
 from quarterlake.ingest.listing import FILE_PREFIX, listed_files
 from quarterlake.ingest.manifest import FILE_KEY, flag_files, tracked_files, update_manifest
 from quarterlake.ingest.remote import Source
 from quarterlake.operators.relational import quantile_cuts, union_all
 from quarterlake.session import materialize
+from quarterlake.sources.http import NOT_ATTEMPTED
 
-OUTCOME_WITHOUT_DOWNLOAD = {"skip": "skipped", "remove": "removed", "fetch": "failed"}
+OUTCOME_WITHOUT_DOWNLOAD = {"skip": "skipped", "remove": "removed"}
+DOWNLOADS_PER_WAVE = 100_000
+MAX_WAVES = 50
 
 
 def detect_changed(listing: DataFrame, manifest: DataFrame, landed: DataFrame) -> DataFrame:
@@ -57,29 +60,30 @@ def plan_sync(listing: DataFrame, landed: DataFrame) -> DataFrame:
     return union_all([detect_changed(listing, manifest, landed), removals])
 
 
-def sync_in_waves(source: Source, landing: LandingArea, waves: int) -> Iterator[DataFrame]:
+def sync_in_waves(source: Source, landing: LandingArea, waves: int | None = None) -> Iterator[DataFrame]:
     """Sync in ``waves`` shares of the files, yielding the report so far after each is committed.
 
     Within a wave, bodies are landed before the manifests name their versions. Wherever a run
     stops, the next one therefore repeats at most one wave's downloads and ends in the same state.
+    By default there is a wave for every ``DOWNLOADS_PER_WAVE`` downloads; past ``MAX_WAVES`` the waves grow instead.
     """
     pages = source.listings()
     landed = landing.files()
     plan = materialize(plan_sync(source.probe_versions(listed_files(pages)), landed))
-    plan = plan.withColumn("wave", _wave_number(plan, waves))
     action = F.col("action")
+    waves = waves or min(1 + plan.where(action == "fetch").count() // DOWNLOADS_PER_WAVE, MAX_WAVES)
+    plan = plan.withColumn("wave", _wave_number(plan, waves))
     refused = pages.join(plan.select("folder_id").distinct(), "folder_id", "left_anti")
-    refused = refused.select("folder_id", F.lit("refused").alias("action"), "http_status")
+    refused = refused.select("folder_id", _unless_not_attempted("refused").alias("action"), "http_status")
 
     outcomes: list[DataFrame] = []
     for wave in range(waves):
         due = plan.where(F.col("wave") == wave)
-        is_download = (action == "fetch") & is_storable("file_name")
-        fetched = source.fetch_files(due.where(is_download), landing)
+        fetched = source.fetch_files(due.where(action == "fetch"), landing)
         landing.journal(fetched.where(F.isnotnull("size_bytes")))
         outcomes += [
-            fetched.withColumn("action", F.when(F.isnull("size_bytes"), "failed").otherwise("saved")),
-            due.where(~is_download).select(*FILE_KEY, "action").replace(OUTCOME_WITHOUT_DOWNLOAD, subset="action"),
+            fetched.withColumn("action", _download_outcome()),
+            due.where(action != "fetch").select(*FILE_KEY, "action").replace(OUTCOME_WITHOUT_DOWNLOAD, subset="action"),
         ]
         done = union_all(outcomes)
         saved, removed = done.where(action == "saved"), done.where(action == "removed")
@@ -89,16 +93,25 @@ def sync_in_waves(source: Source, landing: LandingArea, waves: int) -> Iterator[
         )
 
 
-def sync(source: Source, landing: LandingArea, waves: int = 1) -> DataFrame:
+def sync(source: Source, landing: LandingArea, waves: int | None = None) -> DataFrame:
     """Bring ``landing`` up to date and report ``folder_id, file_name, action, bytes_saved, http_status``.
 
     A file is ``skipped``, ``saved``, ``failed`` (its old copy stays) or ``removed``. A folder that
-    lists no file is left alone and reported once as ``refused``.
+    lists no file is left alone and reported once as ``refused``. A file or folder that was not asked
+    for, because its host has demanded a long pause, is ``not_attempted`` and is left to the next sync.
     """
     *_, report = sync_in_waves(source, landing, waves)
     return report
 
 
+def _unless_not_attempted(outcome: str) -> Column:
+    return F.when(F.col("http_status") == NOT_ATTEMPTED, "not_attempted").otherwise(outcome)
+
+
+def _download_outcome() -> Column:
+    return F.when(F.isnull("size_bytes"), _unless_not_attempted("failed")).otherwise("saved")
+
+
 def _wave_number(plan: DataFrame, waves: int) -> Column:
     """A number from 0 that gives each wave as many of the downloads as the others, from all over the source."""
     position, number = F.hash(*FILE_KEY), F.lit(0)

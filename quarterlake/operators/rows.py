@@ -3,18 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import islice
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 Record = dict[str, Any]
 
 RECORDS_PER_BATCH = 256
+BYTES_PER_BATCH = 16 << 20
+BYTES_PER_TASK = 128 << 20
+# Opening a file takes about as long as reading this many bytes of it.
+OPEN_COST_BYTES = 64 << 10
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
@@ -29,13 +33,26 @@ def map_records(rows: DataFrame, task: Callable[[Iterator[Record]], Iterable[Rec
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        results = iter(task(record for batch in batches for record in batch.to_pylist()))
-        while records := list(islice(results, RECORDS_PER_BATCH)):
-            yield pa.RecordBatch.from_pylist(records, arrow_schema)
+        results, size = [], 0
+        for result in task(record for batch in batches for record in batch.to_pylist()):
+            results.append(result)
+            size += sum(len(value) for value in result.values() if isinstance(value, str | bytes))
+            if len(results) == RECORDS_PER_BATCH or size >= BYTES_PER_BATCH:
+                yield pa.RecordBatch.from_pylist(results, arrow_schema)
+                results, size = [], 0
+        if results:
+            yield pa.RecordBatch.from_pylist(results, arrow_schema)
 
     return rows.mapInArrow(run, schema)
 
 
+def spread_reads(reads: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Deal rows that each stand for reading ``size_bytes`` over as many tasks as those bytes need, and all cores."""
+    (work,) = reads.agg(F.sum(F.col("size_bytes") + OPEN_COST_BYTES)).first()
+    cores = reads.sparkSession.sparkContext.defaultParallelism
+    return reads.repartition(max(cores, (work or 0) // BYTES_PER_TASK), *keys)
+
+
 def as_matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """An Arrow column of equally long number lists as a matrix with one row per list."""
     if isinstance(lists, pa.ChunkedArray):

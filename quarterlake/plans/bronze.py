@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -12,8 +12,6 @@ from quarterlake.ingest.landing import LandingArea
 from quarterlake.ingest.manifest import FILE_KEY
 from quarterlake.ingest.population import population_records
 from quarterlake.operators.expectations import not_null
-from quarterlake.operators.joins import join_lookup
-from quarterlake.operators.relational import top_per_group
 from quarterlake.session import materialize
 from quarterlake.sources import tsv
 from quarterlake.sources.inputs import OBSERVATION_COLUMNS, SERIES_COLUMNS, Inputs
@@ -55,10 +53,14 @@ WARNINGS = {
     POPULATION_TABLE: not_null("Year", "Population"),
 }
 
-MAX_LOOKUP_COLUMNS = 64
 OTHER_COLUMNS = "_other_columns"
 
 
+def names_of(files: Iterable[SourceFile]) -> list[str]:
+    """The names under which these files are published."""
+    return [file.name for file in files]
+
+
 def delivered(inputs: Inputs, table: str) -> DataFrame:
     """A raw table's rows taken from the delivered tables rather than from files."""
     if table == POPULATION_TABLE:
@@ -77,51 +79,45 @@ def delivered(inputs: Inputs, table: str) -> DataFrame:
     return codes.select("code", "code_text").toDF(*LOOKUP_FILES[list_name].columns)
 
 
-def read_declared(landing: LandingArea, files: Sequence[SourceFile]) -> tuple[dict[str, DataFrame], DataFrame]:
-    """The raw tables of all folders' data or series files, and the files rejected for their header.
+def read_rows(landing: LandingArea, landed: DataFrame, file: SourceFile) -> DataFrame:
+    """The raw table of the data or series files among ``landed``. A file with a wrong header gives no rows."""
+    pieces = landing.pieces(landed.where(F.col("file_name") == file.name))
+    accepted = pieces.where(tsv.has_header("header", file.columns)).select("folder_id", "body")
+    return tsv.split_fields(tsv.explode_lines(accepted), file.columns)
 
-    The header lines are read first, in a pass that touches only the start of each file. The rows
-    then come from an ordinary splittable scan, without those of rejected and withdrawn files.
-    """
+
+def rejected_files(landing: LandingArea, landed: DataFrame, files: Sequence[SourceFile]) -> DataFrame:
+    """``folder_id, file_name, header`` of those with a wrong header. Only the start of each file is read."""
     is_accepted = F.lit(False)
     for file in files:
         is_accepted |= (F.col("file_name") == file.name) & tsv.has_header("header", file.columns)
-    # Few files are unusable. Stored on their own they are seen to be few, which spares the rows a shuffle.
-    unusable = materialize(landing.headers([file.name for file in files]).where(F.col("gone") | ~is_accepted))
-
-    def read(file: SourceFile) -> DataFrame:
-        excluded = unusable.where(F.col("file_name") == file.name).select("folder_id")
-        return join_lookup(landing.scan_fields(file.name, file.columns), excluded, ["folder_id"], "left_anti")
+    headers = landing.with_headers(landed.where(F.col("file_name").isin(names_of(files))))
+    return headers.where(~is_accepted).select(*FILE_KEY, "header")
 
-    return {file.table: read(file) for file in files}, unusable.where(~F.col("gone")).drop("gone")
 
+def read_lookups(
+    landing: LandingArea, landed: DataFrame, files: Collection[SourceFile] = LOOKUP_FILES.values()
+) -> dict[str, DataFrame]:
+    """The raw tables of the lookups among ``landed``, each file read by its own header.
 
-def read_lookups(landing: LandingArea, files: Collection[SourceFile] = LOOKUP_FILES.values()) -> dict[str, DataFrame]:
-    """The raw tables of all folders' lookups, each file read by its own header."""
-    lines = materialize(landing.lines([file.name for file in files]))
-    fields = F.transform(F.split("line", tsv.SEPARATOR), lambda field: F.when(field != "", field))
-    split = lines.select(*FILE_KEY, tsv.header_names("header").alias("names"), fields.alias("fields"))
-
-    uses = split.select("file_name", F.explode("names").alias("name")).where("name != ''").groupBy("file_name", "name")
-    common = top_per_group(uses.count(), ["file_name"], [F.desc("count"), "name"], MAX_LOOKUP_COLUMNS).collect()
-
-    def read(file: SourceFile) -> DataFrame:
-        names = sorted(row.name for row in common if row.file_name == file.name)
-        return _by_header(split.where(F.col("file_name") == file.name), [*file.columns, *names])
-
-    return {file.table: read(file) for file in files}
+    Every table has the same shape whatever the files hold: the folder, the code, the text, and all further
+    columns as an array of ``name, value``.
+    """
+    pieces = materialize(landing.pieces(landed.where(F.col("file_name").isin(names_of(files)))))
+    return {file.table: read_by_header(pieces.where(F.col("file_name") == file.name), file.columns) for file in files}
 
 
-def _by_header(lines: DataFrame, names: Sequence[str]) -> DataFrame:
-    """One column per name. Fields under other or repeated names are kept too, as JSON in one more column."""
-    columns = [name for name in dict.fromkeys(names) if name not in ("folder_id", OTHER_COLUMNS)]
+def read_by_header(pieces: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each line's ``columns``, found by name in its file's header, where of equal names the first counts."""
+    lines = tsv.explode_lines(pieces.select("folder_id", tsv.header_names("header").alias("names"), "body"))
+    fields = F.transform(F.split("line", tsv.SEPARATOR), lambda text: F.when(text != "", text))
+    lines = lines.withColumn("fields", fields)
 
-    def field(name: Column | str) -> Column:
-        return F.get("fields", (F.array_position("names", name) - 1).cast("int"))
+    def field(name: str) -> Column:
+        return F.get("fields", (F.array_position("names", name) - 1).cast("int")).alias(name)
 
     def lacks_column(entry: Column, index: Column) -> Column:
-        return ~entry["name"].isin(columns) | (F.array_position("names", entry["name"]) <= index)
+        return ~entry["name"].isin(*columns) | (F.array_position("names", entry["name"]) <= index)
 
     entries = F.transform("names", lambda name, i: F.struct(name.alias("name"), F.get("fields", i).alias("value")))
-    others = F.nullif(F.to_json(F.filter(entries, lacks_column)), F.lit("[]"))
-    return lines.select("folder_id", *(field(name).alias(name) for name in columns), others.alias(OTHER_COLUMNS))
+    return lines.select("folder_id", *map(field, columns), F.filter(entries, lacks_column).alias(OTHER_COLUMNS))

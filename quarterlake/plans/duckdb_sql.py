@@ -190,6 +190,47 @@ REFRESH_ALL_LAYERS_SQL = f"WITH {CLEANED}, {_table_sizes('raw_observations')}"
 REFRESH_LANDED_LAYERS_SQL = f"""WITH {CLEANED}, {_folder_tables("landed_files")},
 {_table_sizes("folder_data", "folder_")}"""
 
+RECLAIM_REPLACED_TABLES_SQL = f"""
+SELECT table_name, before.row_count AS rows_before, after.row_count AS rows_after, after.row_count AS rows_in_storage
+FROM ({REFRESH_LANDED_LAYERS_SQL}) AS before
+JOIN (WITH {CLEANED}, {_folder_tables("synced_files")}, {_table_sizes("folder_data", "folder_")}) AS after
+USING (table_name)"""
+
+SOURCE_OUTAGE_RUN_SQL = f"""WITH {CLEANED}, {_folder_tables("synced_files")}
+SELECT folder_id, series_id, year, period, value, population FROM folder_facts LEFT JOIN national USING (year)"""
+
+SERVE_STORED_GOLD_SQL = f"""WITH {CLEANED}
+SELECT answer, series_id, series_label, year, period, value, summed_value, population,
+       mean_population, stddev_population
+FROM (SELECT 'population_stats' AS answer, * FROM {_POPULATION_STATS}
+      UNION ALL BY NAME SELECT 'series_best_year' AS answer, * FROM {_BEST_YEARS}
+      UNION ALL BY NAME SELECT 'series_with_population' AS answer, * FROM {_HEADLINE})"""
+
+_BY_POSITION = ", ".join(f"nullif(fields[{i}], '') AS {name}" for i, name in enumerate(DATA_HEADER, 1))
+_BY_NAME = ", ".join(f"nullif(fields[list_position(header, '{name}')], '') AS {name}" for name in DATA_HEADER)
+_DATA_FILES = "data_files AS (SELECT * FROM landed_files WHERE file_name = 'pr.data.1.AllData')"
+
+DRIFTED_FILE_RECOVERY_SQL = f"""WITH {_DATA_FILES},
+named AS (
+    SELECT folder_id, {_BY_NAME}, header <> {DATA_HEADER} AS is_recovered
+    FROM {lines_of("data_files")} WHERE line_no > 1 AND list_has_all(header, {DATA_HEADER}))
+SELECT * FROM {facts_of("named", "folder_id,")}"""
+
+BEST_YEAR_LINEAGE_SQL = rf"""WITH {_DATA_FILES},
+accepted AS (
+    SELECT folder_id, regexp_split_to_array(body, '\r\n|\r|\n') AS lines FROM data_files
+    WHERE folder_id IN (SELECT folder_id FROM {lines_of("data_files")} WHERE header = {DATA_HEADER})),
+numbered AS (
+    SELECT folder_id, line_no, {_BY_POSITION}, nullif(fields[4], '') AS raw_value
+    FROM (SELECT folder_id, generate_subscripts(lines, 1) AS line_no, string_split(unnest(lines), chr(9)) AS fields
+          FROM accepted))
+SELECT folder_id, line_no, series_id, year, period, raw_value, value,
+       row_number() OVER (PARTITION BY folder_id, series_id, year, period
+                          ORDER BY value DESC NULLS LAST, footnote_codes DESC NULLS LAST, line_no) = 1 AS is_kept,
+       summed_value
+FROM {typed("numbered")} JOIN {best_years_of(facts_of("numbered", "folder_id,"), "folder_id,")}
+USING (folder_id, series_id, year) WHERE {IS_QUARTER}"""
+
 REFRESH_AFTER_REPUBLISH_SQL = f"""WITH
 served AS (SELECT folder_id, file_name, body FROM remote_files WHERE http_status = 200),
 final AS (SELECT * FROM served UNION ALL SELECT * FROM landed_files ANTI JOIN served USING (folder_id, file_name))

@@ -1,12 +1,14 @@
 """Jobs that build the layers and serve the answers.
 
 Each stores its tables in the given warehouse, or in a fresh one, and returns rows read back from it.
-Rule violations, failed conversions and row counts go to the table ``audit_loads``.
+Rule violations, failed conversions and row counts go to the table ``audit_loads``. The jobs that
+serve an answer read the gold tables that the warehouse has, and build only those that it lacks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,33 +17,102 @@ from pyspark.sql import functions as F
 from quarterlake.functions.text import to_double
 from quarterlake.ingest.landing import LandingArea
 from quarterlake.ingest.population import OTHER_MEMBERS, land_responses, raw_population
-from quarterlake.ingest.remote import source_of
+from quarterlake.ingest.remote import CAPTURED, Source, outage_source, source_of
+from quarterlake.ingest.sync import sync
+from quarterlake.operators.joins import join_lookup
 from quarterlake.operators.relational import scoped, union_all
-from quarterlake.plans import bronze, gold, serving, silver
-from quarterlake.plans.refresh import Refresh, load_declared, refresh_folders, refresh_layers, row_counts, run_project
+from quarterlake.operators.rows import small_table
+from quarterlake.plans import bronze, gold, lineage, recovery, serving, silver
+from quarterlake.plans.refresh import (
+    FREED_TABLE,
+    Refresh,
+    load_declared,
+    refresh_folders,
+    refresh_layers,
+    row_counts,
+    run_project,
+)
 from quarterlake.plans.snapshot import Snapshot, write_snapshot
 from quarterlake.session import scratch_folder
 from quarterlake.sources.http import OK
 from quarterlake.sources.inputs import Inputs
 from quarterlake.sources.warehouse import Warehouse
 
+LINEAGE_TABLE = "audit_best_year_lineage"
+
 
 def source_to_answers(
     spark: SparkSession,
     data_dir: str,
     *,
+    source: Source | str = CAPTURED,
+    population_urls: Sequence[str] = (),
+    contact: str | None = None,
+    waves: int | None = None,
     landing: LandingArea | None = None,
     warehouse: Warehouse | None = None,
-    contact: str | None = None,
 ) -> DataFrame:
     """The whole project for every source folder, from sync to views; returns each series' best year."""
     inputs = Inputs(spark, data_dir)
     landing = landing or LandingArea.restore(inputs["landed_files"])
     warehouse = warehouse or Warehouse.scratch(spark)
-    views = run_project(source_of(inputs, contact), inputs["population_docs"], landing, warehouse)
+    views = run_project(source_of(inputs, source, contact, population_urls), landing, warehouse, waves)
     return views[serving.BEST_YEAR.view]
 
 
+def source_outage_run(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    source: Source | str = CAPTURED,
+    population_urls: Sequence[str] = (),
+    contact: str | None = None,
+    landing: LandingArea | None = None,
+    warehouse: Warehouse | None = None,
+) -> DataFrame:
+    """An outage drill: run the whole project, then again while every request fails, and return the rebuilt facts.
+
+    The second run reports its failures in ``audit_sync`` and ``audit_population_responses``, keeps the last good
+    files and population, and rebuilds all layers from them. Each fact comes with its year's population.
+    """
+    inputs = Inputs(spark, data_dir)
+    landing = landing or LandingArea.restore(inputs["landed_files"])
+    warehouse = warehouse or Warehouse.scratch(spark)
+    run_project(source_of(inputs, source, contact, population_urls), landing, warehouse)
+    run_project(outage_source(inputs["listing_pages"], population_urls or ["population service"]), landing, warehouse)
+    facts = join_lookup(warehouse.read(gold.FACT), warehouse.read(gold.POPULATION), ["year"])
+    return facts.select("folder_id", *silver.OBSERVATION_KEY, "value", "population")
+
+
+def reclaim_replaced_tables(
+    spark: SparkSession, data_dir: str, *, landing: LandingArea | None = None, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Refresh before and after a sync, free the replaced copies, and count each table's rows and those left in storage.
+
+    Only copies that this run has written are deleted; ``audit_freed_storage`` gives their bytes by table.
+    """
+    inputs = Inputs(spark, data_dir)
+    source, landing = source_of(inputs), landing or LandingArea.restore(inputs["landed_files"])
+    warehouse = warehouse or Warehouse.scratch(spark)
+    source.pull_population(landing)
+    before = dict(refresh_folders(landing, warehouse).select("table_name", "rows_out").collect())
+    sync(source, landing)
+    refresh_folders(landing, warehouse)
+    freed = warehouse.reclaim()
+    warehouse.replace(FREED_TABLE, small_table(spark, freed.items(), "table_name string, bytes_freed bigint"))
+
+    def counts(name: str, read: Callable[[str], DataFrame]) -> DataFrame:
+        rows = union_all(read(table).select(F.lit(table).alias("table_name")) for table in before)
+        return rows.groupBy("table_name").agg(F.count("*").alias(name))
+
+    return (
+        small_table(spark, before.items(), "table_name string, rows_before bigint")
+        .join(counts("rows_after", warehouse.read), "table_name", "left")
+        .join(counts("rows_in_storage", warehouse.all_stored_rows), "table_name", "left")
+        .fillna(0)
+    )
+
+
 def refresh_all_layers(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
     """Land the snapshot as files, rebuild all nineteen tables from them and count their rows."""
     root = scratch_folder(spark, "snapshot")
@@ -75,18 +146,32 @@ def refresh_after_republish(
     inputs = Inputs(spark, data_dir)
     landing = landing or _restore(inputs, [bronze.DATA_FILE])
     warehouse = warehouse or Warehouse.scratch(spark)
-
-    def refresh_facts() -> None:
-        run = load_declared(Refresh(warehouse), landing, [bronze.DATA_FILE])
-        run.silver([silver.clean_observations]).gold([gold.FACT]).audit()
-
-    refresh_facts()
+    _refresh_facts(landing, warehouse)
     is_new_edition = (F.col("file_name") == bronze.DATA_FILE.name) & (F.col("http_status") == OK)
     landing.land(inputs["remote_files"].where(is_new_edition))
-    refresh_facts()
+    _refresh_facts(landing, warehouse)
     return warehouse.read(gold.FACT)
 
 
+def drifted_file_recovery(
+    spark: SparkSession, data_dir: str, *, landing: LandingArea | None = None, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Build the facts, and add those of the rejected data files in which columns were only added or moved."""
+    landing = landing or _restore(Inputs(spark, data_dir), [bronze.DATA_FILE])
+    warehouse = warehouse or Warehouse.scratch(spark)
+    _refresh_facts(landing, warehouse)
+    return recovery.recover_rejected_files(landing, warehouse)
+
+
+def best_year_lineage(
+    spark: SparkSession, data_dir: str, *, landing: LandingArea | None = None, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Store the lines of the landed files behind every best-year answer, so that a doubtful figure can be checked."""
+    landing = landing or _restore(Inputs(spark, data_dir), [bronze.DATA_FILE])
+    lines = lineage.numbered_lines(landing.pieces(landing.files([bronze.DATA_FILE.name])))
+    return (warehouse or Warehouse.scratch(spark)).replace(LINEAGE_TABLE, lineage.best_year_lines(lines))
+
+
 def refresh_restart_audit(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
     """A recovery drill: abandon a refresh amid the cleaned tables, finish it, and account for every row."""
     inputs = Inputs(spark, data_dir)
@@ -121,7 +206,8 @@ def bronze_lookups(
     """Load the seven lookups of every folder by their own headers, and list all codes and texts."""
     landing = landing or _restore(Inputs(spark, data_dir), list(bronze.LOOKUP_FILES.values()))
     warehouse = warehouse or Warehouse.scratch(spark)
-    Refresh(warehouse).bronze(bronze.read_lookups(landing)).audit()
+    landed = landing.files(bronze.names_of(bronze.LOOKUP_FILES.values()))
+    Refresh(warehouse).bronze(bronze.read_lookups(landing, landed)).audit()
     return _stack_lookups({name: warehouse.read(file.table) for name, file in bronze.LOOKUP_FILES.items()})
 
 
@@ -182,12 +268,12 @@ def population_stats(
 ) -> DataFrame:
     """Serve the mean and standard deviation of the national population over a range of years."""
     answer = serving.POPULATION_STATS.with_parameters(first_year=first_year, last_year=last_year)
-    return answer.publish(_store_star(Snapshot(spark, data_dir), answer.tables, warehouse))
+    return answer.publish(_ensure_star(Snapshot(spark, data_dir), answer.tables, warehouse))
 
 
 def series_best_year(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
     """Serve each series' best year, the one with the greatest sum over its quarters, with its label."""
-    return serving.BEST_YEAR.publish(_store_star(Snapshot(spark, data_dir), serving.BEST_YEAR.tables, warehouse))
+    return serving.BEST_YEAR.publish(_ensure_star(Snapshot(spark, data_dir), serving.BEST_YEAR.tables, warehouse))
 
 
 def series_with_population(
@@ -201,24 +287,49 @@ def series_with_population(
 ) -> DataFrame:
     """Serve one series and period year by year, next to that year's population."""
     answer = serving.HEADLINE.with_parameters(view, series_id=series_id, period=period)
-    return answer.publish(_store_star(Snapshot(spark, data_dir), answer.tables, warehouse)).orderBy("year")
+    return answer.publish(_ensure_star(Snapshot(spark, data_dir), answer.tables, warehouse)).orderBy("year")
 
 
 def serving_views_publish(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
     """Publish the three views, count their rows and confirm that each agrees with its DataFrame twin."""
-    stored = _store_star(Snapshot(spark, data_dir), gold.STAR, warehouse)
+    stored = _ensure_star(Snapshot(spark, data_dir), gold.STAR, warehouse)
     return union_all(answer.publish_and_compare(stored) for answer in serving.ANSWERS)
 
 
+def serve_stored_gold(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    gold_schema: str | None = None,
+    serving_schema: str | None = None,
+    warehouse: Warehouse | None = None,
+) -> DataFrame:
+    """Serve all three answers as one report from the gold tables that an earlier run stored, changing none.
+
+    A given warehouse is all that is read, and a table that it lacks is an error. Without one, a scratch
+    warehouse is first filled from the delivery. The schema names default to the warehouse's.
+    """
+    warehouse = warehouse or _store_star(Snapshot(spark, data_dir), gold.STAR, None)
+    own = warehouse.schemas
+    schemas = replace(own, gold=gold_schema or own.gold, serving=serving_schema or own.serving)
+    return serving.serve_all(Warehouse(spark, warehouse.root, schemas))
+
+
+def _refresh_facts(landing: LandingArea, warehouse: Warehouse) -> None:
+    run = load_declared(Refresh(warehouse), landing, landing.files([bronze.DATA_FILE.name]), [bronze.DATA_FILE])
+    run.silver([silver.clean_observations]).gold([gold.FACT]).audit()
+
+
 def _restore(inputs: Inputs, files: Sequence[bronze.SourceFile]) -> LandingArea:
-    return LandingArea.restore(inputs["landed_files"].where(F.col("file_name").isin([file.name for file in files])))
+    return LandingArea.restore(inputs["landed_files"].where(F.col("file_name").isin(bronze.names_of(files))))
 
 
 def _load_declared(
     inputs: Inputs, file: bronze.SourceFile, landing: LandingArea | None, warehouse: Warehouse | None
 ) -> DataFrame:
     warehouse = warehouse or Warehouse.scratch(inputs.spark)
-    load_declared(Refresh(warehouse), landing or _restore(inputs, [file]), [file]).audit()
+    landing = landing or _restore(inputs, [file])
+    load_declared(Refresh(warehouse), landing, landing.files([file.name]), [file]).audit()
     return warehouse.read(file.table)
 
 
@@ -232,6 +343,12 @@ def _store_star(snapshot: Snapshot, tables: Sequence[str], warehouse: Warehouse
     return Refresh(warehouse or Warehouse.scratch(snapshot.spark)).gold(tables, snapshot.cleaned).warehouse
 
 
+def _ensure_star(snapshot: Snapshot, tables: Sequence[str], warehouse: Warehouse | None) -> Warehouse:
+    """Build only the tables that are missing: asking a question must not replace what a refresh has stored."""
+    missing = [table for table in tables if not (warehouse and warehouse.last_load(table))]
+    return _store_star(snapshot, missing, warehouse)
+
+
 def _stack_lookups(lookups: Mapping[str, DataFrame]) -> DataFrame:
     def uniform(list_name: str, lookup: DataFrame) -> DataFrame:
         named = lookup.select(*scoped(lookup), F.lit(list_name), *bronze.LOOKUP_FILES[list_name].columns)

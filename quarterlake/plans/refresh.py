@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterlake.ingest.landing import LandingArea
-from quarterlake.ingest.population import land_responses, raw_population
+from quarterlake.ingest.population import raw_population
 from quarterlake.ingest.remote import Source
 from quarterlake.ingest.sync import sync
 from quarterlake.operators.expectations import Rules, count_violations
@@ -19,7 +19,7 @@ from quarterlake.operators.relational import scoped, union_all
 from quarterlake.operators.rows import small_table
 from quarterlake.plans import bronze, gold, serving, silver
 from quarterlake.plans.snapshot import read_snapshot
-from quarterlake.session import concurrently, unique_token
+from quarterlake.session import concurrently, temporary_stages, unique_token
 from quarterlake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -28,6 +28,7 @@ AUDIT_TABLE = "audit_loads"
 REJECTED_FILES_TABLE = "audit_rejected_files"
 SYNC_TABLE = "audit_sync"
 RESPONSES_TABLE = "audit_population_responses"
+FREED_TABLE = "audit_freed_storage"
 LOAD_SCHEMA = "run_id string, table_name string, loaded_at timestamp_ltz, load_seconds double"
 AUDIT_SCHEMA = (
     f"{LOAD_SCHEMA}, rows_in bigint, rows_rejected bigint, rows_deduplicated bigint, rows_out bigint, "
@@ -118,7 +119,8 @@ class Refresh:
                 log.info("Run %s has already stored %s.", self.run_id, table)
                 return self.warehouse.read(table)
             log.info("Run %s is replacing %s.", self.run_id, table)
-            series = scoped(rows, "series_id") if table in (gold.FACT, gold.DIMENSION) else ()
+            is_bucketed = self.warehouse.buckets and table in (gold.FACT, gold.DIMENSION)
+            series = scoped(rows, "series_id") if is_bucketed else ()
             return self.warehouse.replace(table, rows, bucket_by=series, run_id=self.run_id)
 
         stored = concurrently(self.warehouse.spark, [partial(store, *table) for table in tables.items()])
@@ -138,11 +140,21 @@ def row_counts(audit: DataFrame) -> DataFrame:
     return audit.selectExpr("table_name", "substring_index(table_name, '_', 1) AS layer", "rows_out AS row_count")
 
 
-def load_declared(run: Refresh, landing: LandingArea, files: Sequence[bronze.SourceFile]) -> Refresh:
-    """Store the raw tables of all folders' data or series files, and the list of files rejected for their header."""
-    tables, rejected = bronze.read_declared(landing, files)
+def load_declared(run: Refresh, landing: LandingArea, landed: DataFrame, files: Sequence[bronze.SourceFile]) -> Refresh:
+    """Store the raw tables of the ``landed`` data or series files, and report those rejected for their header.
+
+    What the report says about other kinds of file stays.
+    """
+    rejected = bronze.rejected_files(landing, landed, files)
+    if run.warehouse.last_load(REJECTED_FILES_TABLE):
+        reported = run.warehouse.read(REJECTED_FILES_TABLE)
+        rejected = reported.where(~F.col("file_name").isin(bronze.names_of(files))).unionByName(rejected)
+
+    def load(file: bronze.SourceFile) -> None:
+        run.bronze({file.table: bronze.read_rows(landing, landed, file)})
+
     report = partial(run.warehouse.replace, REJECTED_FILES_TABLE, rejected)
-    concurrently(landing.spark, [partial(run.bronze, tables), report])
+    concurrently(landing.spark, [*(partial(load, file) for file in files), report])
     return run
 
 
@@ -152,23 +164,26 @@ def refresh_folders(landing: LandingArea, warehouse: Warehouse, run_id: str | No
     Every source folder is a data set of its own. They share the tables and are told apart by ``folder_id``.
     """
     spark, run = warehouse.spark, Refresh(warehouse, run_id)
-    loads = [
-        lambda: load_declared(run, landing, bronze.DECLARED_FILES),
-        lambda: run.bronze(bronze.read_lookups(landing)),
-        lambda: run.bronze({bronze.POPULATION_TABLE: raw_population(spark, landing.population)}),
-    ]
-    concurrently(spark, loads)
+    with temporary_stages(spark):
+        landed = landing.files(bronze.names_of(bronze.ALL_FILES))
+        loads = [
+            lambda: load_declared(run, landing, landed, bronze.DECLARED_FILES),
+            lambda: run.bronze(bronze.read_lookups(landing, landed)),
+            lambda: run.bronze({bronze.POPULATION_TABLE: raw_population(spark, landing.population)}),
+        ]
+        concurrently(spark, loads)
     return run.silver().gold().audit()
 
 
 def run_project(
-    source: Source, responses: DataFrame, landing: LandingArea, warehouse: Warehouse
+    source: Source, landing: LandingArea, warehouse: Warehouse, waves: int | None = None
 ) -> dict[str, DataFrame]:
-    """Sync, land the population ``responses``, rebuild all layers and publish the views, which are returned."""
+    """Sync the files, pull the population, rebuild all layers and publish the views, which are returned."""
     spark = warehouse.spark
     warehouse.create_schemas()
-    pulls = [partial(sync, source, landing), partial(land_responses, responses, landing.population)]
-    synced, judged = concurrently(spark, pulls)
-    reports = [partial(warehouse.replace, SYNC_TABLE, synced), partial(warehouse.replace, RESPONSES_TABLE, judged)]
-    concurrently(spark, [partial(refresh_folders, landing, warehouse), *reports])
+    with temporary_stages(spark):
+        pulls = [partial(sync, source, landing, waves), partial(source.pull_population, landing)]
+        reports = zip((SYNC_TABLE, RESPONSES_TABLE), concurrently(spark, pulls), strict=True)
+        writes = [partial(warehouse.replace, table, report) for table, report in reports]
+        concurrently(spark, [partial(refresh_folders, landing, warehouse), *writes])
     return {answer.view: answer.publish(warehouse) for answer in serving.ANSWERS}

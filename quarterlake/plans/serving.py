@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from quarterlake.functions.calendar import QUARTERS
 from quarterlake.functions.numbers import COMPARED_DECIMALS, comparable
 from quarterlake.functions.text import sql_string
-from quarterlake.operators.relational import count_unshared_rows, scoped, top_per_group
+from quarterlake.operators.relational import count_unshared_rows, scoped, top_per_group, union_all
 from quarterlake.plans import gold
 from quarterlake.sources.warehouse import Warehouse
 
@@ -132,3 +132,16 @@ POPULATION_STATS = Answer("vw_population_stats", [gold.POPULATION], population_s
 BEST_YEAR = Answer("vw_series_best_year", [gold.FACT, gold.DIMENSION], series_best_year_sql, series_best_year)
 HEADLINE = Answer("vw_pr30006032_q01", [gold.FACT, gold.POPULATION], series_with_population_sql, series_with_population)
 ANSWERS = (POPULATION_STATS, BEST_YEAR, HEADLINE)
+
+
+def serve_all(warehouse: Warehouse) -> DataFrame:
+    """Publish the three views over the stored gold tables and return all their rows as one report.
+
+    No table is written. If one is missing, a ``LookupError`` names it before any view changes.
+    """
+    for table in gold.STAR:
+        warehouse.register(table)
+    parts = (answer.publish(warehouse).withColumn("answer", F.lit(answer.twin.__name__)) for answer in ANSWERS)
+    report = union_all(parts)
+    figures = ["value", "summed_value", "population", "mean_population", "stddev_population"]
+    return report.select("answer", *scoped(report, "series_id", "series_label", "year", "period"), *figures)

@@ -16,7 +16,6 @@ from quarterlake.plans import bronze, gold, serving, silver
 from quarterlake.plans.snapshot import Snapshot
 from quarterlake.session import scratch_folder
 from quarterlake.sources import documents, tsv
-from quarterlake.sources.editions import Editions
 from quarterlake.sources.inputs import Inputs
 from quarterlake.sources.warehouse import Warehouse
 
@@ -37,9 +36,10 @@ def read_data_file_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_population_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the population responses and read each file as one document: its page number and record count."""
-    pull = Editions(_land_population(spark, data_dir)).current_path()
-    pages = documents.scan_json_document(spark, pull, "page struct<number: string>, data array<string>")
-    return pages.selectExpr("_metadata.file_name", "page.number AS page_number", "array_size(data) AS record_count")
+    texts = population.landed_responses(spark, _land_population(spark, data_dir))
+    parsed = documents.parse_document("body", "page struct<number: string>, data array<string>")
+    pages = texts.select("file_name", parsed.alias("parsed"))
+    return pages.selectExpr("file_name", "parsed.page.number AS page_number", "array_size(parsed.data) AS record_count")
 
 
 def raw_population(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +119,8 @@ def clean_folder_lookups(
     """One kind of lookup from every landed folder, as trimmed codes and texts."""
     file = bronze.LOOKUP_FILES[list_name]
     archived = Inputs(spark, data_dir)["landed_files"].where(F.col("file_name") == file.name)
-    raw = bronze.read_lookups(landing or LandingArea.restore(archived), [file])[file.table]
+    landing = landing or LandingArea.restore(archived)
+    raw = bronze.read_lookups(landing, landing.files([file.name]), [file])[file.table]
     return silver.clean_lookup(raw, list_name)
 
 

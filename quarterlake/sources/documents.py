@@ -2,20 +2,41 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarterlake.operators.rows import Record, map_records, spread_reads
+from quarterlake.sources import storage
+
 
 def scan_json_document(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """One row per file, whether its object is written on one line or many.
+    """One row per file at ``path``, whether its object is written on one line or many.
 
     Declare ``schema`` for anything but exploration: inference reads all files once more, and an
-    empty array has no element type to infer.
+    empty array has no element type to infer. For very many files, see :func:`read_listed_texts`.
     """
     return spark.read.json(path, schema=schema, multiLine=True, allowSingleQuotes=False)
 
 
 def scan_document_texts(spark: SparkSession, path: str) -> DataFrame:
-    """One row per file, with its ``file_name`` and its unparsed ``body``."""
+    """One row per file at ``path``, with its ``file_name`` and its unparsed ``body``."""
     files = spark.read.format("binaryFile").load(path)
     return files.select(F.col("_metadata.file_name").alias("file_name"), F.col("content").cast("string").alias("body"))
+
+
+def read_listed_texts(files: DataFrame) -> DataFrame:
+    """The same from a table of ``path, size_bytes``. No folder is listed, and only tasks see the paths."""
+
+    def read(records: Iterator[Record]) -> Iterator[Record]:
+        for file in records:
+            yield {"file_name": file["path"].rpartition("/")[2], "body": b"".join(storage.read_chunks(file["path"]))}
+
+    texts = map_records(spread_reads(files, ["path"]).select("path"), read, "file_name string, body binary")
+    return texts.withColumn("body", F.col("body").cast("string"))
+
+
+def parse_document(body: Column | str, schema: str) -> Column:
+    """A file's text as the struct that :func:`scan_json_document` would make of it."""
+    return F.from_json(body, schema, {"allowSingleQuotes": "false"})

@@ -17,9 +17,11 @@ from urllib.request import Request, urlopen
 from quarterlake.sources.storage import CHUNK_BYTES
 
 OK = 200
+UNAVAILABLE = 503
 NO_ANSWER = 0
+NOT_ATTEMPTED = -1
 BLOCKED_STATUSES = frozenset({401, 403, 451})
-TRANSIENT_STATUSES = frozenset({NO_ANSWER, 408, 429, 500, 502, 503, 504})
+TRANSIENT_STATUSES = frozenset({NO_ANSWER, 408, 429, 500, 502, UNAVAILABLE, 504})
 
 
 class NoAnswer(Exception):
@@ -47,7 +49,9 @@ class Politeness:
     """How hard a source may be pressed.
 
     A host sees at most ``connections`` requests at a time and ``connections / pause_seconds`` per
-    second. A task stops asking a host that has turned down ``give_up_after`` requests in a row.
+    second. After ``cool_down_after`` refusals in a row a task leaves the host alone for ``cool_down_seconds``
+    and then goes on. If a host demands a pause beyond ``max_wait_seconds``, the requests that fall into it
+    are not sent and have the status ``NOT_ATTEMPTED``.
     """
 
     connections: int = 8
@@ -56,7 +60,8 @@ class Politeness:
     attempts: int = 4
     backoff_seconds: float = 0.5
     max_wait_seconds: float = 120.0
-    give_up_after: int = 5
+    cool_down_after: int = 5
+    cool_down_seconds: float = 10.0
 
 
 def urllib_transport(method: str, url: str, headers: Mapping[str, str], timeout: float) -> Response:
@@ -96,7 +101,7 @@ def _complete(response: Response) -> Iterator[bytes]:
 
 
 class Client:
-    """Sends one task's requests with pauses, retries and a stop for hosts that keep refusing."""
+    """Sends one task's requests with pauses, retries and a rest for hosts that keep refusing."""
 
     def __init__(self, headers: Mapping[str, str], politeness: Politeness, transport: Transport):
         self._headers = headers
@@ -110,29 +115,35 @@ class Client:
     ) -> tuple[Response, Any]:
         """The final answer and, if it is OK, what ``consume`` made of its body. Never raises for the source."""
         host = url.partition("://")[2].partition("/")[0]
-        if self._refusals[host] >= self._politeness.give_up_after:
-            return Response(NO_ANSWER), None
+        if self._time_to_wait(host) > self._politeness.max_wait_seconds:
+            return Response(NOT_ATTEMPTED), None
         for attempt in range(self._politeness.attempts):
-            time.sleep(max(0.0, self._not_before.get(host, 0.0) - time.monotonic()))
+            time.sleep(self._time_to_wait(host))
             try:
                 response = self._transport(method, url, self._headers, self._politeness.timeout_seconds)
                 result = consume(_complete(response)) if consume and response.status == OK else None
             except NoAnswer as failure:
                 response, result = Response(NO_ANSWER), None
                 if failure.permanent:
-                    break
+                    return response, result
             transient = response.status in TRANSIENT_STATUSES
             wait = self._wait_after(response, attempt) if transient else self._politeness.pause_seconds
-            if wait > self._politeness.max_wait_seconds:
-                self._refusals[host] = self._politeness.give_up_after
-                break
             self._not_before[host] = time.monotonic() + wait
-            if not transient:
+            if not transient or wait > self._politeness.max_wait_seconds:
                 break
-        turned_down = response.status in BLOCKED_STATUSES | TRANSIENT_STATUSES
-        self._refusals[host] = self._refusals[host] + 1 if turned_down else 0
+        self._note_outcome(host, response.status in BLOCKED_STATUSES | TRANSIENT_STATUSES)
         return response, result
 
+    def _time_to_wait(self, host: str) -> float:
+        return max(0.0, self._not_before.get(host, 0.0) - time.monotonic())
+
+    def _note_outcome(self, host: str, turned_down: bool) -> None:
+        self._refusals[host] = self._refusals[host] + 1 if turned_down else 0
+        if self._refusals[host] >= self._politeness.cool_down_after:
+            rest = min(self._politeness.cool_down_seconds, self._politeness.max_wait_seconds)
+            self._not_before[host] = max(self._not_before[host], time.monotonic() + rest)
+            self._refusals[host] = 0
+
     def _wait_after(self, response: Response, attempt: int) -> float:
         """Seconds until the next attempt: exponential backoff, or longer if the server asks for it."""
         backoff = self._politeness.backoff_seconds * 2**attempt

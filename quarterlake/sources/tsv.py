@@ -37,7 +37,13 @@ def reader(spark: SparkSession, columns: Sequence[str]) -> DataFrameReader:
 
 def lines_of(body: Column | str) -> Column:
     """The lines of a whole file's text, header first."""
-    return F.filter(F.split(F.replace(body, F.lit("\r"), F.lit("\n")), "\n"), lambda line: line.rlike(r"[^\x00-\x20]"))
+    return F.filter(_split_at_line_ends(body), _is_visible)
+
+
+def explode_lines(texts: DataFrame) -> DataFrame:
+    """Replace each text ``body`` by one row per ``line``."""
+    lines = texts.withColumn("line", F.explode(_split_at_line_ends("body"))).drop("body")
+    return lines.where(_is_visible(F.col("line")))
 
 
 def header_line(body: Column | str) -> Column:
@@ -63,13 +69,19 @@ def parse_bodies(files: DataFrame, columns: Sequence[str], lines_per_piece: int
     kept = [name for name in files.columns if name != "body"]
     starts = F.sequence(F.lit(2), F.greatest(F.array_size("lines"), F.lit(2)), F.lit(lines_per_piece))
     pieces = F.transform(starts, lambda start: F.slice("lines", start, lines_per_piece))
-    split = (
+    lines = (
         files.select(*kept, lines_of("body").alias("lines"))
         .select(*kept, F.explode_outer(pieces).alias("piece"))
         .hint("rebalance")
         .select(*kept, F.explode("piece").alias("line"))
-        .select(*kept, F.split("line", SEPARATOR).alias("fields"))
     )
+    return split_fields(lines, columns)
+
+
+def split_fields(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Replace each ``line`` by its fields, bound to ``columns`` by position."""
+    kept = [name for name in lines.columns if name != "line"]
+    split = lines.select(*kept, F.split("line", SEPARATOR).alias("fields"))
     return split.select(*kept, *(F.nullif(F.get("fields", i), F.lit("")).alias(name) for i, name in enumerate(columns)))
 
 
@@ -125,6 +137,14 @@ def write_tsv(rows: DataFrame, path: str) -> None:
     storage.write_atomically(f"{storage.qualified(rows.sparkSession, path)}/{ESCAPE_NOTICE}", [])
 
 
+def _split_at_line_ends(body: Column | str) -> Column:
+    return F.split(F.replace(body, F.lit("\r"), F.lit("\n")), "\n")
+
+
+def _is_visible(line: Column) -> Column:
+    return line.rlike(r"[^\x00-\x20]")
+
+
 def _header_at(path: str) -> list[str]:
     """The header fields, as written, of a file or of the first part in a folder that has any."""
     if not storage.exists(path):

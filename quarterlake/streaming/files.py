@@ -8,13 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterlake.ingest.landing import ARRIVAL_SCHEMA, LandingArea
+from quarterlake.ingest.manifest import FILE_KEY
 from quarterlake.operators.expectations import all_of, violates
 from quarterlake.operators.joins import join_lookup
 from quarterlake.operators.relational import dedupe_by_key, union_all
-from quarterlake.operators.rows import small_table
+from quarterlake.plans import bronze
 from quarterlake.plans.bronze import DATA_FILE
 from quarterlake.plans.silver import clean_observations
+from quarterlake.session import materialize
 from quarterlake.sources import tsv
+from quarterlake.sources.merge_table import AppendTable, MergeTable
 from quarterlake.sources.warehouse import Warehouse
 from quarterlake.streaming.consumer import Consumer
 
@@ -31,36 +34,33 @@ class LandedDataFiles(Consumer):
 
     name = "audit_loaded_files"
     schema = ARRIVAL_SCHEMA
-    # A journal file holds at most 10,000 arrivals, so this bounds the paths that a batch collects to plan its scan.
-    files_per_batch = 16
 
     def __init__(self, warehouse: Warehouse, landing: LandingArea):
         super().__init__(warehouse)
         self.landing = landing
-        self.raw = self.table("bronze_pr_data_arrivals")
-        self.cleaned = self.table("silver_pr_data_arrivals")
-        self.ledger = self.table(self.name, partial(dedupe_by_key, keys=["folder_id"], order_by=["batch_id"]))
+        self.raw = AppendTable(warehouse, "bronze_pr_data_arrivals")
+        self.cleaned = AppendTable(warehouse, "silver_pr_data_arrivals")
+        newest = partial(dedupe_by_key, keys=["folder_id"], order_by=["batch_id"])
+        self.ledger = MergeTable(warehouse, self.name, newest, warehouse.by_hash("folder_id"))
 
     def deliver(self, rows: DataFrame) -> str:
         self.landing.land(rows)
         return self.landing.arrivals
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        headers = self.landing.with_headers(batch.where(F.col("file_name") == DATA_FILE.name))
-        verdicts = dict(headers.select("folder_id", tsv.has_header("header", DATA_FILE.columns)).collect())
-        accepted = [folder_id for folder_id, is_accepted in verdicts.items() if is_accepted]
+        arrived = batch.where(F.col("file_name") == DATA_FILE.name).dropDuplicates(FILE_KEY)
+        files = materialize(self.landing.with_headers(arrived))
         number = F.lit(batch_id).cast("bigint")
 
-        lines = self.landing.scan_fields(DATA_FILE.name, DATA_FILE.columns, accepted)
-        self.raw.merge(lines.withColumn("batch_id", number), batch_id)
-        raw = self.raw.last_batch()
-        self.cleaned.merge(clean_observations(raw).withColumn("batch_id", number), batch_id)
+        self.raw.append(bronze.read_rows(self.landing, files, DATA_FILE).withColumn("batch_id", number), batch_id)
+        raw = self.raw.batch(batch_id)
+        self.cleaned.append(clean_observations(raw).withColumn("batch_id", number), batch_id)
 
         is_dropped = violates(all_of(clean_observations.rules))
         tallies = [
-            small_table(self.spark, verdicts.items(), "folder_id bigint, is_accepted boolean"),
+            files.select("folder_id", tsv.has_header("header", DATA_FILE.columns).alias("is_accepted")),
             clean_observations.convert(raw).select("folder_id", F.lit(True), is_dropped).toDF("folder_id", *COUNTS[:2]),
-            self.cleaned.last_batch().select("folder_id", F.lit(True).alias("fact_rows")),
+            self.cleaned.batch(batch_id).select("folder_id", F.lit(True).alias("fact_rows")),
         ]
         status = F.when(F.bool_or("is_accepted"), "loaded").otherwise("rejected").alias("status")
         entries = union_all(tallies).groupBy("folder_id").agg(status, *(F.count_if(n).alias(n) for n in COUNTS))
@@ -71,7 +71,6 @@ class LandedDataFiles(Consumer):
 
     def current_facts(self) -> DataFrame:
         """The cleaned rows of the newest edition of every data file that is still landed."""
-        landed = self.landing.files().where(F.col("file_name") == DATA_FILE.name)
-        editions = self.ledger.read().join(landed, "folder_id", "left_semi")
+        editions = self.ledger.read().join(self.landing.files([DATA_FILE.name]), "folder_id", "left_semi")
         key = ["folder_id", "batch_id"]
         return join_lookup(self.cleaned.read(), editions.select(*key), key, "left_semi").drop("batch_id")

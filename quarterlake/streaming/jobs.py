@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterlake.ingest.landing import LandingArea
-from quarterlake.ingest.remote import source_of
+from quarterlake.ingest.remote import CAPTURED, Source, source_of
 from quarterlake.ingest.sync import sync
 from quarterlake.plans.bronze import DATA_FILE
 from quarterlake.plans.silver import LABEL_LOOKUPS
@@ -35,9 +35,11 @@ def stream_synced_facts(
     spark: SparkSession,
     data_dir: str,
     *,
+    source: Source | str = CAPTURED,
+    contact: str | None = None,
+    waves: int | None = None,
     landing: LandingArea | None = None,
     warehouse: Warehouse | None = None,
-    contact: str | None = None,
 ) -> DataFrame:
     """Sync, load only the data files that the sync saved, and give the same facts as a full refresh would.
 
@@ -48,7 +50,7 @@ def stream_synced_facts(
     landing = landing or LandingArea.restore(inputs["landed_files"])
     consumer = LandedDataFiles(warehouse or Warehouse.scratch(spark), landing)
     consumer.catch_up(landing.arrivals)
-    sync(source_of(inputs, contact), landing)
+    sync(source_of(inputs, source, contact), landing, waves)
     consumer.catch_up(landing.arrivals)
     return consumer.current_facts()
 

@@ -9,12 +9,17 @@ from urllib.response import addinfourl
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark import cloudpickle
+from pyspark import TaskContext, cloudpickle
 
 from quarterlake.ingest import duckdb_sql, jobs
 from quarterlake.ingest.population import raw_population
+from quarterlake.ingest.remote import POPULATION_SETTING, HttpSource
+from quarterlake.operators.rows import small_table
+from quarterlake.plans import duckdb_sql as plans_sql
+from quarterlake.plans.jobs import source_to_answers
 from quarterlake.sources import http
-from quarterlake.sources.http import Client, NoAnswer, Politeness, Response
+from quarterlake.sources.http import NOT_ATTEMPTED, Client, NoAnswer, Politeness, Response
+from quarterlake.sources.inputs import Inputs
 from tests.deliveries import write_delivery
 from tests.support import assert_matches_sql, rows_of
 
@@ -22,7 +27,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 CONTACT = "data-team@company.example"
 URL = "https://stats.example/pub/pr.series"
-HASTY = Politeness(pause_seconds=0, backoff_seconds=0, give_up_after=1000)
+HASTY = Politeness(pause_seconds=0, backoff_seconds=0, cool_down_seconds=0)
 
 
 class Script:
@@ -61,14 +66,34 @@ def test_hopeless_requests_are_not_repeated(waits, answer):
     assert script.calls == 1
 
 
-@pytest.mark.parametrize(("answer", "calls"), [(Response(403), 3), (Response(429, {"retry-after": "86400"}), 1)])
-def test_a_host_that_blocks_is_left_alone_while_others_go_on(waits, answer, calls):
-    script = Script(answer)
-    client = Client({}, Politeness(give_up_after=3), script)
-    for _ in range(10):
-        client.request("HEAD", URL)
-    assert script.calls == calls
-    assert client.request("HEAD", "https://other.example/")[0] == answer
+def test_healthy_addresses_are_fetched_after_a_run_of_refusals_and_a_rest(waits):
+    client = Client({}, Politeness(), Script(*[Response(403)] * 5, Response(200)))
+    assert [client.request("HEAD", URL)[0].status for _ in range(1005)] == [403] * 5 + [200] * 1000
+    assert [number for number, wait in enumerate(waits) if wait > 1] == [5]
+
+
+def test_a_long_pause_that_a_host_demands_holds_for_that_host_and_that_long(waits, monkeypatch):
+    script = Script(Response(429, {"retry-after": "86400"}), Response(200))
+    client = Client({}, Politeness(), script)
+    assert [client.request("HEAD", URL)[0].status for _ in range(3)] == [429, NOT_ATTEMPTED, NOT_ATTEMPTED]
+    assert script.calls == 1
+    assert client.request("HEAD", "https://other.example/")[0].status == 200
+
+    tomorrow = http.time.monotonic() + 86400
+    monkeypatch.setattr(http.time, "monotonic", lambda: tomorrow)
+    assert client.request("HEAD", URL)[0].status == 200
+
+
+def test_each_host_is_asked_by_few_tasks_while_all_hosts_use_more(spark):
+    def name_the_task(method, url, headers, timeout):
+        return Response(200, body=[str(TaskContext.get().partitionId()).encode()])
+
+    urls = [(host, f"https://host{host}.example/{number}") for host in range(20) for number in range(20)]
+    addresses = small_table(spark, urls, "host int, url string")
+    source = HttpSource(addresses, CONTACT, (), Politeness(connections=2, pause_seconds=0), name_the_task)
+    tasks = source.fetch_texts(addresses).select("host", "body").distinct()
+    assert rows_of(tasks.groupBy("host").count().select("count").distinct()) == [(2,)]
+    assert tasks.select("body").distinct().count() >= min(4, spark.sparkContext.defaultParallelism)
 
 
 def test_a_body_shorter_than_announced_is_fetched_again(waits):
@@ -131,12 +156,13 @@ def test_the_live_mirror_does_what_a_sync_from_the_captured_answers_does(spark,
     report = jobs.live_source_mirror(
         spark, sample_dir, contact=CONTACT, politeness=HASTY, transport=publisher(sample_dir)
     )
-    assert_matches_sql(report.drop("http_status"), duckdb_sql.LANDING_SYNC_SQL, sample_dir)
+    files = report.where("folder_id IS NOT NULL").drop("http_status")
+    assert_matches_sql(files, duckdb_sql.LANDING_SYNC_SQL, sample_dir)
 
 
 def test_a_blocked_mirror_reports_every_folder_as_refused(spark, tiny_dir):
     report = jobs.live_source_mirror(spark, tiny_dir, politeness=HASTY, transport=publisher(tiny_dir))
-    assert rows_of(report.select("action", "http_status").distinct()) == [("refused", 403)]
+    assert rows_of(report.select("action", "http_status").distinct()) == [("not_configured", None), ("refused", 403)]
 
 
 def test_population_pages_are_fetched_and_validated(spark, tmp_path, landing):
@@ -148,3 +174,43 @@ def test_population_pages_are_fetched_and_validated(spark, tmp_path, landing):
     report = jobs.live_source_mirror(spark, data_dir, landing=landing, population_urls=urls, transport=serve)
     assert rows_of(report.select("file_name", "action")) == [(urls[0], "landed"), (urls[1], "not_json")]
     assert rows_of(raw_population(spark, landing.population).select("Year")) == [("2020",)]
+
+
+def test_a_blocked_population_pull_keeps_the_last_good_one(spark, tmp_path, landing):
+    def mirror(year, blocked=None):
+        def serve(method, url, headers, timeout):
+            return Response(403) if url == blocked else Response(200, body=[b'{"data": [{"Year": %d}]}' % year])
+
+        report = jobs.live_source_mirror(session, data_dir, landing=landing, politeness=HASTY, transport=serve)
+        years = raw_population(spark, landing.population).select("Year")
+        return rows_of(report.select("action", "http_status")), rows_of(years)
+
+    urls = ["https://people.example/?page=1", "https://people.example/?page=2"]
+    session, data_dir = spark.newSession(), write_delivery(tmp_path / "delivery")
+    session.conf.set(POPULATION_SETTING, " ".join(urls))
+    assert mirror(2020) == ([("landed", 200)] * 2, [("2020",)] * 2)
+    assert mirror(2021, blocked=urls[1]) == ([("held_back", 200), ("http_error", 403)], [("2020",)] * 2)
+    assert mirror(2022) == ([("landed", 200)] * 2, [("2022",)] * 2)
+
+
+def test_folders_that_were_not_asked_for_are_reported_as_such(spark, tmp_path):
+    def demand_a_pause(method, url, headers, timeout):
+        return Response(429, {"retry-after": "86400"})
+
+    data_dir = write_delivery(tmp_path, listing_pages=[(n, f"https://stats.example/{n}/", 200) for n in range(3)])
+    report = jobs.live_source_mirror(spark, data_dir, politeness=Politeness(connections=1), transport=demand_a_pause)
+    outcomes = report.where("folder_id IS NOT NULL").select("action", "http_status").distinct()
+    assert rows_of(outcomes) == [("not_attempted", NOT_ATTEMPTED), ("refused", 429)]
+
+
+def test_one_job_pulls_files_and_population_live_and_serves_the_answers(spark, tiny_dir, warehouse):
+    files, people = publisher(tiny_dir), "https://people.example/"
+
+    def serve(method, url, headers, timeout):
+        body = b'{"data": [{"Nation": "United States", "Year": 2015, "Population": 7}]}'
+        return Response(200, body=[body]) if url == people else files(method, url, headers, timeout)
+
+    source = HttpSource(Inputs(spark, tiny_dir)["listing_pages"], CONTACT, [people], HASTY, serve)
+    best_years = source_to_answers(spark, tiny_dir, source=source, waves=2, warehouse=warehouse)
+    assert_matches_sql(best_years, plans_sql.SOURCE_TO_ANSWERS_SQL, tiny_dir)
+    assert rows_of(spark.table(warehouse.qualified_name("vw_population_stats"))) == [(7.0, None)]

@@ -4,14 +4,16 @@ import json
 
 import pytest
 
-from quarterlake.ingest import population
-from quarterlake.ingest.landing import LandingArea
+from quarterlake.ingest import jobs, population, steps
+from quarterlake.ingest.landing import WITHDRAWAL_FILE, LandingArea
 from quarterlake.ingest.remote import CapturedSource
 from quarterlake.ingest.sync import sync, sync_in_waves
 from quarterlake.operators.rows import small_table
 from quarterlake.plans import bronze
+from quarterlake.plans.jobs import refresh_after_republish
+from quarterlake.sources.editions import Editions
 from quarterlake.sources.inputs import SCHEMAS
-from tests.deliveries import DATA_HEADER, page
+from tests.deliveries import DATA_HEADER, page, write_delivery
 from tests.support import local, rows_of
 
 TRACKED = {"pr.same": "v1", "pr.changed": "v1", "pr.lost": "v1", "pr.unversioned": None, "pr.failing": "v1"}
@@ -26,7 +28,8 @@ def table(spark, name, rows):
 def source(spark, served, html=None, body="néw"):
     pages = [(1, "https://stats.example/", 200, page(*served, "pr.failing") if html is None else html)]
     files = [(1, name, version, 200, body) for name, version in served.items()] + [(1, "pr.failing", "v2", 500, "oops")]
-    return CapturedSource(table(spark, "listing_pages", pages), table(spark, "remote_files", files))
+    tables = {"listing_pages": pages, "remote_files": files, "population_docs": []}
+    return CapturedSource(*(table(spark, name, rows) for name, rows in tables.items()))
 
 
 def fill(landing):
@@ -73,14 +76,31 @@ def test_a_page_without_links_changes_nothing(spark, landing):
 def test_a_withdrawn_file_is_read_by_nobody_until_it_is_published_again(spark, landing):
     def publish(*names):
         sync(source(spark, dict.fromkeys(names, "v1"), body=f"{DATA_HEADER}\nS\t2020\tQ01\t1\t"), landing)
-        tables = bronze.read_declared(landing, [bronze.DATA_FILE])[0] | bronze.read_lookups(landing)
-        return tables["bronze_pr_data"].count(), tables["bronze_pr_sector"].count(), landing.withdrawn().count()
+        landed = landing.files()
+        sectors = bronze.read_lookups(landing, landed)["bronze_pr_sector"]
+        return bronze.read_rows(landing, landed, bronze.DATA_FILE).count(), sectors.count(), landing.withdrawn().count()
 
     assert publish("pr.data.1.AllData", "pr.sector") == (1, 1, 0)
     assert publish("pr.notes") == (0, 0, 2)
     assert publish("pr.data.1.AllData", "pr.sector", "pr.notes") == (1, 1, 0)
 
 
+def test_the_storage_shows_what_was_withdrawn_and_where_to_purge_it(spark, landing):
+    sync(source(spark, SERVED), fill(landing))
+    folder = local(landing.layout.folder(1))
+    assert json.loads((folder / WITHDRAWAL_FILE).read_text()) == ["pr.gone"]
+    assert "pr.gone" not in json.loads((folder / "_manifest.json").read_text())
+    assert [local(row.path) for row in landing.withdrawn().collect()] == [folder / "pr.gone"]
+
+
+def test_a_republished_file_counts_although_a_sync_had_withdrawn_it(spark, landing, tmp_path):
+    for served in ("pr.data.1.AllData", "pr.notes"):
+        sync(source(spark, {served: "v1"}), landing)
+    republished = (1, "pr.data.1.AllData", "v2", 200, f"{DATA_HEADER}\nS\t2020\tQ01\t7\t")
+    data_dir = write_delivery(tmp_path / "delivery", remote_files=[republished])
+    assert rows_of(refresh_after_republish(spark, data_dir, landing=landing)) == [(1, "S", 2020, "Q01", 7.0, None)]
+
+
 @pytest.fixture(scope="module")
 def undisturbed(spark):
     landing = fill(LandingArea.scratch(spark))
@@ -113,16 +133,20 @@ def test_a_crash_before_the_manifests_are_saved_tracks_nothing_new(spark, landin
 
 def test_no_file_name_leads_out_of_its_folder(spark, landing, tmp_path):
     names = ["..", ".", "", "../../../../escaped", "/absolute", "%2E", "a b", ".withdrawn.json"]
+    names += ["%", "%%", "a\0b", "/" * 300]
     landing.land(table(spark, "landed_files", [(7, name, "x") for name in names]))
     assert sorted(row.file_name for row in landing.files().collect()) == sorted(names)
     written = {file.parent for file in tmp_path.rglob("*") if file.is_file() and file.read_bytes() == b"x"}
     assert written == {local(landing.layout.folder(7))}
 
 
-def test_a_name_too_long_to_store_fails_alone(spark, landing):
-    longest, too_long = "pr." + "é" * 42, "pr." + "é" * 42 + "x"
-    report = sync(source(spark, {longest: "v1", too_long: "v1"}), landing)
-    assert actions(report) == {longest: "saved", too_long: "failed", "pr.failing": "failed"}
+def test_names_of_any_length_are_saved_and_then_skipped(spark, landing, tiny_dir):
+    names = ["pr." + "é" * 44, "pr." + "é" * 126, "pr." + "é" * 500, "pr." + "é" * 500 + "x"]
+    served = source(spark, dict.fromkeys(names, "v1"))
+    assert actions(sync(served, landing)) == dict.fromkeys(names, "saved") | {"pr.failing": "failed"}
+    assert actions(sync(served, landing)) == dict.fromkeys(names, "skipped") | {"pr.failing": "failed"}
+    assert (local(landing.layout.folder(1)) / names[1]).read_text() == "néw"
+    assert steps.fetch_files(spark, tiny_dir, source=served).where("size_bytes = 4").count() == len(names)
 
 
 def test_a_pull_is_landed_unchanged_and_replaces_the_previous_one(spark, landing):
@@ -132,4 +156,34 @@ def test_a_pull_is_landed_unchanged_and_replaces_the_previous_one(spark, landing
 
     records = population.raw_population(spark, landing.population)
     assert rows_of(records) == [(2, 1, "1.50", "é ", "2.013e3", "-0", '{"x":"5"}'), (2, 2, *[None] * 5)]
-    assert [local(file).read_bytes() for file in records.inputFiles()] == [body.encode()]
+    pull = local(Editions(landing.population).current_path())
+    assert [file.read_bytes() for file in pull.rglob("*.json")] == [body.encode()]
+
+
+def test_a_pull_is_sharded_and_read_through_its_report(spark, landing):
+    doc_ids = [-1, 1, 2, 5000]
+    responses = table(spark, "population_docs", [(doc_id, 200, '{"data": [{}]}') for doc_id in doc_ids])
+    population.land_responses(responses, landing.population)
+    pull = local(Editions(landing.population).current_path())
+    files = sorted(str(file.relative_to(pull)) for file in pull.rglob("*.json"))
+    assert files == ["-1/-1.json", "0/1.json", "0/2.json", "4/5000.json"]
+
+    records = population.raw_population(spark, landing.population)
+    assert sorted(row.doc_id for row in records.collect()) == doc_ids
+    assert all(file.endswith(".parquet") for file in records.inputFiles())
+
+
+def test_a_contact_does_not_choose_the_source(spark, tiny_dir):
+    with_contact = jobs.sync_dry_run(spark, tiny_dir, contact="data-team@company.example")
+    assert rows_of(with_contact) == rows_of(jobs.sync_dry_run(spark, tiny_dir)) != []
+    with pytest.raises(ValueError, match="source must be"):
+        jobs.sync_dry_run(spark, tiny_dir, source="elsewhere")
+
+
+def test_sorted_listings_come_in_order(spark, tmp_path):
+    pages = [(folder, "https://stats.example/", 200, page("pr.b", "pr.a", f"pr.{folder}")) for folder in (9, 3)]
+    data_dir = write_delivery(tmp_path, listing_pages=pages)
+    expected = [(3, "pr.3"), (9, "pr.9"), (3, "pr.a"), (9, "pr.a"), (3, "pr.b"), (9, "pr.b")]
+    assert steps.sorted_files(spark, data_dir).collect() == expected
+    assert jobs.listing_preview(spark, data_dir, count=3).collect() == [(1, 3, "pr.3"), (2, 9, "pr.9"), (3, 3, "pr.a")]
+    assert steps.first_file_names(spark, data_dir).collect() == [("pr.3",), ("pr.9",)]

@@ -9,15 +9,22 @@ import pytest
 from quarterlake.ingest.landing import LandingArea
 from quarterlake.operators.relational import dedupe_by_key
 from quarterlake.operators.rows import small_table
-from quarterlake.plans import bronze, gold, jobs, serving, silver
-from quarterlake.plans.refresh import AUDIT_TABLE, REJECTED_FILES_TABLE, Refresh, refresh_layers
+from quarterlake.plans import bronze, gold, jobs, lineage, recovery, serving, silver
+from quarterlake.plans.refresh import (
+    AUDIT_TABLE,
+    REJECTED_FILES_TABLE,
+    RESPONSES_TABLE,
+    SYNC_TABLE,
+    Refresh,
+    refresh_layers,
+)
 from quarterlake.plans.snapshot import Snapshot, read_snapshot
 from quarterlake.quality import jobs as quality
 from quarterlake.sources.inputs import SCHEMAS, Inputs
 from quarterlake.sources.tsv import HeaderMismatch
 from quarterlake.sources.warehouse import Warehouse
 from tests.deliveries import DATA_HEADER, SERIES_HEADER, write_delivery
-from tests.support import assert_same_rows, plan_of, rows_of
+from tests.support import assert_same_rows, rows_of
 
 FILES = {
     "pr.data.1.AllData": """series_id   |year|period|   value|footnote_codes
@@ -194,7 +201,7 @@ def test_accepted_and_quarantined_rows_together_are_the_input(spark, awkward_dir
     assert rows_of(together) == rows_of(Inputs(spark, awkward_dir)["raw_observations"])
 
 
-def test_the_whole_project_can_be_run_again_with_the_same_result(spark, tiny_dir, warehouse):
+def test_neither_a_second_run_nor_a_question_changes_the_projects_result(spark, tiny_dir, warehouse):
     landing = LandingArea.restore(Inputs(spark, tiny_dir)["landed_files"])
     first, second = (
         rows_of(jobs.source_to_answers(spark, tiny_dir, landing=landing, warehouse=warehouse)) for _ in "12"
@@ -203,6 +210,12 @@ def test_the_whole_project_can_be_run_again_with_the_same_result(spark, tiny_dir
     for answer in serving.ANSWERS:
         assert answer.publish_and_compare(warehouse).first().mismatched_rows == 0
 
+    loads = [warehouse.last_load(table) for table in gold.STAR]
+    for question in (jobs.population_stats, jobs.series_with_population, jobs.series_best_year):
+        question(spark, tiny_dir, warehouse=warehouse).collect()
+    assert [warehouse.last_load(table) for table in gold.STAR] == loads
+    assert rows_of(spark.table(warehouse.qualified_name(serving.BEST_YEAR.view))) == first
+
 
 def test_rejected_files_are_reported_while_the_others_load(spark, warehouse, tmp_path):
     bodies = [f"{DATA_HEADER}\nS\t2020", "year\tseries_id\n2020\tS", ""]
@@ -212,21 +225,91 @@ def test_rejected_files_are_reported_while_the_others_load(spark, warehouse, tmp
     assert rows_of(rejected) == [(1, "year\tseries_id"), (2, None)]
 
 
-def test_lookups_keep_extra_and_repeated_columns(spark, landing):
+def test_each_raw_load_replaces_only_its_own_part_of_the_rejection_report(spark, warehouse, tmp_path):
+    broken = write_delivery(tmp_path / "broken", landed_files=[(1, "pr.data.1.AllData", "x"), (2, "pr.series", "y")])
+    jobs.bronze_observations(spark, broken, warehouse=warehouse)
+    jobs.bronze_series(spark, broken, warehouse=warehouse)
+    assert rows_of(warehouse.read(REJECTED_FILES_TABLE)) == [(1, "pr.data.1.AllData", "x"), (2, "pr.series", "y")]
+
+    mended = write_delivery(tmp_path / "mended", landed_files=[(1, "pr.data.1.AllData", DATA_HEADER)])
+    jobs.bronze_observations(spark, mended, warehouse=warehouse)
+    assert rows_of(warehouse.read(REJECTED_FILES_TABLE)) == [(2, "pr.series", "y")]
+
+
+def test_lookups_have_one_shape_and_keep_any_number_of_extra_columns(spark, landing):
+    wide = [f"c{number}" for number in range(100)]
     files = [(1, "pr.class", "Sort\tclass_code\tCLASS_CODE\n5\t01\t02"), (2, "pr.class", "class_text\nAll")]
+    files.append((3, "pr.class", "\n".join(["\t".join(wide)] * 2)))
+    landing.land(small_table(spark, files, SCHEMAS["landed_files"]))
+    classes = bronze.read_lookups(landing, landing.files())["bronze_pr_class"]
+    assert classes.columns == ["folder_id", "class_code", "class_text", bronze.OTHER_COLUMNS]
+    assert rows_of(classes) == [
+        (1, "01", None, [("sort", "5"), ("class_code", "02")]),
+        (2, None, "All", []),
+        (3, None, None, list(zip(wide, wide))),
+    ]
+
+
+def test_one_large_landed_file_is_read_by_many_tasks_and_no_path_is_planned(spark, landing):
+    body = "\r\n".join([DATA_HEADER, *(f"S{number:0100}\t2020\tQ01\t1\t" for number in range(200_000))])
+    landing.land(small_table(spark, [(1, "pr.data.1.AllData", body)], SCHEMAS["landed_files"]))
+    rows = bronze.read_rows(landing, landing.files(), bronze.DATA_FILE)
+    counts = rows.selectExpr("series_id", "spark_partition_id() AS task")
+    lines, series, tasks = counts.selectExpr("count(*)", "count(DISTINCT series_id)", "count(DISTINCT task)").first()
+    assert lines == series == 200_000 and tasks > 1
+    assert all(file.endswith(".parquet") for file in rows.inputFiles())
+
+
+def test_a_refresh_walks_the_landing_area_once(spark, tiny_dir, monkeypatch):
+    walk, walks = LandingArea._walk, []
+    monkeypatch.setattr(LandingArea, "_walk", lambda *arguments: walks.append(1) or walk(*arguments))
+    assert jobs.refresh_landed_layers(spark, tiny_dir).count() == 19
+    assert len(walks) == 1
+
+
+def test_the_headline_series_comes_in_ascending_order_of_year(spark, sample_dir, warehouse):
+    served = jobs.series_with_population(spark, sample_dir, warehouse=warehouse)
+    view = spark.table(warehouse.qualified_name(serving.HEADLINE.view))
+    for answer in (served, view, serving.HEADLINE.twin(*map(warehouse.read, serving.HEADLINE.tables))):
+        years = [row.year for row in answer.collect()]
+        assert len(years) > 20 and years == sorted(years)
+
+
+def test_serving_needs_only_the_gold_tables_and_names_a_missing_one(spark, refreshed, warehouse):
+    loads = [refreshed.last_load(table) for table in gold.STAR]
+    elsewhere = warehouse.schemas.serving
+    report = jobs.serve_stored_gold(spark, "/no/delivery", serving_schema=elsewhere, warehouse=refreshed)
+    sizes = dict(report.groupBy("answer").count().collect())
+    assert sizes == {"population_stats": 1, "series_best_year": 6, "series_with_population": 4}
+    assert spark.table(warehouse.qualified_name(serving.HEADLINE.view)).count() == 4
+    assert [refreshed.last_load(table) for table in gold.STAR] == loads
+    with pytest.raises(LookupError, match=gold.FACT):
+        jobs.serve_stored_gold(spark, "/no/delivery", warehouse=warehouse)
+
+
+def test_an_outage_is_reported_for_every_folder_and_for_the_population(spark, tiny_dir, warehouse):
+    assert jobs.source_outage_run(spark, tiny_dir, warehouse=warehouse).where("population > 0").count() > 0
+    folders = Inputs(spark, tiny_dir)["listing_pages"].count()
+    assert rows_of(warehouse.read(SYNC_TABLE).select("action", "http_status")) == [("refused", 503)] * folders
+    assert rows_of(warehouse.read(RESPONSES_TABLE).select("status", "http_status")) == [("http_error", 503)]
+
+
+def test_recovery_reports_every_rejected_file_and_can_be_repeated_without_rewriting_facts(spark, landing, warehouse):
+    bodies = [f"{DATA_HEADER}\nA\t1\tQ01", f"note\t{DATA_HEADER}\n\tB\t1\tQ01", "year\tid\n1\tC"]
+    files = [(folder, "pr.data.1.AllData", body) for folder, body in enumerate(bodies)]
     landing.land(small_table(spark, files, SCHEMAS["landed_files"]))
-    classes = bronze.read_lookups(landing)["bronze_pr_class"]
-    assert classes.columns == ["folder_id", "class_code", "class_text", "sort", bronze.OTHER_COLUMNS]
-    repeated = '[{"name":"class_code","value":"02"}]'
-    assert rows_of(classes) == [(1, "01", None, "5", repeated), (2, None, "All", None, None)]
-
-
-def test_one_large_landed_file_is_read_by_many_tasks(spark, tmp_path):
-    session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", "4k")
-    landing = LandingArea(session, str(tmp_path))
-    body = "\r\n".join([DATA_HEADER, *(f"S{number}\t2020\tQ01\t1\t" for number in range(2000))])
-    landing.land(small_table(session, [(1, "pr.data.1.AllData", body)], SCHEMAS["landed_files"]))
-    rows = bronze.read_declared(landing, [bronze.DATA_FILE])[0]["bronze_pr_data"]
-    assert rows.count() == 2000 and rows.selectExpr("spark_partition_id()").distinct().count() > 5
-    assert "hashpartitioning" not in plan_of(rows)
+    first = jobs.drifted_file_recovery(spark, "/no/delivery", landing=landing, warehouse=warehouse)
+    second = recovery.recover_rejected_files(landing, warehouse)
+    assert rows_of(second.select("series_id", "is_recovered")) == [("A", False), ("B", True)]
+    assert rows_of(first) == rows_of(second) and set(first.inputFiles()) & set(second.inputFiles())
+    assert rows_of(warehouse.read(recovery.RECOVERY_TABLE)) == [
+        (1, "recovered", "", "note"),
+        (2, "rejected", "series_id,period,value,footnote_codes", "id"),
+    ]
+
+
+def test_line_numbers_do_not_depend_on_where_files_are_cut(spark, awkward_dir):
+    landing = LandingArea.restore(Inputs(spark, awkward_dir)["landed_files"])
+    files = landing.files([bronze.DATA_FILE.name])
+    whole, cut = (lineage.numbered_lines(landing.pieces(files, size)).dropna(subset="year") for size in (1 << 30, 97))
+    assert rows_of(whole) == rows_of(cut) != []

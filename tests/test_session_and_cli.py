@@ -6,7 +6,14 @@ from types import SimpleNamespace
 import pytest
 
 from quarterlake import cli
-from quarterlake.session import CHECKPOINT_SETTING, materialize, shared_folder, unique_token
+from quarterlake.session import (
+    CHECKPOINT_SETTING,
+    concurrently,
+    materialize,
+    shared_folder,
+    temporary_stages,
+    unique_token,
+)
 from tests.support import local
 
 
@@ -49,6 +56,15 @@ def test_materialized_rows_lie_in_the_shared_folder(spark):
     assert files and all(local(shared_folder(spark)) in local(file).parents for file in files)
 
 
+def test_temporary_stages_go_with_their_block_and_others_stay(spark):
+    before = materialize(spark.range(1))
+    with temporary_stages(spark):
+        inside = [materialize(before), *concurrently(spark, [lambda: materialize(before)])]
+    after = materialize(before)
+    exists = [local(rows.inputFiles()[0]).exists() for rows in (before, *inside, after)]
+    assert exists == [True, False, False, True]
+
+
 def test_every_job_has_help(capsys):
     with pytest.raises(SystemExit):
         cli.main(["--help"])
