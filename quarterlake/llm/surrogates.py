@@ -41,7 +41,7 @@ ALPHABETS = {
     r"\p{L}": "abcdefghijklmnopqrstuvwxyz",
 }
 # Endings of family names that show gender.
-GENDERED_ENDING = r"(?<=\p{L}{2})(?:ova?|ová|eva?|sk[aiy]|skaya|ова?|ева?|ина?|ский|ская|ος|ου|ης|ας|a)\z"
+GENDERED_ENDING = r"(?<=\p{L}{2})(?:ova?|ová|eva?|sk[aiy]|skaya|ова?|ева?|ина?|ский|ская|[αάηήοό]ς|ο[υύ]|a)\z"
 NUMBERS = ("card", "national_id", "phone")
 ATTEMPTS_PER_PASS = 3
 # From this pass on a format is taken to be used up, and each further pass lengthens the candidates by a character.
