@@ -51,8 +51,3 @@ def within_bytes(sample: DataFrame, max_bytes: int) -> DataFrame:
     so_far = Window.orderBy(uniform_draw(), "text").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     counted = sample.where(size <= max_bytes).select(F.struct("*").alias("row"), F.sum(size).over(so_far).alias("used"))
     return counted.where(F.col("used") <= max_bytes).select("row.*")
-
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of partitions that the session is sized for."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))

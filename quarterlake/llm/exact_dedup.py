@@ -14,8 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarterlake.llm.corpus import shuffle_partitions, text_or_empty
-from quarterlake.session import materialize
+from quarterlake.llm.corpus import text_or_empty
+from quarterlake.session import materialize, shuffle_partitions
 
 SPLITTER_BYTES = 48
 SAMPLE_PER_RANGE = 48

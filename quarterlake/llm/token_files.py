@@ -21,10 +21,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarterlake.llm.batches import Batches, arrow_schema, bounds_of, runs, texts_of, to_binary
-from quarterlake.llm.corpus import shuffle_partitions
 from quarterlake.llm.pfor import BLOCK, decode_blocks, encode_blocks
 from quarterlake.llm.tokens import TOKEN, TokenGroup, WordEncoder, token_groups
-from quarterlake.session import unique_token
+from quarterlake.session import shuffle_partitions, unique_token
 from quarterlake.sources import storage
 
 MAGIC = b"QLPFOR01"
