@@ -16,17 +16,26 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
-from quarterlake.llm.batches import byte_lengths, from_binary, map_last_column, texts_of, to_binary, to_lists
+from quarterlake.llm.batches import (
+    arrow_schema,
+    byte_lengths,
+    from_binary,
+    map_last_column,
+    texts_of,
+    to_binary,
+    to_lists,
+)
 from quarterlake.llm.tokens import TEXT_BYTES_AT_ONCE, TOKEN, WordEncoder
 
 # The pieces of a text within which bytes are merged.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-ENCODED_SCHEMA = "n_tokens bigint, token_ids binary, char_starts array<int>, char_ends array<int>"
-DECODED_SCHEMA = "decoded binary, text string, leading_bytes binary, trailing_bytes binary"
+ENCODED = "n_tokens bigint, token_ids binary, char_starts array<int>, char_ends array<int>"
+DECODED = "decoded binary, text string, leading_bytes binary, trailing_bytes binary"
 
 # Visible Latin-1 bytes stand for themselves; the others take the code points from 256 on, in order.
 _VISIBLE = [byte for byte in range(256) if chr(byte).isprintable() and byte != 0x20]
@@ -87,16 +96,8 @@ class ByteCodec:
         text has no tokens. Rows are independent, so null ids and repeated rows pass through as they are.
         Other columns are ignored, no rows give no rows, and nothing is shuffled.
         """
-        context = docs.sparkSession.sparkContext
-        shared = context.broadcast((WordEncoder(self.tokenizer), byte_lengths(self.token_bytes())))
-
-        def encoded(texts: pa.Array) -> list:
-            encoder, token_lengths = shared.value
-            ids, bounds = encoder.encode(texts)
-            starts, ends = _character_offsets(texts, token_lengths[ids], bounds)
-            return [np.diff(bounds), to_binary(ids, bounds), to_lists(starts, bounds), to_lists(ends, bounds)]
-
-        return map_last_column(texts_of(docs), encoded, ENCODED_SCHEMA, TEXT_BYTES_AT_ONCE)
+        shared = self._shared(docs)
+        return map_last_column(texts_of(docs), lambda texts: _encode(texts, *shared.value), ENCODED, TEXT_BYTES_AT_ONCE)
 
     def decode(self, rows: DataFrame) -> DataFrame:
         """Add ``decoded, text, leading_bytes, trailing_bytes`` from ``token_ids``, replacing columns so named.
@@ -106,18 +107,38 @@ class ByteCodec:
         bytes in between become U+FFFD. Null ids count as none; an id beyond the vocabulary is an error.
         """
         shared = rows.sparkSession.sparkContext.broadcast(self.token_bytes())
-
-        def decoded(packed: pa.Array) -> list:
-            ids, bounds = from_binary(packed, TOKEN)
-            data, token_bounds = from_binary(shared.value.take(ids))
-            windows = to_binary(data, token_bounds[bounds])
-            return [windows, *map(list, zip(*map(whole_characters, windows.to_pylist())))]
-
-        others = rows.drop("decoded", "text", "leading_bytes", "trailing_bytes")
+        others = rows.drop(*arrow_schema(DECODED).names)
         nested = others.select(F.struct("*").alias("row"), F.coalesce("token_ids", F.lit(b"")).alias("packed"))
-        result = map_last_column(nested, decoded, DECODED_SCHEMA, TEXT_BYTES_AT_ONCE)
+        result = map_last_column(nested, lambda packed: _decode(packed, shared.value), DECODED)
         return result.select("row.*", *result.columns[1:])
 
+    def round_trip(self, docs: DataFrame) -> DataFrame:
+        """The same as decoding what :meth:`encode` gives, with one Python worker for each task instead of two."""
+        shared = self._shared(docs)
+
+        def both_ways(texts: pa.Array) -> list:
+            encoder, token_bytes = shared.value
+            n_tokens, packed, *offsets = _encode(texts, encoder, token_bytes)
+            return [n_tokens, packed, *offsets, *_decode(packed, token_bytes)]
+
+        return map_last_column(texts_of(docs), both_ways, f"{ENCODED}, {DECODED}", TEXT_BYTES_AT_ONCE)
+
+    def _shared(self, rows: DataFrame) -> Broadcast:
+        return rows.sparkSession.sparkContext.broadcast((WordEncoder(self.tokenizer), self.token_bytes()))
+
+
+def _encode(texts: pa.Array, encoder: WordEncoder, token_bytes: pa.Array) -> list:
+    ids, bounds = encoder.encode(texts)
+    starts, ends = _character_offsets(texts, byte_lengths(token_bytes)[ids], bounds)
+    return [np.diff(bounds), to_binary(ids, bounds), to_lists(starts, bounds), to_lists(ends, bounds)]
+
+
+def _decode(packed: pa.Array, token_bytes: pa.Array) -> list:
+    ids, bounds = from_binary(packed, TOKEN)
+    data, token_bounds = from_binary(token_bytes.take(ids))
+    windows = to_binary(data, token_bounds[bounds])
+    return [windows, *map(list, zip(*map(whole_characters, windows.to_pylist())))]
+
 
 def whole_characters(data: bytes) -> tuple[str, bytes, bytes]:
     """The text in ``data``, the end of a character before it and the beginning of one after it."""

@@ -90,7 +90,7 @@ def token_file_export(
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode each document, and give the digests of its ids and of the decoded bytes."""
     codec = ByteCodec.from_file(vocabulary_path("byte_bpe_multi_50k.tiktoken", tokenizer_dir))
-    return codec.decode(codec.encode(read_documents(spark, data_dir)).drop("char_starts", "char_ends")).select(
+    return codec.round_trip(read_documents(spark, data_dir)).select(
         "doc_id",
         "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),

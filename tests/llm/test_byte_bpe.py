@@ -63,6 +63,7 @@ def test_the_job_gives_the_digests_of_the_rank_encoding_and_of_the_original_byte
 
 def test_awkward_rows_come_back_with_the_librarys_offsets(spark, codec):
     rows = codec.decode(codec.encode(awkward_documents(spark))).collect()
+    assert rows_of(codec.round_trip(awkward_documents(spark))) == in_order(map(tuple, rows))
     originals = in_order((row[0], row[1] or "") for row in awkward_rows())
     assert in_order((row.doc_id, row.text) for row in rows) == originals
     for row in rows:
