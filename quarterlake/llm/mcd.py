@@ -25,6 +25,7 @@ from quarterlake.operators.rows import as_matrix
 from quarterlake.session import materialize
 
 ESTIMATES_SCHEMA = "group string, centre array<double>, whitening array<double>, log_determinant double, gain double"
+BINS_PER_RESOLUTION = 4
 SHELLS_PER_DOUBLING = 16
 REWEIGHTING_QUANTILE = 0.975
 NORMAL_INTERQUARTILE_RANGE = 1.349
@@ -83,19 +84,22 @@ class RobustCovariance:
         return F.expr(" + ".join(f"pow({coordinate}, 2)" for coordinate in whitened))
 
     def _from_quartiles(self, points: DataFrame) -> DataFrame:
-        """The start: each coordinate's median, and its spread from the quartiles."""
+        """The start: each coordinate's median and its spread from the quartiles, read off a fine histogram."""
         size = len(self.resolution)
-        quartiles = [F.percentile_approx(F.col("vector")[at], [0.25, 0.5, 0.75], 200) for at in range(size)]
-        spreads = [(found[2] - found[0]) / NORMAL_INTERQUARTILE_RANGE for found in quartiles]
-        scales = list(map(F.hypot, spreads, self.resolution))
-        whitening = [1 / scales[row] if row == at else F.lit(0.0) for row in range(size) for at in range(size)]
-        starts = points.groupBy("group").agg(
-            F.count("*").alias("rows"),
-            F.array(*(found[1] for found in quartiles)).alias("centre"),
-            F.array(*whitening).alias("whitening"),
-            F.lit(math.inf).alias("log_determinant"),
-        )
-        return materialize(starts.where(F.col("rows") >= self.min_rows).drop("rows"))
+        resolution = F.lit(list(self.resolution))[F.col("at")]
+        values = points.select("group", F.posexplode("vector").alias("at", "value"))
+        width = resolution / BINS_PER_RESOLUTION
+        rounded = (F.rint(F.col("value") / width) * width).alias("bin")
+        histograms = values.groupBy("group", "at", rounded).count().groupBy("group", "at")
+
+        quartiles = F.percentile("bin", [0.25, 0.5, 0.75], F.col("count"))
+        scale = F.hypot((quartiles[2] - quartiles[0]) / NORMAL_INTERQUARTILE_RANGE, resolution)
+        axis = F.struct("at", quartiles[1].alias("median"), scale.alias("scale")).alias("axis")
+        axes = histograms.agg(axis, F.sum("count").alias("rows")).where(F.col("rows") >= self.min_rows)
+        whitening = ", ".join(f"{row == at:d} / axes[{row}].scale" for row in range(size) for at in range(size))
+        starts = axes.groupBy("group").agg(F.sort_array(F.collect_list("axis")).alias("axes"))
+        starts = starts.selectExpr("group", "axes.median AS centre", f"array({whitening}) AS whitening")
+        return materialize(starts.withColumn("log_determinant", F.lit(math.inf)))
 
     def _step(
         self, points: DataFrame, estimates: DataFrame, weigh: Callable[..., np.ndarray], coverage: float
