@@ -1,8 +1,8 @@
 """Connected components by alternating small-star and large-star steps (Kiveris and others, 2014).
 
 A link joins a ``node`` to a smaller ``root``. Both steps move links to smaller roots without changing what is
-connected, until every component is a star around its least node. A hub's links are never gathered: the least
-neighbour comes from a partial aggregate, and the join that hands it out is one that Spark splits under skew.
+connected, until every component is a star around its least node. A hub's links are never gathered: each task
+first cuts its links to smaller nodes down to one, and those from larger nodes meet in a join that Spark splits.
 """
 
 from __future__ import annotations
@@ -35,6 +35,8 @@ def stars(left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``node, root`` for every linked node but the least of each component, which is the ``root`` of the others."""
+    # Which links stand for a component can differ between attempts of a task, so they are stored before any shuffle.
+    links = materialize(links)
     while True:
         links = materialize(links.distinct().mapInArrow(_contract, LINKS_SCHEMA))
         if _are_stars(links):

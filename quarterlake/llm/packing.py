@@ -7,7 +7,8 @@
 4. A tier's sequences are ordered by attention cost and cut into steps of equally many tokens, so that the devices
    of one step have about the same work.
 
-Each task packs its own documents in groups of bounded size. Nothing is shuffled, and a lost task is simply redone.
+Each task packs its own documents, in order of id and in groups of bounded size. Nothing is shuffled, and a lost
+task gives the same pieces again.
 """
 
 from __future__ import annotations
@@ -81,7 +82,7 @@ def pack_documents(
                 yield pa.record_batch(_piece_columns(group, step, step_id, sequence_id), layout)
                 step_id, sequence_id = step_id + 1, sequence_id + len(step)
 
-    return texts_of(docs).mapInArrow(pack, PIECES_SCHEMA)
+    return texts_of(docs).sortWithinPartitions("doc_id", "text").mapInArrow(pack, PIECES_SCHEMA)
 
 
 class _Queues:
