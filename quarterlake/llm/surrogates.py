@@ -14,7 +14,6 @@ from __future__ import annotations
 import hashlib
 import hmac
 from collections.abc import Callable, Mapping
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,6 +39,7 @@ ALPHABETS = {
     r"\p{IsHan}": "伟刘华周安张文明李杨林王田陈黄",
     r"\p{L}": "abcdefghijklmnopqrstuvwxyz",
 }
+HEX = {r"[\da-f]": "0123456789abcdef"}
 # Endings of family names that show gender.
 GENDERED_ENDING = r"(?<=\p{L}{2})(?:ova?|ová|eva?|sk[aiy]|skaya|ова?|ева?|ина?|ский|ская|[αάηήοό]ς|ο[υύ]|a)\z"
 NUMBERS = ("card", "national_id", "phone")
@@ -139,8 +139,10 @@ def _candidates(entities: DataFrame, key: str, number: int) -> DataFrame:
     middle = F.substring(value, F.length("start") + 1, F.length(value) - F.length("start") - F.length("end"))
     filler = F.when(kind.isin("email", "name"), "an").otherwise("00")
     rows = rows.withColumn("middle", F.concat(middle, F.left(F.repeat(filler, extra), F.lit(extra))))
-    rows = rows.withColumn("drawn", _redrawn(F.col("middle"), kind.isin("secret", "ipv6")))
-    start, drawn = F.col("start"), F.col("drawn")
+
+    start, middle, drawn = F.col("start"), F.col("middle"), F.col("drawn")
+    is_hex = kind.isin("secret", "ipv6") & middle.rlike(r"\A(?i)[\d:]*+[a-f][\da-f:]*+\z")
+    rows = rows.withColumn("drawn", F.when(is_hex, _redrawn(middle, HEX)).otherwise(_redrawn(middle, ALPHABETS)))
     surrogate = (
         F.when(kind == "card", _with_luhn_digit(F.concat(start, drawn)))
         .when(kind == "iban", _with_account_check(F.substring(start, 1, 2), drawn))
@@ -162,16 +164,10 @@ def _map_characters(text: Column, change: Callable[[Column, Column], Column]) ->
     return F.array_join(F.transform(_characters(text), change), "")
 
 
-def _redrawn(text: Column, may_be_hex: Column) -> Column:
-    is_hex = may_be_hex & text.rlike(r"\A(?i)[\d:]*+[a-f][\da-f:]*+\z")
-
+def _redrawn(text: Column, alphabets: Mapping[str, str]) -> Column:
     def redraw(character: Column, position: Column) -> Column:
         lower = F.lower(character)
-        alphabet = reduce(
-            lambda cases, entry: cases.when(lower.rlike(entry[0]), entry[1]),
-            ALPHABETS.items(),
-            F.when(is_hex & (lower != ":"), "0123456789abcdef"),
-        ).otherwise(lower)
+        alphabet = F.coalesce(*(F.when(lower.rlike(members), letters) for members, letters in alphabets.items()), lower)
         drawn = F.substring(alphabet, _draw(position, F.length(alphabet)) + 1, 1)
         return F.when(lower == character, drawn).otherwise(F.upper(drawn))
 
