@@ -17,13 +17,14 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from quarterlake.llm.batches import Batches, bounds_of, slices, sum_over_tasks, texts_of
+from quarterlake.llm.batches import Batches, bounds_of, slices, spans, sum_over_tasks, texts_of
 from quarterlake.llm.corpus import draw_rows, within_bytes
 
 END = b"\n"
@@ -42,6 +43,7 @@ TEXT_RATE = 0.25
 STEP_BYTES = 512
 
 BYTES_AT_ONCE = 2 << 20
+DISTINCT_EVENTS_AT_ONCE = 1 << 19
 EVENTS_AT_ONCE = 1 << 11
 
 # For each position in a byte, highest first: the bit there, and the bits before it behind a leading one.
@@ -169,10 +171,34 @@ class ContextModel:
     def code_lengths(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The bits that each text costs, and its number of bytes with the end. Texts do not affect each other."""
         events, bounds = events_of(texts)
-        coded = pa.array(events).dictionary_encode()
+        return self.costs(events, bounds), np.diff(bounds)
+
+    def costs(self, events: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """The bits of each sequence of events. Its last mixer begins by trusting the refined prediction alone."""
+        step_counts = -(-np.diff(bounds) // STEP_BYTES)
+        owners = np.repeat(np.arange(len(step_counts)), step_counts)
+        step_bounds = np.append(bounds[owners] + STEP_BYTES * spans(0 * step_counts, step_counts), bounds[-1])
+        costs, mixers = np.zeros(len(step_counts)), np.zeros((len(step_counts), 1 + CONTEXTS), np.float32)
+        mixers[:, 0] = 1
+        for owner, inputs in zip(owners.tolist(), self._inputs_by_step(events, step_bounds.tolist())):
+            weights = mixers[owner]
+            against = np.exp(np.minimum(inputs @ -weights, 2 * MAX_LOG_ODDS))
+            surprise = against + 1
+            costs[owner] += np.log2(surprise).sum()
+            weights += (against / surprise) @ inputs * (TEXT_RATE / (8 * STEP_BYTES))
+        return costs
+
+    def _inputs_by_step(self, events: np.ndarray, bounds: list[int]) -> Iterator[np.ndarray]:
+        """The last mixer's inputs. A stretch of steps is halved until its distinct events fit in memory."""
+        stretch = events[bounds[0] : bounds[-1]]
+        coded = pa.array(stretch).dictionary_encode() if len(stretch) <= 2 * BYTES_AT_ONCE else None
+        if coded is None or len(coded.dictionary) > DISTINCT_EVENTS_AT_ONCE:
+            yield from self._inputs_by_step(events, bounds[: len(bounds) // 2 + 1])
+            yield from self._inputs_by_step(events, bounds[len(bounds) // 2 :])
+            return
         evidence, codes = self._evidence(coded.dictionary.to_numpy()), coded.indices.to_numpy()
-        costs = [_read_adaptively(evidence, codes[start:stop]) for start, stop in zip(bounds, bounds[1:])]
-        return np.array(costs), np.diff(bounds)
+        for start, stop in pairwise(bounds):
+            yield evidence.take(codes[start - bounds[0] : stop - bounds[0]], axis=0).reshape(-1, 1 + CONTEXTS)
 
     def _evidence(self, events: np.ndarray) -> np.ndarray:
         """By event and bit, the refined log-odds and those of each context, in favour of the bit that came."""
@@ -185,19 +211,6 @@ class ContextModel:
         return evidence
 
 
-def _read_adaptively(evidence: np.ndarray, codes: np.ndarray) -> float:
-    """The cost in bits of one text under a last mixer that begins by trusting the refined prediction alone."""
-    weights = np.eye(1, 1 + CONTEXTS, dtype=np.float32)[0]
-    cost = 0.0
-    for chunk in _chunks(len(codes), STEP_BYTES):
-        inputs = evidence.take(codes[chunk], axis=0).reshape(-1, len(weights))
-        against = np.exp(np.minimum(inputs @ -weights, 2 * MAX_LOG_ODDS))
-        surprise = against + 1
-        cost += float(np.log2(surprise).sum())
-        weights += (against / surprise) @ inputs * (TEXT_RATE / (8 * STEP_BYTES))
-    return cost
-
-
 def fit_context_model(
     docs: DataFrame, table_bits: int = 22, mixer_documents: int = 1000, mixer_bytes: int = 1 << 20
 ) -> ContextModel:

@@ -2,24 +2,18 @@
 
 from __future__ import annotations
 
-import logging
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarterlake.llm import exact_dedup, lm_scoring, packing, pii, quality_rules, simhash, token_files
+from quarterlake.llm import exact_dedup, lm_scoring, pii, quality_rules, simhash, token_files
 from quarterlake.llm.byte_bpe import ByteCodec
 from quarterlake.llm.corpus import in_fold, read_documents, read_labels
-from quarterlake.llm.language_id import fit_language_model
+from quarterlake.llm.defaults import surrogate_key, training_pieces
+from quarterlake.llm.language_id import fit_language_identifier
 from quarterlake.llm.quality_model import fit_quality_model
 from quarterlake.llm.tokens import WordEncoder, vocabulary_path
 from quarterlake.session import scratch_folder
 
-SURROGATE_KEY_SETTING = "spark.quarterlake.surrogateSecret"
-TRIAL_SURROGATE_KEY = "trial key, not secret"
-
-log = logging.getLogger(__name__)
-
 
 def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash in hexadecimal, and the smallest id among the near copies that it is linked to."""
@@ -36,15 +30,11 @@ def quality_classifier(spark: SparkSession, data_dir: str, threshold: float = 0.
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted, *scored.columns[2:])
 
 
-def language_held_out() -> Column:
-    """The fold whose languages are not learned from."""
-    return in_fold(4, 2)
-
-
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, learned from three folds in four."""
+    held_out = in_fold(4, 2)
     docs = read_documents(spark, data_dir)
-    return fit_language_model(docs.where(~language_held_out())).identify(docs, language_held_out().alias("held_out"))
+    return fit_language_identifier(docs.where(~held_out)).identify(docs, held_out.alias("held_out"))
 
 
 def quality_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,12 +52,6 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_dedup.mark_exact_copies(read_documents(spark, data_dir))
 
 
-def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """``docs`` packed into sequences of at most 2048 tokens, with each piece's ids and their checksum."""
-    encoder = WordEncoder.from_file(vocabulary_path("byte_bpe_50k.json", tokenizer_dir))
-    return packing.pack_documents(docs, encoder, end_id=1).withColumn("ids_crc32", F.crc32("token_ids"))
-
-
 def packing_layout(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in the training sequences and steps."""
     pieces = training_pieces(read_documents(spark, data_dir), tokenizer_dir)
@@ -98,14 +82,6 @@ def byte_bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str |
     )
 
 
-def surrogate_key(spark: SparkSession) -> str:
-    """The session's secret for surrogates. Without one a public key is used, which suits trial runs only."""
-    key = spark.conf.get(SURROGATE_KEY_SETTING, None)
-    if not key:
-        log.warning("%s is not set, so anyone can test guesses against the surrogates.", SURROGATE_KEY_SETTING)
-    return key or TRIAL_SURROGATE_KEY
-
-
 def pii_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text with surrogates in place of personal data and secrets."""
     return pii.replace_entities(read_documents(spark, data_dir), surrogate_key(spark))

@@ -18,7 +18,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarterlake.llm.batches import Batches, from_lists, map_last_column, slices, sum_over_tasks, texts_of, to_lists
+from quarterlake.llm.batches import (
+    Batches,
+    bounds_of,
+    from_lists,
+    map_last_column,
+    slices,
+    sum_over_tasks,
+    texts_of,
+    to_lists,
+)
 from quarterlake.llm.corpus import uniform_draw
 from quarterlake.session import materialize
 
@@ -34,11 +43,24 @@ SLOT_BITS = HASH_BITS + 2
 MULTIPLIER = np.uint32(0x9E3779B1)
 TEXTS_AT_ONCE = 64
 BYTES_AT_ONCE = 1 << 18
+CHARACTERS_AT_ONCE = 1 << 19
 COLUMNS_AT_ONCE = 1 << 14
 
 _ASCII_LETTER_OR_SPACE = np.array([point if chr(point).isalpha() else 0x20 for point in range(128)], np.uint32)
 
 
+def _slots_by_length(text: str) -> np.ndarray:
+    """For each length, the slot of the n-gram at every position where the longest fits."""
+    points = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+    points = np.where(points < 128, _ASCII_LETTER_OR_SPACE.take(points, mode="clip"), points)
+    slots = np.empty((len(BLEND), len(points) - len(BLEND) + 1), np.uint32)
+    hashes = np.zeros(slots.shape[1], np.uint32)
+    for extra in range(len(BLEND)):
+        hashes = ((hashes ^ hashes >> 15) + points[extra : extra + len(hashes)]) * MULTIPLIER
+        slots[extra] = extra << HASH_BITS | hashes >> (32 - HASH_BITS)
+    return slots
+
+
 @dataclass(frozen=True)
 class Spectra:
     """Which n-gram ``slots`` are present in which of a few texts."""
@@ -51,18 +73,14 @@ class Spectra:
         """The spectra of up to ``TEXTS_AT_ONCE`` texts, lower-cased and with ASCII non-letters read as spaces."""
         margin = " " * (len(BLEND) - 1)
         padded = [margin + text for text in pc.utf8_lower(texts).to_pylist()]
-        points = np.frombuffer("".join([*padded, margin]).encode("utf-32-le"), np.uint32)
-        points = np.where(points < 128, _ASCII_LETTER_OR_SPACE.take(points, mode="clip"), points)
-        firsts = np.arange(len(padded) + 1, dtype=np.uint32) << SLOT_BITS
-        owners = np.repeat(firsts[:-1], list(map(len, padded)))
-
-        keys = np.empty((len(BLEND), len(owners)), np.uint32)
-        hashes = np.zeros(len(owners), np.uint32)
-        for extra in range(len(BLEND)):
-            hashes = ((hashes ^ hashes >> 15) + points[extra : extra + len(owners)]) * MULTIPLIER
-            keys[extra] = owners | extra << HASH_BITS | hashes >> (32 - HASH_BITS)
-        keys = np.sort(keys, axis=None)
-        keys = keys[np.append(True, keys[1:] != keys[:-1])]
+        joined, bounds = "".join([*padded, margin]), bounds_of(list(map(len, padded)))
+        firsts = np.arange(len(bounds), dtype=np.uint32) << SLOT_BITS
+        keys = np.empty(0, np.uint32)
+        for start in range(0, bounds[-1], CHARACTERS_AT_ONCE):
+            stop = start + CHARACTERS_AT_ONCE
+            owners = np.repeat(firsts[:-1], np.diff(bounds.clip(start, stop)))
+            keys = np.sort(np.append(keys, owners | _slots_by_length(joined[start : stop + len(margin)])))
+            keys = keys[np.append(True, keys[1:] != keys[:-1])]
         return cls((keys & ((1 << SLOT_BITS) - 1)).astype(np.int32), np.searchsorted(keys, firsts))
 
     @cached_property
@@ -116,7 +134,7 @@ class Landmarks:
 
 
 @dataclass(frozen=True)
-class LanguageModel:
+class LanguageIdentifier:
     """One column of ``weights`` on the landmarks for each of the ``languages``, of which there may be none."""
 
     languages: Sequence[str] = ()
@@ -156,9 +174,9 @@ class LanguageModel:
         return names.tolist(), np.where(readable, _top_probability(outputs).round(6), 0.0)
 
 
-def fit_language_model(
+def fit_language_identifier(
     docs: DataFrame, sample_per_language: int = 2000, landmarks: int = 192, ridge: float = 0.01
-) -> LanguageModel:
+) -> LanguageIdentifier:
     """Learn the languages in ``lang`` from a sample of about ``sample_per_language`` texts of each.
 
     Rows with a null language or without a letter teach nothing. Each language gets an equal share of the
@@ -169,7 +187,7 @@ def fit_language_model(
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"The column lang has more than {MAX_LANGUAGES} values.")
     if not sizes:
-        return LanguageModel()
+        return LanguageIdentifier()
 
     # Within each language the turns are spread evenly from zero to its number of rows.
     turn = uniform_draw() * _by_language(sizes)
@@ -177,13 +195,13 @@ def fit_language_model(
     sample = materialize(chosen.select("lang", turn.alias("turn"), "text"))
     first_turns = dict(sample.groupBy("lang").agg(F.min("turn")).collect())
     if not first_turns:
-        return LanguageModel()
+        return LanguageIdentifier()
 
     languages = sorted(first_turns)
     waited = F.col("turn") - _by_language(first_turns)
     marks, kernel = _landmarks_of(sample.orderBy(waited, "text").limit(max(landmarks, len(languages))))
     gram, moments = _normal_equations(sample, marks, languages)
-    return LanguageModel(languages, marks, _solve(kernel, gram, moments, ridge))
+    return LanguageIdentifier(languages, marks, _solve(kernel, gram, moments, ridge))
 
 
 def _by_language(values: Mapping[str, float]) -> Column:

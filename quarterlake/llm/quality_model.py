@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarterlake.llm.batches import bounds_of, from_binary, map_last_column, slices, spans, texts_of
+from quarterlake.llm.batches import bounds_of, from_binary, map_last_column, runs, slices, spans, texts_of
 from quarterlake.llm.corpus import draw_rows, within_bytes
 
 PASSAGE_BYTES = 256
@@ -68,21 +68,28 @@ class Bags(NamedTuple):
 
 
 def passage_bags(texts: pa.Array) -> Bags:
-    """Cut each text evenly into passages of at most ``PASSAGE_BYTES`` and describe them; an empty text has one.
-
-    The features are the shares of pairs of byte classes and of hashed byte trigrams, the variety of the trigrams,
-    the share of the commonest, and the length.
-    """
+    """Cut each text evenly into passages of at most ``PASSAGE_BYTES`` and describe them. An empty text has one."""
     data, text_bounds = from_binary(texts)
     lengths = np.diff(text_bounds)
     counts = np.maximum(1, -(-lengths // PASSAGE_BYTES))
     ordinals = spans(np.zeros_like(counts), counts)
     sizes = np.repeat(lengths // counts, counts) + (ordinals < np.repeat(lengths % counts, counts))
+    bounds = bounds_of(sizes)
+    features = [_describe(data[bounds[run.start] : bounds[run.stop]], sizes[run]) for run in runs(sizes, BYTES_AT_ONCE)]
+    return Bags(np.vstack(features), bounds_of(counts))
+
+
+def _describe(data: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The features of consecutive passages of these sizes.
+
+    They are the shares of pairs of byte classes and of hashed byte trigrams, the variety of the trigrams, the share
+    of the commonest, and the length.
+    """
     passages = np.repeat(np.arange(len(sizes)), sizes)
 
     def preceding(values: np.ndarray) -> np.ndarray:
         shifted = np.roll(values, 1)
-        shifted[text_bounds[:-1][lengths > 0]] = ord("\n")
+        shifted[bounds_of(sizes)[:-1][sizes > 0]] = ord(" ")
         return shifted
 
     def histogram(bins: np.ndarray, width: int) -> np.ndarray:
@@ -95,7 +102,7 @@ def passage_bags(texts: pa.Array) -> Bags:
     folded = trigrams.reshape(len(sizes), -1, TRIGRAM_FEATURES).sum(axis=1)
     tallies = np.column_stack([pairs, folded, np.count_nonzero(trigrams, axis=1), trigrams.max(axis=1)])
     shares = np.column_stack([tallies / np.maximum(sizes, 1)[:, None], sizes / PASSAGE_BYTES])
-    return Bags(np.sqrt(shares, dtype=np.float32), bounds_of(counts))
+    return np.sqrt(shares, dtype=np.float32)
 
 
 class Activations(NamedTuple):

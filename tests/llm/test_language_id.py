@@ -6,9 +6,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from quarterlake.llm import jobs
+from quarterlake.llm import jobs, language_id
 from quarterlake.llm.corpus import read_documents
-from quarterlake.llm.language_id import BLEND, Landmarks, Spectra, fit_language_model
+from quarterlake.llm.language_id import BLEND, Landmarks, Spectra, fit_language_identifier
 from tests.llm.support import awkward_documents, awkward_rows, documents, fold_of, prose, read_table
 from tests.support import in_order, rows_of
 
@@ -29,7 +29,10 @@ def test_held_out_languages_are_predicted_and_never_learned_from(spark, sample_d
     assert again == pytest.approx({row.doc_id: row.score for row in found}, abs=1e-5)
 
 
-def test_the_kernel_counts_shared_n_grams_by_presence():
+@pytest.mark.parametrize("characters_at_once", [7, 10**6])
+def test_the_kernel_counts_shared_n_grams_by_presence(monkeypatch, characters_at_once):
+    monkeypatch.setattr(language_id, "CHARACTERS_AT_ONCE", characters_at_once)
+
     def shared(left, right):
         padded = [f"   {re.sub('[^a-zßа-я]', ' ', text.lower())}   " for text in (left, right)]
         grams = [[{text[i : i + n] for i in range(len(text) - 3)} for text in padded] for n in range(1, 5)]
@@ -45,7 +48,7 @@ def test_the_kernel_counts_shared_n_grams_by_presence():
 def test_rare_languages_are_learned_next_to_a_dominant_one_and_the_whole_text_counts(spark):
     languages = ["xx"] * 500 + ["yy"] * 5 + ["zz"] * 5
     docs = documents(spark, [(n, prose(n, 40, SYLLABLES[lang]), lang) for n, lang in enumerate(languages)])
-    model = fit_language_model(docs, sample_per_language=30, landmarks=12)
+    model = fit_language_identifier(docs, sample_per_language=30, landmarks=12)
 
     texts = [prose(999, 40, syllables) for syllables in SYLLABLES.values()]
     texts += ["1234 " * 50_000 + texts[1], "完全に知らない言語で書かれた文章です"]
@@ -56,7 +59,7 @@ def test_rare_languages_are_learned_next_to_a_dominant_one_and_the_whole_text_co
 
 def test_awkward_rows_are_undetermined_exactly_if_they_have_no_letter(spark):
     docs = awkward_documents(spark)
-    model = fit_language_model(docs)
+    model = fit_language_identifier(docs)
     expected = [(row[0], *(("xx", 1.0) if (row[1] or "").strip() else ("und", 0.0))) for row in awkward_rows()]
     assert rows_of(model.identify(docs)) == in_order(expected)
     kept = model.keep_identified(docs, 0.5)
@@ -65,7 +68,7 @@ def test_awkward_rows_are_undetermined_exactly_if_they_have_no_letter(spark):
 
 @pytest.mark.parametrize("rows", [[], [(1, "unlabelled")], [(1, "123", "xx")]])
 def test_a_model_with_nothing_to_learn_from_judges_nothing(spark, rows):
-    model, docs = fit_language_model(documents(spark, rows)), documents(spark, [(1, "words"), (2, "42")])
+    model, docs = fit_language_identifier(documents(spark, rows)), documents(spark, [(1, "words"), (2, "42")])
     assert rows_of(model.identify(docs)) == [(1, "und", 0.0), (2, "und", 0.0)]
     assert rows_of(model.keep_identified(docs, 0.5).select("doc_id")) == [(1,)]
     assert model.identify(documents(spark, [])).count() == 0

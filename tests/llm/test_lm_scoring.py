@@ -9,8 +9,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from quarterlake.llm import jobs
-from quarterlake.llm.context_mixing import STEP_BYTES, _read_adaptively, events_of, fit_context_model
+from quarterlake.llm import context_mixing, jobs
+from quarterlake.llm.context_mixing import STEP_BYTES, events_of, fit_context_model
 from quarterlake.llm.duckdb_sql import UNIGRAM_SCORES_SQL
 from quarterlake.llm.lm_scoring import score_documents
 from tests.llm.support import assert_has_rows_of, awkward_documents, awkward_rows, documents, prose, texts_in
@@ -42,10 +42,16 @@ def test_held_out_texts_cost_fewer_bits_than_a_general_compressor_needs(spark, t
 def test_the_probabilities_of_all_next_bytes_sum_to_one_also_after_adapting(model):
     history = events_of(pa.array([prose(500, 400)]))[0][: 2 * STEP_BYTES + 100]
     continuations = history[-1] << 8 >> 8 | np.arange(256, dtype=np.uint64) << 56
-    evidence = model._evidence(np.concatenate([history[:-1], continuations]))
-    so_far = np.arange(len(history) - 1)
-    costs = np.array([_read_adaptively(evidence, np.append(so_far, len(so_far) + byte)) for byte in range(256)])
-    assert np.exp2(_read_adaptively(evidence, so_far) - costs).sum() == pytest.approx(1, abs=1e-3)
+    so_far = model.costs(history[:-1], np.array([0, len(history) - 1]))
+    continued = np.concatenate([np.append(history[:-1], event) for event in continuations])
+    assert np.exp2(so_far - model.costs(continued, np.arange(257) * len(history))).sum() == pytest.approx(1, abs=1e-3)
+
+
+def test_a_text_costs_the_same_when_it_is_too_varied_to_look_up_at_once(model, monkeypatch):
+    texts = prose(503, 3000), "", prose(504)
+    at_once = bits_per_byte(model, *texts)
+    monkeypatch.setattr(context_mixing, "DISTINCT_EVENTS_AT_ONCE", STEP_BYTES)
+    assert bits_per_byte(model, *texts) == pytest.approx(at_once)
 
 
 def test_contexts_know_nothing_of_the_byte_to_predict_or_of_other_texts():
