@@ -11,15 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarterlake.llm import exact_dedup, jobs, pii, simhash
 from quarterlake.llm.corpus import read_documents
-from quarterlake.llm.language_id import fit_language_model
-from quarterlake.session import materialize
+from quarterlake.llm.language_id import fit_language_identifier
+from quarterlake.session import scratch_folder, temporary_stages
 
-MIN_LANGUAGE_SCORE = 0.4
+# Low enough to keep a text that mixes two or three known languages.
+MIN_LANGUAGE_SCORE = 1 / 3
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the texts that have no letter or are not clearly in one of the languages that ``docs`` is labelled with."""
-    return fit_language_model(docs).keep_identified(docs, MIN_LANGUAGE_SCORE)
+    return fit_language_identifier(docs).keep_identified(docs, MIN_LANGUAGE_SCORE)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,6 +55,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each result is stored as Parquet and read again by the next."""
     docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        folder = scratch_folder(spark, name)
+        with temporary_stages(spark):
+            stage(spark, docs, sf_dir).write.parquet(folder)
+        docs = spark.read.parquet(folder)
     return docs
