@@ -33,7 +33,9 @@ CONTEXTS = len(ORDERS) + 1
 PRIOR_COUNT = 0.2
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
-EVIDENCE_LEVELS = 8
+LEVEL_BITS = 3
+EVIDENCE_LEVELS = 1 << LEVEL_BITS
+LOG_ODDS_UNIT = 1 / 128
 GATES = 8 * EVIDENCE_LEVELS**2
 MAX_LOG_ODDS = 12
 MAP_KNOTS = 2 * MAX_LOG_ODDS + 2
@@ -161,11 +163,10 @@ class Mixer:
 
 @dataclass(frozen=True)
 class ContextModel:
-    """The ``log_odds`` and evidence ``levels`` of all counters, and the trained ``mixer``."""
+    """The trained ``mixer``, and for every counter pair a 16-bit entry in ``table``: its log-odds, then its level."""
 
     table_bits: int
-    log_odds: np.ndarray
-    levels: np.ndarray
+    table: np.ndarray
     mixer: Mixer
 
     def code_lengths(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -205,8 +206,9 @@ class ContextModel:
         evidence = np.empty((len(events), 8, 1 + CONTEXTS), np.float32)
         for chunk in _chunks(len(events), EVENTS_AT_ONCE):
             bits = Bits.of(events[chunk], self.table_bits)
-            log_odds = self.log_odds.take(bits.slots)
-            refined = self.mixer.mix(bits, log_odds, self.levels.take(bits.slots[-2:])).refined
+            entries = self.table.take(bits.slots)
+            log_odds = (entries >> LEVEL_BITS) * np.float32(LOG_ODDS_UNIT)
+            refined = self.mixer.mix(bits, log_odds, entries[-2:] & (EVIDENCE_LEVELS - 1)).refined
             evidence[chunk] = (np.concatenate([refined[None], log_odds]) * (2 * bits.values - 1).astype(np.float32)).T
         return evidence
 
@@ -245,4 +247,6 @@ def fit_context_model(
                 bits = Bits.of(text[chunk], table_bits)
                 mixer.learn(bits, *read_counters(pairs.take(bits.slots, axis=0), noise))
             count_bits(counters, text, table_bits)
-    return ContextModel(table_bits, *read_counters(pairs, noise), mixer)
+    log_odds, levels = read_counters(pairs, noise)
+    units = np.rint(log_odds.clip(-2 * MAX_LOG_ODDS, 2 * MAX_LOG_ODDS) / LOG_ODDS_UNIT).astype(np.int16)
+    return ContextModel(table_bits, units << LEVEL_BITS | levels, mixer)

@@ -72,7 +72,7 @@ def test_prose_is_cheaper_than_its_shuffled_letters_and_the_last_mixer_adapts(mo
 
 def test_all_texts_are_counted_whatever_the_partitioning_and_the_mixers_sample(spark, model):
     other = fit_context_model(documents(spark, TRAINING).repartition(5), table_bits=18, mixer_documents=3)
-    assert np.array_equal(other.log_odds, model.log_odds)
+    assert np.array_equal(other.table, model.table)
     assert bits_per_byte(model, prose(502))[0] < bits_per_byte(other, prose(502))[0]
 
 
