@@ -1,42 +1,24 @@
-"""Scoring documents with the context-mixing model, next to an exact unigram model as a yardstick.
-
-The vocabulary grows with the corpus, so it is joined and never broadcast. To keep that join small, texts are stored
-as codes into the vocabulary of their own block of a few megabytes. A word then takes one row for each block that
-holds it, however frequent it is, and the counts that come back are looked up by code.
-"""
+"""Scoring documents with the context-mixing model, next to an exact unigram model as a yardstick."""
 
 from __future__ import annotations
 
 import math
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarterlake.llm.batches import Batches, arrow_schema, bounds_of, slices, texts_of
-from quarterlake.llm.context_mixing import BYTES_AT_ONCE, fit_context_model
-from quarterlake.session import materialize
-
-SMOOTHING = 0.1
-BLOCK_BYTES = 8 << 20
-# White space, so that no word equals it.
-END_TOKEN = "\n"
+from quarterlake.llm import context_mixing, unigram
+from quarterlake.llm.batches import byte_lengths, map_last_column, runs, texts_of
 
-BLOCKS_SCHEMA = (
-    "block bigint, words array<string>, counts array<bigint>, codes binary, "
-    "documents array<struct<doc_id: bigint, held_out: boolean, n_tokens: bigint, bits: double, n_bytes: bigint>>"
-)
-SCORES_SCHEMA = (
-    "doc_id bigint, held_out boolean, n_tokens bigint, bits double, n_bytes bigint, n_known bigint, base_score double"
-)
+BYTES_AT_ONCE = 8 << 20
 
 
-def score_documents(docs: DataFrame, held_out: Column, table_bits: int = 22) -> DataFrame:
-    """Score every row of ``docs`` with models learned from all rows that are not ``held_out``.
+def score_documents(
+    docs: DataFrame, held_out: Column, table_bits: int = 22, broadcast_tokens: int = unigram.BROADCAST_TOKENS
+) -> DataFrame:
+    """Score every row of ``docs`` with models learned from all rows that are not ``held_out``. No text is shuffled.
 
     Returns ``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score, bits_per_byte``. The tokens are the
     words with A to Z lower-cased, and one end. ``base_score`` is their log10 probability under unigram counts with
@@ -45,74 +27,24 @@ def score_documents(docs: DataFrame, held_out: Column, table_bits: int = 22) ->
     ignored, and no rows give no rows.
     """
     texts = texts_of(docs, held_out.eqNullSafe(True).alias("held_out"))
-    model = docs.sparkSession.sparkContext.broadcast(fit_context_model(texts.where(~F.col("held_out")), table_bits))
-    code = partial(_code_blocks, model=model, layout=arrow_schema(BLOCKS_SCHEMA))
-    blocks = materialize(texts.mapInArrow(code, BLOCKS_SCHEMA))
-
-    uses = blocks.select(F.inline(F.arrays_zip(F.col("words").alias("word"), F.col("counts").alias("count"))))
-    vocabulary = materialize(uses.where(F.col("count") > 0).groupBy("word").agg(F.sum("count").alias("count")))
-    total, distinct = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-
-    wanted = blocks.select("block", F.posexplode("words").alias("code", "word"))
-    counts = wanted.join(vocabulary, "word").select("block", "code", "count")
-    layout, mass = arrow_schema(SCORES_SCHEMA), total + SMOOTHING * (distinct + 1)
-    coded = blocks.select(F.col("block").alias("number"), "codes", "documents")
-    paired = coded.groupBy("number").cogroup(counts.groupBy("block"))
-    scored = paired.applyInArrow(lambda block, known: _score_block(block, known, mass, layout), SCORES_SCHEMA)
-    return scored.select(
+    training = texts.where(~F.col("held_out"))
+    words = unigram.fit_unigram_model(training, broadcast_tokens)
+    contexts = context_mixing.fit_context_model(training, table_bits)
+    shared = docs.sparkSession.sparkContext.broadcast((words.frequent, contexts))
+
+    def score(column: pa.Array) -> list:
+        frequent, model = shared.value
+        costs = [model.code_lengths(column[run]) for run in runs(byte_lengths(column), context_mixing.BYTES_AT_ONCE)]
+        return [*map(np.concatenate, zip(*costs)), *frequent.partial_scores(column)]
+
+    schema = f"bits double, n_bytes bigint, {unigram.PARTIAL_SCORES_SCHEMA}"
+    return words.complete(map_last_column(texts, score, schema, BYTES_AT_ONCE)).select(
         "doc_id",
         "held_out",
         "n_tokens",
         "n_known",
-        F.lit(total).cast("bigint").alias("train_tokens"),
+        F.lit(words.total).cast("bigint").alias("train_tokens"),
         "base_score",
         (F.col("bits") * -math.log10(2)).alias("score"),
         (F.col("bits") / F.col("n_bytes")).alias("bits_per_byte"),
     )
-
-
-def _tokenise(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The distinct tokens of ``texts``, the code of every token, and each text's number of tokens."""
-    pieces = pc.ascii_split_whitespace(pc.ascii_lower(texts))
-    # White space at either end of a text leaves an empty piece.
-    is_word = pc.not_equal(pieces.flatten(), "")
-    words = pieces.flatten().filter(is_word).dictionary_encode()
-    lengths = np.bincount(pc.list_parent_indices(pieces).filter(is_word), minlength=len(texts))
-    codes = np.insert(words.indices.to_numpy(), np.cumsum(lengths), len(words.dictionary))
-    return pa.concat_arrays([words.dictionary.cast(pa.string()), pa.array([END_TOKEN])]), codes, lengths + 1
-
-
-def _code_blocks(batches: Batches, model: Broadcast, layout: pa.Schema) -> Batches:
-    for block, part in enumerate(slices(batches, BLOCK_BYTES), TaskContext.get().partitionId() << 32):
-        words, codes, lengths = _tokenise(part["text"])
-        training = np.repeat(~part["held_out"].to_numpy(zero_copy_only=False), lengths)
-        counts = np.bincount(codes[training], minlength=len(words))
-        costs = zip(*(model.value.code_lengths(piece["text"]) for piece in slices([part], BYTES_AT_ONCE)))
-        fields = [part["doc_id"], part["held_out"], lengths, *map(np.concatenate, costs)]
-        documents = pa.StructArray.from_arrays(fields, fields=list(layout.field("documents").type.value_type))
-        yield pa.record_batch([[block], _as_row(words), _as_row(counts), [_pack(codes)], _as_row(documents)], layout)
-
-
-def _as_row(values: pa.Array | np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays([0, len(values)], values)
-
-
-def _pack(codes: np.ndarray) -> bytes:
-    """Compress codes byte plane by byte plane: most are small, so the upper planes are nearly all zero."""
-    return pa.compress(codes.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
-
-
-def _unpack(packed: pa.Buffer, size: int) -> np.ndarray:
-    planes = np.frombuffer(pa.decompress(packed, 4 * size, "zstd"), np.uint8).reshape(4, -1)
-    return np.frombuffer(planes.T.tobytes(), "<i4")
-
-
-def _score_block(block: pa.Table, known: pa.Table, mass: float, layout: pa.Schema) -> pa.Table:
-    documents = block["documents"][0].values
-    bounds = bounds_of(documents.field("n_tokens").to_numpy())
-    codes = _unpack(block["codes"][0].as_buffer(), bounds[-1])
-    counts = np.zeros(codes.max() + 1)
-    counts[known["code"].to_numpy()] = known["count"].to_numpy()
-    n_known = np.add.reduceat((counts > 0)[codes], bounds[:-1], dtype=np.int64)
-    base_score = np.add.reduceat(np.log10((counts + SMOOTHING) / mass)[codes], bounds[:-1])
-    return pa.table([*documents.flatten(), n_known, base_score], layout)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from quarterlake.llm import context_mixing, jobs
 from quarterlake.llm.context_mixing import STEP_BYTES, events_of, fit_context_model
+from quarterlake.llm.corpus import in_fold, read_documents
 from quarterlake.llm.duckdb_sql import UNIGRAM_SCORES_SQL
 from quarterlake.llm.lm_scoring import score_documents
 from tests.llm.support import assert_has_rows_of, awkward_documents, awkward_rows, documents, prose, texts_in
@@ -32,6 +33,12 @@ def test_the_unigram_scores_match_their_sql(spark, corpus_dir):
     assert_has_rows_of(jobs.context_mixing_scores(spark, corpus_dir), UNIGRAM_SCORES_SQL, corpus_dir)
 
 
+@pytest.mark.parametrize("broadcast_tokens", [0, 100])
+def test_joined_tokens_score_as_broadcast_ones_do(spark, odd_texts_dir, broadcast_tokens):
+    scored = score_documents(read_documents(spark, odd_texts_dir), in_fold(10, 0), 16, broadcast_tokens)
+    assert_has_rows_of(scored, UNIGRAM_SCORES_SQL, odd_texts_dir)
+
+
 def test_held_out_texts_cost_fewer_bits_than_a_general_compressor_needs(spark, tiny_dir):
     held_out = jobs.context_mixing_scores(spark, tiny_dir).where("held_out").collect()
     texts = texts_in(tiny_dir)
