@@ -15,7 +15,7 @@ are summed by tasks over the whole corpus. Bytes with equal contexts are looked
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import NamedTuple
@@ -35,7 +35,7 @@ MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 LEVEL_BITS = 3
 EVIDENCE_LEVELS = 1 << LEVEL_BITS
-LOG_ODDS_UNIT = 1 / 128
+LOG_ODDS_UNIT = np.float32(1 / 128)
 GATES = 8 * EVIDENCE_LEVELS**2
 MAX_LOG_ODDS = 12
 MAP_KNOTS = 2 * MAX_LOG_ODDS + 2
@@ -45,22 +45,30 @@ TEXT_RATE = 0.25
 STEP_BYTES = 512
 
 BYTES_AT_ONCE = 2 << 20
+CELL_BITS = 20
+TALLIED_EVENTS = 3 << 19
 DISTINCT_EVENTS_AT_ONCE = 1 << 19
 EVENTS_AT_ONCE = 1 << 11
 
 # For each position in a byte, highest first: the bit there, and the bits before it behind a leading one.
-_BIT = np.array([np.arange(256) >> (7 - position) & 1 for position in range(8)], np.int32)
-_BITS_SO_FAR = np.array([(np.arange(256) | 256) >> (8 - position) for position in range(8)], np.int32)
+_BIT = np.array([np.arange(256) >> (7 - position) & 1 for position in range(8)], np.int16)
+_BITS_SO_FAR = np.array([(np.arange(256) | 256) >> (8 - position) for position in range(8)])
+_LOWER_CASE_AND_SPACES = bytes.maketrans(b"\t\n\v\f\r", b" " * 5).lower()
 _PAIR_HASH = np.random.RandomState(0).randint(1 << 32, size=1 << 16, dtype=np.uint32)
 
 
+def _words_joined(text: bytes) -> bytes:
+    spaced = text.translate(_LOWER_CASE_AND_SPACES).strip()
+    return b" ".join(spaced.split()) if b"  " in spaced else spaced
+
+
 def events_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """One 64-bit event for each byte to predict, and the texts' bounds.
 
     From the top, an event holds the byte, the four bytes before it and 24 bits of a hash of the word so far.
     """
     margin = END * 7
-    streams = [b" ".join(text.lower().split()) + END for text in texts.cast(pa.binary()).to_pylist()]
+    streams = [_words_joined(text) + END for text in texts.cast(pa.binary()).to_pylist()]
     padded = margin + margin.join(streams)
     windows = np.ndarray(len(padded) - len(margin), "<u8", padded, strides=(1,))
     pairs_before = np.ndarray(len(windows), "<u2", padded, offset=5, strides=(1,))
@@ -77,6 +85,21 @@ def events_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([events[start : start + len(stream)] for start, stream in zip(starts, streams)]), bounds
 
 
+def distinct_with_codes(events: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct events, and for each event its place among them.
+
+    Most events get a cell of a hashed array to themselves, which is twice as fast as the full hash table for the rest.
+    """
+    cells = (events * MULTIPLIER >> (64 - CELL_BITS)).view(np.int64)
+    owners, taken = np.empty(1 << CELL_BITS, np.uint64), np.zeros(1 << CELL_BITS, bool)
+    owners[cells], taken[cells] = events, True
+    codes = (np.cumsum(taken, dtype=np.int32) - 1).take(cells)
+    displaced = np.flatnonzero(owners.take(cells) != events)
+    rest = pa.array(events[displaced]).dictionary_encode()
+    codes[displaced] = np.count_nonzero(taken) + rest.indices.to_numpy()
+    return np.append(owners[taken], rest.dictionary), codes
+
+
 class Bits(NamedTuple):
     """The eight bits of some events: their ``values``, the bits ``so_far``, and their counter ``slots`` by context."""
 
@@ -104,13 +127,34 @@ def _chunks(size: int, step: int) -> Iterator[slice]:
     return (slice(start, start + step) for start in range(0, size, step))
 
 
-def count_bits(counters: np.ndarray, events: np.ndarray, table_bits: int, apply: np.ufunc = np.add) -> None:
-    """Add the bits of ``events`` to the flat pairs of ``counters``, or take them away with ``np.subtract``."""
-    distinct, times = np.unique(events, return_counts=True)
-    times = times.astype(counters.dtype)
-    for chunk in _chunks(len(distinct), EVENTS_AT_ONCE):
-        bits = Bits.of(distinct[chunk], table_bits)
-        apply.at(counters, (2 * bits.slots + bits.values).ravel(), np.tile(times[chunk], 8 * CONTEXTS))
+def tally(events: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct events in order, and how often each occurs."""
+    return np.unique(events, return_counts=True)
+
+
+def merged_tallies(streams: Iterable[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The tallies of many arrays of events, added up as far as memory allows, since counting bits costs far more."""
+    held = None
+    for events, times in map(tally, streams):
+        if held:
+            events, times = np.append(held[0], events), np.append(held[1], times)
+            order = events.argsort(kind="stable")
+            events, times = events[order], times[order]
+            repeats = np.flatnonzero(events[1:] == events[:-1])
+            times[repeats + 1] += times[repeats]
+            events, times = np.delete(events, repeats), np.delete(times, repeats)
+        held = (events, times) if len(events) < TALLIED_EVENTS else None
+        if not held:
+            yield events, times
+    if held:
+        yield held
+
+
+def count_bits(counters: np.ndarray, events: np.ndarray, times: np.ndarray, table_bits: int) -> None:
+    """Add the bits of each event to the flat pairs of ``counters``, as many ``times`` as given."""
+    for chunk in _chunks(len(events), EVENTS_AT_ONCE):
+        bits = Bits.of(events[chunk], table_bits)
+        np.add.at(counters, (2 * bits.slots + bits.values).ravel(), np.tile(times[chunk], 8 * CONTEXTS))
 
 
 def read_counters(pairs: np.ndarray, noise: float) -> tuple[np.ndarray, np.ndarray]:
@@ -180,36 +224,39 @@ class ContextModel:
         owners = np.repeat(np.arange(len(step_counts)), step_counts)
         step_bounds = np.append(bounds[owners] + STEP_BYTES * spans(0 * step_counts, step_counts), bounds[-1])
         costs, mixers = np.zeros(len(step_counts)), np.zeros((len(step_counts), 1 + CONTEXTS), np.float32)
-        mixers[:, 0] = 1
+        mixers[:, 0], rate = 1, TEXT_RATE * LOG_ODDS_UNIT / (8 * STEP_BYTES)
         for owner, inputs in zip(owners.tolist(), self._inputs_by_step(events, step_bounds.tolist())):
             weights = mixers[owner]
-            against = np.exp(np.minimum(inputs @ -weights, 2 * MAX_LOG_ODDS))
+            against = np.exp(np.minimum(inputs @ (weights * -LOG_ODDS_UNIT), 2 * MAX_LOG_ODDS))
             surprise = against + 1
             costs[owner] += np.log2(surprise).sum()
-            weights += (against / surprise) @ inputs * (TEXT_RATE / (8 * STEP_BYTES))
+            weights += (against / surprise) @ inputs * rate
         return costs
 
     def _inputs_by_step(self, events: np.ndarray, bounds: list[int]) -> Iterator[np.ndarray]:
-        """The last mixer's inputs. A stretch of steps is halved until its distinct events fit in memory."""
+        """The last mixer's inputs, in units. A stretch of steps is halved until its distinct events fit in memory."""
         stretch = events[bounds[0] : bounds[-1]]
-        coded = pa.array(stretch).dictionary_encode() if len(stretch) <= 2 * BYTES_AT_ONCE else None
-        if coded is None or len(coded.dictionary) > DISTINCT_EVENTS_AT_ONCE:
+        distinct, codes = distinct_with_codes(stretch) if len(stretch) <= 2 * BYTES_AT_ONCE else (stretch, None)
+        if len(distinct) > DISTINCT_EVENTS_AT_ONCE:
             yield from self._inputs_by_step(events, bounds[: len(bounds) // 2 + 1])
             yield from self._inputs_by_step(events, bounds[len(bounds) // 2 :])
             return
-        evidence, codes = self._evidence(coded.dictionary.to_numpy()), coded.indices.to_numpy()
+        evidence = self._evidence(distinct)
         for start, stop in pairwise(bounds):
-            yield evidence.take(codes[start - bounds[0] : stop - bounds[0]], axis=0).reshape(-1, 1 + CONTEXTS)
+            units = evidence.take(codes[start - bounds[0] : stop - bounds[0]], axis=0)
+            yield units.reshape(-1, 1 + CONTEXTS).astype(np.float32)
 
     def _evidence(self, events: np.ndarray) -> np.ndarray:
         """By event and bit, the refined log-odds and those of each context, in favour of the bit that came."""
-        evidence = np.empty((len(events), 8, 1 + CONTEXTS), np.float32)
+        evidence = np.empty((len(events), 8 * (1 + CONTEXTS)), np.int16)
         for chunk in _chunks(len(events), EVENTS_AT_ONCE):
             bits = Bits.of(events[chunk], self.table_bits)
             entries = self.table.take(bits.slots)
-            log_odds = (entries >> LEVEL_BITS) * np.float32(LOG_ODDS_UNIT)
-            refined = self.mixer.mix(bits, log_odds, entries[-2:] & (EVIDENCE_LEVELS - 1)).refined
-            evidence[chunk] = (np.concatenate([refined[None], log_odds]) * (2 * bits.values - 1).astype(np.float32)).T
+            units, signs = entries >> LEVEL_BITS, 2 * bits.values - 1
+            seen = self.mixer.mix(bits, units * LOG_ODDS_UNIT, entries[-2:] & (EVIDENCE_LEVELS - 1))
+            refined = np.rint(seen.refined / LOG_ODDS_UNIT).astype(np.int16)
+            by_bit = np.stack([refined, *units], axis=1) * signs[:, None]
+            evidence[chunk] = by_bit.reshape(evidence.shape[1], -1).T
         return evidence
 
 
@@ -227,8 +274,8 @@ def fit_context_model(
 
     def count(batches: Batches) -> np.ndarray:
         counted = np.zeros(size, np.int64)
-        for part in slices(batches, BYTES_AT_ONCE):
-            count_bits(counted, events_of(part["text"])[0], table_bits)
+        for events, times in merged_tallies(events_of(part["text"])[0] for part in slices(batches, BYTES_AT_ONCE)):
+            count_bits(counted, events, times, table_bits)
         return counted
 
     texts = texts_of(docs)
@@ -241,12 +288,12 @@ def fit_context_model(
     mixer = Mixer()
     if len(sample):
         events, bounds = events_of(sample)
-        count_bits(counters, events, table_bits, np.subtract)
+        count_bits(counters, events, np.full(len(events), -1), table_bits)
         for text in np.split(events, bounds[1:-1]):
             for chunk in _chunks(len(text), STEP_BYTES):
                 bits = Bits.of(text[chunk], table_bits)
                 mixer.learn(bits, *read_counters(pairs.take(bits.slots, axis=0), noise))
-            count_bits(counters, text, table_bits)
+            count_bits(counters, *tally(text), table_bits)
     log_odds, levels = read_counters(pairs, noise)
     units = np.rint(log_odds.clip(-2 * MAX_LOG_ODDS, 2 * MAX_LOG_ODDS) / LOG_ODDS_UNIT).astype(np.int16)
     return ContextModel(table_bits, units << LEVEL_BITS | levels, mixer)

@@ -69,6 +69,17 @@ def test_contexts_know_nothing_of_the_byte_to_predict_or_of_other_texts():
     assert first[shared] != second[shared] and first[shared] << 8 == second[shared] << 8
 
 
+def test_shortcuts_for_repeated_events_lose_none(monkeypatch):
+    events = np.random.default_rng(0).integers(0, 1 << 63, 50_000).astype(np.uint64).repeat(2)
+    distinct, codes = context_mixing.distinct_with_codes(events)
+    assert len(distinct) == 50_000 and np.array_equal(distinct[codes], events)
+
+    monkeypatch.setattr(context_mixing, "TALLIED_EVENTS", 20_000)
+    tallies = list(context_mixing.merged_tallies(np.array_split(events, 7)))
+    assert len(tallies) == 3
+    assert np.array_equal(np.sort(np.concatenate([np.repeat(*tally) for tally in tallies])), np.sort(events))
+
+
 def test_prose_is_cheaper_than_its_shuffled_letters_and_the_last_mixer_adapts(model):
     text = prose(501, 2000)
     shuffled = "".join(random.Random(0).sample(text, len(text)))
