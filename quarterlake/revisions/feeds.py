@@ -62,7 +62,7 @@ def newest_per_observation(rows: DataFrame) -> DataFrame:
 def observation_table(warehouse: Warehouse, name: str) -> MergeTable:
     """A table of each observation's newest row. Most revisions are recent, so it is partitioned by spans of years."""
     partition_by = f"{warehouse.by_hash('series_id', least=1)} * {SPANS} + pmod(year DIV {SPAN_YEARS}, {SPANS})"
-    return MergeTable(warehouse, name, newest_per_observation, partition_by)
+    return MergeTable(warehouse, name, OBSERVATION_KEY, newest_per_observation, partition_by)
 
 
 def newest_per_series(rows: DataFrame) -> DataFrame:

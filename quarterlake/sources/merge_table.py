@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarterlake.operators.joins import fits_broadcast
 from quarterlake.sources import storage
 from quarterlake.sources.warehouse import Warehouse, all_of_folders
 
@@ -73,38 +74,60 @@ class AppendTable(BatchTable):
 
 
 class MergeTable(BatchTable):
-    """A partitioned table with one stored row per key. A batch rewrites the partitions that it touches, and no other.
+    """A partitioned table that stores only current rows. A batch rewrites just the partitions that it touches.
 
-    ``combine`` reduces stored and new rows to one per key: the newest, a sum, joined intervals. ``partition_by`` is
-    an SQL expression on the key whose values are a few thousand whole numbers at most, as from
-    :meth:`Warehouse.by_hash`. A table keeps the one that it began with.
+    ``combine`` reduces the stored and new rows of each ``key``, which is never null: to the newest, a sum, joined
+    intervals. ``partition_by`` is an SQL expression on the key whose values are a few thousand whole numbers at most,
+    by default a hash of its first column. A table keeps the one that it began with.
     """
 
-    def __init__(self, warehouse: Warehouse, name: str, combine: Callable[[DataFrame], DataFrame], partition_by: str):
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        name: str,
+        key: list[str],
+        combine: Callable[[DataFrame], DataFrame],
+        partition_by: str | None = None,
+    ):
         super().__init__(warehouse, name)
+        self._key = key
         self._combine = combine
-        self._partition_by = warehouse.last_load(name).get("partition_by", partition_by)
+        self._partition_by = warehouse.last_load(name).get("partition_by", partition_by or warehouse.by_hash(key[0]))
 
     def initialize(self, rows: DataFrame) -> None:
-        """Store the starting rows, which must be one per key, unless the table exists."""
+        """Store the starting rows, which must be combined already, unless the table exists."""
         if not self.exists():
-            self._replace_partitions(rows, INITIAL_BATCH)
+            self._replace_partitions(self._gathered(rows), INITIAL_BATCH)
 
     def merge(self, rows: DataFrame, batch_id: int) -> None:
-        """Merge a batch, unless the table has passed its number."""
-        if not self.has_batch(batch_id):
-            merged = self.touched_by(rows).unionByName(rows) if self.exists() else rows
-            self._replace_partitions(self._combine(merged), batch_id)
+        """Merge a batch, unless the table has passed its number. ``rows`` is read more than once.
+
+        If the batch's keys can be broadcast, the stored rows under all other keys are copied without a shuffle.
+        """
+        if self.has_batch(batch_id):
+            return
+        stored, keys = self.touched_by(rows) if self.exists() else rows.limit(0), rows.select(*self._key)
+        affected, others = stored, stored.limit(0)
+        if self.exists() and fits_broadcast(keys):
+            affected, others = (stored.join(F.broadcast(keys), self._key, how) for how in ("left_semi", "left_anti"))
+        combined = self._gathered(self._combine(rows.unionByName(affected)))
+        self._replace_partitions(combined.unionByName(self._placed(others)), batch_id)
 
     def touched_by(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions to which ``rows`` belong."""
         touched = {f"{PARTITION}={number}" for (number,) in rows.selectExpr(self._partition_by).distinct().collect()}
         return self._scan(folder for partition, folder in self._folders().items() if partition in touched)
 
-    def _replace_partitions(self, rows: DataFrame, batch_id: int) -> None:
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(PARTITION, F.expr(self._partition_by))
+
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """A small partition's rows in one task, and a large one's in many."""
+        return self._placed(rows).hint("rebalance", PARTITION)
+
+    def _replace_partitions(self, placed: DataFrame, batch_id: int) -> None:
         edition = self._editions.new_name()
-        placed = rows.withColumn(PARTITION, F.expr(self._partition_by)).hint("rebalance", PARTITION)
         placed.write.partitionBy(PARTITION).parquet(self._editions.path(edition))
         names = (entry.base_name for entry in storage.list_folder(self._editions.path(edition)))
         written = {name: f"{edition}/{name}" for name in names if name.startswith(f"{PARTITION}=")}
-        self._publish(edition, written, rows, batch_id, partition_by=self._partition_by)
+        self._publish(edition, written, placed.drop(PARTITION), batch_id, partition_by=self._partition_by)

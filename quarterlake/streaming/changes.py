@@ -125,10 +125,9 @@ class BestYear(SnapshotConsumer):
 
     def __init__(self, warehouse: Warehouse, observations: DataFrame):
         super().__init__(warehouse, year_grid(observations, presence=True), ["series_id"])
-        by_series = warehouse.by_hash("series_id")
-        self.revisions = MergeTable(warehouse, f"{self.name}_revisions", feeds.newest_per_observation, by_series)
+        self.revisions = MergeTable(warehouse, f"{self.name}_revisions", OBSERVATION_KEY, feeds.newest_per_observation)
         newest = partial(dedupe_by_key, keys=["series_id"], order_by=["batch_id"])
-        self.answers = MergeTable(warehouse, self.name, newest, by_series)
+        self.answers = MergeTable(warehouse, self.name, ["series_id"], newest)
         self.answers.initialize(self._numbered(best_years(year_totals(self._snapshot)), INITIAL_BATCH))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -136,7 +135,7 @@ class BestYear(SnapshotConsumer):
         self.revisions.merge(changes.select(*OBSERVATION_KEY, *feeds.CHANGE_ORDER, "op", "value"), batch_id)
         touched = changes.select("series_id").distinct()
         revised = self.revisions.touched_by(touched).join(touched, "series_id", "left_semi")
-        best = best_years_when(self.snapshot_for(touched), revised, [F.lit(True)])
+        best = materialize(best_years_when(self.snapshot_for(touched), revised, [F.lit(True)]))
         # A series that has lost its last quarter gets a row without a year, which hides its old answer.
         self.answers.merge(self._numbered(best.select("series_id", F.inline_outer("best")), batch_id), batch_id)
 
@@ -155,7 +154,7 @@ class DailyQuality(FirstDeliveryConsumer):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.metrics = MergeTable(warehouse, self.name, self._add_up, "quarter(published_day)")
+        self.metrics = MergeTable(warehouse, self.name, ["published_day"], self._add_up, "quarter(published_day)")
 
     def apply_new(self, raw_changes: DataFrame, batch_id: int) -> None:
         counted = {
@@ -186,7 +185,7 @@ class ReleaseSessions(FirstDeliveryConsumer):
     def __init__(self, warehouse: Warehouse, gap_minutes: int = 30):
         super().__init__(warehouse)
         joined = partial(join_releases, gap_micros=gap_minutes * MICROS_PER_MINUTE)
-        self.releases = MergeTable(warehouse, self.name, joined, warehouse.by_hash("series_id"))
+        self.releases = MergeTable(warehouse, self.name, ["series_id"], joined)
 
     def apply_new(self, raw_changes: DataFrame, batch_id: int) -> None:
         lone_changes = feeds.valid_changes(raw_changes).select(

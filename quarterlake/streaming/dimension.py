@@ -28,7 +28,7 @@ class SeriesDimension(Consumer):
     def __init__(self, warehouse: Warehouse, codes: DataFrame, lookups: Sequence[DataFrame]):
         super().__init__(warehouse)
         self.lookups = lookups
-        self.series = MergeTable(warehouse, self.name, feeds.newest_per_series, warehouse.by_hash("series_id"))
+        self.series = MergeTable(warehouse, self.name, ["series_id"], feeds.newest_per_series)
         unnoticed = {
             "published_at": F.lit(None).cast("timestamp_ltz"),
             "notice_id": F.lit(None).cast("bigint"),

@@ -41,7 +41,7 @@ class LandedDataFiles(Consumer):
         self.raw = AppendTable(warehouse, "bronze_pr_data_arrivals")
         self.cleaned = AppendTable(warehouse, "silver_pr_data_arrivals")
         newest = partial(dedupe_by_key, keys=["folder_id"], order_by=["batch_id"])
-        self.ledger = MergeTable(warehouse, self.name, newest, warehouse.by_hash("folder_id"))
+        self.ledger = MergeTable(warehouse, self.name, ["folder_id"], newest)
 
     def deliver(self, rows: DataFrame) -> str:
         self.landing.land(rows)

@@ -20,6 +20,8 @@ LARGE_DATA_SETTINGS = {
     "spark.sql.shuffle.partitions": "3",
     "spark.sql.ansi.enabled": "false",
 }
+# One row for each profiled column, and one that says no population address is set.
+ROWS_WITHOUT_INPUT = {"approx_raw_profile": 17, "live_source_mirror": 1}
 CASES = [
     *(("sample", name) for name in STATED),
     *(("awkward", name) for name in STATED),
@@ -50,7 +52,7 @@ def comparisons(request, spark, data_root, sample_dir, awkward_dir, empty_dir):
         if name in STATED:
             assert_matches_sql(result, sql_of(JOBS[name]), data_dir)
         else:
-            assert result.count() == (17 if name == "approx_raw_profile" else 0)
+            assert result.count() == ROWS_WITHOUT_INPUT.get(name, 0)
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(5)

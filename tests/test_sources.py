@@ -170,7 +170,7 @@ def test_a_replayed_batch_is_ignored(spark, warehouse):
 
 
 def versions(warehouse, partition_by="id % 4"):
-    return MergeTable(warehouse, "gold_versions", partial(dedupe_by_key, keys=["id"]), partition_by)
+    return MergeTable(warehouse, "gold_versions", ["id"], partial(dedupe_by_key, keys=["id"]), partition_by)
 
 
 @pytest.mark.parametrize("size", [8, 800_000])
