@@ -5,12 +5,14 @@ Many sequences are held as one flat array and its ``bounds``: sequence ``i`` is
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -111,6 +113,21 @@ def texts_of(docs: DataFrame, *carried: Column | str) -> DataFrame:
     return docs.select(docs["doc_id"].cast("bigint").alias("doc_id"), *carried, text_or_empty().alias("text"))
 
 
+class _WithItsCode:
+    """Unpickles as the value that it wraps, also where this package is not installed."""
+
+    def __init__(self, value: object):
+        self._pickled = cloudpickle.dumps(value)
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self._pickled,)
+
+
+def share(spark: SparkSession, model: object) -> Broadcast:
+    """Broadcast an object of bounded size together with its classes. A Python worker loads it once for all tasks."""
+    return spark.sparkContext.broadcast(_WithItsCode(model))
+
+
 def sum_over_tasks(rows: DataFrame, measure: Callable[[Batches], np.ndarray], size: int, dtype: type) -> np.ndarray:
     """Add up the vectors of ``size`` numbers that ``measure`` makes of each partition.
 

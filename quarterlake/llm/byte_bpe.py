@@ -26,6 +26,7 @@ from quarterlake.llm.batches import (
     byte_lengths,
     from_binary,
     map_last_column,
+    share,
     texts_of,
     to_binary,
     to_lists,
@@ -106,7 +107,7 @@ class ByteCodec:
         or ``trailing_bytes`` and not in ``text``, so that neighbouring windows can be joined without loss. Invalid
         bytes in between become U+FFFD. Null ids count as none; an id beyond the vocabulary is an error.
         """
-        shared = rows.sparkSession.sparkContext.broadcast(self.token_bytes())
+        shared = share(rows.sparkSession, self.token_bytes())
         others = rows.drop(*arrow_schema(DECODED).names)
         nested = others.select(F.struct("*").alias("row"), F.coalesce("token_ids", F.lit(b"")).alias("packed"))
         result = map_last_column(nested, lambda packed: _decode(packed, shared.value), DECODED)
@@ -124,7 +125,7 @@ class ByteCodec:
         return map_last_column(texts_of(docs), both_ways, f"{ENCODED}, {DECODED}", TEXT_BYTES_AT_ONCE)
 
     def _shared(self, rows: DataFrame) -> Broadcast:
-        return rows.sparkSession.sparkContext.broadcast((WordEncoder(self.tokenizer), self.token_bytes()))
+        return share(rows.sparkSession, (WordEncoder(self.tokenizer), self.token_bytes()))
 
 
 def _encode(texts: pa.Array, encoder: WordEncoder, token_bytes: pa.Array) -> list:

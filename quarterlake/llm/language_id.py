@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +22,7 @@ from quarterlake.llm.batches import (
     bounds_of,
     from_lists,
     map_last_column,
+    share,
     slices,
     sum_over_tasks,
     texts_of,
@@ -61,12 +61,13 @@ def _slots_by_length(text: str) -> np.ndarray:
     return slots
 
 
-@dataclass(frozen=True)
 class Spectra:
-    """Which n-gram ``slots`` are present in which of a few texts."""
+    """The n-gram ``slots`` present in a few texts, their ``owners``, and the root of each text's kernel with itself."""
 
-    slots: np.ndarray
-    bounds: np.ndarray
+    def __init__(self, slots: np.ndarray, bounds: np.ndarray):
+        self.slots, self.bounds = slots, bounds
+        self.owners = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+        self.norms = np.sqrt(np.bincount(self.owners, BLEND[slots >> HASH_BITS], len(bounds) - 1))
 
     @classmethod
     def of(cls, texts: pa.Array) -> Spectra:
@@ -83,38 +84,17 @@ class Spectra:
             keys = keys[np.append(True, keys[1:] != keys[:-1])]
         return cls((keys & ((1 << SLOT_BITS) - 1)).astype(np.int32), np.searchsorted(keys, firsts))
 
-    @cached_property
-    def owners(self) -> np.ndarray:
-        """The text to which each slot belongs."""
-        return np.repeat(np.arange(len(self.bounds) - 1), np.diff(self.bounds))
-
-    @cached_property
-    def norms(self) -> np.ndarray:
-        """The root of each text's unnormalised kernel with itself."""
-        return np.sqrt(np.bincount(self.owners, BLEND[self.slots >> HASH_BITS], len(self.bounds) - 1))
-
 
-@dataclass(frozen=True)
 class Landmarks:
     """The ``slots`` that occur in any landmark, and for each a row of ``presence`` bits, one for each landmark."""
 
-    slots: np.ndarray
-    presence: np.ndarray
-    norms: np.ndarray
-
-    @classmethod
-    def of(cls, spectra: Spectra) -> Landmarks:
-        """The texts of ``spectra`` as landmarks."""
-        slots, rows = np.unique(spectra.slots, return_inverse=True)
-        presence = np.zeros((len(slots), -(-len(spectra.norms) // 8)), np.uint8)
-        np.bitwise_or.at(presence, (rows, spectra.owners >> 3), (0x80 >> (spectra.owners & 7)).astype(np.uint8))
-        return cls(slots, presence, spectra.norms)
-
-    @cached_property
-    def _row_of_slot(self) -> np.ndarray:
-        rows = np.full(1 << SLOT_BITS, -1, np.int32)
-        rows[self.slots] = np.arange(len(self.slots))
-        return rows
+    def __init__(self, spectra: Spectra):
+        self.norms = spectra.norms
+        self.slots, rows = np.unique(spectra.slots, return_inverse=True)
+        self.presence = np.zeros((len(self.slots), -(-len(self.norms) // 8)), np.uint8)
+        np.bitwise_or.at(self.presence, (rows, spectra.owners >> 3), (0x80 >> (spectra.owners & 7)).astype(np.uint8))
+        self._row_of_slot = np.full(1 << SLOT_BITS, -1, np.int32)
+        self._row_of_slot[self.slots] = np.arange(len(self.slots))
 
     def kernel(self, spectra: Spectra) -> np.ndarray:
         """The normalised kernel of each text with each landmark, as products of presence matrices."""
@@ -149,7 +129,7 @@ class LanguageIdentifier:
         Of tied languages the first by name wins. Rows are independent, so null ids and repeated rows pass through.
         Other columns are ignored, and no rows give no rows.
         """
-        shared = docs.sparkSession.sparkContext.broadcast(self)
+        shared = share(docs.sparkSession, self)
         schema = "lang_pred string, score double"
         texts = texts_of(docs, *carried)
         return map_last_column(texts, lambda column: shared.value.predict(column), schema, BYTES_AT_ONCE, TEXTS_AT_ONCE)
@@ -217,14 +197,14 @@ def _landmarks_of(chosen: DataFrame) -> tuple[Landmarks, np.ndarray]:
 
     rows = map_last_column(chosen.select("text"), slot_lists, "slots array<int>", BYTES_AT_ONCE, TEXTS_AT_ONCE)
     lists = rows.toArrow()["slots"].combine_chunks()
-    landmarks = Landmarks.of(Spectra(*from_lists(lists)))
+    landmarks = Landmarks(Spectra(*from_lists(lists)))
     blocks = (lists[start : start + TEXTS_AT_ONCE] for start in range(0, len(lists), TEXTS_AT_ONCE))
     return landmarks, np.vstack([landmarks.kernel(Spectra(*from_lists(block))) for block in blocks])
 
 
 def _normal_equations(sample: DataFrame, landmarks: Landmarks, languages: list[str]) -> list[np.ndarray]:
     """``K'K`` and ``K'Y`` for the kernel ``K`` of the sample with the landmarks and its 0/1 targets ``Y``."""
-    shared = sample.sparkSession.sparkContext.broadcast(landmarks)
+    shared = share(sample.sparkSession, landmarks)
     shape = (len(landmarks.norms), len(landmarks.norms) + len(languages))
 
     def products(batches: Batches) -> np.ndarray:

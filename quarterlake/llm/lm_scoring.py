@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterlake.llm import context_mixing, unigram
-from quarterlake.llm.batches import byte_lengths, map_last_column, runs, texts_of
+from quarterlake.llm.batches import byte_lengths, map_last_column, runs, share, texts_of
 
 BYTES_AT_ONCE = 8 << 20
 
@@ -30,7 +30,7 @@ def score_documents(
     training = texts.where(~F.col("held_out"))
     words = unigram.fit_unigram_model(training, broadcast_tokens)
     contexts = context_mixing.fit_context_model(training, table_bits)
-    shared = docs.sparkSession.sparkContext.broadcast((words.frequent, contexts))
+    shared = share(docs.sparkSession, (words.frequent, contexts))
 
     def score(column: pa.Array) -> list:
         frequent, model = shared.value

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from quarterlake.llm.batches import Batches, arrow_schema, bounds_of, spans, texts_of, to_binary
+from quarterlake.llm.batches import Batches, arrow_schema, bounds_of, share, spans, texts_of, to_binary
 from quarterlake.llm.tokens import TokenGroup, WordEncoder, token_groups
 
 TIERS = (256, 512, 1024, 2048)
@@ -72,7 +72,7 @@ def pack_documents(
     tiers = sorted(set(tiers))
     if not 0 < tiers[0] <= tiers[-1] <= step_tokens:
         raise ValueError("Tiers must be positive, and a step must hold a sequence of the longest.")
-    shared = docs.sparkSession.sparkContext.broadcast(encoder)
+    shared = share(docs.sparkSession, encoder)
     layout = arrow_schema(PIECES_SCHEMA)
 
     def pack(batches: Batches) -> Batches:

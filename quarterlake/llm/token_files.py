@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarterlake.llm.batches import Batches, arrow_schema, bounds_of, runs, texts_of, to_binary
+from quarterlake.llm.batches import Batches, arrow_schema, bounds_of, runs, share, texts_of, to_binary
 from quarterlake.llm.pfor import BLOCK, decode_blocks, encode_blocks
 from quarterlake.llm.tokens import TOKEN, TokenGroup, WordEncoder, token_groups
 from quarterlake.session import shuffle_partitions, unique_token
@@ -53,7 +53,7 @@ def write_token_files(
     """
     spark = docs.sparkSession
     folder = storage.qualified(spark, folder)
-    shared = spark.sparkContext.broadcast(encoder)
+    shared = share(spark, encoder)
     layout = arrow_schema(WRITTEN_SCHEMA)
 
     def write(batches: Batches) -> Batches:

@@ -42,7 +42,7 @@ def test_the_kernel_counts_shared_n_grams_by_presence(monkeypatch, characters_at
     expected = np.array([[shared(left, right) for right in texts] for left in texts])
     expected /= np.sqrt(np.outer(expected.diagonal(), expected.diagonal()))
     spectra = Spectra.of(pa.array(texts))
-    assert np.allclose(Landmarks.of(spectra).kernel(spectra), expected, atol=0.01)
+    assert np.allclose(Landmarks(spectra).kernel(spectra), expected, atol=0.01)
 
 
 def test_rare_languages_are_learned_next_to_a_dominant_one_and_the_whole_text_counts(spark):
