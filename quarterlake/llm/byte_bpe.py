@@ -93,9 +93,9 @@ class ByteCodec:
     def encode(self, docs: DataFrame) -> DataFrame:
         """``doc_id, n_tokens, token_ids, char_starts, char_ends`` for every row, without special tokens.
 
-        Token ``i`` covers the code points from ``char_starts[i]`` to before ``char_ends[i]``. A null or empty
-        text has no tokens. Rows are independent, so null ids and repeated rows pass through as they are.
-        Other columns are ignored, no rows give no rows, and nothing is shuffled.
+        Token ``i`` covers the code points from ``char_starts[i]`` to before ``char_ends[i]``. A null or empty text
+        has no tokens, and a long one is never truncated. Rows are independent, so null ids and repeated rows pass
+        through as they are. Other columns are ignored, no rows give no rows, and nothing is shuffled.
         """
         shared = self._shared(docs)
         return map_last_column(texts_of(docs), lambda texts: _encode(texts, *shared.value), ENCODED, TEXT_BYTES_AT_ONCE)

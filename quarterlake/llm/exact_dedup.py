@@ -26,10 +26,10 @@ IRREGULAR_SPACE = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
 def mark_exact_copies(docs: DataFrame, ranges: int | None = None) -> DataFrame:
     """``doc_id, keep_id, group_size, kept, text_sha256`` for every row of ``docs``.
 
-    Texts are equal if they are identical once each run of white space is one space; null counts as empty.
-    Exactly one row of each group is kept, also among repeated rows: one with the smallest ``doc_id``, where
-    a null id comes last. Other columns are ignored, and no rows give no rows. The result does not depend on
-    ``ranges``, which is the session's number of shuffle partitions by default.
+    Texts of any length are equal if they are identical once each run of white space is one space; null counts as
+    empty. Exactly one row of each group is kept, also among repeated rows: one with the smallest ``doc_id``, where a
+    null id comes last. Other columns are ignored, and no rows give no rows. The result does not depend on ``ranges``,
+    which is the session's number of shuffle partitions by default.
     """
     runs = _sorted_runs(docs.select("doc_id", "text"), ranges).drop("row")
     return _join_cut_runs(materialize(runs)).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")

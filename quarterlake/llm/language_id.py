@@ -124,10 +124,10 @@ class LanguageIdentifier:
     def identify(self, docs: DataFrame, *carried: Column) -> DataFrame:
         """``doc_id``, the ``carried`` columns, ``lang_pred`` and ``score`` for every row, from its whole text alone.
 
-        The regression outputs are projected onto the probabilities that sum to one, and ``score`` is the highest.
-        A text that is null or has no letter is ``und`` with score 0, as is every text if no language was learned.
-        Of tied languages the first by name wins. Rows are independent, so null ids and repeated rows pass through.
-        Other columns are ignored, and no rows give no rows.
+        The regression outputs are projected onto the probabilities that sum to one, and ``score`` is the highest. A
+        text that is null or has no letter is ``und`` with score 0, as is every text if no language was learned. A
+        long text is read to its end in stretches. Of tied languages the first by name wins. Rows are independent, so
+        null ids and repeated rows pass through. Other columns are ignored, and no rows give no rows.
         """
         shared = share(docs.sparkSession, self)
         schema = "lang_pred string, score double"

@@ -20,11 +20,11 @@ def score_documents(
 ) -> DataFrame:
     """Score every row of ``docs`` with models learned from all rows that are not ``held_out``. No text is shuffled.
 
-    Returns ``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score, bits_per_byte``. The tokens are the
-    words with A to Z lower-cased, and one end. ``base_score`` is their log10 probability under unigram counts with
-    0.1 added, and ``score`` that under the context-mixing model. A null or wordless text is the end alone, and a null
-    ``held_out`` is false. Repeated rows are each counted and scored, and null ids pass through. Other columns are
-    ignored, and no rows give no rows.
+    Returns ``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score, bits_per_byte``. The tokens are
+    the words with A to Z lower-cased, and one end. ``base_score`` is their log10 probability under unigram counts
+    with 0.1 added, and ``score`` that under the context-mixing model. Texts of any length are scored whole. A null or
+    wordless text is the end alone, and a null ``held_out`` is false. Repeated rows are each counted and scored, and
+    null ids pass through. Other columns are ignored, and no rows give no rows.
     """
     texts = texts_of(docs, held_out.eqNullSafe(True).alias("held_out"))
     training = texts.where(~F.col("held_out"))

@@ -64,10 +64,11 @@ def pack_documents(
 ) -> DataFrame:
     """One row for each piece of a document in a sequence, with the columns of ``PIECES_SCHEMA``.
 
-    A document is its token ids and then ``end_id``, so a null or empty text is one token. Each token lies in
-    exactly one piece. A sequence holds exactly ``tier`` tokens, but for one at most in each group of about
-    ``group_tokens``. Sequences and steps have unique ids, which are not consecutive across partitions.
-    Repeated rows and null ids are packed like any other, other columns are ignored, and no rows give no rows.
+    A document is its token ids and then ``end_id``, so a null or empty text is one token and a long one fills many
+    sequences. Ties in length are settled by the order of the ids. Each token lies in exactly one piece. A sequence
+    holds exactly ``tier`` tokens, but for one at most in each group of about ``group_tokens``. Sequences and steps
+    have unique ids, which are not consecutive across partitions. Repeated rows and null ids are packed like any
+    other, other columns are ignored, and no rows give no rows.
     """
     tiers = sorted(set(tiers))
     if not 0 < tiers[0] <= tiers[-1] <= step_tokens:

@@ -20,9 +20,10 @@ def replace_entities(docs: DataFrame, key: str) -> DataFrame:
     """``doc_id, text, n_entities, entities`` for every row, with each entity in ``text`` replaced under ``key``.
 
     ``entities`` lists the ``kind`` and ``surrogate`` of the replaced values in order, and never an original. All
-    other characters stay as they are, so a text without entities is unchanged, also if it is null or empty.
-    Repeated rows and null ids each get their row, other columns are ignored, and no rows give no rows.
-    The originals are staged under ``spark.checkpoint.dir``, which must be as private as the corpus.
+    other characters stay as they are, so a text without entities is unchanged, also if it is null or empty. Texts of
+    any length are searched whole, and of overlapping mentions the leftmost counts. Repeated rows and null ids each
+    get their row, other columns are ignored, and no rows give no rows. The originals are staged under
+    ``spark.checkpoint.dir``, which must be as private as the corpus.
     """
     rows = _rewritten(docs.select("doc_id", "text"), key)
     return rows.select("row.doc_id", "text", F.size("entities").cast("bigint").alias("n_entities"), "entities")

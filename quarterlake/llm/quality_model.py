@@ -187,8 +187,9 @@ class QualityModel:
         """``doc_id, score, n_passages, key_passage, key_attention`` for every row, from its whole text alone.
 
         ``score`` is the probability of label 1, and ``key_passage`` counts from zero to the first passage with the
-        most attention. A null or empty text is one empty passage and is scored like any other. Rows are independent,
-        so null ids and repeated rows pass through. Other columns are ignored, and no rows give no rows.
+        most attention. A null or empty text is one empty passage and is scored like any other; a long one just has
+        more passages. Rows are independent, so null ids and repeated rows pass through. Other columns are ignored,
+        and no rows give no rows.
         """
         schema = "score double, n_passages bigint, key_passage bigint, key_attention double"
         return map_last_column(texts_of(docs), self._judge, schema, BYTES_AT_ONCE, TEXTS_AT_ONCE)

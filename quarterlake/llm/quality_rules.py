@@ -65,14 +65,15 @@ def text_counts(text: bytes) -> tuple[int, ...]:
 def mark_outliers(docs: DataFrame, tail: float = 1e-8, support: float = 0.75, min_peers: int = 50) -> DataFrame:
     """``doc_id``, the ``COUNTS``, ``base_failed``, ``kept``, ``distance`` and ``peers`` for every row.
 
-    A text fails the base rules, and is no peer of others, if it has under 50 words or over half of them lie in
-    repeated three-word windows; null and empty texts fail. Any other is kept unless a normal vector would reach its
-    robust ``distance`` with a probability below ``tail``, which is tiny because real tails are heavier.
+    Texts of any length are counted whole. A text fails the base rules, and is no peer of others, if it has under 50
+    words or over half of them lie in repeated three-word windows; null and empty texts fail. Any other is kept unless
+    a normal vector would reach its robust ``distance`` with a probability below ``tail``, which is tiny because real
+    tails are heavier.
 
     Its ``peers`` are its language and source if those have ``min_peers`` different vectors, else its language, else
     the corpus. In a corpus too small for that, the distance is null and the text is kept. A null language or source
-    is a value of its own. Repeated rows each get their row but are one peer. Null ids pass through, other columns
-    are ignored, and no rows give no rows.
+    is a value of its own. Repeated rows each get their row but are one peer, and rows tied in distance weigh alike.
+    Null ids pass through, other columns are ignored, and no rows give no rows.
     """
 
     def count(texts: pa.Array) -> list[np.ndarray]:

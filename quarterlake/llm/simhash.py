@@ -36,10 +36,11 @@ BROADCAST_NODES = 1 << 19
 def mark_near_copies(docs: DataFrame, shingle_words: int = 4, radius: int = 4) -> DataFrame:
     """``doc_id, fingerprint, component_id`` for every row of ``docs``.
 
-    Documents are linked if their fingerprints differ in at most ``radius`` bits, and ``component_id`` is the
-    smallest ``doc_id`` that links reach. Null and wordless texts have the fingerprint zero and link like any
-    other. Repeated rows each get their row. A null id links but names no component, so ``component_id`` is
-    null only if all ids in the component are. Other columns are ignored, and no rows give no rows.
+    Documents are linked if their fingerprints differ in at most ``radius`` bits, and ``component_id`` is the smallest
+    ``doc_id`` that links reach. Every shingle of a text votes, however long it is, and a tied bit is zero. Null and
+    wordless texts have the fingerprint zero and link like any other. Repeated rows each get their row. A null id
+    links but names no component, so ``component_id`` is null only if all ids in the component are. Other columns are
+    ignored, and no rows give no rows.
     """
     rooted = materialize(_with_roots(texts_of(docs), shingle_words, radius))
     names = rooted.groupBy("root").agg(F.min("doc_id").alias("component_id"))

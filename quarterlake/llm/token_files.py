@@ -47,9 +47,9 @@ def write_token_files(
 ) -> DataFrame:
     """Tokenise ``docs``, append ``end_id`` to each, write them into a new ``folder`` and return its manifest.
 
-    A null or empty text is its end id alone. Null ids come last, and rows with the same id are all written,
-    in the order of their texts. A file ends with the document that brings it to ``file_tokens``, so no document
-    is split. Other columns are ignored, and no rows give an empty manifest.
+    A null or empty text is its end id alone. Null ids come last, and rows with the same id are all written, in the
+    order of their texts. A file ends with the document that brings it to ``file_tokens``, so no document is split,
+    however long. Other columns are ignored, and no rows give an empty manifest.
     """
     spark = docs.sparkSession
     folder = storage.qualified(spark, folder)
