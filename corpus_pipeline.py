@@ -1,8 +1,7 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the session, what the stage before it kept and the data folder. All but the last return the columns
-that they were given. Null and empty texts go in the first stage, and repeated rows in the second; given such rows or
-none at all, any stage treats them as its operator describes.
+that they were given, extra ones under any name included. All read whole texts of any length, and no rows give no rows.
 """
 
 from __future__ import annotations
@@ -19,27 +18,43 @@ MIN_LANGUAGE_SCORE = 1 / 3
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the texts that have no letter or are not clearly in one of the languages that ``docs`` is labelled with."""
+    """Drop the texts that have no letter or are not clearly in one of the languages that ``docs`` is labelled with.
+
+    Null and empty texts go. A null ``lang`` only means that the row teaches nothing, and repeated rows share their
+    fate.
+    """
     return fit_language_identifier(docs).keep_identified(docs, MIN_LANGUAGE_SCORE)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of the texts that are equal but for white space, keep the one with the smallest id."""
+    """Of the texts that are equal but for white space, keep the one with the smallest id.
+
+    Null counts as the empty text, a null id comes last, and of repeated rows exactly one stays.
+    """
     return exact_dedup.drop_exact_copies(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of texts with linked fingerprints, keep the one with the smallest id."""
+    """Of each group of texts with linked fingerprints, keep the one with the smallest id.
+
+    Null and wordless texts form one group, a null id comes last, and of repeated rows exactly one stays.
+    """
     return simhash.drop_near_copies(docs, shingle_words=4, radius=4)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put surrogates in place of personal data and secrets. No row goes."""
+    """Put surrogates in place of personal data and secrets. No row goes.
+
+    Null and empty texts stay as they are, and repeated rows are rewritten alike.
+    """
     return pii.rewrite_documents(docs, jobs.surrogate_key(spark))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise and pack the texts, giving one row with its token ids for each piece of a sequence."""
+    """Tokenise and pack the texts, giving one row with its token ids for each piece of a sequence.
+
+    A null or empty text is its end token alone, and repeated rows are each packed.
+    """
     return jobs.training_pieces(docs)
 
 
