@@ -46,7 +46,7 @@ STEP_BYTES = 512
 
 BYTES_AT_ONCE = 2 << 20
 CELL_BITS = 20
-TALLIED_EVENTS = 3 << 19
+TALLIED_EVENTS = 1 << 20
 DISTINCT_EVENTS_AT_ONCE = 1 << 19
 EVENTS_AT_ONCE = 1 << 11
 
@@ -137,7 +137,7 @@ def merged_tallies(streams: Iterable[np.ndarray]) -> Iterator[tuple[np.ndarray,
     held = None
     for events, times in map(tally, streams):
         if held:
-            events, times = np.append(held[0], events), np.append(held[1], times)
+            events, times, held = np.append(held[0], events), np.append(held[1], times), None
             order = events.argsort(kind="stable")
             events, times = events[order], times[order]
             repeats = np.flatnonzero(events[1:] == events[:-1])
@@ -273,6 +273,8 @@ def fit_context_model(
     size = 2 * table_size(table_bits)
 
     def count(batches: Batches) -> np.ndarray:
+        # Arrow keeps memory that the worker's earlier tasks have freed, and the counters need it.
+        pa.default_memory_pool().release_unused()
         counted = np.zeros(size, np.int64)
         for events, times in merged_tallies(events_of(part["text"])[0] for part in slices(batches, BYTES_AT_ONCE)):
             count_bits(counted, events, times, table_bits)

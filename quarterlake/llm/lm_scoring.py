@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from quarterlake.llm import context_mixing, unigram
 from quarterlake.llm.batches import byte_lengths, map_last_column, runs, share, texts_of
 
-BYTES_AT_ONCE = 8 << 20
+BYTES_AT_ONCE = 4 << 20
 
 
 def score_documents(

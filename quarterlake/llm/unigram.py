@@ -19,7 +19,7 @@ from quarterlake.llm.batches import Batches, bounds_of, slices, texts_of, to_lis
 from quarterlake.session import materialize
 
 SMOOTHING = 0.1
-BYTES_AT_ONCE = 16 << 20
+BYTES_AT_ONCE = 6 << 20
 # With their counts, the broadcast tokens take 44 MB at most.
 BROADCAST_TOKENS = 1 << 20
 BROADCAST_TOKEN_BYTES = 32
