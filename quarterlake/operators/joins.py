@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterlake.operators.relational import scoped
-from quarterlake.session import materialize
+from quarterlake.session import materialize, shuffle_partitions
 
 BROADCAST_SETTING = "spark.quarterlake.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 << 20
 ROW_OVERHEAD_BYTES = 64
 # A lookup whose files are this many times smaller than the limit is not worth a job to measure it.
 SAFE_EXPANSION = 1000
-SALTS_PER_CORE = 8
+SALTS_PER_PARTITION = 4
+MAX_SALTS = 1 << 16
+LANES_PER_CORE = 8
 DETAILS_PER_LANE = 64
 
 
@@ -34,16 +37,35 @@ def fits_broadcast(lookup: DataFrame) -> bool:
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """A left, inner, semi or anti join that spreads each key of ``rows`` over many tasks. ``rows`` is read twice.
+    """A left, inner, semi or anti join that spreads the frequent keys of ``rows`` over many tasks.
 
-    A lookup row is copied only to the salts that its key really has, so rare keys cost nothing extra.
-    The salt is a hash of the row, which survives retries; rows that are equal in every column share it,
-    and are left to Spark's adaptive skew join.
+    A first pass over ``rows`` counts the keys, and a frequent key's lookup rows are copied to all its salts. A row's
+    salt is a hash of the row and of its partition's number. A repeated task finds it again, and it also parts rows that
+    are equal in every column.
     """
-    salts = SALTS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64("*"), F.lit(salts)))
-    copies = salted.select(*keys, "_salt").distinct().join(lookup, list(keys))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    types = rows.schema.toNullable()
+    key_hash = F.xxhash64(*(F.col(key).try_cast(types[key].dataType) for key in keys))
+    rows, lookup = (table.withColumn("_key", key_hash) for table in (rows, lookup))
+    salts = _salts_by_key(rows)
+    spread = rows.withColumn("_salt", F.pmod(F.xxhash64("*", F.spark_partition_id()), salts))
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return spread.drop("_key").join(copies.drop("_key"), [*keys, "_salt"], how).drop("_salt")
+
+
+def _salts_by_key(rows: DataFrame) -> Column:
+    """The number of salts for a ``_key``: its share of all salts, rounded up to a power of two.
+
+    Fewer than ``MAX_SALTS`` keys can be due more than one, and only those are collected.
+    """
+    all_salts = min(SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession), MAX_SALTS)
+    counts = rows.groupBy("_key").count()
+    due = F.col("count") / counts.agg(F.sum("count")).scalar() * all_salts
+    frequent = counts.select("_key", F.ceil(F.log2(due)).alias("doublings")).where("doublings > 0")
+    keys_by_salts = defaultdict(list)
+    for key, doublings in frequent.collect():
+        keys_by_salts[1 << doublings].append(f"{key}L")
+    cases = (F.when(F.expr(f"_key IN ({', '.join(keys)})"), salts) for salts, keys in keys_by_salts.items())
+    return F.coalesce(*cases, F.lit(1))
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -57,7 +79,7 @@ def join_lookups(rows: DataFrame, lookups: Mapping[str, DataFrame]) -> DataFrame
     """Attach each lookup's columns by its key column; rows without a match stay, with nulls.
 
     A lookup that is too large to broadcast takes one plain join, whose hot keys Spark's adaptive execution splits.
-    Salting would read the left side twice for each link of the chain.
+    Salting would cost a pass over the left side for each link of the chain.
     """
     for key, lookup in lookups.items():
         rows = rows.join(F.broadcast(lookup) if fits_broadcast(lookup) else lookup, scoped(lookup, key), "left")
@@ -69,7 +91,7 @@ def fan_out_join(rows: DataFrame, details: DataFrame, keys: Sequence[str]) -> Da
 
     Such a key's details are dealt into lanes and its rows are copied to each, so that many tasks share the product.
     """
-    keys, most_lanes = list(keys), SALTS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
+    keys, most_lanes = list(keys), LANES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
     lanes = F.least(F.ceil(F.count("*") / DETAILS_PER_LANE), F.lit(most_lanes)).alias("_lanes")
     crowded = materialize(details.groupBy(*keys).agg(lanes).where("_lanes > 1"))
 

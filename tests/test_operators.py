@@ -2,6 +2,7 @@
 
 import itertools
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -9,13 +10,13 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from quarterlake.operators import chains, expectations, relational
-from quarterlake.operators.joins import BROADCAST_SETTING, fits_broadcast, join_lookup
+from quarterlake.operators.joins import BROADCAST_SETTING, fits_broadcast, join_lookup, salted_join
 from quarterlake.operators.linear import gram_matrices
 from quarterlake.operators.neighbours import nearest_neighbours
 from quarterlake.operators.rows import small_table
 from quarterlake.operators.timeline import CountBefore, LeastBefore, Next, Previous, Timeline, join_as_of
 from quarterlake.session import materialize
-from tests.support import in_order, plan_of, rows_of
+from tests.support import in_order, operators_of, plan_of, rows_of
 
 
 @pytest.mark.parametrize("partitions", [1, 5])
@@ -77,6 +78,23 @@ def test_a_lookup_is_broadcast_only_within_the_limit_and_salted_beyond(spark, ho
     assert rows_of(broadcast) == rows_of(salted) == expected
 
 
+def test_a_salted_join_spreads_rows_that_are_equal_in_every_column(unbroadcast):
+    unbroadcast.conf.set("spark.sql.adaptive.enabled", "false")
+    rows = unbroadcast.range(0, 6400, 1, 64).selectExpr("if(id % 4 = 0, id, 1) AS key")
+    lookup = unbroadcast.range(6400).selectExpr("int(id) AS key", "-id AS negative")
+    joined = salted_join(rows, lookup, ["key"]).withColumn("task", F.spark_partition_id()).collect()
+    assert len(joined) == 6400 and all(row.negative == -row.key for row in joined)
+    assert max(Counter(row.task for row in joined).values()) < 6400 / 2
+
+
+def test_a_chain_of_salted_joins_plans_one_scan_of_its_rows(unbroadcast):
+    rows = unbroadcast.range(60).selectExpr("id % 2 AS a", "id % 3 AS b", "id % 5 AS c")
+    for key in "abc":
+        rows = salted_join(rows, small_table(unbroadcast, [(0,)], f"{key} bigint"), [key], "left_semi")
+    assert operators_of(rows).count("Range") == 1
+    assert rows_of(rows) == [(0, 0, 0)] * 2
+
+
 def test_a_lookup_that_is_small_only_when_compressed_is_not_broadcast(spark):
     repetitive = materialize(spark.range(100_000).withColumn("text", F.repeat(F.lit("long "), 100)))
     assert fits_broadcast(repetitive.select("id")) and not fits_broadcast(repetitive)
