@@ -10,16 +10,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterlake.llm.corpus import row_key, text_or_empty
-from quarterlake.llm.pii_detection import gaps, mentions, parts
+from quarterlake.llm.pii_detection import NAME_KINDS, cut_at_name_words, gaps, mentions, parts
 from quarterlake.llm.surrogates import assign_surrogates, canonical, in_format_of
 from quarterlake.operators.joins import salted_join
 from quarterlake.session import materialize
 
+# The steps of a binary search through any array.
+STRIDES = [1 << bit for bit in range(30, -1, -1)]
+
 
 def replace_entities(docs: DataFrame, key: str) -> DataFrame:
     """``doc_id, text, n_entities, entities`` for every row, with each entity in ``text`` replaced under ``key``.
 
-    ``entities`` lists the ``kind`` and ``surrogate`` of the replaced values in order, and never an original. All
+    ``entities`` lists the ``kind`` and ``surrogate`` of the replaced values in order, and never an original. A word
+    that a text once gives as part of a person's name is replaced wherever it stands in that text, also alone. All
     other characters stay as they are, so a text without entities is unchanged, also if it is null or empty. Texts of
     any length are searched whole, and of overlapping mentions the leftmost counts. Repeated rows and null ids each
     get their row, other columns are ignored, and no rows give no rows. The originals are staged under
@@ -45,15 +49,38 @@ def _rewritten(docs: DataFrame, key: str) -> DataFrame:
 
     def spelled(edit: Column) -> Column:
         gap = F.when(edit["part"] == 0, F.col("gaps")[edit["mention"]]).otherwise("")
-        return F.concat(gap, edit["cue"], edit["surrogate"])
+        return F.concat(_gap_pieces(gap), F.array(_piece(edit["cue"]), _piece(edit["surrogate"], edit["kind"])))
+
+    pieces = F.concat(F.flatten(F.transform("edits", spelled)), _gap_pieces(F.element_at("gaps", -1)))
+    rows = rows.withColumn("pieces", F.when(F.isnotnull("edits"), pieces))
+    text = F.coalesce(F.array_join("pieces.surrogate", ""), "row.text")
+    entities = F.coalesce(F.filter("pieces", lambda piece: piece["kind"].isNotNull()), F.array())
+    return rows.select("row", text.alias("text"), entities.alias("entities"))
+
+
+def _piece(spelling: Column, kind: Column | None = None) -> Column:
+    """A stretch of the new text: the surrogate of a ``kind`` of entity, or characters that stay."""
+    return F.struct(F.lit(kind).cast("string").alias("kind"), spelling.alias("surrogate"))
+
+
+def _gap_pieces(gap: Column) -> Column:
+    """The pieces of a gap between mentions, with surrogates for the words among the row's sorted ``names``."""
+
+    def looked_up(word: Column) -> Column:
+        def bisect(low: Column, stride: Column) -> Column:
+            return F.when(F.get("names", low + stride)["value"] <= word, low + stride).otherwise(low)
+
+        def piece_at(place: Column) -> Column:
+            name = F.get("names", place)
+            return F.when(name["value"] == word, _piece(name["surrogate"], name["kind"])).otherwise(_piece(word))
+
+        return F.aggregate(F.lit(STRIDES), F.lit(0), bisect, piece_at)
 
-    text = F.concat(F.array_join(F.transform("edits", spelled), ""), F.element_at("gaps", -1))
-    entities = F.coalesce(F.transform("edits", lambda edit: edit.dropFields("mention", "part", "cue")), F.array())
-    return rows.select("row", F.coalesce(text, "row.text").alias("text"), entities.alias("entities"))
+    return F.when(F.size("names") > 0, F.transform(cut_at_name_words(gap), looked_up)).otherwise(F.array(_piece(gap)))
 
 
 def _edits(docs: DataFrame, key: str) -> DataFrame:
-    """The ordered ``edits`` of each ``row_key`` that has any. They are never more than the text itself holds."""
+    """The ordered ``edits`` and ``names`` of each ``row_key`` that has any. They are never more than its text holds."""
     kind, value = F.col("kind"), F.col("value")
     found = docs.select(row_key().alias("row_key"), text_or_empty().alias("text"))
     found = found.select("row_key", F.posexplode(mentions(F.col("text"))).alias("mention", "words"))
@@ -64,5 +91,8 @@ def _edits(docs: DataFrame, key: str) -> DataFrame:
     surrogates = assign_surrogates(found.select("kind", "canonical").distinct(), key)
     formatted = in_format_of(kind, value, F.col("surrogate")).alias("surrogate")
     edit = F.struct("mention", "part", "kind", "cue", formatted)
+    name = F.when(kind.isin(*NAME_KINDS), F.struct("value", "kind", "surrogate"))
     replaced = salted_join(found, surrogates, ["kind", "canonical"], "inner")
-    return replaced.groupBy("row_key").agg(F.sort_array(F.collect_set(edit)).alias("edits"))
+    return replaced.groupBy("row_key").agg(
+        F.sort_array(F.collect_set(edit)).alias("edits"), F.sort_array(F.collect_set(name)).alias("names")
+    )

@@ -35,6 +35,7 @@ TITLES = "Dr Dra Frau Herr Herrn Madame Miss Mlle Mme Monsieur Mr Mrs Ms Prof Se
 SECRET_SETTINGS = "access[_-]?key api[_-]?key passwd password pwd secret secret[_-]?key token".split()
 
 ALL_GIVEN_NAMES = [name for names in GIVEN_NAMES.values() for name in names]
+NAME_KINDS = ("given_name", "name")
 
 _START = r"(?<![\p{L}\p{N}])"
 _END = r"(?![\p{L}\p{N}])"
@@ -88,6 +89,11 @@ def gaps(text: Column) -> Column:
     return F.split(text, MENTION)
 
 
+def cut_at_name_words(gap: Column) -> Column:
+    """A gap in stretches that spell it out again, such that each word which could be a name is one of them."""
+    return F.regexp_extract_all(gap, F.lit(rf"{_START}{_NAME_WORD}{_END}|(?s:.)\P{{Lu}}*+"), 0)
+
+
 def parts(mention: Column) -> Column:
     """A mention as an array of ``kind, cue, value``, whose cues and values spell it out again."""
 

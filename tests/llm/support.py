@@ -19,7 +19,8 @@ from tests.support import assert_same_rows, rows_of
 CLASHING_COLUMNS = (
     "row key row_key content stem range cut run leads position whole kept keep_id group_size text_sha256 fingerprint "
     "root shard component_id score held_out lang_pred turn label quality used groups group vector n_words base_failed "
-    "block count token_ids start length offset sequence_id edits gaps entities kind value words _salt a.b"
+    "block count token_ids start length offset sequence_id edits gaps entities kind value words _salt a.b "
+    "names pieces _key _salts"
 ).split()
 
 
