@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterlake.llm.batches import Batches, bounds_of, slices, texts_of, to_lists
+from quarterlake.operators.joins import salted_join
 from quarterlake.session import materialize
 
 SMOOTHING = 0.1
@@ -75,9 +76,12 @@ class UnigramModel:
     mass: float
 
     def complete(self, partial: DataFrame) -> DataFrame:
-        """Add the ``rare`` tokens to ``n_known`` and ``base_score`` of rows with partial scores."""
+        """Add the ``rare`` tokens to ``n_known`` and ``base_score`` of rows with partial scores.
+
+        The join is salted, since a token can be very frequent yet too long to broadcast, or unseen in training.
+        """
         rows = materialize(partial.withColumn("number", F.monotonically_increasing_id()))
-        rare = rows.select("number", F.explode("rare").alias("token")).join(self.other_counts, "token", "left")
+        rare = salted_join(rows.select("number", F.explode("rare").alias("token")), self.other_counts, ["token"])
         score = F.log10((F.coalesce("count", F.lit(0)) + SMOOTHING) / self.mass)
         sums = rare.groupBy("number").agg(F.count("count").alias("rare_known"), F.sum(score).alias("rare_score"))
         rows = rows.drop("rare").join(sums, "number", "left").fillna(0, ["rare_known", "rare_score"])

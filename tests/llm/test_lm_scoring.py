@@ -14,8 +14,16 @@ from quarterlake.llm.context_mixing import STEP_BYTES, events_of, fit_context_mo
 from quarterlake.llm.corpus import in_fold, read_documents
 from quarterlake.llm.duckdb_sql import UNIGRAM_SCORES_SQL
 from quarterlake.llm.lm_scoring import score_documents
-from tests.llm.support import assert_has_rows_of, awkward_documents, awkward_rows, documents, prose, texts_in
-from tests.support import in_order
+from tests.llm.support import (
+    assert_has_rows_of,
+    awkward_documents,
+    awkward_rows,
+    documents,
+    prose,
+    texts_in,
+    write_corpus,
+)
+from tests.support import in_order, plan_of
 
 TRAINING = [(number, prose(number, 300)) for number in range(100)]
 
@@ -39,6 +47,13 @@ def test_joined_tokens_score_as_broadcast_ones_do(spark, odd_texts_dir, broadcas
     assert_has_rows_of(scored, UNIGRAM_SCORES_SQL, odd_texts_dir)
 
 
+def test_a_very_frequent_token_that_is_too_long_to_broadcast_is_salted(spark, tmp_path):
+    data_dir = write_corpus(tmp_path, [f"{prose(number, 20)} {'boilerplate' * 5}" for number in range(200)])
+    scored = score_documents(read_documents(spark, data_dir), in_fold(10, 0), table_bits=16)
+    assert "_salt" in plan_of(scored)
+    assert_has_rows_of(scored, UNIGRAM_SCORES_SQL, data_dir)
+
+
 def test_held_out_texts_cost_fewer_bits_than_a_general_compressor_needs(spark, tiny_dir):
     held_out = jobs.context_mixing_scores(spark, tiny_dir).where("held_out").collect()
     texts = texts_in(tiny_dir)
