@@ -8,10 +8,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarterlake.llm import exact_dedup, jobs, pii, simhash
+from quarterlake.llm import exact_dedup, pii, simhash
 from quarterlake.llm.corpus import read_documents
+from quarterlake.llm.defaults import surrogate_key, training_pieces
 from quarterlake.llm.language_id import fit_language_identifier
 from quarterlake.session import scratch_folder, temporary_stages
+from quarterlake.sources import storage
+from quarterlake.sources.editions import Editions
 
 # Low enough to keep a text that mixes two or three known languages.
 MIN_LANGUAGE_SCORE = 1 / 3
@@ -47,7 +50,7 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Null and empty texts stay as they are, and repeated rows are rewritten alike.
     """
-    return pii.rewrite_documents(docs, jobs.surrogate_key(spark))
+    return pii.rewrite_documents(docs, surrogate_key(spark))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,7 +58,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     A null or empty text is its end token alone, and repeated rows are each packed.
     """
-    return jobs.training_pieces(docs)
+    return training_pieces(docs)
 
 
 STAGES = [
@@ -67,12 +70,21 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is stored as Parquet and read again by the next."""
-    docs = read_documents(spark, sf_dir)
+def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Apply the stages to the documents of ``sf_dir``. Each result is stored as Parquet and read again by the next.
+
+    The results go under ``folder``, by default a new one. A run that is given the folder of an earlier run over the
+    same ``sf_dir`` carries on after the last finished stage, so changed documents or settings need a new folder.
+    """
+    folder = storage.qualified(spark, folder or scratch_folder(spark, "pipeline"))
+    source, docs = str(sf_dir), read_documents(spark, sf_dir)
     for name, stage in STAGES:
-        folder = scratch_folder(spark, name)
-        with temporary_stages(spark):
-            stage(spark, docs, sf_dir).write.parquet(folder)
-        docs = spark.read.parquet(folder)
+        results = Editions(f"{folder}/{name}")
+        if (results.current() or {}).get("source") != source:
+            edition = results.new_name()
+            with temporary_stages(spark):
+                stage(spark, docs, sf_dir).write.parquet(results.path(edition))
+            results.publish(edition=edition, source=source)
+        source = results.current_path()
+        docs = spark.read.parquet(source)
     return docs
