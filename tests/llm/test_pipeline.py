@@ -1,11 +1,25 @@
 """The stages together, on a small corpus whose texts and address are made up."""
 
+import re
+from collections import Counter
+
 import pytest
 
 import corpus_pipeline
 from quarterlake.llm.byte_bpe import ByteCodec
+from quarterlake.llm.simhash import fingerprint
 from quarterlake.llm.tokens import vocabulary_path
-from tests.llm.support import documents, prose, unpacked, with_clashing_columns
+from tests.llm.support import (
+    CLASHING_COLUMNS,
+    awkward_documents,
+    awkward_rows,
+    documents,
+    prose,
+    unpacked,
+    whole_text_encoder,
+    with_clashing_columns,
+    write_corpus,
+)
 
 ADDRESS = "jo.doe@mail.example.org"
 
@@ -33,3 +47,82 @@ def test_a_stage_turns_no_rows_into_no_rows_of_the_same_columns(spark, name, sta
     result = stage(spark, docs, "unused")
     assert result.count() == 0
     assert name == "packing" or result.dtypes == docs.dtypes
+
+
+def with_a_letter(rows):
+    return [(doc_id, text) for doc_id, text in rows if any(map(str.isalpha, text or ""))]
+
+
+def first_of_each(rows, group_of):
+    firsts = {}
+    for doc_id, text in sorted(rows, key=lambda row: (row[0] is None, row[0] or 0)):
+        firsts.setdefault(group_of((text or "").encode()), (doc_id, text))
+    return firsts.values()
+
+
+def first_of_each_text(rows):
+    return first_of_each(rows, lambda text: re.sub(rb"\s+", b" ", text))
+
+
+def first_of_each_fingerprint(rows):
+    return first_of_each(rows, lambda text: fingerprint(text, 4))
+
+
+@pytest.mark.parametrize(
+    ("name", "survivors"),
+    [
+        ("language_id", with_a_letter),
+        ("exact_dedup", first_of_each_text),
+        ("simhash_near_dedup", first_of_each_fingerprint),
+        ("pii", list),
+    ],
+)
+def test_a_stage_keeps_the_stated_odd_rows_with_their_extra_columns(spark, name, survivors):
+    docs = awkward_documents(spark)
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, "unused")
+    kept = result.collect()
+    assert result.dtypes == docs.dtypes
+    assert Counter(row[:2] for row in kept) == Counter(survivors([row[:2] for row in awkward_rows()]))
+    assert {row[column] for row in kept for column in CLASHING_COLUMNS} == {"extra"}
+
+
+def test_the_last_stage_packs_every_token_of_the_odd_rows(spark):
+    encode = whole_text_encoder("byte_bpe_50k.json")
+    pieces = corpus_pipeline.pack_sequences(spark, awkward_documents(spark), "unused").collect()
+    packed = Counter((piece.doc_id, token) for piece in pieces for token in unpacked(piece.token_ids))
+    assert packed == Counter((doc_id, token) for doc_id, text, *_ in awkward_rows() for token in [*encode(text), 1])
+
+
+@pytest.fixture
+def started(monkeypatch):
+    """The names of the stages that were started, in a pipeline of two whose second fails at its first attempt."""
+    names = []
+
+    def drop_empty(spark, docs, sf_dir):
+        names.append("drop_empty")
+        return docs.where("text != ''")
+
+    def capitalise(spark, docs, sf_dir):
+        text = "upper(text)" if "capitalise" in names else "string(raise_error('interrupted'))"
+        names.append("capitalise")
+        return docs.selectExpr(f"{text} AS text")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("drop_empty", drop_empty), ("capitalise", capitalise)])
+    return names
+
+
+def test_a_run_reuses_only_stages_that_were_finished_on_the_same_input(spark, tmp_path_factory, started):
+    folder = str(tmp_path_factory.mktemp("results"))
+    corpus = write_corpus(tmp_path_factory.mktemp("corpus"), ["a", "", "b"])
+    other_corpus = write_corpus(tmp_path_factory.mktemp("corpus"), [""])
+
+    def texts_from(data_dir):
+        return sorted(row.text for row in corpus_pipeline.run(spark, data_dir, folder).collect())
+
+    with pytest.raises(Exception, match="interrupted"):
+        texts_from(corpus)
+    assert texts_from(corpus) == texts_from(corpus) == ["A", "B"]
+    assert started == ["drop_empty", "capitalise", "capitalise"]
+
+    assert texts_from(other_corpus) == []
+    assert started[3:] == ["drop_empty", "capitalise"]
