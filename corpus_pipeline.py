@@ -85,6 +85,6 @@ def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFram
             with temporary_stages(spark):
                 stage(spark, docs, sf_dir).write.parquet(results.path(edition))
             results.publish(edition=edition, source=source)
-        source = results.current_path()
-        docs = spark.read.parquet(source)
+        source = results.current()["edition"]
+        docs = spark.read.parquet(results.path(source))
     return docs
