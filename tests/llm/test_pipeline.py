@@ -116,12 +116,12 @@ def test_a_run_reuses_only_stages_that_were_finished_on_the_same_input(spark, tm
     corpus = write_corpus(tmp_path_factory.mktemp("corpus"), ["a", "", "b"])
     other_corpus = write_corpus(tmp_path_factory.mktemp("corpus"), [""])
 
-    def texts_from(data_dir):
-        return sorted(row.text for row in corpus_pipeline.run(spark, data_dir, folder).collect())
+    def texts_from(data_dir, scheme=""):
+        return sorted(row.text for row in corpus_pipeline.run(spark, data_dir, scheme + folder).collect())
 
     with pytest.raises(Exception, match="interrupted"):
         texts_from(corpus)
-    assert texts_from(corpus) == texts_from(corpus) == ["A", "B"]
+    assert texts_from(corpus) == texts_from(corpus, "file://") == ["A", "B"]
     assert started == ["drop_empty", "capitalise", "capitalise"]
 
     assert texts_from(other_corpus) == []
