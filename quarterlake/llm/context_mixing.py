@@ -2,8 +2,8 @@
 
 A text is its lower-cased words joined by spaces, then a line feed as its end, and is predicted bit by bit:
 
-1. Each context (the last one, two, three and four bytes, and the word so far) is hashed, together with the bits of
-   the byte so far, to a pair of counters. Their log-odds are that context's prediction.
+1. Each context (the last one, two, three and four bytes, and the word so far) has, for the bits of the byte so
+   far, a pair of counters of its own. Their log-odds are that context's prediction.
 2. A mixer adds the predictions up with one of many weight sets. The gate that selects the set is the position of
    the bit and how much evidence the most specific contexts have.
 3. An adaptive probability map, interpolated and selected by the bits so far, corrects the mixed log-odds.
@@ -15,7 +15,8 @@ are summed by tasks over the whole corpus. Bytes with equal contexts are looked
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import zlib
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import NamedTuple
@@ -23,15 +24,17 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from quarterlake.llm.batches import Batches, bounds_of, slices, spans, sum_over_tasks, texts_of
+from quarterlake.llm.batches import Batches, arrow_schema, bounds_of, byte_lengths, runs, slices, spans, texts_of
+from quarterlake.llm.byte_counts import MULTIPLIER, ByteCounts, Tables, Tally, added, bit_counts, count_bytes, table_of
 from quarterlake.llm.corpus import draw_rows, within_bytes
+from quarterlake.session import materialize
 
 END = b"\n"
 ORDERS = (1, 2, 3, 4)
 CONTEXTS = len(ORDERS) + 1
 PRIOR_COUNT = 0.2
-MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 LEVEL_BITS = 3
 EVIDENCE_LEVELS = 1 << LEVEL_BITS
@@ -43,12 +46,16 @@ MIXER_RATE = 0.04
 MAP_RATE = 0.03
 TEXT_RATE = 0.25
 STEP_BYTES = 512
+MIN_BLOCKS = 16
+MIN_STEPS = 128
 
+BLOCK_BYTES = 16 << 20
 BYTES_AT_ONCE = 2 << 20
 CELL_BITS = 20
 TALLIED_EVENTS = 1 << 20
-DISTINCT_EVENTS_AT_ONCE = 1 << 19
+DISTINCT_EVENTS_AT_ONCE = 3 << 18
 EVENTS_AT_ONCE = 1 << 11
+KEYS_AT_ONCE = 1 << 13
 
 # For each position in a byte, highest first: the bit there, and the bits before it behind a leading one.
 _BIT = np.array([np.arange(256) >> (7 - position) & 1 for position in range(8)], np.int16)
@@ -101,26 +108,32 @@ def distinct_with_codes(events: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 class Bits(NamedTuple):
-    """The eight bits of some events: their ``values``, the bits ``so_far``, and their counter ``slots`` by context."""
+    """The eight bits of some events: their ``values`` and the bits ``so_far``."""
 
     values: np.ndarray
     so_far: np.ndarray
-    slots: np.ndarray
 
     @classmethod
-    def of(cls, events: np.ndarray, table_bits: int) -> Bits:
-        """The 255 counters of one context lie side by side from a hashed place, so that they share cache lines."""
+    def of(cls, events: np.ndarray) -> Bits:
+        """The bits by position and event."""
         byte = (events >> 56).astype(np.intp)
-        contexts = np.stack([*(events << 8 >> (64 - 8 * order) for order in ORDERS), events & 0xFFFFFF])
-        hashes = (contexts * CONTEXTS + np.arange(1, CONTEXTS + 1, dtype=np.uint64)[:, None]) * MULTIPLIER
-        places = ((hashes ^ hashes >> 32) * MULTIPLIER >> (64 - table_bits)).astype(np.intp)
-        so_far = _BITS_SO_FAR.take(byte, axis=1)
-        return cls(_BIT.take(byte, axis=1), so_far, places[:, None] + so_far)
+        return cls(_BIT.take(byte, axis=1), _BITS_SO_FAR.take(byte, axis=1))
 
 
-def table_size(table_bits: int) -> int:
-    """The number of counter pairs: those of the last place reach 255 beyond it."""
-    return (1 << table_bits) + 256
+def keys_of(events: np.ndarray) -> Iterator[np.ndarray]:
+    """For each kind of context, the events' keys: from the top a tag of 24 bits, up to four bytes before, and the byte.
+
+    The tag is the order, or for the word a greater number, its hash. Words so far thus share their counters only if
+    they agree both in that hash and in their last four bytes.
+    """
+    byte, before = events >> 56, events << 8 >> 32
+    for order in ORDERS:
+        yield order << 40 | before >> (32 - 8 * order) << 8 | byte
+    characters = before.astype("<u4").view(np.uint8)
+    outside = ((characters == ord(" ")) | (characters == ord(END))).view("<u4") * 255
+    outside |= outside >> 8
+    outside |= outside >> 16
+    yield np.maximum(events & 0xFFFFFF, CONTEXTS) << 40 | (before & ~outside) << 8 | byte
 
 
 def _chunks(size: int, step: int) -> Iterator[slice]:
@@ -150,18 +163,34 @@ def merged_tallies(streams: Iterable[np.ndarray]) -> Iterator[tuple[np.ndarray,
         yield held
 
 
-def count_bits(counters: np.ndarray, events: np.ndarray, times: np.ndarray, table_bits: int) -> None:
-    """Add the bits of each event to the flat pairs of ``counters``, as many ``times`` as given."""
-    for chunk in _chunks(len(events), EVENTS_AT_ONCE):
-        bits = Bits.of(events[chunk], table_bits)
-        np.add.at(counters, (2 * bits.slots + bits.values).ravel(), np.tile(times[chunk], 8 * CONTEXTS))
+def read_counters(pairs: np.ndarray) -> np.ndarray:
+    """A 16-bit entry for each counter pair: its log-odds in units, then its level of evidence."""
+    zeros, ones = (pairs[..., bit].astype(np.float32) for bit in (0, 1))
+    levels = np.minimum(np.ceil(np.log2(1 + zeros + ones) / 1.5), EVIDENCE_LEVELS - 1)
+    log_odds = np.log((ones + PRIOR_COUNT) / (zeros + PRIOR_COUNT)).clip(-2 * MAX_LOG_ODDS, 2 * MAX_LOG_ODDS)
+    return np.rint(log_odds / LOG_ODDS_UNIT).astype(np.int16) << LEVEL_BITS | levels.astype(np.int16)
 
 
-def read_counters(pairs: np.ndarray, noise: float) -> tuple[np.ndarray, np.ndarray]:
-    """The log-odds of counter pairs, and their level of evidence above the ``noise`` that collisions leave in any."""
-    zeros, ones = (pairs[..., bit].astype(np.float32) for bit in (0, 1))
-    levels = np.minimum(np.ceil(np.log2(1 + (zeros + ones) / np.float32(noise)) / 1.5), EVIDENCE_LEVELS - 1)
-    return np.log((ones + PRIOR_COUNT) / (zeros + PRIOR_COUNT)), levels.astype(np.uint8)
+def predictions(
+    tables: Tables, events: np.ndarray, step: int, left_out: np.ndarray | None = None
+) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """Each chunk of ``step`` events, with their log-odds in units and their levels by context, bit and event.
+
+    The counters are read as if each event had occurred ``left_out`` times less.
+    """
+    looked_up = []
+    for keys in keys_of(events):
+        distinct, codes = distinct_with_codes(keys)
+        order, entries = distinct.argsort(), np.empty((len(distinct), 8), np.int16)
+        own = [] if left_out is None else [table_of([(distinct, np.bincount(codes, left_out).astype(np.int64))])]
+        for chunk in _chunks(len(order), KEYS_AT_ONCE):
+            wanted = distinct[order[chunk]]
+            pairs = bit_counts(tables, wanted)
+            entries[order[chunk]] = read_counters(pairs - bit_counts(own, wanted) if own else pairs)
+        looked_up.append((entries, codes))
+    for chunk in _chunks(len(events), step):
+        found = np.array([entries.take(codes[chunk], axis=0).T for entries, codes in looked_up])
+        yield chunk, found >> LEVEL_BITS, found[-2:] & (EVIDENCE_LEVELS - 1)
 
 
 class Mixture(NamedTuple):
@@ -177,10 +206,13 @@ class Mixture(NamedTuple):
 class Mixer:
     """The gated weight sets and the adaptive probability map, both learned by AdaGrad."""
 
-    def __init__(self) -> None:
-        self.weights = np.full((CONTEXTS, GATES), 1 / CONTEXTS, np.float32)
-        self.corrections = np.zeros(256 * MAP_KNOTS, np.float32)
-        self._squared_slopes = [np.ones_like(self.weights), np.ones_like(self.corrections)]
+    def __init__(self, state: np.ndarray | None = None) -> None:
+        """``state`` has a row of all parameters, and a row of the sums of their squared slopes."""
+        untrained = np.append(np.full(CONTEXTS * GATES, 1 / CONTEXTS), np.zeros(256 * MAP_KNOTS))
+        self.state = np.array([untrained, np.ones_like(untrained)] if state is None else state, np.float32)
+        weights, corrections = np.hsplit(self.state, [CONTEXTS * GATES])
+        self.weights, self.corrections = weights[0].reshape(CONTEXTS, GATES), corrections[0]
+        self._squared_slopes = [weights[1].reshape(CONTEXTS, GATES), corrections[1]]
 
     def mix(self, bits: Bits, log_odds: np.ndarray, levels: np.ndarray) -> Mixture:
         """Combine the contexts' ``log_odds``, given the evidence ``levels`` of the two most specific."""
@@ -191,10 +223,11 @@ class Mixer:
         lower, upper = self.corrections.take(knots), self.corrections[1:].take(knots)
         return Mixture(gates, mixed, knots, beyond, mixed + lower + beyond * (upper - lower))
 
-    def learn(self, bits: Bits, log_odds: np.ndarray, levels: np.ndarray) -> None:
-        """Predict the bits, and then move the weights and knots that were used against their errors."""
+    def learn(self, bits: Bits, log_odds: np.ndarray, levels: np.ndarray, times: np.ndarray) -> None:
+        """Predict the bits, and then move the weights and knots that were used against their errors ``times`` over."""
         seen = self.mix(bits, log_odds, levels)
-        mixer_error, map_error = (bits.values - 1 / (1 + np.exp(-odds)) for odds in (seen.mixed, seen.refined))
+        errors = (bits.values - 1 / (1 + np.exp(-odds)) for odds in (seen.mixed, seen.refined))
+        mixer_error, map_error = (error * times.astype(np.float32) for error in errors)
         pulls = mixer_error * log_odds
         weight_slopes = np.array([np.bincount(seen.gates.ravel(), pull.ravel(), GATES) for pull in pulls])
         shares = np.stack([1 - seen.beyond, seen.beyond]) * map_error
@@ -206,11 +239,10 @@ class Mixer:
 
 
 @dataclass(frozen=True)
-class ContextModel:
-    """The trained ``mixer``, and for every counter pair a 16-bit entry in ``table``: its log-odds, then its level."""
+class Coder:
+    """The trained ``mixer``, and ``tables`` that hold every counted context of the texts to be coded."""
 
-    table_bits: int
-    table: np.ndarray
+    tables: Tables
     mixer: Mixer
 
     def code_lengths(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -249,53 +281,95 @@ class ContextModel:
     def _evidence(self, events: np.ndarray) -> np.ndarray:
         """By event and bit, the refined log-odds and those of each context, in favour of the bit that came."""
         evidence = np.empty((len(events), 8 * (1 + CONTEXTS)), np.int16)
-        for chunk in _chunks(len(events), EVENTS_AT_ONCE):
-            bits = Bits.of(events[chunk], self.table_bits)
-            entries = self.table.take(bits.slots)
-            units, signs = entries >> LEVEL_BITS, 2 * bits.values - 1
-            seen = self.mixer.mix(bits, units * LOG_ODDS_UNIT, entries[-2:] & (EVIDENCE_LEVELS - 1))
+        for chunk, units, levels in predictions(self.tables, events, EVENTS_AT_ONCE):
+            bits = Bits.of(events[chunk])
+            seen, signs = self.mixer.mix(bits, units * LOG_ODDS_UNIT, levels), 2 * bits.values - 1
             refined = np.rint(seen.refined / LOG_ODDS_UNIT).astype(np.int16)
             by_bit = np.stack([refined, *units], axis=1) * signs[:, None]
             evidence[chunk] = by_bit.reshape(evidence.shape[1], -1).T
         return evidence
 
 
+@dataclass(frozen=True)
+class ContextModel:
+    """The ``counts`` of all contexts in the training texts, and the trained ``mixer``."""
+
+    counts: ByteCounts
+    mixer: Mixer
+
+    def map_texts(self, rows: DataFrame, compute: Callable[[Coder, pa.Array], Sequence], schema: str) -> DataFrame:
+        """Replace the last column, a ``text`` without nulls, by the columns that ``compute`` makes of it with a coder.
+
+        The rows are shuffled into blocks. Equal rows meet there and are computed as one, so they cannot swell a block.
+        """
+        mixer, computed = self.mixer, arrow_schema(schema)
+        carried = ["copies", *rows.columns[:-1]]
+
+        def run(block: pa.Table, tables: Tables) -> pa.Table:
+            results = []
+            for part in slices(block.select([*carried, "text"]).combine_chunks().to_batches(), 2 * BYTES_AT_ONCE):
+                columns = pa.record_batch(list(compute(Coder(tables, mixer), part["text"])), computed).columns
+                results.append(pa.record_batch(part.columns[:-1] + columns, carried + computed.names))
+            return pa.Table.from_batches(results)
+
+        dealt = rows.withColumn("block", F.pmod(F.xxhash64("*"), _blocks_for(rows))).repartition("block")
+        distinct = dealt.groupBy(*dealt.columns).agg(F.count("*").alias("copies"))
+        kept = distinct.select(carried).schema.toNullable().toDDL()
+        results = self.counts.map_blocks(distinct, _keys_in, run, f"{kept}, {schema}")
+        return results.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).drop("copies")
+
+
 def fit_context_model(
     docs: DataFrame, table_bits: int = 22, mixer_documents: int = 1000, mixer_bytes: int = 1 << 20
 ) -> ContextModel:
-    """Count the bits of all ``docs`` in about ``2 ** table_bits`` counter pairs, and train the mixer online.
+    """Count the bytes after every context of all ``docs``, and train the mixer online.
 
-    The mixer, a classifier of the next bit, reads at most ``mixer_documents`` whole texts of at most ``mixer_bytes``
-    together. They are first taken out of the counters, and each is put back once it has been predicted, so the mixer
-    learns how far counters can be trusted on unseen text. The model does not depend on the partitioning. Without
-    documents it starts each text at eight bits a byte.
+    At most ``2 ** table_bits`` counts are broadcast and the others are fetched, which changes no result.
+    The mixer reads at most ``mixer_documents`` whole texts of at most ``mixer_bytes`` together. They are left out of
+    the counters while they are predicted, so the mixer learns how far counters can be trusted on unseen text. The
+    model does not depend on the partitioning. Without documents it starts each text at eight bits a byte.
     """
-    size = 2 * table_size(table_bits)
 
-    def count(batches: Batches) -> np.ndarray:
-        # Arrow keeps memory that the worker's earlier tasks have freed, and the counters need it.
+    def count(batches: Batches) -> Iterator[Tally]:
+        # Arrow keeps memory that the worker's earlier tasks have freed, and the tallies need it.
         pa.default_memory_pool().release_unused()
-        counted = np.zeros(size, np.int64)
         for events, times in merged_tallies(events_of(part["text"])[0] for part in slices(batches, BYTES_AT_ONCE)):
-            count_bits(counted, events, times, table_bits)
-        return counted
+            yield from ((keys, times) for keys in keys_of(events))
+
+    def learn(block: pa.Table, tables: Tables) -> pa.Table:
+        mixer, texts = Mixer(), block["text"].combine_chunks()
+        folds = np.array([zlib.crc32(text) for text in texts.cast(pa.binary()).to_pylist()]) % MIN_BLOCKS
+        for fold in np.unique(folds):
+            _learn_unseen(mixer, tables, texts.filter(folds == fold))
+        return pa.table({"state": [mixer.state.tolist()]})
 
     texts = texts_of(docs)
-    counters = sum_over_tasks(texts.select("text"), count, size, np.int64)
-    pairs = counters.reshape(-1, 2)
-    noise = max(1.0, float(np.median(pairs[::16].sum(axis=1))))
-
-    sample = within_bytes(draw_rows(texts, mixer_documents), mixer_bytes).toArrow()
-    sample = sample.sort_by([("doc_id", "ascending"), ("text", "ascending")])["text"].combine_chunks()
-    mixer = Mixer()
-    if len(sample):
-        events, bounds = events_of(sample)
-        count_bits(counters, events, np.full(len(events), -1), table_bits)
-        for text in np.split(events, bounds[1:-1]):
-            for chunk in _chunks(len(text), STEP_BYTES):
-                bits = Bits.of(text[chunk], table_bits)
-                mixer.learn(bits, *read_counters(pairs.take(bits.slots, axis=0), noise))
-            count_bits(counters, *tally(text), table_bits)
-    log_odds, levels = read_counters(pairs, noise)
-    units = np.rint(log_odds.clip(-2 * MAX_LOG_ODDS, 2 * MAX_LOG_ODDS) / LOG_ODDS_UNIT).astype(np.int16)
-    return ContextModel(table_bits, units << LEVEL_BITS | levels, mixer)
+    counts = count_bytes(texts.select("text"), count, _blocks_for(texts), 1 << table_bits)
+    sample = materialize(within_bytes(draw_rows(texts, mixer_documents), mixer_bytes).selectExpr("0L AS block", "text"))
+    states = counts.map_blocks(sample, _keys_in, learn, "state array<array<double>>").collect()
+    return ContextModel(counts, Mixer(states[0].state if states else None))
+
+
+def _blocks_for(texts: DataFrame) -> int:
+    """Into how many parts to deal the texts or their contexts, so that a part's size does not grow with the corpus."""
+    size = texts.agg(F.sum(F.octet_length("text") + len(END))).first()[0] or 0
+    return max(MIN_BLOCKS, -(-size // BLOCK_BYTES))
+
+
+def _tallies_of(texts: pa.Array) -> Iterator[Tally]:
+    return merged_tallies(events_of(texts[run])[0] for run in runs(byte_lengths(texts), BYTES_AT_ONCE))
+
+
+def _keys_in(block: pa.Table) -> Iterator[np.ndarray]:
+    for events, _ in _tallies_of(block["text"].combine_chunks()):
+        yield from keys_of(events)
+
+
+def _learn_unseen(mixer: Mixer, tables: Tables, texts: pa.Array) -> None:
+    """Train on every byte of the texts, which are left out of the counters. Equal events are learned from together."""
+    events, times = added(_tallies_of(texts))
+    order = np.random.RandomState(0).permutation(len(events))
+    events, times = events[order], times[order]
+    step = min(-(-len(events) // MIN_STEPS), EVENTS_AT_ONCE)
+    for chunk, units, levels in predictions(tables, events, step, times):
+        mixer.learn(Bits.of(events[chunk]), units * LOG_ODDS_UNIT, levels, times[chunk])

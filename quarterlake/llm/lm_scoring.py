@@ -4,41 +4,37 @@ from __future__ import annotations
 
 import math
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterlake.llm import context_mixing, unigram
-from quarterlake.llm.batches import byte_lengths, map_last_column, runs, share, texts_of
-
-BYTES_AT_ONCE = 4 << 20
+from quarterlake.llm.batches import share, texts_of
 
 
 def score_documents(
     docs: DataFrame, held_out: Column, table_bits: int = 22, broadcast_tokens: int = unigram.BROADCAST_TOKENS
 ) -> DataFrame:
-    """Score every row of ``docs`` with models learned from all rows that are not ``held_out``. No text is shuffled.
+    """Score every row of ``docs`` with models learned from all rows that are not ``held_out``.
 
     Returns ``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score, bits_per_byte``. The tokens are
     the words with A to Z lower-cased, and one end. ``base_score`` is their log10 probability under unigram counts
     with 0.1 added, and ``score`` that under the context-mixing model. Texts of any length are scored whole. A null or
     wordless text is the end alone, and a null ``held_out`` is false. Repeated rows are each counted and scored, and
-    null ids pass through. Other columns are ignored, and no rows give no rows.
+    null ids pass through. Other columns are ignored, and no rows give no rows. Both models grow with the corpus:
+    ``table_bits`` and ``broadcast_tokens`` only bound their broadcast parts, and no score depends on them.
     """
     texts = texts_of(docs, held_out.eqNullSafe(True).alias("held_out"))
     training = texts.where(~F.col("held_out"))
     words = unigram.fit_unigram_model(training, broadcast_tokens)
     contexts = context_mixing.fit_context_model(training, table_bits)
-    shared = share(docs.sparkSession, (words.frequent, contexts))
+    frequent = share(docs.sparkSession, words.frequent)
 
-    def score(column: pa.Array) -> list:
-        frequent, model = shared.value
-        costs = [model.code_lengths(column[run]) for run in runs(byte_lengths(column), context_mixing.BYTES_AT_ONCE)]
-        return [*map(np.concatenate, zip(*costs)), *frequent.partial_scores(column)]
+    def score(coder: context_mixing.Coder, column: pa.Array) -> list:
+        return [*coder.code_lengths(column), *frequent.value.partial_scores(column)]
 
     schema = f"bits double, n_bytes bigint, {unigram.PARTIAL_SCORES_SCHEMA}"
-    return words.complete(map_last_column(texts, score, schema, BYTES_AT_ONCE)).select(
+    return words.complete(contexts.map_texts(texts, score, schema)).select(
         "doc_id",
         "held_out",
         "n_tokens",

@@ -3,6 +3,7 @@
 import math
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarterlake.llm import context_mixing, jobs
-from quarterlake.llm.context_mixing import STEP_BYTES, events_of, fit_context_model
+from quarterlake.llm.byte_counts import bit_counts
+from quarterlake.llm.context_mixing import ORDERS, STEP_BYTES, Coder, events_of, fit_context_model, keys_of
 from quarterlake.llm.corpus import in_fold, read_documents
 from quarterlake.llm.duckdb_sql import UNIGRAM_SCORES_SQL
 from quarterlake.llm.lm_scoring import score_documents
@@ -28,9 +30,16 @@ from tests.support import in_order, plan_of
 TRAINING = [(number, prose(number, 300)) for number in range(100)]
 
 
+def fit_coder(docs, **settings):
+    """The coder of a model that is small enough to be broadcast whole."""
+    fitted = fit_context_model(docs, **settings)
+    assert fitted.counts.others is None
+    return Coder([fitted.counts.frequent.value], fitted.mixer)
+
+
 @pytest.fixture(scope="module")
 def model(spark):
-    return fit_context_model(documents(spark, TRAINING), table_bits=18)
+    return fit_coder(documents(spark, TRAINING), table_bits=18)
 
 
 def bits_per_byte(model, *texts):
@@ -104,11 +113,36 @@ def test_prose_is_cheaper_than_its_shuffled_letters_and_the_last_mixer_adapts(mo
 
 
 def test_all_texts_are_counted_whatever_the_partitioning_and_the_mixers_sample(spark, model):
-    other = fit_context_model(documents(spark, TRAINING).repartition(5), table_bits=18, mixer_documents=3)
-    assert np.array_equal(other.table, model.table)
+    other = fit_coder(documents(spark, TRAINING).repartition(5), table_bits=18, mixer_documents=3)
+    assert np.array_equal(other.tables, model.tables)
     assert bits_per_byte(model, prose(502))[0] < bits_per_byte(other, prose(502))[0]
 
 
+def test_no_score_depends_on_how_many_counts_are_broadcast(spark):
+    docs = documents(spark, [*TRAINING, (100, "Ein völlig fremder Satz")])
+    whole, *split = (
+        dict(score_documents(docs, F.expr("doc_id >= 90"), bits).select("doc_id", "score").collect())
+        for bits in (22, 10, 0)
+    )
+    assert split == [whole, whole]
+
+
+def test_every_context_has_exactly_its_own_counts(model):
+    def bits_in_context(text):
+        stream = b"\n" * 4 + b" ".join(text.encode().lower().split()) + b"\n"
+        for at in range(4, len(stream)):
+            word = stream[max(stream.rfind(b" ", 0, at), 3) : at]
+            contexts = [*(stream[at - order : at] for order in ORDERS), word if word[1:] else b""]
+            bits = f"{stream[at]:08b}"
+            yield from (((*context, bits[:n]), bits[n]) for context in enumerate(contexts) for n in range(8))
+
+    counted = Counter(bit for _, text in TRAINING for bit in bits_in_context(text))
+    text = prose(505) + " völlig fremd"
+    expected = [[counted[context, bit] for bit in "01"] for context, _ in bits_in_context(text)]
+    found = [bit_counts(model.tables, keys) for keys in keys_of(events_of(pa.array([text]))[0])]
+    assert np.stack(found, axis=1).reshape(-1, 2).tolist() == expected
+
+
 @pytest.mark.parametrize("held_out", ["doc_id = 3", "true"])
 def test_awkward_rows_are_all_scored_even_with_nothing_to_learn_from(spark, held_out):
     scored = score_documents(awkward_documents(spark), F.expr(held_out), table_bits=16).collect()
