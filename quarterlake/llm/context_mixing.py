@@ -9,13 +9,15 @@ A text is its lower-cased words joined by spaces, then a line feed as its end, a
 3. An adaptive probability map, interpolated and selected by the bits so far, corrects the mixed log-odds.
 4. A last small mixer starts afresh in each text and learns while it reads, after every few hundred bytes.
 
-Learning is online throughout: a bit is always predicted before it is learned from. Only the counters, which commute,
-are summed by tasks over the whole corpus. Bytes with equal contexts are looked up once for each slice of texts.
+Learning is online throughout: a bit is always predicted before it is learned from. The counters are summed over the
+whole corpus, and the mixers and maps that its blocks learn are averaged. Bytes with equal contexts are looked up once
+for each slice of texts.
 """
 
 from __future__ import annotations
 
 import zlib
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
@@ -322,12 +324,13 @@ class ContextModel:
 def fit_context_model(
     docs: DataFrame, table_bits: int = 22, mixer_documents: int = 1000, mixer_bytes: int = 1 << 20
 ) -> ContextModel:
-    """Count the bytes after every context of all ``docs``, and train the mixer online.
+    """Count the bytes after every context of all ``docs``, and train the mixer online on all of them.
 
     At most ``2 ** table_bits`` counts are broadcast and the others are fetched, which changes no result.
-    The mixer reads at most ``mixer_documents`` whole texts of at most ``mixer_bytes`` together. They are left out of
-    the counters while they are predicted, so the mixer learns how far counters can be trusted on unseen text. The
-    model does not depend on the partitioning. Without documents it starts each text at eight bits a byte.
+    The mixer gets its starting point from at most ``mixer_documents`` whole texts of at most ``mixer_bytes`` together.
+    A text is left out of the counters with all its copies while it is predicted, so the mixer learns how far counters
+    can be trusted on unseen text. The model does not depend on the partitioning. Without documents it starts each text
+    at eight bits a byte.
     """
 
     def count(batches: Batches) -> Iterator[Tally]:
@@ -336,18 +339,50 @@ def fit_context_model(
         for events, times in merged_tallies(events_of(part["text"])[0] for part in slices(batches, BYTES_AT_ONCE)):
             yield from ((keys, times) for keys in keys_of(events))
 
+    texts = texts_of(docs)
+    counts = count_bytes(texts.select("text"), count, _blocks_for(texts), 1 << table_bits)
+    sample = within_bytes(draw_rows(texts, mixer_documents), mixer_bytes).select("text")
+    start = _starting_mixer(counts, texts.join(F.broadcast(sample), "text", "left_semi"))
+    return ContextModel(counts, _averaged_mixer(counts, texts, start))
+
+
+def _starting_mixer(counts: ByteCounts, sample: DataFrame) -> Mixer:
+    """What one task learns from a ``sample`` of few different texts that has all their copies."""
+
     def learn(block: pa.Table, tables: Tables) -> pa.Table:
-        mixer, texts = Mixer(), block["text"].combine_chunks()
-        folds = np.array([zlib.crc32(text) for text in texts.cast(pa.binary()).to_pylist()]) % MIN_BLOCKS
+        mixer = Mixer()
+        folds = np.array([zlib.crc32(text) for text in block["text"].cast(pa.binary()).to_pylist()]) % MIN_BLOCKS
         for fold in np.unique(folds):
-            _learn_unseen(mixer, tables, texts.filter(folds == fold))
+            _learn_unseen(mixer, tables, block.filter(folds == fold))
         return pa.table({"state": [mixer.state.tolist()]})
 
-    texts = texts_of(docs)
-    counts = count_bytes(texts.select("text"), count, _blocks_for(texts), 1 << table_bits)
-    sample = materialize(within_bytes(draw_rows(texts, mixer_documents), mixer_bytes).selectExpr("0L AS block", "text"))
-    states = counts.map_blocks(sample, _keys_in, learn, "state array<array<double>>").collect()
-    return ContextModel(counts, Mixer(states[0].state if states else None))
+    rows = materialize(sample.groupBy("text").agg(F.count("*").alias("copies"), F.expr("0L AS block")))
+    states = counts.map_blocks(rows, _keys_in, learn, "state array<array<double>>").collect()
+    return Mixer(states[0].state if states else None)
+
+
+def _averaged_mixer(counts: ByteCounts, texts: DataFrame, start: Mixer) -> Mixer:
+    """The mean, weighted by bytes, of what each block of the ``texts`` learns from the ``start``."""
+    blocks, schema = counts.shards, "block bigint, copies bigint, text binary"
+    layout = arrow_schema(schema)
+
+    def deal(batches: Batches) -> Batches:
+        for part in slices(batches, BYTES_AT_ONCE):
+            copies = Counter(map(_words_joined, part["text"].cast(pa.binary()).to_pylist()))
+            numbers = [zlib.crc32(text) % blocks for text in copies]
+            yield pa.record_batch([numbers, list(copies.values()), list(copies)], layout)
+
+    def learn(block: pa.Table, tables: Tables) -> pa.Table:
+        mixer = Mixer(start.state)
+        size = _learn_unseen(mixer, tables, block)
+        return pa.table({"terms": [size * np.append(mixer.state[0].astype(np.float64), 1)]})
+
+    learned = counts.map_blocks(texts.select("text").mapInArrow(deal, schema), _keys_in, learn, "terms array<double>")
+    terms = learned.select(F.posexplode_outer("terms").alias("at", "term"))
+    # Decimals add up alike in any order.
+    sums = terms.groupBy("at").agg(F.sum(F.col("term").cast("decimal(28, 8)")).cast("double")).collect()
+    totals = np.array([total for _, total in sorted(sums)])
+    return Mixer(np.array([totals[:-1] / totals[-1], start.state[1]])) if sums else start
 
 
 def _blocks_for(texts: DataFrame) -> int:
@@ -365,11 +400,22 @@ def _keys_in(block: pa.Table) -> Iterator[np.ndarray]:
         yield from keys_of(events)
 
 
-def _learn_unseen(mixer: Mixer, tables: Tables, texts: pa.Array) -> None:
-    """Train on every byte of the texts, which are left out of the counters. Equal events are learned from together."""
+def _learn_unseen(mixer: Mixer, tables: Tables, rows: pa.Table) -> int:
+    """Train once on each different ``text``, with all ``copies`` of all left out of the counters. Returns the bytes.
+
+    Equal events are learned from together, in a shuffled order.
+    """
+    rows = rows.group_by("text", use_threads=False).aggregate([("copies", "sum")])
+    texts, copies = rows["text"].combine_chunks(), rows["copies_sum"].to_numpy()
     events, times = added(_tallies_of(texts))
+    left_out = times.copy()
+    for number in np.unique(copies[copies > 1]):
+        for copied, each in _tallies_of(texts.filter(copies == number)):
+            left_out[events.searchsorted(copied)] += (number - 1) * each
+
     order = np.random.RandomState(0).permutation(len(events))
-    events, times = events[order], times[order]
+    events, times, left_out = events[order], times[order], left_out[order]
     step = min(-(-len(events) // MIN_STEPS), EVENTS_AT_ONCE)
-    for chunk, units, levels in predictions(tables, events, step, times):
+    for chunk, units, levels in predictions(tables, events, step, left_out):
         mixer.learn(Bits.of(events[chunk]), units * LOG_ODDS_UNIT, levels, times[chunk])
+    return int(times.sum())

@@ -143,6 +143,18 @@ def test_every_context_has_exactly_its_own_counts(model):
     assert np.stack(found, axis=1).reshape(-1, 2).tolist() == expected
 
 
+def test_the_mixer_and_the_map_learn_from_texts_outside_the_sample(spark):
+    unsampled = fit_coder(documents(spark, TRAINING), mixer_bytes=10)
+    untrained = Coder(unsampled.tables, context_mixing.Mixer())
+    assert unsampled.mixer.corrections.any()
+    assert bits_per_byte(unsampled, prose(502))[0] < bits_per_byte(untrained, prose(502))[0]
+
+
+def test_a_text_does_not_count_as_seen_because_of_its_own_copies(spark):
+    copied = fit_coder(documents(spark, enumerate([prose(1)] * 30)), mixer_documents=5)
+    assert copied.mixer.weights == pytest.approx(context_mixing.Mixer().weights)
+
+
 @pytest.mark.parametrize("held_out", ["doc_id = 3", "true"])
 def test_awkward_rows_are_all_scored_even_with_nothing_to_learn_from(spark, held_out):
     scored = score_documents(awkward_documents(spark), F.expr(held_out), table_bits=16).collect()
