@@ -16,6 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -83,6 +84,22 @@ class RobustCovariance:
         )
         return F.expr(" + ".join(f"pow({coordinate}, 2)" for coordinate in whitened))
 
+    def squared_distance_at(self, resolution: Column) -> Column:
+        """Like :meth:`squared_distance`, with each row's own array of ``resolution`` in place of the estimator's."""
+        size, fitted = len(self.resolution), np.square(self.resolution)
+
+        def measure(*columns):
+            known = pc.and_(columns[0].is_valid(), columns[1].is_valid()).to_numpy(zero_copy_only=False)
+            values = (column.filter(known).flatten().to_numpy().reshape(-1, size) for column in columns)
+            vectors, centres, own, whitening = values
+            roots, offsets = np.linalg.inv(whitening.reshape(-1, size, size)), (vectors - centres)[..., None]
+            covariances = roots @ roots.mT + (own**2 - fitted)[..., None] * np.eye(size)
+            distances = np.zeros(len(known))
+            distances[known] = (offsets * np.linalg.solve(covariances, offsets)).sum(axis=(1, 2))
+            return pa.array(distances, mask=~known)
+
+        return F.arrow_udf(measure, "double")("vector", "centre", resolution, "whitening")
+
     def _from_quartiles(self, points: DataFrame) -> DataFrame:
         """The start: each coordinate's median and its spread from the quartiles, read off a fine histogram."""
         size = len(self.resolution)

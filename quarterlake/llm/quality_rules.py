@@ -28,6 +28,8 @@ WINDOW_WORDS = 3
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 
+REPEATED_WORDS = "asin(sqrt(n_repeat_words / n_words))"
+DUPLICATE_LINES = "asin(sqrt(n_dup_lines / n_lines))"
 # Each transformed statistic, and the difference in it that is too small to say anything about quality.
 # The arcsine of the root evens out the variance of a share.
 STATISTICS = {
@@ -35,8 +37,14 @@ STATISTICS = {
     "ln(word_chars / n_words)": 0.05,
     "asin(sqrt(n_symbols / word_chars))": 0.03,
     "asin(sqrt(n_capitals / word_chars))": 0.05,
-    "asin(sqrt(n_repeat_words / n_words))": 0.12,
-    "asin(sqrt(n_dup_lines / n_lines))": 0.2,
+    REPEATED_WORDS: 0.12,
+    DUPLICATE_LINES: 0.2,
+}
+# For repetition those differences only serve the fit. A text is judged by the sampling error of its own shares, which
+# is 0.5 / sqrt(n) for n trials. A trial is a line, or the two windows of words that make one repeat.
+OWN_RESOLUTIONS = {
+    REPEATED_WORDS: f"0.5 / sqrt(n_words / {2 * WINDOW_WORDS})",
+    DUPLICATE_LINES: "0.5 / sqrt(n_lines)",
 }
 PEER_LEVELS = (("lang", "source"), ("lang",), ())
 
@@ -68,7 +76,7 @@ def mark_outliers(docs: DataFrame, tail: float = 1e-8, support: float = 0.75, mi
     Texts of any length are counted whole. A text fails the base rules, and is no peer of others, if it has under 50
     words or over half of them lie in repeated three-word windows; null and empty texts fail. Any other is kept unless
     a normal vector would reach its robust ``distance`` with a probability below ``tail``, which is tiny because real
-    tails are heavier.
+    tails are heavier. The longer a text, the less of its repetition is put down to chance.
 
     Its ``peers`` are its language and source if those have ``min_peers`` different vectors, else its language, else
     the corpus. In a corpus too small for that, the distance is null and the text is kept. A null language or source
@@ -87,7 +95,8 @@ def mark_outliers(docs: DataFrame, tail: float = 1e-8, support: float = 0.75, mi
     estimator = RobustCovariance(list(STATISTICS.values()), support, min_peers)
     estimates = estimator.fit(rows.where(~failed).select(F.explode("groups").alias("group"), "vector"))
     rows = join_lookup(rows, _narrowest_estimates(counted, estimates), ["groups"])
-    rows = rows.withColumn("distance", F.round(F.sqrt(estimator.squared_distance()), 6))
+    own = F.array(*(F.expr(OWN_RESOLUTIONS.get(statistic, f"{fixed}D")) for statistic, fixed in STATISTICS.items()))
+    rows = rows.withColumn("distance", F.round(F.sqrt(estimator.squared_distance_at(F.when(~failed, own))), 6))
     is_outlier = F.coalesce(F.col("distance") ** 2 > chi_square_quantile(1 - tail, len(STATISTICS)), F.lit(False))
     kept = (~F.col("base_failed") & ~is_outlier).alias("kept")
     return rows.select("doc_id", *COUNTS, "base_failed", kept, "distance", F.col("group").alias("peers"))

@@ -79,6 +79,21 @@ def test_a_text_is_judged_among_its_own_peers(spark):
     ]
 
 
+def test_either_kind_of_heavy_repetition_rejects_a_long_text_and_one_repeated_line_no_short_one(spark):
+    def lines(seed, count):
+        words = prose(seed, 12 * count).split()
+        return [" ".join(words[start : start + 12]) for start in range(0, len(words), 12)]
+
+    peers = [lines(seed, 5 + seed) for seed in range(150)]
+    # Repetitive texts made up for the test: half the lines, then 35% of the words, then one line of six.
+    long, short = lines(200, 80), lines(201, 5)
+    same_lines = [line for own in long for line in (own, "tanemo")]
+    same_words = [*long, " ".join(long[:17])]
+    texts = map("\n".join, [*peers, same_lines, same_words, short + short[:1]])
+    marked = mark_outliers(documents(spark, enumerate(texts)))
+    assert rows_of(marked.where("NOT kept").select("doc_id", "base_failed")) == [(150, False), (151, False)]
+
+
 def test_awkward_rows_with_too_few_peers_are_judged_by_the_base_rules(spark):
     expected = [(row[0], len((row[1] or "").split()) >= 50, None) for row in awkward_rows()]
     assert rows_of(mark_outliers(awkward_documents(spark)).select("doc_id", "kept", "distance")) == in_order(expected)
