@@ -34,6 +34,8 @@ from quarterlake.session import materialize
 UNDETERMINED = "und"
 LETTER = r"\p{L}"
 MAX_LANGUAGES = 1000
+# Halfway between a text that has nothing in common with the known languages and a typical one.
+MIN_FAMILIARITY = 0.5
 
 # The kernel's weight of a shared n-gram, for lengths one to four.
 BLEND = np.array([0.25, 0.5, 1.0, 1.0], np.float32)
@@ -112,6 +114,11 @@ class Landmarks:
             shared += weighted @ np.unpackbits(self.presence[used[block]], 1, len(self.norms)).astype(np.float32)
         return shared / np.outer(spectra.norms, self.norms)
 
+    def coverage(self, spectra: Spectra) -> np.ndarray:
+        """The weighted share of each text's n-grams that occur in any landmark."""
+        known = BLEND[spectra.slots >> HASH_BITS] * (self._row_of_slot[spectra.slots] >= 0)
+        return np.bincount(spectra.owners, known, len(spectra.norms)) / spectra.norms**2
+
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
@@ -137,12 +144,31 @@ class LanguageIdentifier:
     def keep_identified(self, docs: DataFrame, min_score: float) -> DataFrame:
         """The rows, with all their columns, whose text has a language with at least ``min_score``.
 
+        The score only compares the known languages with each other, and is never below one over their number. So a
+        text must also reach ``MIN_FAMILIARITY``, which rejects unknown scripts and gibberish however few they are.
         A model that has learned no language cannot judge, and rejects only the texts without a letter.
         """
         if not self.languages:
             return docs.where(F.col("text").rlike(LETTER))
-        identified = self.identify(docs, F.struct("*").alias("row"))
-        return identified.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)).select("row.*")
+        shared = share(docs.sparkSession, self)
+
+        def judge(column: pa.Array) -> list[np.ndarray]:
+            return [shared.value.is_identified(column, min_score)]
+
+        texts = texts_of(docs, F.struct("*").alias("row"))
+        return map_last_column(texts, judge, "kept boolean", BYTES_AT_ONCE, TEXTS_AT_ONCE).where("kept").select("row.*")
+
+    def is_identified(self, texts: pa.Array, min_score: float) -> np.ndarray:
+        """Whether each of up to ``TEXTS_AT_ONCE`` texts has a letter, is familiar and reaches ``min_score``.
+
+        Familiarity is the sum of the regression outputs, which is fitted to be one. That sum is low for any very short
+        text, so the share of the text's n-grams that occur in landmarks counts instead where it is greater.
+        """
+        spectra = Spectra.of(texts)
+        outputs = self.landmarks.kernel(spectra) @ self.weights
+        familiarity = np.maximum(outputs.sum(axis=1), self.landmarks.coverage(spectra))
+        readable = pc.match_substring_regex(texts, LETTER).to_numpy(zero_copy_only=False)
+        return readable & (familiarity >= MIN_FAMILIARITY) & (_top_probability(outputs).round(6) >= min_score)
 
     def predict(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
         """The language and score of up to ``TEXTS_AT_ONCE`` texts."""

@@ -1,6 +1,7 @@
 """The stages together, on a small corpus whose texts and address are made up."""
 
 import re
+import string
 from collections import Counter
 
 import pytest
@@ -49,6 +50,17 @@ def test_a_stage_turns_no_rows_into_no_rows_of_the_same_columns(spark, name, sta
     assert name == "packing" or result.dtypes == docs.dtypes
 
 
+@pytest.mark.parametrize("languages", [1, 2, 3])
+def test_unknown_scripts_and_gibberish_go_however_few_languages_are_known(spark, languages):
+    syllables = [("ta", "ne", "ri", "mo", "lu"), ("жа", "до", "ви", "ку"), ("sch", "ung", "ei", "ßt")][:languages]
+    labelled = [(n, prose(n, 40, syllables[n % languages]), f"l{n % languages}") for n in range(60)]
+    known = [(100, prose(100, 400, syllables[-1])), (101, "tane")]
+    # A sentence in an unknown script and random letters, both made up for the test.
+    strange = [(200, "完全に知らない言語で書かれた文章です"), (201, prose(0, 200, string.ascii_lowercase))]
+    kept = corpus_pipeline.keep_known_languages(spark, documents(spark, labelled + known + strange), "unused")
+    assert sorted(row.doc_id for row in kept.collect()) == [row[0] for row in labelled + known]
+
+
 def with_a_letter(rows):
     return [(doc_id, text) for doc_id, text in rows if any(map(str.isalpha, text or ""))]
 
