@@ -54,15 +54,21 @@ class Form(NamedTuple):
     value: str
 
 
+_EMAIL = Form("email", "", r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}+")
+_SETTING = Form(
+    "secret",
+    rf"""(?=[A-Za-z_-]{{3,10}}+["']? ?[=:])(?i:{'|'.join(SECRET_SETTINGS)})"""
+    r"""["']?(?: ?= ?["']?|: ?["']|: ?(?=[A-Za-z]{0,64}+\d))""",
+    r"[\w+/=!@#$%^&*~-]{6,}+(?:\.[\w+/=-]++){0,4}",
+)
+# A name runs on over whole capitalised words, up to one that begins another mention, which it would otherwise hide.
+_NEXT_MENTION = f"(?:{_EMAIL.value}|{_SETTING.cue}{_SETTING.value}|{_TITLE}{_NAME_WORD}){_END}"
+_FURTHER_NAMES = f"(?: (?!{_NEXT_MENTION}){_NAME_WORD}{_END})*+"
+
 # The first form that fits decides. Repetitions are bounded or possessive, so the time is linear in the text.
 FORMS = (
-    Form("email", "", r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}+"),
-    Form(
-        "secret",
-        rf"""(?=[A-Za-z_-]{{3,10}}+["']? ?[=:])(?i:{'|'.join(SECRET_SETTINGS)})"""
-        r"""["']?(?: ?= ?["']?|: ?["']|: ?(?=[A-Za-z]{0,64}+\d))""",
-        r"[\w+/=!@#$%^&*~-]{6,}+(?:\.[\w+/=-]++){0,4}",
-    ),
+    _EMAIL,
+    _SETTING,
     Form("secret", "(?:AKIA|ASIA)", "[A-Z0-9]{16}"),
     Form("secret", "(?:gh[oprsu]_|sk-|sk_live_|xox[abprs]-)", r"[\w-]{20,}+"),
     Form("iban", "", r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4})(?: ?\d[A-Z0-9]{3}){2,6}(?: ?\d{1,3})?"),
@@ -73,8 +79,8 @@ FORMS = (
     Form("phone", r"\+\d{1,3}[ .-]", r"(?:\(\d{1,4}\) ?)?\d(?:[ .-]?\d){6,11}?(?:[.-]\d{2,4}| \d{2,4}(?![.@]\w)){0,2}"),
     Form("phone", r"\+(?:[17]|\d{2})", r"\d{7,12}"),
     Form("phone", "", r"(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}"),
-    Form("name", rf"(?=\p{{Lu}}\p{{Ll}}{{1,8}}+\.? \p{{Lu}})(?:{_TITLE}){{1,3}}", rf"{_NAME_WORD}(?: {_NAME_WORD})?"),
-    Form("name", r"(?=\p{Lu}\p{Ll}{2,12}+ \p{Lu})", rf"{_GIVEN_NAME}(?: {_GIVEN_NAME})? {_NAME_WORD}"),
+    Form("name", rf"(?=\p{{Lu}}\p{{Ll}}{{1,8}}+\.? \p{{Lu}})(?:{_TITLE}){{1,3}}", _NAME_WORD + _FURTHER_NAMES),
+    Form("name", r"(?=\p{Lu}\p{Ll}{2,12}+ \p{Lu})", f"{_GIVEN_NAME} {_NAME_WORD}{_FURTHER_NAMES}"),
 )
 MENTION = f"{_START}(?:{'|'.join(form.cue + form.value for form in FORMS)}){_END}"
 
