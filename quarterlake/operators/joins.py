@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterlake.operators.relational import scoped
-from quarterlake.session import materialize, shuffle_partitions
+from quarterlake.session import estimated_bytes, materialize, shuffle_partitions
 
 BROADCAST_SETTING = "spark.quarterlake.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 << 20
@@ -29,7 +29,7 @@ def fits_broadcast(lookup: DataFrame) -> bool:
     may hold fifty times its own size.
     """
     limit = int(lookup.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    stored = int(lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    stored = estimated_bytes(lookup)
     if stored > limit or stored * SAFE_EXPANSION <= limit:
         return stored <= limit
     row_bytes = F.octet_length(F.struct("*").cast("string")) + ROW_OVERHEAD_BYTES

@@ -69,6 +69,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the rows' size, which goes by the files that they come from. It runs no job."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def unique_token() -> str:
     """A short random name part that is valid in paths and SQL identifiers."""
     return uuid.uuid4().hex[:12]
@@ -79,15 +84,16 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{unique_token()}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` now, once, into the shared folder and return a scan of the result.
 
     This cuts the lineage in a way that survives lost executors. It also shows the planner the
-    true size, so the result is broadcast only if it really is small.
+    true size, so the result is broadcast only if it really is small. With ``partition_by``, each value
+    of that column can be read on its own.
     """
     spark = rows.sparkSession
     path = f"{spark.sparkContext.getLocalProperty(STAGES_PROPERTY) or shared_folder(spark)}/stage-{unique_token()}"
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -8,16 +8,21 @@ plain Parquet scan.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterlake.operators.joins import fits_broadcast
+from quarterlake.operators.key_filter import MAY_MATCH, flag_by_broadcast
+from quarterlake.session import concurrently, estimated_bytes, materialize, temporary_stages
 from quarterlake.sources import storage
 from quarterlake.sources.warehouse import Warehouse, all_of_folders
 
 INITIAL_BATCH = -1
 PARTITION = "part"
+# From this stored size on, a partition is worth a job of its own.
+LARGE_PARTITION_BYTES = 4 << 20
 
 
 class BatchTable:
@@ -102,11 +107,16 @@ class MergeTable(BatchTable):
     def merge(self, rows: DataFrame, batch_id: int) -> None:
         """Merge a batch, unless the table has passed its number. ``rows`` is read more than once.
 
-        If the batch's keys can be broadcast, the stored rows under all other keys are copied without a shuffle.
+        Stored rows under other keys than the batch's are copied without a shuffle: nearly all of them if the partitions
+        are large, and otherwise if the batch's keys can be broadcast.
         """
         if self.has_batch(batch_id):
             return
-        stored, keys = self.touched_by(rows) if self.exists() else rows.limit(0), rows.select(*self._key)
+        touched = self._partitions_of(rows) if self.exists() else []
+        stored, keys = self._stored_in(touched) if self.exists() else rows.limit(0), rows.select(*self._key)
+        if estimated_bytes(stored) > LARGE_PARTITION_BYTES * len(touched) > 0:
+            self._merge_each_partition(rows, touched, batch_id)
+            return
         affected, others = stored, stored.limit(0)
         if self.exists() and fits_broadcast(keys):
             affected, others = (stored.join(F.broadcast(keys), self._key, how) for how in ("left_semi", "left_anti"))
@@ -115,8 +125,31 @@ class MergeTable(BatchTable):
 
     def touched_by(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions to which ``rows`` belong."""
-        touched = {f"{PARTITION}={number}" for (number,) in rows.selectExpr(self._partition_by).distinct().collect()}
-        return self._scan(folder for partition, folder in self._folders().items() if partition in touched)
+        return self._stored_in(self._partitions_of(rows))
+
+    def _partitions_of(self, rows: DataFrame) -> list[int]:
+        return [number for (number,) in rows.selectExpr(self._partition_by).distinct().collect()]
+
+    def _stored_in(self, numbers: Iterable[int]) -> DataFrame:
+        wanted = {f"{PARTITION}={number}" for number in numbers}
+        return self._scan(folder for partition, folder in self._folders().items() if partition in wanted)
+
+    def _merge_each_partition(self, rows: DataFrame, numbers: Iterable[int], batch_id: int) -> None:
+        """Write every touched partition straight into its folder, since one partitioned write would sort all rows."""
+        spark, edition = self.warehouse.spark, self._editions.new_name()
+
+        def rewrite(batch: DataFrame, number: int) -> DataFrame:
+            new = batch.where(F.col(PARTITION) == number).drop(PARTITION)
+            stored = flag_by_broadcast(self._stored_in([number]), new, self._key)
+            affected, others = (stored.where(F.col(MAY_MATCH) == flag).drop(MAY_MATCH) for flag in (True, False))
+            merged = self._combine(new.unionByName(affected)).unionByName(others)
+            merged.write.parquet(self._editions.path(f"{edition}/{PARTITION}={number}"))
+            return merged
+
+        with temporary_stages(spark):
+            batch = materialize(self._gathered(rows), PARTITION)
+            written = concurrently(spark, [partial(rewrite, batch, number) for number in numbers])
+        self._publish_partitions(edition, written[0], batch_id)
 
     def _placed(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(PARTITION, F.expr(self._partition_by))
@@ -128,6 +161,9 @@ class MergeTable(BatchTable):
     def _replace_partitions(self, placed: DataFrame, batch_id: int) -> None:
         edition = self._editions.new_name()
         placed.write.partitionBy(PARTITION).parquet(self._editions.path(edition))
+        self._publish_partitions(edition, placed.drop(PARTITION), batch_id)
+
+    def _publish_partitions(self, edition: str, rows: DataFrame, batch_id: int) -> None:
         names = (entry.base_name for entry in storage.list_folder(self._editions.path(edition)))
         written = {name: f"{edition}/{name}" for name in names if name.startswith(f"{PARTITION}=")}
-        self._publish(edition, written, placed.drop(PARTITION), batch_id, partition_by=self._partition_by)
+        self._publish(edition, written, rows, batch_id, partition_by=self._partition_by)
