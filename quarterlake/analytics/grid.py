@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from quarterlake.functions.calendar import QUARTERS, period_of, quarter_number
 from quarterlake.functions.numbers import comparable, count_present, sum_present
+from quarterlake.operators.relational import cluster_by
 from quarterlake.plans.snapshot import Snapshot
 
 # The publisher's codes for the kinds of series that reports single out.
@@ -62,7 +63,7 @@ def readings(grid: DataFrame, *kept: str) -> DataFrame:
 
 def readings_by_series(grid: DataFrame, *kept: str) -> DataFrame:
     """Readings ready for windows by series. They are shuffled as grid rows, four at a time."""
-    return readings(grid.repartition("series_id"), *kept)
+    return readings(cluster_by(grid, "series_id"), *kept)
 
 
 def whole_series() -> WindowSpec:
@@ -91,8 +92,13 @@ def has_codes(**wanted: str) -> Column:
 
 
 def of_series(rows: DataFrame, codes: DataFrame, **wanted: str) -> DataFrame:
-    """The rows of the series that have the ``wanted`` codes."""
-    return rows.join(codes.where(has_codes(**wanted)).select("series_id"), "series_id", "left_semi")
+    """The rows of the series that have the ``wanted`` codes.
+
+    Spark would move a semi join ahead of the aggregation that made ``rows``, and so send all raw repeats of a
+    flooding series through one task. An inner join stays behind it.
+    """
+    chosen = codes.where(has_codes(**wanted)).select("series_id").distinct()
+    return rows.join(chosen, "series_id")
 
 
 def grid_of(snapshot: Snapshot, **wanted: str) -> DataFrame:

@@ -10,8 +10,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarterlake.functions.text import CONVERSIONS
+from quarterlake.session import estimated_bytes
 
 FOLDER = "folder_id"
+# Rows that are being sorted can take a hundred times their size in Parquet.
+STORED_BYTES_PER_TASK = 2 << 20
+MAX_TASKS = 1 << 16
+# For rows that come from no file, Spark's estimate is a placeholder in the exabytes.
+UNKNOWN_BYTES = 1 << 50
 
 
 def scoped(rows: DataFrame, *columns: str) -> list[str]:
@@ -28,6 +34,19 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
 
 
+def cluster_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """Bring the rows of each key together, in a number of tasks that grows with the input.
+
+    Left to itself Spark sizes tasks by compressed shuffle bytes, which says little about the memory of their sorts,
+    and never makes more than the session's shuffle partitions. It still decides for small and unknown sizes.
+    """
+    size = estimated_bytes(rows)
+    tasks = min(size // STORED_BYTES_PER_TASK, MAX_TASKS)
+    if size >= UNKNOWN_BYTES or tasks <= rows.sparkSession.sparkContext.defaultParallelism:
+        return rows.repartition(*keys)
+    return rows.repartition(tasks, *keys)
+
+
 def trim_columns(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Strip leading and trailing spaces. Tabs and no-break spaces are content and stay."""
     return rows.withColumns({name: F.trim(name) for name in columns})
