@@ -9,6 +9,7 @@ from tests.support import assert_matches_sql, operators_of, sql_of
 
 OF_CHOSEN_SERIES = [
     "growth_rates",
+    "trend_cycle_split",
 ]
 REPORTS = [
     *OF_CHOSEN_SERIES,
