@@ -10,6 +10,7 @@ from tests.support import assert_matches_sql, operators_of, sql_of
 OF_CHOSEN_SERIES = [
     "growth_rates",
     "trend_cycle_split",
+    "growth_break_detection",
 ]
 REPORTS = [
     *OF_CHOSEN_SERIES,
