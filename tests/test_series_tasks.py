@@ -11,6 +11,7 @@ OF_CHOSEN_SERIES = [
     "growth_rates",
     "trend_cycle_split",
     "growth_break_detection",
+    "seasonal_decomposition",
 ]
 REPORTS = [
     *OF_CHOSEN_SERIES,
