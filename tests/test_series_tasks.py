@@ -12,6 +12,7 @@ OF_CHOSEN_SERIES = [
     "trend_cycle_split",
     "growth_break_detection",
     "seasonal_decomposition",
+    "decline_spells",
 ]
 REPORTS = [
     *OF_CHOSEN_SERIES,
