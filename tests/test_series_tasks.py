@@ -16,6 +16,7 @@ OF_CHOSEN_SERIES = [
 ]
 REPORTS = [
     *OF_CHOSEN_SERIES,
+    "trailing_year_stats",
 ]
 
 
