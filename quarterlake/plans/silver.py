@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from quarterlake.functions.calendar import ANNUAL_AVERAGE, QUARTERS
 from quarterlake.functions.text import CONVERSIONS, quoted, sql_string
 from quarterlake.operators.expectations import Rules, all_of, count_each, expect_drop, not_null, violates
-from quarterlake.operators.relational import dedupe_by_key, scoped
+from quarterlake.operators.relational import cluster_by, dedupe_by_key, scoped
 from quarterlake.plans import bronze
 
 DEFAULT_NATION = "United States"
@@ -119,7 +119,7 @@ def greatest_per_period(observations: DataFrame) -> DataFrame:
         *(F.max(F.when(belongs, value)).alias(name) for name, belongs in cells.items())
     )
     packed = (
-        by_footnote.repartition(*year[:-1])
+        cluster_by(by_footnote, *year[:-1])
         .groupBy(*year, "period")
         .agg(*(F.max(F.struct(F.col(name).alias("value"), "footnote_codes")).alias(name) for name in cells))
     )

@@ -13,6 +13,7 @@ OF_CHOSEN_SERIES = [
     "growth_break_detection",
     "seasonal_decomposition",
     "decline_spells",
+    "rebase_indexes",
 ]
 REPORTS = [
     *OF_CHOSEN_SERIES,
