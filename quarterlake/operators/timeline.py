@@ -14,6 +14,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from quarterlake.operators.key_filter import MAY_MATCH, flag_by_first_key
 from quarterlake.operators.relational import union_all
 from quarterlake.session import materialize
 
@@ -168,19 +169,20 @@ def version_history(
     The state is what ``initial``, one row per key, holds besides the keys. An event sets the whole
     state, or removes the key if ``is_delete``; one that changes nothing, such as a repeated event,
     is ignored. ``order`` starts with the event's time. The result adds ``version``, ``valid_from``
-    (null for an initial state) and ``valid_to`` (null while the state lasts). ``initial`` is read twice.
+    (null for an initial state) and ``valid_to`` (null while the state lasts). ``initial`` is read once,
+    and is not shuffled as a whole if it is partitioned by the first key.
     """
     keys, time = list(keys), order[0]
     state_columns = [name for name in initial.columns if name not in keys]
     state = F.struct(*state_columns)
 
-    # Most keys never change; they bypass the sorting.
-    touched = events.select(*keys).distinct()
-    untouched = initial.join(touched, keys, "left_anti").select(*keys, F.lit(1).alias("version"), *state_columns)
+    # Most keys never change; nearly all of those bypass the sorting, and the rest come out of it as they went in.
+    flagged = materialize(flag_by_first_key(initial, events, keys))
+    untouched = flagged.where(~F.col(MAY_MATCH)).select(*keys, F.lit(1).alias("version"), *state_columns)
     steps = union_all(
         [
             events.select(*keys, *order, F.when(~is_delete, state).alias("state")),
-            initial.join(touched, keys, "left_semi").select(*keys, state.alias("state")),
+            flagged.where(MAY_MATCH).select(*keys, state.alias("state")),
         ]
     )
 
