@@ -29,11 +29,17 @@ CHUNKS_SCHEMA = "shard bigint, block bigint, frequent boolean, keys binary, coun
 
 def added(tallies: Iterable[Tally]) -> Tally:
     """The distinct keys of all ``tallies`` in order, and the sum of each one's counts."""
-    keys, counts = map(np.concatenate, zip((np.empty(0, np.uint64), np.empty(0, np.int64)), *tallies))
+    # One array at a time, so that each is freed before the next is made.
+    keys, counts = zip((np.empty(0, np.uint64), np.empty(0, np.int64)), *tallies)
+    keys = np.concatenate(keys)
+    counts = np.concatenate(counts)
     order = keys.argsort()
-    keys, counts = keys[order], counts[order]
+    keys = keys[order]
+    counts = counts[order]
+    del order
     starts = run_starts(keys)
-    return keys[starts], np.add.reduceat(counts, starts)
+    keys = keys[starts]
+    return keys, np.add.reduceat(counts, starts)
 
 
 def run_starts(values: np.ndarray) -> np.ndarray:
@@ -45,7 +51,8 @@ def table_of(tallies: Iterable[Tally]) -> np.ndarray:
     """The table of these keys and counts."""
     keys, counts = added(tallies)
     table = np.zeros((2, len(keys) + 1), np.uint64)
-    table[0, :-1], table[1, 1:] = keys, np.cumsum(counts)
+    table[0, :-1] = keys
+    np.cumsum(counts, out=table[1, 1:].view(np.int64))
     return table
 
 
@@ -109,7 +116,7 @@ class ByteCounts:
                 missing.append(contexts[~holds_context(frequent.value, contexts)[0]])
             contexts, number = _distinct(np.concatenate(missing)), block["block"][0].as_py()
             dealt = _dealt(contexts, shards)
-            records = [{"shard": shard, "block": number, "keys": contexts[own].tobytes()} for shard, own in dealt]
+            records = [{"shard": shard, "block": number, "keys": _compressed(contexts[own])} for shard, own in dealt]
             return pa.Table.from_pylist(records, layout)
 
         def answer(batches: Batches) -> Batches:
@@ -119,14 +126,14 @@ class ByteCounts:
                     continue
                 keys, counts = _unpacked(stored)
                 for request in chunks:
-                    contexts = np.frombuffer(request["keys"], np.uint64)
+                    contexts = _expanded(request["keys"])
                     low = keys.searchsorted(contexts)
                     own = spans(low, keys.searchsorted(contexts | 255, "right") - low)
                     record = {"block": request["block"], **_packed(keys[own], counts[own])}
                     yield pa.RecordBatch.from_pylist([record], layout)
 
         def run(block, answers):
-            return compute(block, [frequent.value, table_of(map(_unpacked, answers.to_pylist()))])
+            return compute(block, [frequent.value, table_of(map(_unpacked, _records(answers.to_batches())))])
 
         # A shard's stored row has no block, and so comes before the requests to it.
         chunks = self.others.unionByName(rows.groupBy("block").applyInArrow(ask, CHUNKS_SCHEMA))
@@ -191,14 +198,23 @@ def _dealt(keys: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]:
 
 
 def _packed(keys: np.ndarray, counts: np.ndarray) -> dict[str, bytes]:
-    """The gaps between sorted keys and the counts, each with bytes of equal rank side by side, which compress well."""
-    columns = {"keys": np.diff(keys, prepend=np.uint64(0)), "counts": counts}
-    return {name: values.view(np.uint8).reshape(-1, 8).T.tobytes() for name, values in columns.items()}
+    """The gaps between sorted keys and the counts, compressed, so that they stay small in the JVM and in Arrow too."""
+    return {"keys": _compressed(np.diff(keys, prepend=np.uint64(0))), "counts": _compressed(counts)}
 
 
 def _unpacked(chunk: dict) -> Tally:
-    gaps, counts = (np.frombuffer(chunk[name], np.uint8).reshape(8, -1).T.flatten() for name in ("keys", "counts"))
-    return np.cumsum(gaps.view(np.uint64)), counts.view(np.int64)
+    return np.cumsum(_expanded(chunk["keys"])), _expanded(chunk["counts"]).view(np.int64)
+
+
+def _compressed(numbers: np.ndarray) -> bytes:
+    """The size of 64-bit numbers, then their bytes with those of equal rank side by side, which compress well."""
+    by_rank = numbers.view(np.uint8).reshape(-1, 8).T.tobytes()
+    return len(by_rank).to_bytes(8) + pa.compress(by_rank, "zstd", asbytes=True)
+
+
+def _expanded(data: bytes) -> np.ndarray:
+    by_rank = pa.decompress(data[8:], int.from_bytes(data[:8]), "zstd", asbytes=True)
+    return np.frombuffer(by_rank, np.uint8).reshape(8, -1).T.flatten().view(np.uint64)
 
 
 def _records(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:

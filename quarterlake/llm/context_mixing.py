@@ -58,6 +58,7 @@ TALLIED_EVENTS = 1 << 20
 DISTINCT_EVENTS_AT_ONCE = 3 << 18
 EVENTS_AT_ONCE = 1 << 11
 KEYS_AT_ONCE = 1 << 13
+NUMBERS_AT_ONCE = 1 << 15
 
 # For each position in a byte, highest first: the bit there, and the bits before it behind a leading one.
 _BIT = np.array([np.arange(256) >> (7 - position) & 1 for position in range(8)], np.int16)
@@ -66,6 +67,11 @@ _LOWER_CASE_AND_SPACES = bytes.maketrans(b"\t\n\v\f\r", b" " * 5).lower()
 _PAIR_HASH = np.random.RandomState(0).randint(1 << 32, size=1 << 16, dtype=np.uint32)
 
 
+def release_freed_memory() -> None:
+    """Arrow keeps what it has freed, also in the worker's earlier tasks, where NumPy cannot use it."""
+    pa.default_memory_pool().release_unused()
+
+
 def _words_joined(text: bytes) -> bytes:
     spaced = text.translate(_LOWER_CASE_AND_SPACES).strip()
     return b" ".join(spaced.split()) if b"  " in spaced else spaced
@@ -97,16 +103,19 @@ def events_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def distinct_with_codes(events: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct events, and for each event its place among them.
 
-    Most events get a cell of a hashed array to themselves, which is twice as fast as the full hash table for the rest.
+    Most events get a cell of a hashed array to themselves, and only the rest are sorted.
     """
-    cells = (events * MULTIPLIER >> (64 - CELL_BITS)).view(np.int64)
+    codes, displaced = np.empty(len(events), np.int32), np.empty(len(events), bool)
     owners, taken = np.empty(1 << CELL_BITS, np.uint64), np.zeros(1 << CELL_BITS, bool)
-    owners[cells], taken[cells] = events, True
-    codes = (np.cumsum(taken, dtype=np.int32) - 1).take(cells)
-    displaced = np.flatnonzero(owners.take(cells) != events)
-    rest = pa.array(events[displaced]).dictionary_encode()
-    codes[displaced] = np.count_nonzero(taken) + rest.indices.to_numpy()
-    return np.append(owners[taken], rest.dictionary), codes
+    for chunk in _chunks(len(events), NUMBERS_AT_ONCE):
+        cells = (events[chunk] * MULTIPLIER >> (64 - CELL_BITS)).view(np.int64)
+        codes[chunk], owners[cells], taken[cells] = cells, events[chunk], True
+    places = np.cumsum(taken, dtype=np.int32) - 1
+    for chunk in _chunks(len(events), NUMBERS_AT_ONCE):
+        displaced[chunk], codes[chunk] = owners.take(codes[chunk]) != events[chunk], places.take(codes[chunk])
+    rest, rest_codes = np.unique(events[displaced], return_inverse=True)
+    codes[displaced] = np.count_nonzero(taken) + rest_codes
+    return np.append(owners[taken], rest), codes
 
 
 class Bits(NamedTuple):
@@ -128,14 +137,25 @@ def keys_of(events: np.ndarray) -> Iterator[np.ndarray]:
     The tag is the order, or for the word a greater number, its hash. Words so far thus share their counters only if
     they agree both in that hash and in their last four bytes.
     """
+    return (_keys_of_kind(events, kind) for kind in range(CONTEXTS))
+
+
+def _keys_of_kind(events: np.ndarray, kind: int) -> np.ndarray:
+    keys = np.empty_like(events)
+    for chunk in _chunks(len(events), NUMBERS_AT_ONCE):
+        keys[chunk] = _keys_of_chunk(events[chunk], kind)
+    return keys
+
+
+def _keys_of_chunk(events: np.ndarray, kind: int) -> np.ndarray:
     byte, before = events >> 56, events << 8 >> 32
-    for order in ORDERS:
-        yield order << 40 | before >> (32 - 8 * order) << 8 | byte
+    if kind < len(ORDERS):
+        return ORDERS[kind] << 40 | before >> (32 - 8 * ORDERS[kind]) << 8 | byte
     characters = before.astype("<u4").view(np.uint8)
     outside = ((characters == ord(" ")) | (characters == ord(END))).view("<u4") * 255
     outside |= outside >> 8
     outside |= outside >> 16
-    yield np.maximum(events & 0xFFFFFF, CONTEXTS) << 40 | (before & ~outside) << 8 | byte
+    return np.maximum(events & 0xFFFFFF, CONTEXTS) << 40 | (before & ~outside) << 8 | byte
 
 
 def _chunks(size: int, step: int) -> Iterator[slice]:
@@ -180,21 +200,33 @@ def predictions(
 
     The counters are read as if each event had occurred ``left_out`` times less.
     """
-    looked_up = []
-    for keys in keys_of(events):
-        distinct, codes = distinct_with_codes(keys)
-        order, entries = distinct.argsort(), np.empty((len(distinct), 8), np.int16)
-        own = [] if left_out is None else [table_of([(distinct, np.bincount(codes, left_out).astype(np.int64))])]
-        for chunk in _chunks(len(order), KEYS_AT_ONCE):
-            wanted = distinct[order[chunk]]
-            pairs = bit_counts(tables, wanted)
-            entries[order[chunk]] = read_counters(pairs - bit_counts(own, wanted) if own else pairs)
-        looked_up.append((entries, codes))
+    looked_up = [_entries_with_codes(tables, _keys_of_kind(events, kind), left_out) for kind in range(CONTEXTS)]
     for chunk in _chunks(len(events), step):
         found = np.array([entries.take(codes[chunk], axis=0).T for entries, codes in looked_up])
         yield chunk, found >> LEVEL_BITS, found[-2:] & (EVIDENCE_LEVELS - 1)
 
 
+def _entries_with_codes(tables: Tables, keys: np.ndarray, left_out: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+    """The eight entries of each distinct key, and each key's place among them. ``keys`` is sorted in place."""
+    order = keys.argsort().astype(np.int32)
+    keys.sort()
+    is_new, codes = np.append(True, keys[1:] != keys[:-1])[: len(keys)], np.empty(len(keys), np.int32)
+    codes[order] = np.cumsum(is_new, dtype=np.int32) - 1
+    del order
+    keys = keys[is_new]
+    own_counts = None if left_out is None else np.bincount(codes, left_out).astype(np.int64)
+    entries = np.empty((len(keys), 8), np.int16)
+    # Chunks end between contexts, so each has all that is left out of its own.
+    starts = np.unique(keys.searchsorted(keys[::KEYS_AT_ONCE] >> 8 << 8))
+    for start, stop in pairwise([*starts, len(keys)]):
+        wanted = keys[start:stop]
+        pairs = bit_counts(tables, wanted)
+        if own_counts is not None:
+            pairs -= bit_counts([table_of([(wanted, own_counts[start:stop])])], wanted)
+        entries[start:stop] = read_counters(pairs)
+    return entries, codes
+
+
 class Mixture(NamedTuple):
     """For each bit: its gate, the mixed log-odds, their place between two knots of the map, and the refined ones."""
 
@@ -310,6 +342,7 @@ class ContextModel:
         def run(block: pa.Table, tables: Tables) -> pa.Table:
             results = []
             for part in slices(block.select([*carried, "text"]).combine_chunks().to_batches(), 2 * BYTES_AT_ONCE):
+                release_freed_memory()
                 columns = pa.record_batch(list(compute(Coder(tables, mixer), part["text"])), computed).columns
                 results.append(pa.record_batch(part.columns[:-1] + columns, carried + computed.names))
             return pa.Table.from_batches(results)
@@ -334,8 +367,7 @@ def fit_context_model(
     """
 
     def count(batches: Batches) -> Iterator[Tally]:
-        # Arrow keeps memory that the worker's earlier tasks have freed, and the tallies need it.
-        pa.default_memory_pool().release_unused()
+        release_freed_memory()
         for events, times in merged_tallies(events_of(part["text"])[0] for part in slices(batches, BYTES_AT_ONCE)):
             yield from ((keys, times) for keys in keys_of(events))
 
@@ -407,6 +439,7 @@ def _learn_unseen(mixer: Mixer, tables: Tables, rows: pa.Table) -> int:
     """
     rows = rows.group_by("text", use_threads=False).aggregate([("copies", "sum")])
     texts, copies = rows["text"].combine_chunks(), rows["copies_sum"].to_numpy()
+    release_freed_memory()
     events, times = added(_tallies_of(texts))
     left_out = times.copy()
     for number in np.unique(copies[copies > 1]):
@@ -414,7 +447,10 @@ def _learn_unseen(mixer: Mixer, tables: Tables, rows: pa.Table) -> int:
             left_out[events.searchsorted(copied)] += (number - 1) * each
 
     order = np.random.RandomState(0).permutation(len(events))
-    events, times, left_out = events[order], times[order], left_out[order]
+    for values in events, times, left_out:
+        values[:] = values[order]
+    del rows, texts, order
+    release_freed_memory()
     step = min(-(-len(events) // MIN_STEPS), EVENTS_AT_ONCE)
     for chunk, units, levels in predictions(tables, events, step, left_out):
         mixer.learn(Bits.of(events[chunk]), units * LOG_ODDS_UNIT, levels, times[chunk])
