@@ -23,6 +23,8 @@ SEPARATOR = "\t"
 ESCAPE_NOTICE = "_escaped"
 _ESCAPE_MARK = "%"
 _ESCAPED_NULL = "%%"
+_ROW_IDS_PER_TASK = 1 << 33
+_MAX_TASKS = (1 << 31) - 1
 
 
 class HeaderMismatch(ValueError):
@@ -122,19 +124,16 @@ def write_tsv(rows: DataFrame, path: str) -> None:
     rows without a visible character, so those values are marked and percent-encoded.
     """
     first, *others = rows.columns
-    fields = [
-        F.coalesce(_escape(first), F.lit(_ESCAPED_NULL)).alias(first),
-        *(_escape(name).alias(name) for name in others),
-    ]
-    rows.select(*fields).write.csv(
-        path,
-        sep=SEPARATOR,
-        header=True,
-        escapeQuotes=False,
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-    )
-    storage.write_atomically(f"{storage.qualified(rows.sparkSession, path)}/{ESCAPE_NOTICE}", [])
+    path, header = storage.qualified(rows.sparkSession, path), SEPARATOR.join(rows.columns) + "\n"
+    fields = [F.coalesce(_escape(first), F.lit(_ESCAPED_NULL)), *(F.nvl(_escape(name), F.lit("")) for name in others)]
+    # Joined bytes spare the CSV writer's decoding and encoding of each field. A task's first row brings the header.
+    is_first = F.monotonically_increasing_id() % _ROW_IDS_PER_TASK == 0
+    # This coalesce merges nothing. It has a local table numbered in its tasks too, and not beforehand as a whole.
+    lines = rows.coalesce(_MAX_TASKS).select(F.concat_ws("", F.when(is_first, header), F.concat_ws(SEPARATOR, *fields)))
+    lines.write.option("maxRecordsPerFile", 0).text(path)
+    if not _header_at(path):
+        storage.write_atomically(f"{path}/part-header.txt", [header.encode()])
+    storage.write_atomically(f"{path}/{ESCAPE_NOTICE}", [])
 
 
 def _split_at_line_ends(body: Column | str) -> Column:
