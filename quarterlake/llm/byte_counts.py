@@ -25,21 +25,46 @@ Tables = Sequence[np.ndarray]
 
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 CHUNKS_SCHEMA = "shard bigint, block bigint, frequent boolean, keys binary, counts binary"
+KEYS_AT_ONCE = 1 << 13
+LEADING_BYTES = np.uint64(0xFFFFFF << 40)
+
+_HIGHEST_BIT = np.array([(byte >> 1).bit_length() for byte in range(256)], np.uint64)
+
+
+def picked(values: np.ndarray, places: np.ndarray, axis: int = 0) -> np.ndarray:
+    """The values at these places, or at the nearest end. That is twice as fast as checking each place."""
+    return values.take(places, axis, mode="clip")
 
 
 def added(tallies: Iterable[Tally]) -> Tally:
-    """The distinct keys of all ``tallies`` in order, and the sum of each one's counts."""
+    """The distinct keys of all ``tallies`` in order, and the sum of each one's counts. Sorted tallies are fastest."""
     # One array at a time, so that each is freed before the next is made.
     keys, counts = zip((np.empty(0, np.uint64), np.empty(0, np.int64)), *tallies)
     keys = np.concatenate(keys)
     counts = np.concatenate(counts)
-    order = keys.argsort()
-    keys = keys[order]
-    counts = counts[order]
+    order = keys.argsort(kind="stable")
+    keys = picked(keys, order)
+    counts = picked(counts, order)
     del order
-    starts = run_starts(keys)
-    keys = keys[starts]
-    return keys, np.add.reduceat(counts, starts)
+    return run_totals(keys, counts)
+
+
+def run_totals(keys: np.ndarray, counts: np.ndarray) -> Tally:
+    """The key of each run of equal keys, and the sum of its counts."""
+    lasts = np.flatnonzero(np.append(keys[1:] != keys[:-1], True)[: len(keys)])
+    totals = picked(np.cumsum(counts), lasts)
+    totals[1:] -= totals[:-1]
+    return picked(keys, lasts), totals
+
+
+def rough_order(keys: np.ndarray) -> np.ndarray:
+    """The order of the keys by their leading bits. Their places ride in the others, as sorting beats ``argsort``."""
+    low_bits = np.uint64((1 << len(keys).bit_length()) - 1)
+    numbered = keys & ~low_bits
+    numbered |= np.arange(len(keys), dtype=np.uint32)
+    numbered.sort()
+    numbered &= low_bits
+    return numbered.view(np.int64)
 
 
 def run_starts(values: np.ndarray) -> np.ndarray:
@@ -56,37 +81,74 @@ def table_of(tallies: Iterable[Tally]) -> np.ndarray:
     return table
 
 
-def holds_context(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Whether the table has each key's context, and where that begins."""
-    starts = table[0, :-1].searchsorted(keys >> 8 << 8)
-    return (starts < table.shape[1] - 1) & (table[0].take(starts) ^ keys < 256), starts
+def holds_context(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Whether the table has each key's context. Sorted keys that lie close together are fastest."""
+    stored, _ = _part_for(table, keys)
+    if not len(stored):
+        return np.zeros(len(keys), bool)
+    return picked(stored, stored.searchsorted(keys >> 8 << 8)) ^ keys < 256
 
 
 def bit_counts(tables: Tables, keys: np.ndarray) -> np.ndarray:
-    """By key and bit of its byte, the zeros and ones seen after the same context and bits. Sorted keys are fastest.
+    """By key and bit of its byte, the zeros and ones seen after the same context and bits.
 
-    No context may be in more than one of the ``tables``.
+    Sorted keys that lie close together are fastest. No context may be in more than one of the ``tables``.
     """
-    pairs, waiting = np.zeros((len(keys), 8, 2), np.int64), np.arange(len(keys))
+    departures, waiting = np.zeros((9, len(keys)), np.int64), np.arange(len(keys))
     for table in tables:
-        held, low = holds_context(table, keys[waiting])
-        places, low, waiting = waiting[held], low[held], waiting[~held]
-        stored, sums, wanted = table[0], table[1].view(np.int64), keys[places]
-        high = stored[:-1].searchsorted(wanted | 255, "right")
-        found = np.empty((8, 2, len(wanted)), np.int64)
-        for position, shift in enumerate(range(7, -1, -1)):
-            first_one = (wanted >> shift | 1) << shift
-            # Mostly all bytes that are left agree on the bit, and need no search.
-            has_zeros, has_ones = stored.take(low) < first_one, stored.take(high - 1) >= first_one
-            middle = low + (high - low) * has_zeros
-            mixed = np.flatnonzero(has_zeros & has_ones & (low < high))
-            middle[mixed] = stored[:-1].searchsorted(first_one[mixed])
-            before = sums.take(middle)
-            found[position, 0], found[position, 1] = before - sums.take(low), sums.take(high) - before
-            is_one = wanted >= first_one
-            low, high = low + (middle - low) * is_one, middle + (high - middle) * is_one
-        pairs[places] = found.transpose(2, 0, 1)
-    return pairs
+        wanted = picked(keys, waiting)
+        stored, sums = _part_for(table, wanted)
+        if len(stored):
+            waiting = waiting[~_count_departures(stored, sums, wanted, waiting, departures)]
+    pairs, agreeing, byte = np.empty((2, 8, len(keys)), np.int64), departures[8], (keys & 255).view(np.int64)
+    for position in reversed(range(8)):
+        departing = departures[position]
+        moved = (agreeing - departing) * (byte & 1)
+        np.subtract(agreeing, moved, out=pairs[0, position])
+        np.add(departing, moved, out=pairs[1, position])
+        agreeing += departing
+        byte >>= 1
+    return pairs.T
+
+
+def _part_for(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The stored keys from the least context of ``keys`` to the greatest, and the sums before and after each."""
+    stored, start, stop = table[0, :-1], 0, 0
+    if len(keys):
+        start, stop = stored.searchsorted(keys.min() >> 8 << 8), stored.searchsorted(keys.max() | 255, "right")
+    return stored[start:stop], table[1, start : stop + 1].view(np.int64)
+
+
+def _count_departures(
+    stored: np.ndarray, sums: np.ndarray, keys: np.ndarray, columns: np.ndarray, departures: np.ndarray
+) -> np.ndarray:
+    """Fill each key's column with how often its context's bytes first differ from its own at each bit, or at none.
+
+    Returns which contexts are stored. A range grows from the key over the nearest branch of other bytes until it is
+    the whole context, so only the bits that have a branch need a search. Most contexts have few or none.
+    """
+    low = stored.searchsorted(keys)
+    held = picked(stored, low) == keys
+    high, places = low + held, np.arange(len(keys))
+    departures[8][columns] = picked(sums, high) - picked(sums, low)
+    while True:
+        below, above = picked(stored, low - 1) ^ keys, picked(stored, high) ^ keys
+        below[low == 0] = above[high == len(stored)] = 256
+        nearest = np.minimum(below, above)
+        going = np.flatnonzero(nearest < 256)
+        if not len(going):
+            return held
+        keys, low, high, places, nearest = (picked(values, going) for values in (keys, low, high, places, nearest))
+        shift = picked(_HIGHEST_BIT, nearest.view(np.int64))
+        branch = keys >> shift ^ 1
+        upward = branch & 1
+        bound = (branch + upward) << shift
+        start, end = low + (high - low) * upward.view(np.int64), stored.searchsorted(bound)
+        # The bound after the greatest possible key wraps around to zero.
+        end[bound < upward] = len(stored)
+        cells = (7 - shift.view(np.int64)) * departures.shape[1] + picked(columns, places)
+        departures.reshape(-1)[cells] = np.abs(picked(sums, end) - picked(sums, start))
+        low, high, held[places] = np.minimum(low, end), np.maximum(high, end), True
 
 
 @dataclass(frozen=True)
@@ -112,11 +174,12 @@ class ByteCounts:
         def ask(block):
             missing = [np.empty(0, np.uint64)]
             for keys in needed(block):
-                contexts = _distinct(keys >> 8 << 8)
-                missing.append(contexts[~holds_context(frequent.value, contexts)[0]])
-            contexts, number = _distinct(np.concatenate(missing)), block["block"][0].as_py()
+                contexts = distinct_in_order(keys >> 8 << 8)
+                for part in np.split(contexts, range(KEYS_AT_ONCE, len(contexts), KEYS_AT_ONCE)):
+                    missing.append(part.compress(~holds_context(frequent.value, part)))
+            contexts, number = distinct_in_order(np.concatenate(missing)), block["block"][0].as_py()
             dealt = _dealt(contexts, shards)
-            records = [{"shard": shard, "block": number, "keys": _compressed(contexts[own])} for shard, own in dealt]
+            records = [{"shard": shard, "block": number, "keys": _packed_keys(contexts[own])} for shard, own in dealt]
             return pa.Table.from_pylist(records, layout)
 
         def answer(batches: Batches) -> Batches:
@@ -126,7 +189,7 @@ class ByteCounts:
                     continue
                 keys, counts = _unpacked(stored)
                 for request in chunks:
-                    contexts = _expanded(request["keys"])
+                    contexts = _unpacked_keys(request["keys"])
                     low = keys.searchsorted(contexts)
                     own = spans(low, keys.searchsorted(contexts | 255, "right") - low)
                     record = {"block": request["block"], **_packed(keys[own], counts[own])}
@@ -148,8 +211,9 @@ def count_bytes(
     layout = arrow_schema(CHUNKS_SCHEMA)
 
     def deal(batches: Batches) -> Batches:
-        for tally in measure(batches):
-            keys, counts = added([tally])
+        for keys, counts in measure(batches):
+            order = rough_order(keys)
+            keys, counts = added([(picked(keys, order), picked(counts, order))])
             records = [{"shard": shard, **_packed(keys[own], counts[own])} for shard, own in _dealt(keys, shards)]
             yield pa.RecordBatch.from_pylist(records, layout)
 
@@ -184,37 +248,48 @@ def _in_frequent_context(keys: np.ndarray, counts: np.ndarray, max_keys: int) ->
     return np.repeat(fits, sizes)
 
 
-def _distinct(values: np.ndarray) -> np.ndarray:
-    values = np.sort(values)
-    return values[run_starts(values)]
+def distinct_in_order(values: np.ndarray) -> np.ndarray:
+    """The distinct ``values``, which are sorted in place."""
+    values.sort()
+    return picked(values, run_starts(values))
 
 
 def _dealt(keys: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]:
     """Each shard that has the context of any of the keys, and the places of those keys in order."""
-    owners = (((keys >> 8) * MULTIPLIER >> 32) % shards).astype(np.min_scalar_type(shards))
+    owners = (((keys >> 8) * MULTIPLIER >> 32) * shards >> 32).astype(np.min_scalar_type(shards))
     order = owners.argsort(kind="stable")
     bounds = enumerate(pairwise(bounds_of(np.bincount(owners))))
     return ((shard, order[start:stop]) for shard, (start, stop) in bounds if start < stop)
 
 
 def _packed(keys: np.ndarray, counts: np.ndarray) -> dict[str, bytes]:
-    """The gaps between sorted keys and the counts, compressed, so that they stay small in the JVM and in Arrow too."""
-    return {"keys": _compressed(np.diff(keys, prepend=np.uint64(0))), "counts": _compressed(counts)}
+    """Sorted keys and their counts, compressed, so that they stay small in the JVM and in Arrow too."""
+    return {"keys": _packed_keys(keys), "counts": _compressed(counts)}
 
 
 def _unpacked(chunk: dict) -> Tally:
-    return np.cumsum(_expanded(chunk["keys"])), _expanded(chunk["counts"]).view(np.int64)
+    return _unpacked_keys(chunk["keys"]), _expanded(chunk["counts"]).view(np.int64)
+
+
+def _packed_keys(keys: np.ndarray) -> bytes:
+    """Sorted keys with gaps for their leading bytes. The other bytes are text, which compresses better as it is."""
+    return _compressed(np.append(keys[:1], keys[1:] - (keys[:-1] & LEADING_BYTES)))
+
+
+def _unpacked_keys(data: bytes) -> np.ndarray:
+    gaps = _expanded(data)
+    return np.cumsum(gaps & LEADING_BYTES) | gaps & ~LEADING_BYTES
 
 
 def _compressed(numbers: np.ndarray) -> bytes:
     """The size of 64-bit numbers, then their bytes with those of equal rank side by side, which compress well."""
-    by_rank = numbers.view(np.uint8).reshape(-1, 8).T.tobytes()
+    by_rank = numbers.view(np.uint8).reshape(-1, 8).T.flatten()
     return len(by_rank).to_bytes(8) + pa.compress(by_rank, "zstd", asbytes=True)
 
 
 def _expanded(data: bytes) -> np.ndarray:
     by_rank = pa.decompress(data[8:], int.from_bytes(data[:8]), "zstd", asbytes=True)
-    return np.frombuffer(by_rank, np.uint8).reshape(8, -1).T.flatten().view(np.uint64)
+    return np.stack(np.frombuffer(by_rank, np.uint8).reshape(8, -1), axis=1).reshape(-1).view(np.uint64)
 
 
 def _records(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:

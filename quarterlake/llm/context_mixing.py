@@ -19,8 +19,8 @@ from __future__ import annotations
 import zlib
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass
-from itertools import pairwise
+from dataclasses import dataclass, field
+from itertools import accumulate, islice, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -29,11 +29,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterlake.llm.batches import Batches, arrow_schema, bounds_of, byte_lengths, runs, slices, spans, texts_of
-from quarterlake.llm.byte_counts import MULTIPLIER, ByteCounts, Tables, Tally, added, bit_counts, count_bytes, table_of
+from quarterlake.llm.byte_counts import (
+    KEYS_AT_ONCE,
+    MULTIPLIER,
+    ByteCounts,
+    Tables,
+    Tally,
+    added,
+    bit_counts,
+    count_bytes,
+    distinct_in_order,
+    picked,
+    rough_order,
+    run_starts,
+    run_totals,
+    table_of,
+)
 from quarterlake.llm.corpus import draw_rows, within_bytes
 from quarterlake.session import materialize
 
 END = b"\n"
+WORD_HASH = np.uint64(0xFFFFFF)
 ORDERS = (1, 2, 3, 4)
 CONTEXTS = len(ORDERS) + 1
 PRIOR_COUNT = 0.2
@@ -57,7 +73,6 @@ CELL_BITS = 20
 TALLIED_EVENTS = 1 << 20
 DISTINCT_EVENTS_AT_ONCE = 3 << 18
 EVENTS_AT_ONCE = 1 << 11
-KEYS_AT_ONCE = 1 << 13
 NUMBERS_AT_ONCE = 1 << 15
 
 # For each position in a byte, highest first: the bit there, and the bits before it behind a leading one.
@@ -82,22 +97,29 @@ def events_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
     From the top, an event holds the byte, the four bytes before it and 24 bits of a hash of the word so far.
     """
-    margin = END * 7
     streams = [_words_joined(text) + END for text in texts.cast(pa.binary()).to_pylist()]
+    bounds = bounds_of(list(map(len, streams)))
+    events = np.empty(bounds[-1], np.uint64)
+    for run in runs(np.diff(bounds), 2 * NUMBERS_AT_ONCE):
+        np.concatenate(_events_by_stream(streams[run]), out=events[bounds[run.start] : bounds[run.stop]])
+    return events, bounds
+
+
+def _events_by_stream(streams: list[bytes]) -> list[np.ndarray]:
+    margin = END * 7
     padded = margin + margin.join(streams)
     windows = np.ndarray(len(padded) - len(margin), "<u8", padded, strides=(1,))
     pairs_before = np.ndarray(len(windows), "<u2", padded, offset=5, strides=(1,))
     previous = np.frombuffer(padded, np.uint8, len(windows), offset=6)
 
-    running = np.cumsum(_PAIR_HASH.take(pairs_before), dtype=np.uint32)
+    running = np.cumsum(picked(_PAIR_HASH, pairs_before), dtype=np.uint32)
     word_starts = np.flatnonzero((previous == ord(" ")) | (previous == ord(END)))
     running -= np.repeat(running[word_starts], np.diff(word_starts, append=len(windows)))
-    events = windows & ~np.uint64(0xFFFFFF)
+    events = windows & ~WORD_HASH
     events |= running >> 8
 
-    bounds = bounds_of(list(map(len, streams)))
-    starts = bounds[:-1] + len(margin) * np.arange(len(streams))
-    return np.concatenate([events[start : start + len(stream)] for start, stream in zip(starts, streams)]), bounds
+    starts = accumulate((len(margin) + len(stream) for stream in streams), initial=0)
+    return [events[start : start + len(stream)] for start, stream in zip(starts, streams)]
 
 
 def distinct_with_codes(events: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -106,16 +128,36 @@ def distinct_with_codes(events: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     Most events get a cell of a hashed array to themselves, and only the rest are sorted.
     """
     codes, displaced = np.empty(len(events), np.int32), np.empty(len(events), bool)
-    owners, taken = np.empty(1 << CELL_BITS, np.uint64), np.zeros(1 << CELL_BITS, bool)
+    owners = np.zeros(1 << CELL_BITS, np.uint64)
     for chunk in _chunks(len(events), NUMBERS_AT_ONCE):
         cells = (events[chunk] * MULTIPLIER >> (64 - CELL_BITS)).view(np.int64)
-        codes[chunk], owners[cells], taken[cells] = cells, events[chunk], True
+        codes[chunk], owners[cells] = cells, events[chunk]
+    # Zero marks a free cell, except in the first, which is that of the event zero.
+    taken = owners != 0
+    taken[0] = not codes.all()
     places = np.cumsum(taken, dtype=np.int32) - 1
+    owners = owners.compress(taken)
     for chunk in _chunks(len(events), NUMBERS_AT_ONCE):
-        displaced[chunk], codes[chunk] = owners.take(codes[chunk]) != events[chunk], places.take(codes[chunk])
-    rest, rest_codes = np.unique(events[displaced], return_inverse=True)
-    codes[displaced] = np.count_nonzero(taken) + rest_codes
-    return np.append(owners[taken], rest), codes
+        codes[chunk] = picked(places, codes[chunk])
+        displaced[chunk] = picked(owners, codes[chunk]) != events[chunk]
+    displaced = np.flatnonzero(displaced)
+    rest, rest_codes = _sorted_with_codes(picked(events, displaced))
+    codes[displaced] = len(owners) + rest_codes
+    return np.append(owners, rest), codes
+
+
+def _sorted_with_codes(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order, and for each key its place among them."""
+    order = rough_order(keys)
+    keys = picked(keys, order)
+    exact = keys.argsort(kind="stable")
+    order = picked(order, exact)
+    keys = picked(keys, exact)
+    del exact
+    is_new, codes = np.append(True, keys[1:] != keys[:-1])[: len(keys)], np.empty(len(keys), np.int32)
+    codes[order] = np.cumsum(is_new, dtype=np.int32) - 1
+    del order
+    return keys.compress(is_new), codes
 
 
 class Bits(NamedTuple):
@@ -128,7 +170,7 @@ class Bits(NamedTuple):
     def of(cls, events: np.ndarray) -> Bits:
         """The bits by position and event."""
         byte = (events >> 56).astype(np.intp)
-        return cls(_BIT.take(byte, axis=1), _BITS_SO_FAR.take(byte, axis=1))
+        return cls(picked(_BIT, byte, axis=1), picked(_BITS_SO_FAR, byte, axis=1))
 
 
 def keys_of(events: np.ndarray) -> Iterator[np.ndarray]:
@@ -155,76 +197,110 @@ def _keys_of_chunk(events: np.ndarray, kind: int) -> np.ndarray:
     outside = ((characters == ord(" ")) | (characters == ord(END))).view("<u4") * 255
     outside |= outside >> 8
     outside |= outside >> 16
-    return np.maximum(events & 0xFFFFFF, CONTEXTS) << 40 | (before & ~outside) << 8 | byte
+    return np.maximum(events & WORD_HASH, CONTEXTS) << 40 | (before & ~outside) << 8 | byte
 
 
 def _chunks(size: int, step: int) -> Iterator[slice]:
     return (slice(start, start + step) for start in range(0, size, step))
 
 
-def tally(events: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct events in order, and how often each occurs."""
-    return np.unique(events, return_counts=True)
-
-
-def merged_tallies(streams: Iterable[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The tallies of many arrays of events, added up as far as memory allows, since counting bits costs far more."""
-    held = None
-    for events, times in map(tally, streams):
-        if held:
-            events, times, held = np.append(held[0], events), np.append(held[1], times), None
-            order = events.argsort(kind="stable")
-            events, times = events[order], times[order]
-            repeats = np.flatnonzero(events[1:] == events[:-1])
-            times[repeats + 1] += times[repeats]
-            events, times = np.delete(events, repeats), np.delete(times, repeats)
-        held = (events, times) if len(events) < TALLIED_EVENTS else None
-        if not held:
-            yield events, times
+def tally(events: np.ndarray) -> Tally:
+    """The distinct events in order, and how often each occurs. ``events`` is sorted in place."""
+    events.sort()
+    starts = run_starts(events)
+    return picked(events, starts), np.diff(starts, append=len(events))
+
+
+def merged_tallies(streams: Iterable[np.ndarray]) -> Iterator[Tally]:
+    """The tallies of many arrays of events, added up as far as memory allows, since counting bits costs far more.
+
+    Each array is sorted in place.
+    """
+    held = []
+    for latest in map(tally, streams):
+        held.append(latest)
+        if sum(len(events) for events, _ in held) >= TALLIED_EVENTS:
+            held = [added(held)]
+            if len(held[0][0]) >= TALLIED_EVENTS:
+                yield held.pop()
     if held:
-        yield held
+        yield added(held)
+
+
+def key_tallies(events: np.ndarray, times: np.ndarray) -> Iterator[Tally]:
+    """For each kind of context, the keys of sorted events and their counts. A key may repeat.
+
+    A context of a fixed order is the top of an event, so events that share it lie together and need one key.
+    """
+    yield _keys_of_kind(events, len(ORDERS)), times
+    for kind in reversed(range(len(ORDERS))):
+        unused = 56 - 8 * ORDERS[kind]
+        events, times = run_totals(events >> unused << unused, times)
+        yield _keys_of_kind(events, kind), times
 
 
 def read_counters(pairs: np.ndarray) -> np.ndarray:
     """A 16-bit entry for each counter pair: its log-odds in units, then its level of evidence."""
     zeros, ones = (pairs[..., bit].astype(np.float32) for bit in (0, 1))
-    levels = np.minimum(np.ceil(np.log2(1 + zeros + ones) / 1.5), EVIDENCE_LEVELS - 1)
+    levels = np.ceil(np.log2(1 + zeros + ones) / 1.5).clip(0, EVIDENCE_LEVELS - 1)
     log_odds = np.log((ones + PRIOR_COUNT) / (zeros + PRIOR_COUNT)).clip(-2 * MAX_LOG_ODDS, 2 * MAX_LOG_ODDS)
     return np.rint(log_odds / LOG_ODDS_UNIT).astype(np.int16) << LEVEL_BITS | levels.astype(np.int16)
 
 
 def predictions(
-    tables: Tables, events: np.ndarray, step: int, left_out: np.ndarray | None = None
+    tables: Tables, events: np.ndarray, step: int, left_out: np.ndarray | None = None, recent: dict | None = None
 ) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
     """Each chunk of ``step`` events, with their log-odds in units and their levels by context, bit and event.
 
-    The counters are read as if each event had occurred ``left_out`` times less.
+    The counters are read as if each event had occurred ``left_out`` times less. Where nothing is left out,
+    ``recent`` can carry the entries of one call over to the next with the same tables.
     """
-    looked_up = [_entries_with_codes(tables, _keys_of_kind(events, kind), left_out) for kind in range(CONTEXTS)]
+
+    def look_up(events: np.ndarray, kind: int, left_out: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+        keys, codes = _sorted_with_codes(_keys_of_kind(events, kind))
+        if recent is None or left_out is not None:
+            return _entries_of(tables, keys, _counts_by_code(codes, left_out)), codes
+        entries = _entries_after(tables, keys, *recent.pop(kind)) if kind in recent else _entries_of(tables, keys)
+        recent[kind] = keys, entries
+        return entries, codes
+
+    # The fixed orders do not use the word's hash, and far fewer events differ without it.
+    endings, ending_codes = distinct_with_codes(events & ~WORD_HASH)
+    endings_left_out = _counts_by_code(ending_codes, left_out)
+    by_order = [look_up(endings, kind, endings_left_out) for kind in range(len(ORDERS))]
+    del endings, endings_left_out
+    word_entries, word_codes = look_up(events, len(ORDERS), left_out)
     for chunk in _chunks(len(events), step):
-        found = np.array([entries.take(codes[chunk], axis=0).T for entries, codes in looked_up])
+        own = ending_codes[chunk].astype(np.intp)
+        rows = [picked(entries, picked(codes, own)).T for entries, codes in by_order]
+        found = np.array([*rows, picked(word_entries, word_codes[chunk]).T])
         yield chunk, found >> LEVEL_BITS, found[-2:] & (EVIDENCE_LEVELS - 1)
 
 
-def _entries_with_codes(tables: Tables, keys: np.ndarray, left_out: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
-    """The eight entries of each distinct key, and each key's place among them. ``keys`` is sorted in place."""
-    order = keys.argsort().astype(np.int32)
-    keys.sort()
-    is_new, codes = np.append(True, keys[1:] != keys[:-1])[: len(keys)], np.empty(len(keys), np.int32)
-    codes[order] = np.cumsum(is_new, dtype=np.int32) - 1
-    del order
-    keys = keys[is_new]
-    own_counts = None if left_out is None else np.bincount(codes, left_out).astype(np.int64)
+def _counts_by_code(codes: np.ndarray, counts: np.ndarray | None) -> np.ndarray | None:
+    return None if counts is None else np.bincount(codes, counts).astype(np.min_scalar_type(counts.sum()))
+
+
+def _entries_of(tables: Tables, keys: np.ndarray, left_out: np.ndarray | None = None) -> np.ndarray:
+    """The eight entries of each of the sorted, distinct keys."""
     entries = np.empty((len(keys), 8), np.int16)
     # Chunks end between contexts, so each has all that is left out of its own.
     starts = np.unique(keys.searchsorted(keys[::KEYS_AT_ONCE] >> 8 << 8))
     for start, stop in pairwise([*starts, len(keys)]):
         wanted = keys[start:stop]
         pairs = bit_counts(tables, wanted)
-        if own_counts is not None:
-            pairs -= bit_counts([table_of([(wanted, own_counts[start:stop])])], wanted)
+        if left_out is not None:
+            pairs -= bit_counts([table_of([(wanted, left_out[start:stop].astype(np.int64))])], wanted)
         entries[start:stop] = read_counters(pairs)
-    return entries, codes
+    return entries
+
+
+def _entries_after(tables: Tables, keys: np.ndarray, known: np.ndarray, known_entries: np.ndarray) -> np.ndarray:
+    """The same entries, read only for the keys that are not ``known``. Keys that recur cost most to read."""
+    places = known.searchsorted(keys)
+    entries, new = picked(known_entries, places), np.flatnonzero(picked(known, places) != keys)
+    entries[new] = _entries_of(tables, picked(keys, new))
+    return entries
 
 
 class Mixture(NamedTuple):
@@ -251,10 +327,11 @@ class Mixer:
     def mix(self, bits: Bits, log_odds: np.ndarray, levels: np.ndarray) -> Mixture:
         """Combine the contexts' ``log_odds``, given the evidence ``levels`` of the two most specific."""
         gates = (np.arange(8)[:, None] * EVIDENCE_LEVELS**2) + (levels[-2] * EVIDENCE_LEVELS + levels[-1])
-        mixed = np.einsum("cbe,cbe->be", self.weights.take(gates, axis=1), log_odds).clip(-MAX_LOG_ODDS, MAX_LOG_ODDS)
+        weights = picked(self.weights, gates, axis=1)
+        mixed = np.einsum("cbe,cbe->be", weights, log_odds).clip(-MAX_LOG_ODDS, MAX_LOG_ODDS)
         below = np.floor(mixed)
         knots, beyond = bits.so_far * MAP_KNOTS + MAX_LOG_ODDS + below.astype(np.intp), mixed - below
-        lower, upper = self.corrections.take(knots), self.corrections[1:].take(knots)
+        lower, upper = picked(self.corrections, knots), picked(self.corrections[1:], knots)
         return Mixture(gates, mixed, knots, beyond, mixed + lower + beyond * (upper - lower))
 
     def learn(self, bits: Bits, log_odds: np.ndarray, levels: np.ndarray, times: np.ndarray) -> None:
@@ -278,6 +355,7 @@ class Coder:
 
     tables: Tables
     mixer: Mixer
+    _recent: dict = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def code_lengths(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The bits that each text costs, and its number of bytes with the end. Texts do not affect each other."""
@@ -309,13 +387,13 @@ class Coder:
             return
         evidence = self._evidence(distinct)
         for start, stop in pairwise(bounds):
-            units = evidence.take(codes[start - bounds[0] : stop - bounds[0]], axis=0)
+            units = picked(evidence, codes[start - bounds[0] : stop - bounds[0]])
             yield units.reshape(-1, 1 + CONTEXTS).astype(np.float32)
 
     def _evidence(self, events: np.ndarray) -> np.ndarray:
         """By event and bit, the refined log-odds and those of each context, in favour of the bit that came."""
         evidence = np.empty((len(events), 8 * (1 + CONTEXTS)), np.int16)
-        for chunk, units, levels in predictions(self.tables, events, EVENTS_AT_ONCE):
+        for chunk, units, levels in predictions(self.tables, events, EVENTS_AT_ONCE, recent=self._recent):
             bits = Bits.of(events[chunk])
             seen, signs = self.mixer.mix(bits, units * LOG_ODDS_UNIT, levels), 2 * bits.values - 1
             refined = np.rint(seen.refined / LOG_ODDS_UNIT).astype(np.int16)
@@ -340,10 +418,10 @@ class ContextModel:
         carried = ["copies", *rows.columns[:-1]]
 
         def run(block: pa.Table, tables: Tables) -> pa.Table:
-            results = []
+            coder, results = Coder(tables, mixer), []
             for part in slices(block.select([*carried, "text"]).combine_chunks().to_batches(), 2 * BYTES_AT_ONCE):
                 release_freed_memory()
-                columns = pa.record_batch(list(compute(Coder(tables, mixer), part["text"])), computed).columns
+                columns = pa.record_batch(list(compute(coder, part["text"])), computed).columns
                 results.append(pa.record_batch(part.columns[:-1] + columns, carried + computed.names))
             return pa.Table.from_batches(results)
 
@@ -369,7 +447,7 @@ def fit_context_model(
     def count(batches: Batches) -> Iterator[Tally]:
         release_freed_memory()
         for events, times in merged_tallies(events_of(part["text"])[0] for part in slices(batches, BYTES_AT_ONCE)):
-            yield from ((keys, times) for keys in keys_of(events))
+            yield from key_tallies(events, times)
 
     texts = texts_of(docs)
     counts = count_bytes(texts.select("text"), count, _blocks_for(texts), 1 << table_bits)
@@ -428,8 +506,17 @@ def _tallies_of(texts: pa.Array) -> Iterator[Tally]:
 
 
 def _keys_in(block: pa.Table) -> Iterator[np.ndarray]:
-    for events, _ in _tallies_of(block["text"].combine_chunks()):
-        yield from keys_of(events)
+    """For each kind, a key of every context in the block. The bytes that follow, and how often, do not matter."""
+    texts, parts = block["text"].combine_chunks(), []
+    for run in runs(byte_lengths(texts), BYTES_AT_ONCE):
+        events = events_of(texts[run])[0]
+        events &= (1 << 56) - 1
+        parts.append(distinct_in_order(events))
+    events = np.concatenate(parts)
+    del parts
+    events = distinct_in_order(events)
+    yield _keys_of_kind(events, len(ORDERS))
+    yield from islice(keys_of(picked(events, run_starts(events & ~WORD_HASH))), len(ORDERS))
 
 
 def _learn_unseen(mixer: Mixer, tables: Tables, rows: pa.Table) -> int:
@@ -448,7 +535,7 @@ def _learn_unseen(mixer: Mixer, tables: Tables, rows: pa.Table) -> int:
 
     order = np.random.RandomState(0).permutation(len(events))
     for values in events, times, left_out:
-        values[:] = values[order]
+        values[:] = picked(values, order)
     del rows, texts, order
     release_freed_memory()
     step = min(-(-len(events) // MIN_STEPS), EVENTS_AT_ONCE)
