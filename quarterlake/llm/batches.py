@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,23 @@ Batches = Iterator[pa.RecordBatch]
 SLICE_BYTES = 1 << 20
 SLICE_ROWS = 1 << 14
 VECTOR_CHUNK = 1 << 13
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "6m", "spark.sql.parquet.columnarReaderBatchSize": "256"}
+
+
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Let the jobs of a block read texts, and send them to Python, a few megabytes at a time.
+
+    Spark's default batches of whole texts take tens of megabytes, which an executor holds in several copies.
+    """
+    before = {setting: spark.conf.get(setting) for setting in SMALL_BATCHES}
+    try:
+        for setting, value in SMALL_BATCHES.items():
+            spark.conf.set(setting, value)
+        yield
+    finally:
+        for setting, value in before.items():
+            spark.conf.set(setting, value)
 
 
 def runs(sizes: np.ndarray, budget: int, max_items: int = SLICE_ROWS) -> Iterator[slice]:

@@ -24,7 +24,8 @@ Tally = tuple[np.ndarray, np.ndarray]
 Tables = Sequence[np.ndarray]
 
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-CHUNKS_SCHEMA = "shard bigint, block bigint, frequent boolean, keys binary, counts binary"
+TALLY_SCHEMA = "keys binary, counts binary"
+CHUNKS_SCHEMA = f"shard bigint, block bigint, frequent boolean, {TALLY_SCHEMA}"
 KEYS_AT_ONCE = 1 << 13
 LEADING_BYTES = np.uint64(0xFFFFFF << 40)
 
@@ -196,13 +197,30 @@ class ByteCounts:
                     yield pa.RecordBatch.from_pylist([record], layout)
 
         def run(block, answers):
-            return compute(block, [frequent.value, table_of(map(_unpacked, _records(answers.to_batches())))])
+            return compute(block, [frequent.value, _table_in(answers.to_batches())])
 
         # A shard's stored row has no block, and so comes before the requests to it.
         chunks = self.others.unionByName(rows.groupBy("block").applyInArrow(ask, CHUNKS_SCHEMA))
         answers = chunks.repartition("shard").sortWithinPartitions("shard", "block").mapInArrow(answer, CHUNKS_SCHEMA)
         return rows.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(run, schema)
 
+    def map_kept_blocks(
+        self, blocks: DataFrame, compute: Callable[[pa.Table, Tables], pa.Table], schema: str
+    ) -> DataFrame:
+        """The same without a shuffle, for ``blocks`` of one row each that have kept their :func:`fetched_counts`."""
+        frequent = self.frequent
+
+        def run(batches: Batches) -> Batches:
+            for block in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
+                yield from compute(pa.table(block), [frequent.value, _table_in([block])]).to_batches()
+
+        return blocks.mapInArrow(run, schema)
+
+
+def fetched_counts(tables: Tables) -> dict[str, bytes]:
+    """The columns of ``TALLY_SCHEMA`` for what a block's ``tables`` hold besides the broadcast one."""
+    return _packed(*added((table[0, :-1], np.diff(table[1].view(np.int64))) for table in tables[1:]))
+
 
 def count_bytes(
     rows: DataFrame, measure: Callable[[Batches], Iterable[Tally]], shards: int, broadcast_keys: int
@@ -234,7 +252,7 @@ def count_bytes(
 
     chunks = rows.mapInArrow(deal, CHUNKS_SCHEMA).repartition("shard").sortWithinPartitions("shard")
     stored = materialize(chunks.mapInArrow(add, CHUNKS_SCHEMA))
-    table = table_of(map(_unpacked, _records(stored.where("frequent").toArrow().to_batches())))
+    table = _table_in(stored.where("frequent").toArrow().to_batches())
     others = stored.where("NOT frequent")
     return ByteCounts(rows.sparkSession.sparkContext.broadcast(table), None if others.isEmpty() else others, shards)
 
@@ -292,5 +310,9 @@ def _expanded(data: bytes) -> np.ndarray:
     return np.stack(np.frombuffer(by_rank, np.uint8).reshape(8, -1), axis=1).reshape(-1).view(np.uint64)
 
 
+def _table_in(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
+    return table_of(map(_unpacked, _records(batch.select(["keys", "counts"]) for batch in batches)))
+
+
 def _records(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
     return (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch)))

@@ -16,8 +16,9 @@ for each slice of texts.
 
 from __future__ import annotations
 
+import hashlib
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 from itertools import accumulate, islice, pairwise
@@ -25,13 +26,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterlake.llm.batches import Batches, arrow_schema, bounds_of, byte_lengths, runs, slices, spans, texts_of
 from quarterlake.llm.byte_counts import (
     KEYS_AT_ONCE,
     MULTIPLIER,
+    TALLY_SCHEMA,
     ByteCounts,
     Tables,
     Tally,
@@ -39,6 +41,7 @@ from quarterlake.llm.byte_counts import (
     bit_counts,
     count_bytes,
     distinct_in_order,
+    fetched_counts,
     picked,
     rough_order,
     run_starts,
@@ -46,6 +49,8 @@ from quarterlake.llm.byte_counts import (
     table_of,
 )
 from quarterlake.llm.corpus import draw_rows, within_bytes
+from quarterlake.llm.text_packs import PACK_SCHEMA, as_table, pack, unpack
+from quarterlake.operators.joins import salted_join
 from quarterlake.session import materialize
 
 END = b"\n"
@@ -83,8 +88,11 @@ _PAIR_HASH = np.random.RandomState(0).randint(1 << 32, size=1 << 16, dtype=np.ui
 
 
 def release_freed_memory() -> None:
-    """Arrow keeps what it has freed, also in the worker's earlier tasks, where NumPy cannot use it."""
-    pa.default_memory_pool().release_unused()
+    """Arrow's allocator and the system's, which NumPy uses, each keep what is freed where the other cannot use it."""
+    for pool in pa.system_memory_pool(), pa.default_memory_pool():
+        # Whichever pool is asked, the current one releases. The usual one comes last, and so stays current.
+        pa.set_memory_pool(pool)
+        pool.release_unused()
 
 
 def _words_joined(text: bytes) -> bytes:
@@ -270,6 +278,7 @@ def predictions(
     by_order = [look_up(endings, kind, endings_left_out) for kind in range(len(ORDERS))]
     del endings, endings_left_out
     word_entries, word_codes = look_up(events, len(ORDERS), left_out)
+    release_freed_memory()
     for chunk in _chunks(len(events), step):
         own = ending_codes[chunk].astype(np.intp)
         rows = [picked(entries, picked(codes, own)).T for entries, codes in by_order]
@@ -359,32 +368,30 @@ class Coder:
 
     def code_lengths(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The bits that each text costs, and its number of bytes with the end. Texts do not affect each other."""
-        events, bounds = events_of(texts)
-        return self.costs(events, bounds), np.diff(bounds)
+        costs, sizes = np.empty(len(texts)), np.empty(len(texts), np.int64)
+        for run in runs(byte_lengths(texts) + len(END), 2 * BYTES_AT_ONCE):
+            release_freed_memory()
+            events, bounds = events_of(texts[run])
+            steps = self._inputs_by_step(events, _step_bounds(bounds))
+            del events
+            costs[run], sizes[run] = _adaptive_costs(steps, bounds), np.diff(bounds)
+            steps.close()
+        return costs, sizes
 
     def costs(self, events: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """The bits of each sequence of events. Its last mixer begins by trusting the refined prediction alone."""
-        step_counts = -(-np.diff(bounds) // STEP_BYTES)
-        owners = np.repeat(np.arange(len(step_counts)), step_counts)
-        step_bounds = np.append(bounds[owners] + STEP_BYTES * spans(0 * step_counts, step_counts), bounds[-1])
-        costs, mixers = np.zeros(len(step_counts)), np.zeros((len(step_counts), 1 + CONTEXTS), np.float32)
-        mixers[:, 0], rate = 1, TEXT_RATE * LOG_ODDS_UNIT / (8 * STEP_BYTES)
-        for owner, inputs in zip(owners.tolist(), self._inputs_by_step(events, step_bounds.tolist())):
-            weights = mixers[owner]
-            against = np.exp(np.minimum(inputs @ (weights * -LOG_ODDS_UNIT), 2 * MAX_LOG_ODDS))
-            surprise = against + 1
-            costs[owner] += np.log2(surprise).sum()
-            weights += (against / surprise) @ inputs * rate
-        return costs
+        """The bits of each sequence of events."""
+        return _adaptive_costs(self._inputs_by_step(events, _step_bounds(bounds)), bounds)
 
     def _inputs_by_step(self, events: np.ndarray, bounds: list[int]) -> Iterator[np.ndarray]:
         """The last mixer's inputs, in units. A stretch of steps is halved until its distinct events fit in memory."""
         stretch = events[bounds[0] : bounds[-1]]
         distinct, codes = distinct_with_codes(stretch) if len(stretch) <= 2 * BYTES_AT_ONCE else (stretch, None)
         if len(distinct) > DISTINCT_EVENTS_AT_ONCE:
+            del distinct, codes
             yield from self._inputs_by_step(events, bounds[: len(bounds) // 2 + 1])
             yield from self._inputs_by_step(events, bounds[len(bounds) // 2 :])
             return
+        del events, stretch
         evidence = self._evidence(distinct)
         for start, stop in pairwise(bounds):
             units = picked(evidence, codes[start - bounds[0] : stop - bounds[0]])
@@ -402,34 +409,74 @@ class Coder:
         return evidence
 
 
+def _step_counts(bounds: np.ndarray) -> np.ndarray:
+    return -(-np.diff(bounds) // STEP_BYTES)
+
+
+def _step_bounds(bounds: np.ndarray) -> list[int]:
+    """The bounds of the steps into which the sequences are cut."""
+    counts = _step_counts(bounds)
+    return np.append(np.repeat(bounds[:-1], counts) + STEP_BYTES * spans(0 * counts, counts), bounds[-1]).tolist()
+
+
+def _adaptive_costs(steps: Iterator[np.ndarray], bounds: np.ndarray) -> np.ndarray:
+    """The bits of each sequence. Its last mixer begins by trusting the refined prediction alone."""
+    costs, rate = np.zeros(len(bounds) - 1), TEXT_RATE * LOG_ODDS_UNIT / (8 * STEP_BYTES)
+    # Four bits in a row, against four copies of the weights, are mixed twice as fast as one short row for each bit.
+    copies = np.zeros((4, 1 + CONTEXTS, 4), np.float32)
+    diagonal, matrix = np.einsum("bcb->bc", copies), copies.reshape(-1, 4)
+    for owner, count in enumerate(_step_counts(bounds).tolist()):
+        weights = np.array([1] + [0] * CONTEXTS, np.float32)
+        for number, inputs in enumerate(islice(steps, count), 1):
+            np.multiply(weights, -LOG_ODDS_UNIT, out=diagonal)
+            against = inputs.reshape(-1, len(matrix)).dot(matrix).ravel()
+            np.exp(np.minimum(against, 2 * MAX_LOG_ODDS, out=against), out=against)
+            surprise = against + 1
+            costs[owner] += np.log2(surprise).sum()
+            if number < count:
+                weights += (against / surprise) @ inputs * rate
+    return costs
+
+
 @dataclass(frozen=True)
 class ContextModel:
-    """The ``counts`` of all contexts in the training texts, and the trained ``mixer``."""
+    """The ``counts`` of all contexts in the training texts, the trained ``mixer``, and those texts in ``blocks``."""
 
     counts: ByteCounts
     mixer: Mixer
-
-    def map_texts(self, rows: DataFrame, compute: Callable[[Coder, pa.Array], Sequence], schema: str) -> DataFrame:
+    blocks: DataFrame
+
+    def map_texts(
+        self,
+        rows: DataFrame,
+        compute: Callable[[Coder, pa.Array], Sequence],
+        schema: str,
+        learned: Column | None = None,
+    ) -> DataFrame:
         """Replace the last column, a ``text`` without nulls, by the columns that ``compute`` makes of it with a coder.
 
-        The rows are shuffled into blocks. Equal rows meet there and are computed as one, so they cannot swell a block.
+        The texts are shuffled into blocks. Equal ones meet there and are computed as one, and the rows find their
+        results by SHA-256. ``learned`` may mark the rows that the model was fitted on, and no others: their blocks
+        are kept from training, so they are not shuffled and their counts not fetched again.
         """
-        mixer, computed = self.mixer, arrow_schema(schema)
-        carried = ["copies", *rows.columns[:-1]]
-
-        def run(block: pa.Table, tables: Tables) -> pa.Table:
-            coder, results = Coder(tables, mixer), []
-            for part in slices(block.select([*carried, "text"]).combine_chunks().to_batches(), 2 * BYTES_AT_ONCE):
-                release_freed_memory()
-                columns = pa.record_batch(list(compute(coder, part["text"])), computed).columns
-                results.append(pa.record_batch(part.columns[:-1] + columns, carried + computed.names))
-            return pa.Table.from_batches(results)
-
-        dealt = rows.withColumn("block", F.pmod(F.xxhash64("*"), _blocks_for(rows))).repartition("block")
-        distinct = dealt.groupBy(*dealt.columns).agg(F.count("*").alias("copies"))
-        kept = distinct.select(carried).schema.toNullable().toDDL()
-        results = self.counts.map_blocks(distinct, _keys_in, run, f"{kept}, {schema}")
-        return results.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).drop("copies")
+        mixer, keyed_schema = self.mixer, f"_digest binary, {schema}"
+        layout = arrow_schema(keyed_schema)
+
+        def run(packs: pa.Table, tables: Tables) -> pa.Table:
+            texts = as_table(unpack(packs))["text"].chunk(0)
+            release_freed_memory()
+            digests = [hashlib.sha256(text.as_buffer()).digest() for text in texts]
+            return pa.table([digests, *compute(Coder(tables, mixer), texts)], schema=layout)
+
+        is_kept = F.lit(False) if learned is None else learned.eqNullSafe(True)
+        keys = {"_digest": F.unhex(F.sha2("text", 256)), "_kept": is_kept}
+        keyed = materialize(rows.withColumns({**keys, "_size": F.octet_length("text")}).drop("text"))
+        packs = _dealt_packs(rows.where(~is_kept), _blocks_for(keyed.where("NOT _kept"), F.col("_size")))
+        results = self.counts.map_blocks(packs, _keys_in_packs, run, keyed_schema).withColumn("_kept", F.lit(False))
+        if learned is not None:
+            kept = self.counts.map_kept_blocks(self.blocks, run, keyed_schema)
+            results = results.unionByName(kept.withColumn("_kept", F.lit(True)))
+        return salted_join(keyed, results, list(keys)).drop(*keys, "_size")
 
 
 def fit_context_model(
@@ -450,10 +497,11 @@ def fit_context_model(
             yield from key_tallies(events, times)
 
     texts = texts_of(docs)
-    counts = count_bytes(texts.select("text"), count, _blocks_for(texts), 1 << table_bits)
+    counts = count_bytes(texts.select("text"), count, _blocks_for(texts, F.octet_length("text")), 1 << table_bits)
     sample = within_bytes(draw_rows(texts, mixer_documents), mixer_bytes).select("text")
     start = _starting_mixer(counts, texts.join(F.broadcast(sample), "text", "left_semi"))
-    return ContextModel(counts, _averaged_mixer(counts, texts, start))
+    blocks = _learned_blocks(counts, texts, start)
+    return ContextModel(counts, _averaged_mixer(blocks, start), blocks.drop("terms"))
 
 
 def _starting_mixer(counts: ByteCounts, sample: DataFrame) -> Mixer:
@@ -471,34 +519,54 @@ def _starting_mixer(counts: ByteCounts, sample: DataFrame) -> Mixer:
     return Mixer(states[0].state if states else None)
 
 
-def _averaged_mixer(counts: ByteCounts, texts: DataFrame, start: Mixer) -> Mixer:
-    """The mean, weighted by bytes, of what each block of the ``texts`` learns from the ``start``."""
-    blocks, schema = counts.shards, "block bigint, copies bigint, text binary"
+def _learned_blocks(counts: ByteCounts, texts: DataFrame, start: Mixer) -> DataFrame:
+    """A stored row for each block: its texts, its fetched counts, and as ``terms`` what it learns times its bytes."""
+    schema = f"terms array<double>, {PACK_SCHEMA}, {TALLY_SCHEMA}"
+    layout = arrow_schema(schema)
+
+    def learn(packs: pa.Table, tables: Tables) -> pa.Table:
+        copies, streams = unpack(packs), Counter()
+        record = pack(copies) | fetched_counts(tables)
+        while copies:
+            text, number = copies.popitem()
+            streams[_words_joined(text)] += number
+        mixer, streams = Mixer(start.state), as_table(streams)
+        size = _learn_unseen(mixer, tables, streams)
+        record["terms"] = size * np.append(mixer.state[0].astype(np.float64), 1)
+        return pa.Table.from_pylist([record], layout)
+
+    learned = counts.map_blocks(_dealt_packs(texts, counts.shards), _keys_in_packs, learn, schema)
+    return materialize(learned, rows_per_file=1)
+
+
+def _dealt_packs(texts: DataFrame, blocks: int) -> DataFrame:
+    """The texts in packs, each for one ``block``. Texts that the model reads alike have the same block."""
+    schema = f"block bigint, {PACK_SCHEMA}"
     layout = arrow_schema(schema)
 
     def deal(batches: Batches) -> Batches:
-        for part in slices(batches, BYTES_AT_ONCE):
-            copies = Counter(map(_words_joined, part["text"].cast(pa.binary()).to_pylist()))
-            numbers = [zlib.crc32(text) % blocks for text in copies]
-            yield pa.record_batch([numbers, list(copies.values()), list(copies)], layout)
+        for part in slices(batches, 4 * BYTES_AT_ONCE):
+            by_block = defaultdict(dict)
+            for text, copies in Counter(part["text"].cast(pa.binary()).to_pylist()).items():
+                by_block[zlib.crc32(_words_joined(text)) % blocks][text] = copies
+            yield pa.RecordBatch.from_pylist([{"block": block, **pack(own)} for block, own in by_block.items()], layout)
+
+    return texts.select("text").mapInArrow(deal, schema)
 
-    def learn(block: pa.Table, tables: Tables) -> pa.Table:
-        mixer = Mixer(start.state)
-        size = _learn_unseen(mixer, tables, block)
-        return pa.table({"terms": [size * np.append(mixer.state[0].astype(np.float64), 1)]})
 
-    learned = counts.map_blocks(texts.select("text").mapInArrow(deal, schema), _keys_in, learn, "terms array<double>")
-    terms = learned.select(F.posexplode_outer("terms").alias("at", "term"))
+def _averaged_mixer(blocks: DataFrame, start: Mixer) -> Mixer:
+    """The mean, weighted by bytes, of what the ``blocks`` have learned from the ``start``."""
+    terms = blocks.select(F.posexplode_outer("terms").alias("at", "term"))
     # Decimals add up alike in any order.
     sums = terms.groupBy("at").agg(F.sum(F.col("term").cast("decimal(28, 8)")).cast("double")).collect()
     totals = np.array([total for _, total in sorted(sums)])
     return Mixer(np.array([totals[:-1] / totals[-1], start.state[1]])) if sums else start
 
 
-def _blocks_for(texts: DataFrame) -> int:
+def _blocks_for(texts: DataFrame, size: Column) -> int:
     """Into how many parts to deal the texts or their contexts, so that a part's size does not grow with the corpus."""
-    size = texts.agg(F.sum(F.octet_length("text") + len(END))).first()[0] or 0
-    return max(MIN_BLOCKS, -(-size // BLOCK_BYTES))
+    total = texts.agg(F.sum(size + len(END))).first()[0] or 0
+    return max(MIN_BLOCKS, -(-total // BLOCK_BYTES))
 
 
 def _tallies_of(texts: pa.Array) -> Iterator[Tally]:
@@ -507,11 +575,14 @@ def _tallies_of(texts: pa.Array) -> Iterator[Tally]:
 
 def _keys_in(block: pa.Table) -> Iterator[np.ndarray]:
     """For each kind, a key of every context in the block. The bytes that follow, and how often, do not matter."""
-    texts, parts = block["text"].combine_chunks(), []
+    release_freed_memory()
+    texts, parts = block["text"], []
     for run in runs(byte_lengths(texts), BYTES_AT_ONCE):
         events = events_of(texts[run])[0]
         events &= (1 << 56) - 1
         parts.append(distinct_in_order(events))
+        del events
+    release_freed_memory()
     events = np.concatenate(parts)
     del parts
     events = distinct_in_order(events)
@@ -519,15 +590,19 @@ def _keys_in(block: pa.Table) -> Iterator[np.ndarray]:
     yield from islice(keys_of(picked(events, run_starts(events & ~WORD_HASH))), len(ORDERS))
 
 
+def _keys_in_packs(packs: pa.Table) -> Iterator[np.ndarray]:
+    return _keys_in(as_table(unpack(packs)))
+
+
 def _learn_unseen(mixer: Mixer, tables: Tables, rows: pa.Table) -> int:
-    """Train once on each different ``text``, with all ``copies`` of all left out of the counters. Returns the bytes.
+    """Train once on each ``text``, with all ``copies`` of all left out of the counters. Returns the bytes.
 
-    Equal events are learned from together, in a shuffled order.
+    No text may have two rows. Equal events are learned from together, in a shuffled order.
     """
-    rows = rows.group_by("text", use_threads=False).aggregate([("copies", "sum")])
-    texts, copies = rows["text"].combine_chunks(), rows["copies_sum"].to_numpy()
+    texts, copies = rows["text"], rows["copies"].to_numpy()
     release_freed_memory()
     events, times = added(_tallies_of(texts))
+    release_freed_memory()
     left_out = times.copy()
     for number in np.unique(copies[copies > 1]):
         for copied, each in _tallies_of(texts.filter(copies == number)):
@@ -536,7 +611,7 @@ def _learn_unseen(mixer: Mixer, tables: Tables, rows: pa.Table) -> int:
     order = np.random.RandomState(0).permutation(len(events))
     for values in events, times, left_out:
         values[:] = picked(values, order)
-    del rows, texts, order
+    del order
     release_freed_memory()
     step = min(-(-len(events) // MIN_STEPS), EVENTS_AT_ONCE)
     for chunk, units, levels in predictions(tables, events, step, left_out):

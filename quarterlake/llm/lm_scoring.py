@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterlake.llm import context_mixing, unigram
-from quarterlake.llm.batches import share, texts_of
+from quarterlake.llm.batches import share, small_batches, texts_of
 
 
 def score_documents(
@@ -26,15 +26,19 @@ def score_documents(
     """
     texts = texts_of(docs, held_out.eqNullSafe(True).alias("held_out"))
     training = texts.where(~F.col("held_out"))
-    words = unigram.fit_unigram_model(training, broadcast_tokens)
-    contexts = context_mixing.fit_context_model(training, table_bits)
-    frequent = share(docs.sparkSession, words.frequent)
-
-    def score(coder: context_mixing.Coder, column: pa.Array) -> list:
-        return [*coder.code_lengths(column), *frequent.value.partial_scores(column)]
-
-    schema = f"bits double, n_bytes bigint, {unigram.PARTIAL_SCORES_SCHEMA}"
-    return words.complete(contexts.map_texts(texts, score, schema)).select(
+    with small_batches(docs.sparkSession):
+        words = unigram.fit_unigram_model(training, broadcast_tokens)
+        contexts = context_mixing.fit_context_model(training, table_bits)
+        frequent = share(docs.sparkSession, words.frequent)
+
+        def score(coder: context_mixing.Coder, column: pa.Array) -> list:
+            # First, while the coder holds no entries yet.
+            partial_scores = frequent.value.partial_scores(column)
+            return [*coder.code_lengths(column), *partial_scores]
+
+        schema = f"bits double, n_bytes bigint, {unigram.PARTIAL_SCORES_SCHEMA}"
+        scored = words.complete(contexts.map_texts(texts, score, schema, learned=~F.col("held_out")))
+    return scored.select(
         "doc_id",
         "held_out",
         "n_tokens",

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarterlake.llm.batches import Batches, bounds_of, slices, texts_of, to_lists
+from quarterlake.llm.batches import SLICE_BYTES, Batches, bounds_of, byte_lengths, runs, slices, texts_of, to_lists
 from quarterlake.operators.joins import salted_join
 from quarterlake.session import materialize
 
@@ -52,18 +52,25 @@ class FrequentTokens:
 
     def partial_scores(self, texts: pa.Array) -> list:
         """The columns of ``PARTIAL_SCORES_SCHEMA``: what the frequent tokens add up to, and the ``rare`` ones left."""
-        tokens, codes, bounds = tokenise(texts)
-        places = pc.index_in(self.tokens, tokens).fill_null(-1).to_numpy()
-        scores, is_rare = np.zeros(len(tokens)), np.ones(len(tokens), bool)
+        parts = [tokenise(texts[run]) for run in runs(byte_lengths(texts), SLICE_BYTES)] or [tokenise(texts)]
+        # A search costs a pass over all frequent tokens, so the parts share one.
+        cuts = bounds_of([len(tokens) for tokens, _, _ in parts])[1:-1]
+        found = self._looked_up(pa.concat_arrays([tokens for tokens, _, _ in parts]))
+        columns = []
+        for (tokens, codes, bounds), scores, is_rare in zip(parts, *(np.split(values, cuts) for values in found)):
+            rare = np.flatnonzero(is_rare[codes])
+            rare_bounds = np.searchsorted(rare, bounds)
+            sums = np.diff(bounds), np.diff(bounds - rare_bounds), np.add.reduceat(scores[codes], bounds[:-1])
+            columns.append([*map(pa.array, sums), to_lists(tokens.take(codes[rare]), rare_bounds)])
+        return list(map(pa.concat_arrays, zip(*columns)))
+
+    def _looked_up(self, tokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The score of each token, which is zero for a rare one, and whether it is rare."""
+        coded = tokens.dictionary_encode()
+        places, codes = pc.index_in(self.tokens, coded.dictionary).fill_null(-1).to_numpy(), coded.indices.to_numpy()
+        scores, is_rare = np.zeros(len(coded.dictionary)), np.ones(len(coded.dictionary), bool)
         scores[places[places >= 0]], is_rare[places[places >= 0]] = self.scores[places >= 0], False
-        rare = np.flatnonzero(is_rare[codes])
-        rare_bounds = np.searchsorted(rare, bounds)
-        return [
-            np.diff(bounds),
-            np.diff(bounds - rare_bounds),
-            np.add.reduceat(scores[codes], bounds[:-1]),
-            to_lists(tokens.take(codes[rare]), rare_bounds),
-        ]
+        return scores[codes], is_rare[codes]
 
 
 @dataclass(frozen=True)

@@ -84,16 +84,17 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{unique_token()}"
 
 
-def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: str | None = None, rows_per_file: int | None = None) -> DataFrame:
     """Compute ``rows`` now, once, into the shared folder and return a scan of the result.
 
     This cuts the lineage in a way that survives lost executors. It also shows the planner the
     true size, so the result is broadcast only if it really is small. With ``partition_by``, each value
-    of that column can be read on its own.
+    of that column can be read on its own. ``rows_per_file`` bounds how many very large rows are buffered at once.
     """
     spark = rows.sparkSession
     path = f"{spark.sparkContext.getLocalProperty(STAGES_PROPERTY) or shared_folder(spark)}/stage-{unique_token()}"
-    rows.write.parquet(path, partitionBy=partition_by)
+    writer = rows.write.option("maxRecordsPerFile", rows_per_file) if rows_per_file else rows.write
+    writer.parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -1,11 +1,27 @@
 """The working memory of the context-mixing model."""
 
+import platform
 import tracemalloc
+from mmap import PAGESIZE
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pytest
 
+from quarterlake.llm import context_mixing, unigram
 from quarterlake.llm.byte_counts import bit_counts, table_of
-from quarterlake.llm.context_mixing import LEVEL_BITS, keys_of, predictions, read_counters
+from quarterlake.llm.context_mixing import LEVEL_BITS, Coder, Mixer, events_of, keys_of, predictions, read_counters
+from tests.llm.support import prose
+
+
+def with_peak(function, *arguments):
+    """What the function returns, and the most bytes that it holds at once."""
+    tracemalloc.start()
+    try:
+        return function(*arguments), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
 
 
 def test_looking_up_varied_events_takes_little_more_memory_than_their_entries():
@@ -22,3 +38,39 @@ def test_looking_up_varied_events_takes_little_more_memory_than_their_entries():
     assert peak < 115 * len(events)
     expected = [read_counters(bit_counts([table], keys) // 3 * 2).T >> LEVEL_BITS for keys in keys_of(events[chunk])]
     assert np.array_equal(units, expected)
+
+
+def test_a_coder_holds_the_events_of_only_a_slice_of_its_texts(monkeypatch):
+    texts = pa.array([prose(number, 300) for number in range(4)] * 500)
+    events, bounds = events_of(texts[:4])
+    tables = [table_of((keys, np.ones(len(events), np.int64)) for keys in keys_of(events))]
+    expected = Coder(tables, Mixer()).costs(events, bounds)
+    monkeypatch.setattr(context_mixing, "BYTES_AT_ONCE", 1 << 16)
+    monkeypatch.setattr(context_mixing, "CELL_BITS", 16)
+    (costs, sizes), peak = with_peak(Coder(tables, Mixer()).code_lengths, texts)
+    assert np.array_equal(costs, np.tile(expected, 500))
+    assert peak < 3 * sizes.sum()
+
+
+def test_tokens_score_alike_in_slices(monkeypatch):
+    texts = pa.array(["", *(prose(number) for number in range(30)), " völlig  FREMD "])
+    tokens = unigram.tokenise(pa.array([prose(0, 10)]))[0]
+    frequent = unigram.FrequentTokens(tokens, np.arange(len(tokens)) / -7)
+    at_once = frequent.partial_scores(texts)
+    monkeypatch.setattr(unigram, "SLICE_BYTES", 1000)
+    assert frequent.partial_scores(texts) == at_once
+    assert at_once[-1][-1].as_py() == ["völlig", "fremd"]
+
+
+@pytest.mark.skipif(platform.libc_ver()[0] != "glibc", reason="only glibc's allocator is asked to release memory")
+def test_what_numpy_has_freed_goes_back_to_the_system():
+    def resident():
+        return int(Path("/proc/self/statm").read_text().split()[1]) * PAGESIZE
+
+    pool = pa.default_memory_pool().backend_name
+    context_mixing.release_freed_memory()
+    kept = [np.ones(1 << 16, np.uint8) for _ in range(2001)][::100]
+    before = resident()
+    context_mixing.release_freed_memory()
+    assert before - resident() > 64 << 20
+    assert all(map(np.all, kept)) and pa.default_memory_pool().backend_name == pool
