@@ -80,9 +80,11 @@ DISTINCT_EVENTS_AT_ONCE = 3 << 18
 EVENTS_AT_ONCE = 1 << 11
 NUMBERS_AT_ONCE = 1 << 15
 
-# For each position in a byte, highest first: the bit there, and the bits before it behind a leading one.
-_BIT = np.array([np.arange(256) >> (7 - position) & 1 for position in range(8)], np.int16)
-_BITS_SO_FAR = np.array([(np.arange(256) | 256) >> (8 - position) for position in range(8)])
+# For each byte and position in it, highest first: the bit there, and the bits before it behind a leading one.
+_BIT = (np.arange(256)[:, None] >> (7 - np.arange(8)) & 1).astype(np.int16)
+_BITS_SO_FAR = (np.arange(256, 512)[:, None] >> (8 - np.arange(8))).astype(np.int16)
+# A count beyond the end has the level of the last, which is the highest.
+_LEVEL_OF_COUNT = np.ceil(np.log2(np.arange(1, 1025)) / 1.5).clip(0, EVIDENCE_LEVELS - 1).astype(np.int16)
 _LOWER_CASE_AND_SPACES = bytes.maketrans(b"\t\n\v\f\r", b" " * 5).lower()
 _PAIR_HASH = np.random.RandomState(0).randint(1 << 32, size=1 << 16, dtype=np.uint32)
 
@@ -176,9 +178,9 @@ class Bits(NamedTuple):
 
     @classmethod
     def of(cls, events: np.ndarray) -> Bits:
-        """The bits by position and event."""
+        """The bits by event and position."""
         byte = (events >> 56).astype(np.intp)
-        return cls(picked(_BIT, byte, axis=1), picked(_BITS_SO_FAR, byte, axis=1))
+        return cls(picked(_BIT, byte), picked(_BITS_SO_FAR, byte))
 
 
 def keys_of(events: np.ndarray) -> Iterator[np.ndarray]:
@@ -249,10 +251,10 @@ def key_tallies(events: np.ndarray, times: np.ndarray) -> Iterator[Tally]:
 
 def read_counters(pairs: np.ndarray) -> np.ndarray:
     """A 16-bit entry for each counter pair: its log-odds in units, then its level of evidence."""
-    zeros, ones = (pairs[..., bit].astype(np.float32) for bit in (0, 1))
-    levels = np.ceil(np.log2(1 + zeros + ones) / 1.5).clip(0, EVIDENCE_LEVELS - 1)
+    zeros, ones = pairs.T.astype(np.float32)
+    levels = picked(_LEVEL_OF_COUNT, np.add(*pairs.T))
     log_odds = np.log((ones + PRIOR_COUNT) / (zeros + PRIOR_COUNT)).clip(-2 * MAX_LOG_ODDS, 2 * MAX_LOG_ODDS)
-    return np.rint(log_odds / LOG_ODDS_UNIT).astype(np.int16) << LEVEL_BITS | levels.astype(np.int16)
+    return (np.rint(log_odds / LOG_ODDS_UNIT).astype(np.int16) << LEVEL_BITS | levels).T
 
 
 def predictions(
@@ -261,7 +263,8 @@ def predictions(
     """Each chunk of ``step`` events, with their log-odds in units and their levels by context, bit and event.
 
     The counters are read as if each event had occurred ``left_out`` times less. Where nothing is left out,
-    ``recent`` can carry the entries of one call over to the next with the same tables.
+    ``recent`` can carry the entries of one call over to the next with the same tables. The bits of an event lie
+    together in memory, so ``mT`` gives the layout that a mixer reads without a copy.
     """
 
     def look_up(events: np.ndarray, kind: int, left_out: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
@@ -281,8 +284,8 @@ def predictions(
     release_freed_memory()
     for chunk in _chunks(len(events), step):
         own = ending_codes[chunk].astype(np.intp)
-        rows = [picked(entries, picked(codes, own)).T for entries, codes in by_order]
-        found = np.array([*rows, picked(word_entries, word_codes[chunk]).T])
+        rows = [picked(entries, picked(codes, own)) for entries, codes in by_order]
+        found = np.array([*rows, picked(word_entries, word_codes[chunk])]).mT
         yield chunk, found >> LEVEL_BITS, found[-2:] & (EVIDENCE_LEVELS - 1)
 
 
@@ -334,12 +337,13 @@ class Mixer:
         self._squared_slopes = [weights[1].reshape(CONTEXTS, GATES), corrections[1]]
 
     def mix(self, bits: Bits, log_odds: np.ndarray, levels: np.ndarray) -> Mixture:
-        """Combine the contexts' ``log_odds``, given the evidence ``levels`` of the two most specific."""
-        gates = (np.arange(8)[:, None] * EVIDENCE_LEVELS**2) + (levels[-2] * EVIDENCE_LEVELS + levels[-1])
+        """Combine ``log_odds`` by context, event and bit, given the evidence ``levels`` of the two most specific."""
+        first_gates = np.tile(np.arange(0, GATES, EVIDENCE_LEVELS**2, np.int16), (len(bits.values), 1))
+        gates = (first_gates + levels[-2] * EVIDENCE_LEVELS + levels[-1]).astype(np.intp)
         weights = picked(self.weights, gates, axis=1)
-        mixed = np.einsum("cbe,cbe->be", weights, log_odds).clip(-MAX_LOG_ODDS, MAX_LOG_ODDS)
+        mixed = np.einsum("ceb,ceb->eb", weights, log_odds).clip(-MAX_LOG_ODDS, MAX_LOG_ODDS)
         below = np.floor(mixed)
-        knots, beyond = bits.so_far * MAP_KNOTS + MAX_LOG_ODDS + below.astype(np.intp), mixed - below
+        knots, beyond = (bits.so_far * MAP_KNOTS + MAX_LOG_ODDS + below.astype(np.int16)).astype(np.intp), mixed - below
         lower, upper = picked(self.corrections, knots), picked(self.corrections[1:], knots)
         return Mixture(gates, mixed, knots, beyond, mixed + lower + beyond * (upper - lower))
 
@@ -347,7 +351,7 @@ class Mixer:
         """Predict the bits, and then move the weights and knots that were used against their errors ``times`` over."""
         seen = self.mix(bits, log_odds, levels)
         errors = (bits.values - 1 / (1 + np.exp(-odds)) for odds in (seen.mixed, seen.refined))
-        mixer_error, map_error = (error * times.astype(np.float32) for error in errors)
+        mixer_error, map_error = (error * times.astype(np.float32)[:, None] for error in errors)
         pulls = mixer_error * log_odds
         weight_slopes = np.array([np.bincount(seen.gates.ravel(), pull.ravel(), GATES) for pull in pulls])
         shares = np.stack([1 - seen.beyond, seen.beyond]) * map_error
@@ -399,13 +403,13 @@ class Coder:
 
     def _evidence(self, events: np.ndarray) -> np.ndarray:
         """By event and bit, the refined log-odds and those of each context, in favour of the bit that came."""
-        evidence = np.empty((len(events), 8 * (1 + CONTEXTS)), np.int16)
+        evidence = np.empty((len(events), 8, 1 + CONTEXTS), np.int16)
         for chunk, units, levels in predictions(self.tables, events, EVENTS_AT_ONCE, recent=self._recent):
             bits = Bits.of(events[chunk])
-            seen, signs = self.mixer.mix(bits, units * LOG_ODDS_UNIT, levels), 2 * bits.values - 1
+            seen, signs = self.mixer.mix(bits, units.mT * LOG_ODDS_UNIT, levels.mT), 2 * bits.values - 1
             refined = np.rint(seen.refined / LOG_ODDS_UNIT).astype(np.int16)
-            by_bit = np.stack([refined, *units], axis=1) * signs[:, None]
-            evidence[chunk] = by_bit.reshape(evidence.shape[1], -1).T
+            for column, log_odds in enumerate([refined, *units.mT]):
+                evidence[chunk, :, column] = log_odds * signs
         return evidence
 
 
@@ -425,12 +429,13 @@ def _adaptive_costs(steps: Iterator[np.ndarray], bounds: np.ndarray) -> np.ndarr
     # Four bits in a row, against four copies of the weights, are mixed twice as fast as one short row for each bit.
     copies = np.zeros((4, 1 + CONTEXTS, 4), np.float32)
     diagonal, matrix = np.einsum("bcb->bc", copies), copies.reshape(-1, 4)
+    ceiling = np.full(8 * STEP_BYTES, 2 * MAX_LOG_ODDS, np.float32)
     for owner, count in enumerate(_step_counts(bounds).tolist()):
         weights = np.array([1] + [0] * CONTEXTS, np.float32)
         for number, inputs in enumerate(islice(steps, count), 1):
             np.multiply(weights, -LOG_ODDS_UNIT, out=diagonal)
             against = inputs.reshape(-1, len(matrix)).dot(matrix).ravel()
-            np.exp(np.minimum(against, 2 * MAX_LOG_ODDS, out=against), out=against)
+            np.exp(np.minimum(against, ceiling[: len(against)], out=against), out=against)
             surprise = against + 1
             costs[owner] += np.log2(surprise).sum()
             if number < count:
@@ -615,5 +620,5 @@ def _learn_unseen(mixer: Mixer, tables: Tables, rows: pa.Table) -> int:
     release_freed_memory()
     step = min(-(-len(events) // MIN_STEPS), EVENTS_AT_ONCE)
     for chunk, units, levels in predictions(tables, events, step, left_out):
-        mixer.learn(Bits.of(events[chunk]), units * LOG_ODDS_UNIT, levels, times[chunk])
+        mixer.learn(Bits.of(events[chunk]), units.mT * LOG_ODDS_UNIT, levels.mT, times[chunk])
     return int(times.sum())

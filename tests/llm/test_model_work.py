@@ -81,3 +81,32 @@ def test_packed_counts_come_back_whole(size):
 def test_the_event_zero_is_told_from_a_free_cell(values):
     distinct, codes = context_mixing.distinct_with_codes(np.array(values, np.uint64))
     assert sorted(distinct) == sorted(set(values)) and distinct[codes].tolist() == values
+
+
+def test_predictions_reach_the_mixer_without_being_transposed():
+    events = events_of(pa.array([prose(0)]))[0]
+    _, units, levels = next(predictions([table_for(events)], events, 100))
+    assert units.mT.shape == (context_mixing.CONTEXTS, 100, 8)
+    assert units.mT.flags.c_contiguous and levels.mT.flags.c_contiguous
+
+
+def test_levels_of_evidence_follow_their_formula_for_counts_of_any_size():
+    totals = np.append(np.arange(3000), 1 << 40)
+    entries = context_mixing.read_counters(np.stack([totals // 3, totals - totals // 3], axis=1))
+    assert np.array_equal(entries % context_mixing.EVIDENCE_LEVELS, np.ceil(np.log2(1 + totals) / 1.5).clip(0, 7))
+
+
+@pytest.mark.parametrize("size", [1, 512, 1301])
+@pytest.mark.parametrize("least, most", [(-300, 900), (-4000, -3000)])
+def test_the_last_mixer_costs_what_a_logarithm_for_each_bit_adds_up_to(size, least, most):
+    step = 8 * context_mixing.STEP_BYTES
+    units = np.random.default_rng(0).integers(least, most, (1 + context_mixing.CONTEXTS, 8 * size))
+    steps = np.hsplit(units, range(step, 8 * size, step))
+    weights, expected = np.eye(len(units))[0], 0
+    for inputs in (part * context_mixing.LOG_ODDS_UNIT for part in steps):
+        likelihood = 1 / (1 + np.exp(np.minimum(-weights @ inputs, 2 * context_mixing.MAX_LOG_ODDS)))
+        expected -= np.log2(likelihood).sum()
+        weights += inputs @ (1 - likelihood) * context_mixing.TEXT_RATE / step
+
+    costs = context_mixing._adaptive_costs((part.T.astype(np.float32) for part in steps), np.array([0, size]))
+    assert costs.tolist() == pytest.approx([expected], rel=1e-6)
