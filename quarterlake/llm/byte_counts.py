@@ -2,14 +2,15 @@
 
 A key is a context of 56 bits and then a byte. A table is an array of two rows: sorted keys with one spare place at
 the end, and the sum of the counts before each. A bounded table of the most frequent contexts is broadcast. All other
-contexts stay in shards of a Spark table, from which each block of texts fetches those that it needs.
+contexts stay in shards of a Spark table, from which each block of texts fetches those that it needs. The blocks that
+were counted need not ask: their counts have told each shard which contexts they hold.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import groupby, pairwise
+from itertools import groupby, pairwise, starmap
 from operator import itemgetter
 
 import numpy as np
@@ -90,17 +91,19 @@ def holds_context(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return picked(stored, stored.searchsorted(keys >> 8 << 8)) ^ keys < 256
 
 
-def bit_counts(tables: Tables, keys: np.ndarray) -> np.ndarray:
+def bit_counts(tables: Tables, keys: np.ndarray, left_out: np.ndarray | None = None) -> np.ndarray:
     """By key and bit of its byte, the zeros and ones seen after the same context and bits.
 
     Sorted keys that lie close together are fastest. No context may be in more than one of the ``tables``.
+    Distinct keys that were all counted can be read as if each had been counted ``left_out`` times less.
     """
     departures, waiting = np.zeros((9, len(keys)), np.int64), np.arange(len(keys))
     for table in tables:
         wanted = picked(keys, waiting)
         stored, sums = _part_for(table, wanted)
         if len(stored):
-            waiting = waiting[~_count_departures(stored, sums, wanted, waiting, departures)]
+            less = None if left_out is None else picked(left_out, waiting)
+            waiting = waiting.compress(~_count_departures(stored, sums, wanted, less, waiting, departures))
     pairs, agreeing, byte = np.empty((2, 8, len(keys)), np.int64), departures[8], (keys & 255).view(np.int64)
     for position in reversed(range(8)):
         departing = departures[position]
@@ -121,7 +124,12 @@ def _part_for(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 def _count_departures(
-    stored: np.ndarray, sums: np.ndarray, keys: np.ndarray, columns: np.ndarray, departures: np.ndarray
+    stored: np.ndarray,
+    sums: np.ndarray,
+    keys: np.ndarray,
+    left_out: np.ndarray | None,
+    columns: np.ndarray,
+    departures: np.ndarray,
 ) -> np.ndarray:
     """Fill each key's column with how often its context's bytes first differ from its own at each bit, or at none.
 
@@ -131,6 +139,10 @@ def _count_departures(
     low = stored.searchsorted(keys)
     held = picked(stored, low) == keys
     high, places = low + held, np.arange(len(keys))
+    if left_out is not None:
+        less = np.zeros_like(sums)
+        less[high.compress(held)] = left_out.compress(held)
+        sums = sums - np.cumsum(less)
     departures[8][columns] = picked(sums, high) - picked(sums, low)
     while True:
         below, above = picked(stored, low - 1) ^ keys, picked(stored, high) ^ keys
@@ -154,11 +166,15 @@ def _count_departures(
 
 @dataclass(frozen=True)
 class ByteCounts:
-    """The table of the ``frequent`` contexts, and the ``others``, if there are any, in so many ``shards``."""
+    """The table of the ``frequent`` contexts, and the ``others``, if there are any, in so many ``shards``.
+
+    ``answers`` has, for each block that was counted, those of the others that occur in it.
+    """
 
     frequent: Broadcast
     others: DataFrame | None
     shards: int
+    answers: DataFrame
 
     def map_blocks(
         self,
@@ -188,20 +204,28 @@ class ByteCounts:
                 stored = next(chunks)
                 if stored["block"] is not None:
                     continue
-                keys, counts = _unpacked(stored)
-                for request in chunks:
-                    contexts = _unpacked_keys(request["keys"])
-                    low = keys.searchsorted(contexts)
-                    own = spans(low, keys.searchsorted(contexts | 255, "right") - low)
-                    record = {"block": request["block"], **_packed(keys[own], counts[own])}
+                for record in _answers(*_unpacked(stored), chunks):
                     yield pa.RecordBatch.from_pylist([record], layout)
 
-        def run(block, answers):
-            return compute(block, [frequent.value, _table_in(answers.to_batches())])
-
         # A shard's stored row has no block, and so comes before the requests to it.
         chunks = self.others.unionByName(rows.groupBy("block").applyInArrow(ask, CHUNKS_SCHEMA))
         answers = chunks.repartition("shard").sortWithinPartitions("shard", "block").mapInArrow(answer, CHUNKS_SCHEMA)
+        return self._map_answered(rows, answers, compute, schema)
+
+    def map_counted_blocks(
+        self, rows: DataFrame, compute: Callable[[pa.Table, Tables], pa.Table], schema: str
+    ) -> DataFrame:
+        """The same without asking for contexts, for the very ``rows`` that were counted."""
+        return self._map_answered(rows, self.answers, compute, schema)
+
+    def _map_answered(
+        self, rows: DataFrame, answers: DataFrame, compute: Callable[[pa.Table, Tables], pa.Table], schema: str
+    ) -> DataFrame:
+        frequent = self.frequent
+
+        def run(block, answers):
+            return compute(block, [frequent.value, _table_in(answers.to_batches())])
+
         return rows.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(run, schema)
 
     def map_kept_blocks(
@@ -223,21 +247,20 @@ def fetched_counts(tables: Tables) -> dict[str, bytes]:
 
 
 def count_bytes(
-    rows: DataFrame, measure: Callable[[Batches], Iterable[Tally]], shards: int, broadcast_keys: int
+    rows: DataFrame, measure: Callable[[pa.Table], Iterable[Tally]], shards: int, broadcast_keys: int
 ) -> ByteCounts:
-    """Add up the tallies that ``measure`` makes of each partition. No count depends on the last two arguments."""
+    """Add up the tallies that ``measure`` makes of each ``block``. No count depends on the last two arguments."""
     layout = arrow_schema(CHUNKS_SCHEMA)
 
-    def deal(batches: Batches) -> Batches:
-        for keys, counts in measure(batches):
-            order = rough_order(keys)
-            keys, counts = added([(picked(keys, order), picked(counts, order))])
-            records = [{"shard": shard, **_packed(keys[own], counts[own])} for shard, own in _dealt(keys, shards)]
-            yield pa.RecordBatch.from_pylist(records, layout)
+    def deal(block):
+        keys, counts = added(starmap(_roughly_sorted, measure(block)))
+        number, dealt = block["block"][0].as_py(), _dealt(keys, shards)
+        records = [{"shard": shard, "block": number, **_packed(keys[own], counts[own])} for shard, own in dealt]
+        return pa.Table.from_pylist(records, layout)
 
     def add(batches: Batches) -> Batches:
         for shard, chunks in groupby(_records(batches), itemgetter("shard")):
-            held, waiting = [added([])], 0
+            chunks, held, waiting = list(chunks), [added([])], 0
             for tally in map(_unpacked, chunks):
                 held.append(tally)
                 waiting += len(tally[0])
@@ -249,12 +272,34 @@ def count_bytes(
                 if own.any():
                     record = {"shard": shard, "frequent": frequent, **_packed(keys[own], counts[own])}
                     yield pa.RecordBatch.from_pylist([record], layout)
+            for record in _answers(keys[~is_frequent], counts[~is_frequent], chunks):
+                yield pa.RecordBatch.from_pylist([record], layout)
 
-    chunks = rows.mapInArrow(deal, CHUNKS_SCHEMA).repartition("shard").sortWithinPartitions("shard")
+    chunks = rows.groupBy("block").applyInArrow(deal, CHUNKS_SCHEMA).repartition("shard").sortWithinPartitions("shard")
     stored = materialize(chunks.mapInArrow(add, CHUNKS_SCHEMA))
-    table = _table_in(stored.where("frequent").toArrow().to_batches())
+    table = rows.sparkSession.sparkContext.broadcast(_table_in(stored.where("frequent").toArrow().to_batches()))
     others = stored.where("NOT frequent")
-    return ByteCounts(rows.sparkSession.sparkContext.broadcast(table), None if others.isEmpty() else others, shards)
+    return ByteCounts(table, None if others.isEmpty() else others, shards, stored.where("block IS NOT NULL"))
+
+
+def _roughly_sorted(keys: np.ndarray, counts: np.ndarray) -> Tally:
+    order = rough_order(keys)
+    return picked(keys, order), picked(counts, order)
+
+
+def _answers(keys: np.ndarray, counts: np.ndarray, requests: Iterable[dict]) -> Iterator[dict]:
+    """For the ``block`` of each request, those of the sorted keys and their counts that share a context with it."""
+    if not len(keys):
+        return
+    starts = run_starts(keys >> 8)
+    contexts, sizes = picked(keys, starts) >> 8, np.diff(starts, append=len(keys))
+    for request in requests:
+        wanted = _unpacked_keys(request["keys"]) >> 8
+        wanted = picked(wanted, run_starts(wanted))
+        places = contexts.searchsorted(wanted)
+        places = places.compress(picked(contexts, places) == wanted)
+        own = spans(picked(starts, places), picked(sizes, places))
+        yield {"block": request["block"], **_packed(picked(keys, own), picked(counts, own))}
 
 
 def _in_frequent_context(keys: np.ndarray, counts: np.ndarray, max_keys: int) -> np.ndarray:

@@ -17,15 +17,18 @@ for each slice of texts.
 from __future__ import annotations
 
 import hashlib
+import math
 import zlib
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
-from itertools import accumulate, islice, pairwise
+from itertools import islice, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,7 +49,6 @@ from quarterlake.llm.byte_counts import (
     rough_order,
     run_starts,
     run_totals,
-    table_of,
 )
 from quarterlake.llm.corpus import draw_rows, within_bytes
 from quarterlake.llm.text_packs import PACK_SCHEMA, as_table, pack, unpack
@@ -79,6 +81,7 @@ TALLIED_EVENTS = 1 << 20
 DISTINCT_EVENTS_AT_ONCE = 3 << 18
 EVENTS_AT_ONCE = 1 << 11
 NUMBERS_AT_ONCE = 1 << 15
+CACHE_LINE_BYTES = 64
 
 # For each byte and position in it, highest first: the bit there, and the bits before it behind a leading one.
 _BIT = (np.arange(256)[:, None] >> (7 - np.arange(8)) & 1).astype(np.int16)
@@ -97,6 +100,13 @@ def release_freed_memory() -> None:
         pool.release_unused()
 
 
+def _aligned(shape: tuple[int, ...], dtype: type) -> np.ndarray:
+    """An empty array that begins with a line of the processor's cache, so that fewer reads straddle two lines."""
+    size = math.prod(shape) * np.dtype(dtype).itemsize
+    spare = np.empty(size + CACHE_LINE_BYTES, np.uint8)
+    return np.ndarray(shape, dtype, spare, offset=-spare.ctypes.data % CACHE_LINE_BYTES)
+
+
 def _words_joined(text: bytes) -> bytes:
     spaced = text.translate(_LOWER_CASE_AND_SPACES).strip()
     return b" ".join(spaced.split()) if b"  " in spaced else spaced
@@ -111,26 +121,26 @@ def events_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     bounds = bounds_of(list(map(len, streams)))
     events = np.empty(bounds[-1], np.uint64)
     for run in runs(np.diff(bounds), 2 * NUMBERS_AT_ONCE):
-        np.concatenate(_events_by_stream(streams[run]), out=events[bounds[run.start] : bounds[run.stop]])
+        _fill_events(streams[run], events[bounds[run.start] : bounds[run.stop]])
+    # The first events of a text have seen past the end of the text before. They get line feeds there instead.
+    for place, foreign in enumerate(np.array([0xFFFFFF, 0xFFFF, 0xFF], np.uint64) << 24):
+        early = bounds[:-1][np.diff(bounds) > place] + place
+        events[early] = events[early] & ~foreign | int.from_bytes(END * 8) & foreign
     return events, bounds
 
 
-def _events_by_stream(streams: list[bytes]) -> list[np.ndarray]:
-    margin = END * 7
-    padded = margin + margin.join(streams)
-    windows = np.ndarray(len(padded) - len(margin), "<u8", padded, strides=(1,))
+def _fill_events(streams: list[bytes], events: np.ndarray) -> None:
+    padded = b"".join([END * 7, *streams])
+    windows = np.ndarray(len(events), "<u8", padded, strides=(1,))
     pairs_before = np.ndarray(len(windows), "<u2", padded, offset=5, strides=(1,))
     previous = np.frombuffer(padded, np.uint8, len(windows), offset=6)
 
     running = np.cumsum(picked(_PAIR_HASH, pairs_before), dtype=np.uint32)
     word_starts = np.flatnonzero((previous == ord(" ")) | (previous == ord(END)))
-    running -= np.repeat(running[word_starts], np.diff(word_starts, append=len(windows)))
-    events = windows & ~WORD_HASH
+    running -= picked(running, word_starts).repeat(np.append(word_starts[1:], len(windows)) - word_starts)
+    np.bitwise_and(windows, ~WORD_HASH, out=events)
     events |= running >> 8
 
-    starts = accumulate((len(margin) + len(stream) for stream in streams), initial=0)
-    return [events[start : start + len(stream)] for start, stream in zip(starts, streams)]
-
 
 def distinct_with_codes(events: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct events, and for each event its place among them.
@@ -299,10 +309,7 @@ def _entries_of(tables: Tables, keys: np.ndarray, left_out: np.ndarray | None =
     # Chunks end between contexts, so each has all that is left out of its own.
     starts = np.unique(keys.searchsorted(keys[::KEYS_AT_ONCE] >> 8 << 8))
     for start, stop in pairwise([*starts, len(keys)]):
-        wanted = keys[start:stop]
-        pairs = bit_counts(tables, wanted)
-        if left_out is not None:
-            pairs -= bit_counts([table_of([(wanted, left_out[start:stop].astype(np.int64))])], wanted)
+        pairs = bit_counts(tables, keys[start:stop], None if left_out is None else left_out[start:stop])
         entries[start:stop] = read_counters(pairs)
     return entries
 
@@ -350,12 +357,12 @@ class Mixer:
     def learn(self, bits: Bits, log_odds: np.ndarray, levels: np.ndarray, times: np.ndarray) -> None:
         """Predict the bits, and then move the weights and knots that were used against their errors ``times`` over."""
         seen = self.mix(bits, log_odds, levels)
-        errors = (bits.values - 1 / (1 + np.exp(-odds)) for odds in (seen.mixed, seen.refined))
-        mixer_error, map_error = (error * times.astype(np.float32)[:, None] for error in errors)
-        pulls = mixer_error * log_odds
-        weight_slopes = np.array([np.bincount(seen.gates.ravel(), pull.ravel(), GATES) for pull in pulls])
-        shares = np.stack([1 - seen.beyond, seen.beyond]) * map_error
-        map_slopes = np.bincount(np.stack([seen.knots, seen.knots + 1]).ravel(), shares.ravel(), len(self.corrections))
+        values, times = bits.values.astype(np.float32), times.astype(np.float32).repeat(8).reshape(-1, 8)
+        mixer_error, map_error = ((values - 1 / (1 + np.exp(-odds))) * times for odds in (seen.mixed, seen.refined))
+        gates, knots = seen.gates.ravel(), seen.knots.ravel()
+        weight_slopes = np.array([np.bincount(gates, (mixer_error * odds).ravel(), GATES) for odds in log_odds])
+        map_slopes = np.bincount(knots, ((1 - seen.beyond) * map_error).ravel(), len(self.corrections))
+        np.add.at(map_slopes[1:], knots, (seen.beyond * map_error).ravel().astype(np.float64))
         learners = (self.weights, weight_slopes, MIXER_RATE), (self.corrections, map_slopes, MAP_RATE)
         for (parameters, slopes, rate), squares in zip(learners, self._squared_slopes):
             squares += slopes**2
@@ -373,12 +380,12 @@ class Coder:
     def code_lengths(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The bits that each text costs, and its number of bytes with the end. Texts do not affect each other."""
         costs, sizes = np.empty(len(texts)), np.empty(len(texts), np.int64)
-        for run in runs(byte_lengths(texts) + len(END), 2 * BYTES_AT_ONCE):
+        for places in _slices_of_similar(texts):
             release_freed_memory()
-            events, bounds = events_of(texts[run])
+            events, bounds = events_of(texts.take(places))
             steps = self._inputs_by_step(events, _step_bounds(bounds))
             del events
-            costs[run], sizes[run] = _adaptive_costs(steps, bounds), np.diff(bounds)
+            costs[places], sizes[places] = _adaptive_costs(steps, bounds), np.diff(bounds)
             steps.close()
         return costs, sizes
 
@@ -387,7 +394,10 @@ class Coder:
         return _adaptive_costs(self._inputs_by_step(events, _step_bounds(bounds)), bounds)
 
     def _inputs_by_step(self, events: np.ndarray, bounds: list[int]) -> Iterator[np.ndarray]:
-        """The last mixer's inputs, in units. A stretch of steps is halved until its distinct events fit in memory."""
+        """The last mixer's inputs, in units. Each step's overwrite those of the step before.
+
+        A stretch of steps is halved until its distinct events fit in memory.
+        """
         stretch = events[bounds[0] : bounds[-1]]
         distinct, codes = distinct_with_codes(stretch) if len(stretch) <= 2 * BYTES_AT_ONCE else (stretch, None)
         if len(distinct) > DISTINCT_EVENTS_AT_ONCE:
@@ -397,13 +407,16 @@ class Coder:
             return
         del events, stretch
         evidence = self._evidence(distinct)
+        units, inputs = (_aligned((STEP_BYTES, 8, 1 + CONTEXTS), dtype) for dtype in (np.int16, np.float32))
+        by_bit, first = inputs.reshape(-1, 1 + CONTEXTS), bounds[0]
         for start, stop in pairwise(bounds):
-            units = picked(evidence, codes[start - bounds[0] : stop - bounds[0]])
-            yield units.reshape(-1, 1 + CONTEXTS).astype(np.float32)
+            size = stop - start
+            inputs[:size] = evidence.take(codes[start - first : stop - first], 0, units[:size], "clip")
+            yield by_bit[: 8 * size]
 
     def _evidence(self, events: np.ndarray) -> np.ndarray:
         """By event and bit, the refined log-odds and those of each context, in favour of the bit that came."""
-        evidence = np.empty((len(events), 8, 1 + CONTEXTS), np.int16)
+        evidence = _aligned((len(events), 8, 1 + CONTEXTS), np.int16)
         for chunk, units, levels in predictions(self.tables, events, EVENTS_AT_ONCE, recent=self._recent):
             bits = Bits.of(events[chunk])
             seen, signs = self.mixer.mix(bits, units.mT * LOG_ODDS_UNIT, levels.mT), 2 * bits.values - 1
@@ -413,6 +426,27 @@ class Coder:
         return evidence
 
 
+def _slices_of_similar(texts: pa.Array) -> Iterator[np.ndarray]:
+    """The places of the texts of each slice. Texts in one language share more events, so they are put together."""
+    sizes = byte_lengths(texts) + len(END)
+    for part in runs(sizes, 2 * BLOCK_BYTES):
+        places = np.arange(part.start, part.stop)
+        if sizes[part].sum() > 2 * BYTES_AT_ONCE:
+            places = places[_order_by_letters(texts[part])]
+        yield from (places[run] for run in runs(sizes[places], 2 * BYTES_AT_ONCE))
+
+
+def _order_by_letters(texts: pa.Array) -> np.ndarray:
+    """The order of the texts along the direction in which the frequencies of their first bytes vary most."""
+    shares = np.empty((len(texts), 256), np.float32)
+    for row, head in zip(shares, pc.binary_slice(texts.cast(pa.binary()), 0, STEP_BYTES).to_pylist()):
+        row[:] = np.bincount(np.frombuffer(head + END, np.uint8), minlength=256)
+    shares /= shares.sum(axis=1, keepdims=True)
+    shares **= 0.5
+    shares -= shares.mean(axis=0)
+    return (shares @ np.linalg.eigh(shares.T @ shares).eigenvectors[:, -1]).argsort()
+
+
 def _step_counts(bounds: np.ndarray) -> np.ndarray:
     return -(-np.diff(bounds) // STEP_BYTES)
 
@@ -425,21 +459,27 @@ def _step_bounds(bounds: np.ndarray) -> list[int]:
 
 def _adaptive_costs(steps: Iterator[np.ndarray], bounds: np.ndarray) -> np.ndarray:
     """The bits of each sequence. Its last mixer begins by trusting the refined prediction alone."""
-    costs, rate = np.zeros(len(bounds) - 1), TEXT_RATE * LOG_ODDS_UNIT / (8 * STEP_BYTES)
+    # The weights are held by unit and against the bit that came. The unit is a power of two, so that rounds nothing.
+    costs, rate = np.zeros(len(bounds) - 1), np.full(1 + CONTEXTS, -TEXT_RATE * LOG_ODDS_UNIT**2 / (8 * STEP_BYTES))
+    first_weights = np.array([-LOG_ODDS_UNIT] + [0] * CONTEXTS, np.float32)
     # Four bits in a row, against four copies of the weights, are mixed twice as fast as one short row for each bit.
     copies = np.zeros((4, 1 + CONTEXTS, 4), np.float32)
     diagonal, matrix = np.einsum("bcb->bc", copies), copies.reshape(-1, 4)
-    ceiling = np.full(8 * STEP_BYTES, 2 * MAX_LOG_ODDS, np.float32)
+    buffers = _aligned((4, 8 * STEP_BYTES), np.float32)
+    buffers[0], buffers[1] = 1, 2 * MAX_LOG_ODDS
+    whole = tuple(buffers)
     for owner, count in enumerate(_step_counts(bounds).tolist()):
-        weights = np.array([1] + [0] * CONTEXTS, np.float32)
+        weights, cost = first_weights.copy(), 0.0
         for number, inputs in enumerate(islice(steps, count), 1):
-            np.multiply(weights, -LOG_ODDS_UNIT, out=diagonal)
-            against = inputs.reshape(-1, len(matrix)).dot(matrix).ravel()
-            np.exp(np.minimum(against, ceiling[: len(against)], out=against), out=against)
-            surprise = against + 1
-            costs[owner] += np.log2(surprise).sum()
+            ones, ceiling, against, surprise = whole if number < count else buffers[:, : len(inputs)]
+            diagonal[...] = weights
+            inputs.reshape(-1, len(matrix)).dot(matrix, against.reshape(-1, 4))
+            np.exp(np.minimum(against, ceiling, out=against), against)
+            np.add(against, ones, surprise)
             if number < count:
-                weights += (against / surprise) @ inputs * rate
+                weights += np.divide(against, surprise, against).dot(inputs) * rate
+            cost += float(np.add.reduce(np.log2(surprise, surprise)))
+        costs[owner] = cost
     return costs
 
 
@@ -495,17 +535,17 @@ def fit_context_model(
     can be trusted on unseen text. The model does not depend on the partitioning. Without documents it starts each text
     at eight bits a byte.
     """
-
-    def count(batches: Batches) -> Iterator[Tally]:
-        release_freed_memory()
-        for events, times in merged_tallies(events_of(part["text"])[0] for part in slices(batches, BYTES_AT_ONCE)):
-            yield from key_tallies(events, times)
-
     texts = texts_of(docs)
-    counts = count_bytes(texts.select("text"), count, _blocks_for(texts, F.octet_length("text")), 1 << table_bits)
-    sample = within_bytes(draw_rows(texts, mixer_documents), mixer_bytes).select("text")
-    start = _starting_mixer(counts, texts.join(F.broadcast(sample), "text", "left_semi"))
-    blocks = _learned_blocks(counts, texts, start)
+    shards = _blocks_for(texts, F.octet_length("text"))
+    # Counting and training read the same blocks, so they share one shuffle.
+    packs = _dealt_packs(texts, shards).repartition(shards, "block").persist(StorageLevel.DISK_ONLY)
+    try:
+        counts = count_bytes(packs, _counts_in_packs, shards, 1 << table_bits)
+        sample = within_bytes(draw_rows(texts, mixer_documents), mixer_bytes).select("text")
+        start = _starting_mixer(counts, texts.join(F.broadcast(sample), "text", "left_semi"))
+        blocks = _learned_blocks(counts, packs, start)
+    finally:
+        packs.unpersist()
     return ContextModel(counts, _averaged_mixer(blocks, start), blocks.drop("terms"))
 
 
@@ -524,7 +564,7 @@ def _starting_mixer(counts: ByteCounts, sample: DataFrame) -> Mixer:
     return Mixer(states[0].state if states else None)
 
 
-def _learned_blocks(counts: ByteCounts, texts: DataFrame, start: Mixer) -> DataFrame:
+def _learned_blocks(counts: ByteCounts, packs: DataFrame, start: Mixer) -> DataFrame:
     """A stored row for each block: its texts, its fetched counts, and as ``terms`` what it learns times its bytes."""
     schema = f"terms array<double>, {PACK_SCHEMA}, {TALLY_SCHEMA}"
     layout = arrow_schema(schema)
@@ -540,8 +580,7 @@ def _learned_blocks(counts: ByteCounts, texts: DataFrame, start: Mixer) -> DataF
         record["terms"] = size * np.append(mixer.state[0].astype(np.float64), 1)
         return pa.Table.from_pylist([record], layout)
 
-    learned = counts.map_blocks(_dealt_packs(texts, counts.shards), _keys_in_packs, learn, schema)
-    return materialize(learned, rows_per_file=1)
+    return materialize(counts.map_counted_blocks(packs, learn, schema), rows_per_file=1)
 
 
 def _dealt_packs(texts: DataFrame, blocks: int) -> DataFrame:
@@ -578,6 +617,24 @@ def _tallies_of(texts: pa.Array) -> Iterator[Tally]:
     return merged_tallies(events_of(texts[run])[0] for run in runs(byte_lengths(texts), BYTES_AT_ONCE))
 
 
+def _events_in(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct events in order, how often they occur in each ``text`` taken once, and in all its ``copies``."""
+    texts, copies = rows["text"], rows["copies"].to_numpy()
+    release_freed_memory()
+    events, times = added(tally(events_of(texts[run])[0]) for run in runs(byte_lengths(texts), 2 * BYTES_AT_ONCE))
+    release_freed_memory()
+    with_copies = times.copy()
+    for number in np.unique(copies[copies > 1]):
+        for copied, each in _tallies_of(texts.filter(copies == number)):
+            with_copies[events.searchsorted(copied)] += (number - 1) * each
+    return events, times, with_copies
+
+
+def _counts_in_packs(packs: pa.Table) -> Iterator[Tally]:
+    events, _, times = _events_in(as_table(unpack(packs)))
+    return key_tallies(events, times)
+
+
 def _keys_in(block: pa.Table) -> Iterator[np.ndarray]:
     """For each kind, a key of every context in the block. The bytes that follow, and how often, do not matter."""
     release_freed_memory()
@@ -604,15 +661,7 @@ def _learn_unseen(mixer: Mixer, tables: Tables, rows: pa.Table) -> int:
 
     No text may have two rows. Equal events are learned from together, in a shuffled order.
     """
-    texts, copies = rows["text"], rows["copies"].to_numpy()
-    release_freed_memory()
-    events, times = added(_tallies_of(texts))
-    release_freed_memory()
-    left_out = times.copy()
-    for number in np.unique(copies[copies > 1]):
-        for copied, each in _tallies_of(texts.filter(copies == number)):
-            left_out[events.searchsorted(copied)] += (number - 1) * each
-
+    events, times, left_out = _events_in(rows)
     order = np.random.RandomState(0).permutation(len(events))
     for values in events, times, left_out:
         values[:] = picked(values, order)

@@ -20,7 +20,7 @@ from quarterlake.operators.joins import salted_join
 from quarterlake.session import materialize
 
 SMOOTHING = 0.1
-BYTES_AT_ONCE = 6 << 20
+BYTES_AT_ONCE = 24 << 20
 # With their counts, the broadcast tokens take 44 MB at most.
 BROADCAST_TOKENS = 1 << 20
 BROADCAST_TOKEN_BYTES = 32
@@ -30,9 +30,13 @@ END_TOKEN = "\n"
 PARTIAL_SCORES_SCHEMA = "n_tokens bigint, n_known bigint, base_score double, rare array<string>"
 
 
+def _pieces(texts: pa.Array) -> pa.Array:
+    return pc.ascii_split_whitespace(pc.ascii_lower(texts))
+
+
 def tokenise(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The distinct tokens of ``texts``, every token as a code into them, and the texts' bounds."""
-    pieces = pc.ascii_split_whitespace(pc.ascii_lower(texts))
+    pieces = _pieces(texts)
     coded = pieces.flatten().dictionary_encode()
     codes, ends = coded.indices.to_numpy(), np.cumsum(pieces.value_lengths())
     # White space at either end of a text leaves an empty piece.
@@ -99,7 +103,8 @@ class UnigramModel:
 def fit_unigram_model(docs: DataFrame, broadcast_tokens: int = BROADCAST_TOKENS) -> UnigramModel:
     """Count every token of ``docs``. No score depends on ``broadcast_tokens``."""
     counted = texts_of(docs).select("text").mapInArrow(_count_tokens, "token string, count bigint")
-    counts = materialize(counted.groupBy("token").agg(F.sum("count").alias("count")))
+    # A task's tokens hardly repeat any more, so adding them up before the shuffle would be in vain.
+    counts = materialize(counted.repartition("token").groupBy("token").agg(F.sum("count").alias("count")))
 
     level = F.floor(F.log2("count") * 8)
     sizes = F.count("*").alias("distinct"), F.sum("count").alias("total")
@@ -116,6 +121,18 @@ def fit_unigram_model(docs: DataFrame, broadcast_tokens: int = BROADCAST_TOKENS)
 
 
 def _count_tokens(batches: Batches) -> Batches:
-    for part in slices(batches, BYTES_AT_ONCE):
-        tokens, codes, _ = tokenise(part["text"])
-        yield pa.record_batch({"token": tokens, "count": np.bincount(codes)}).filter(pc.not_equal(tokens, ""))
+    held, size = [], 0
+
+    def release() -> pa.RecordBatch:
+        tokens, counts = pa.chunked_array(held, pa.string()).value_counts().flatten()
+        held.clear()
+        return pa.record_batch({"token": tokens, "count": counts}).filter(pc.not_equal(tokens, ""))
+
+    for part in slices(batches):
+        held += _pieces(part["text"]).flatten().cast(pa.string()), pa.repeat(END_TOKEN, len(part))
+        size += part.nbytes
+        if size >= BYTES_AT_ONCE:
+            size = 0
+            yield release()
+    if held:
+        yield release()
